@@ -1,0 +1,14 @@
+"""A join that stays balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a summary that was aggregated by the join keys and may be too large to broadcast.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come
+    straight from a shuffle, and a summary would reuse the shuffle of its aggregation. Rebalancing
+    the summary restores the split. It also measures the summary, so Spark broadcasts it when it
+    proves small.
+    """
+    return rows.join(summary.hint("rebalance"), keys, how)
