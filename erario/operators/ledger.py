@@ -1,6 +1,6 @@
 """The steps that most questions about the ledger begin with: pick a level, a year, two stages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import accounts
@@ -30,6 +30,14 @@ def entities_per_year(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("year").agg(F.count_distinct("entity").alias("entity_count"))
 
 
+def year_profile(ledger: DataFrame, *measures: Column) -> DataFrame:
+    """Per year, ascending: ``row_count``, ``entity_count``, any further aggregates, and ``total_rows``."""
+    years = ledger.groupBy("year").agg(
+        F.count("*").alias("row_count"), F.count_distinct("entity").alias("entity_count"), *measures
+    )
+    return years.withColumn("total_rows", F.sum("row_count").over(Window.partitionBy())).orderBy("year")
+
+
 def reference_year(ledger: DataFrame, min_entities: int) -> Column:
     """The latest complete year, or null if no year is complete.
 

@@ -1,0 +1,33 @@
+"""What the jobs have in common: writing several outputs at once, and telling the operator."""
+
+import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger("erario")
+
+LOGGED_ROWS = 50
+
+Result = TypeVar("Result")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
+def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
+    """Log the top of a summary. The job's result holds all of it."""
+    if not log.isEnabledFor(level):
+        return
+    shown = rows.take(LOGGED_ROWS + 1)
+    for row in shown[:LOGGED_ROWS]:
+        log.log(level, "%s: %s", title, ", ".join(f"{name}={value!r}" for name, value in row.asDict().items()))
+    if len(shown) > LOGGED_ROWS:
+        log.log(level, "%s: more rows follow in the job's result", title)

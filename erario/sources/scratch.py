@@ -18,7 +18,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that every executor can reach; it is removed when the application ends."""
-    return Storage(spark).make_temporary_folder(_shared_root(spark), f"erario-{purpose}")
+    return Storage(spark).temporary_folder(_shared_root(spark), f"erario-{purpose}-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,19 +49,27 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def make_folder(self, folder: str) -> None:
-        """Create a folder and its parents."""
+    def _make_new_folder(self, parent: str, prefix: str) -> tuple[str, Any, Any]:
+        folder = join_path(parent, f"{prefix}{uuid.uuid4().hex}")
         system, location = self._resolve(folder)
         system.mkdirs(location)
+        return folder, system, location
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a new name under ``parent``; it is removed when the application ends."""
-        folder = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
-        system, location = self._resolve(folder)
-        system.mkdirs(location)
+        folder, system, location = self._make_new_folder(parent, prefix)
         system.deleteOnExit(location)
         return folder
 
+    @contextmanager
+    def staging_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a folder with a new name under ``parent``; it is removed when the block ends."""
+        folder, system, location = self._make_new_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def read_json(self, path: str) -> Any:
         """Read a small JSON file."""
         system, location = self._resolve(path)
