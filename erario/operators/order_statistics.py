@@ -15,6 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.sources.scratch import materialize
+
 _BANDS_PER_DOUBLING = 1024
 _EXPONENT_OFFSET = 1075
 
@@ -110,3 +112,17 @@ def first_per_group(rows: DataFrame, keys: list[str], order: list[Column | str],
     """
     numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col("place") <= count).withColumn("place", F.col("place").cast("bigint"))
+
+
+def with_position(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Add ``position``, counted from 0 over all rows in the given order.
+
+    The rows are sorted in ranges and stored, which pins the ranges down. A row's position is then
+    its number within its range plus the sizes of the earlier ranges: one number per task.
+    """
+    marks = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*order).withColumns(marks))
+    ranges = ranged.groupBy("range_no").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+    offsets = ranges.select("range_no", (_sum_before("size", [], "range_no") - F.col("first_serial")).alias("offset"))
+    position = F.col("serial") + F.col("offset")
+    return ranged.join(F.broadcast(offsets), "range_no").select(*rows.columns, position.alias("position"))

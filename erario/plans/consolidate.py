@@ -55,12 +55,12 @@ def consolidate_tree(tree: DataFrame, csv_path: str, quarantine_path: str, first
             log.info("Reading %d from %s", year, path)
         tree = tree.where(F.col("file_path").isin(list(first_extracts.values())))
 
-    pieces = extracts.read_extracts(tree)
-    rows = extracts.ledger_rows(extracts.extract_lines(pieces))
+    lines = extracts.extract_lines(extracts.read_extracts(tree))
+    rows = extracts.ledger_rows(lines)
     stray_folders = folders.where(F.col("year").isNull()).select(
         F.col("folder").alias("file_path"), F.lit("folder_is_no_year").alias("reason")
     )
-    left_out = extracts.rejected_input(pieces).unionByName(stray_folders, allowMissingColumns=True)
+    left_out = extracts.rejected_lines(lines).unionByName(stray_folders, allowMissingColumns=True)
     ledger, rejected = run_together(
         tree.sparkSession,
         [lambda: write_ledger_csv(rows, csv_path), lambda: replace_parquet(left_out, quarantine_path)],

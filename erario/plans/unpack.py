@@ -24,6 +24,8 @@ from erario.sources.task_io import resolve
 MAX_SEGMENT_BYTES = 255
 MAX_NAME_BYTES = 3072
 
+FILE_COLUMNS = "folder string, member_name string, archive_path string, size_bytes bigint, sha256 string"
+
 
 @dataclass(frozen=True)
 class Unpacked:
@@ -83,15 +85,12 @@ def unpack_tree(tree: DataFrame, output_root: str) -> Unpacked:
     output = storage.absolute(output_root)
     entries = materialize(archives.list_entries(tree))
     members = _with_writable(archives.winning_members(entries))
-    with storage.staging_folder(output, STAGING_PREFIX) as staging:
-        files = materialize(
-            archives.for_each_member(
-                tree,
-                members.where("is_writable"),
-                partial(_write_member, output, staging),
-                "folder string, member_name string, archive_path string, size_bytes bigint, sha256 string",
-            )
-        )
+    staging = storage.new_folder(output, STAGING_PREFIX)
+    try:
+        write = partial(_write_member, output, staging.path)
+        files = materialize(archives.for_each_member(tree, members.where("is_writable"), write, FILE_COLUMNS))
+    finally:
+        staging.remove()
     unwritable = members.where(~F.col("is_writable")).select("archive_path", F.lit("unwritable_name"), "member_name")
     result = Unpacked(files, archives.unreadable_archives(entries).union(unwritable), archives.folder_manifest(entries))
     log_rows("Not unpacked", result.rejected.groupBy("reason").count(), logging.WARNING)

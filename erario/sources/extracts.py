@@ -21,6 +21,7 @@ HEADER_LINE_NO = 4
 REQUIRED_COLUMNS = ("entity", "account")
 NUMBER_PARSERS = {"entity_code": parse_integer, "population": parse_integer, "amount": parse_amount}
 BLOCK_LINES = 4096
+UNUSABLE_HEADER = "unusable_header"
 
 
 def _is_top_level_csv(file_path: Column) -> Column:
@@ -93,18 +94,30 @@ def extract_heads(pieces: DataFrame) -> DataFrame:
 
 
 def _line_blocks(pieces: DataFrame, sources: list[str]) -> DataFrame:
-    """The records of usable files in blocks of lines, dealt out evenly whatever the size of the files."""
-    lines, header = F.col("lines"), F.col("header")
+    """The records in blocks of lines, dealt out evenly whatever the size of the files.
+
+    A file that is not usable gives a single block that holds its header line.
+    """
+    lines, header, usable = F.col("lines"), F.col("header"), F.col("is_usable")
+
+    def block(start: Column, block_lines: Column) -> Column:
+        return F.struct(start.alias("start"), block_lines.alias("block"))
+
     starts = F.sequence(F.lit(HEADER_LINE_NO + 1), F.size(lines), F.lit(BLOCK_LINES))
-    blocks = F.transform(starts, lambda start: F.struct(start, F.slice(lines, start, BLOCK_LINES)))
+    records = F.transform(starts, lambda start: block(start, F.slice(lines, start, BLOCK_LINES)))
+    header_only = F.array(block(F.lit(HEADER_LINE_NO), F.array(F.get(lines, HEADER_LINE_NO - 1))))
+    blocks = F.when(usable & (F.size(lines) > HEADER_LINE_NO), records).when(
+        ~usable & (F.col("piece_no") == 0), header_only
+    )
     return (
         pieces.withColumn("lines", _computed_once(_lines(F.col("content"))))
         .withColumn("header", _header_names(lines))
-        .where(is_usable(header) & (F.size(lines) > HEADER_LINE_NO))
-        .select(*sources, "lines_skipped", header, F.inline(blocks).alias("start", "block"))
+        .withColumn("is_usable", is_usable(header))
+        .select(*sources, "lines_skipped", header, usable, F.inline(blocks))
         .select(
             *sources,
             (F.col("lines_skipped") + F.col("start")).alias("first_line_no"),
+            usable,
             F.size(header).alias("header_width"),
             *((F.array_position(header, name) - 1).alias(f"{column}_at") for column, name in EXTRACT_HEADERS.items()),
             "block",
@@ -114,29 +127,30 @@ def _line_blocks(pieces: DataFrame, sources: list[str]) -> DataFrame:
 
 
 def extract_lines(pieces: DataFrame) -> DataFrame:
-    """One row per non-empty record of a usable file.
+    """One row per non-empty record of a usable file, and one for the header of any other file.
 
-    It has the piece's source columns, ``line_no``, the ``line`` itself, its ``defect`` if any,
+    A row has the piece's source columns, ``line_no``, the ``line`` itself, its ``defect`` if any,
     ``is_loaded``, and the eight cells as text, null where they are empty or absent.
     """
     sources = pieces.drop("piece_no", "lines_skipped", "content").columns
-    fields, width = F.col("fields"), F.col("header_width")
+    fields, width, usable = F.col("fields"), F.col("header_width"), F.col("is_usable")
     defect = (
-        F.when(fields.isNull(), "broken_quoting")
+        F.when(~usable, UNUSABLE_HEADER)
+        .when(fields.isNull(), "broken_quoting")
         .when(F.size(fields) > width, "surplus_fields")
         .when(F.size(fields) < width, "short_line")
     )
     return (
         _line_blocks(pieces, sources)
         .select("*", F.posexplode("block").alias("offset", "line"))
-        .where(F.col("line") != "")
+        .where((F.col("line") != "") | ~usable)
         .withColumn("fields", _computed_once(split_fields(F.col("line"))))
         .select(
             *sources,
             (F.col("first_line_no") + F.col("offset")).alias("line_no"),
             "line",
             defect.alias("defect"),
-            (fields.isNotNull() & (F.size(fields) <= width)).alias("is_loaded"),
+            (usable & fields.isNotNull() & (F.size(fields) <= width)).alias("is_loaded"),
             *(F.nullif(unquote(F.get(fields, f"{column}_at")), F.lit("")).alias(column) for column in EXTRACT_HEADERS),
         )
     )
@@ -151,15 +165,8 @@ def ledger_rows(lines: DataFrame, *sources: str) -> DataFrame:
     return classify(lines.where("is_loaded").select(*sources, *cells, folder_year(F.col("file_path")).alias("year")))
 
 
-def rejected_input(pieces: DataFrame, *sources: str) -> DataFrame:
+def rejected_lines(lines: DataFrame, *sources: str) -> DataFrame:
     """The files and lines that give no ledger row, as quarantine rows."""
-    files = extract_heads(pieces).where(~is_usable(F.col("header")))
-    lines = extract_lines(pieces).where(~F.col("is_loaded"))
-    return lines.select(
+    return lines.where(~F.col("is_loaded")).select(
         *sources, "file_path", "line_no", F.col("defect").alias("reason"), F.col("line").alias("detail")
-    ).unionByName(
-        files.select(
-            *sources, "file_path", F.lit("unusable_header").alias("reason"), F.array_join("header", ";").alias("detail")
-        ),
-        allowMissingColumns=True,
     )

@@ -20,14 +20,22 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._storage = Storage(spark)
         self._folder = folder
+        self._known_count: int | None = None
 
     def _path(self, number: int) -> str:
         return join_path(self._folder, f"{number:010d}.json")
 
+    def note_count(self) -> int:
+        """The number of the newest note. The folder is listed once; after that only newer notes are looked for."""
+        if self._known_count is None:
+            self._known_count = sum(name.endswith(".json") for name in self._storage.children(self._folder))
+        while self._storage.exists(self._path(self._known_count + 1)):
+            self._known_count += 1
+        return self._known_count
+
     def latest(self) -> Note:
         """The newest note."""
-        names = self._storage.children(self._folder)
-        number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        number = self.note_count()
         return Note(number, self._storage.read_json(self._path(number)) if number else {})
 
     def add(self, after: Note, content: dict[str, Any]) -> Note:

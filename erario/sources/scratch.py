@@ -18,7 +18,9 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that every executor can reach; it is removed when the application ends."""
-    return Storage(spark).temporary_folder(_shared_root(spark), f"erario-{purpose}-")
+    folder = Storage(spark).new_folder(_shared_root(spark), f"erario-{purpose}-")
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,0 +1,130 @@
+"""Upserts on plain Parquet, for the jobs that keep a table current.
+
+Parquet files cannot be changed, and overwriting a folder that is being read loses it if the job
+stops. So a table is cut into slices, an update writes the slices that it touches to a new folder,
+and a journal note then names the current folder of every slice. Readers see all of an update or
+none of it, and the cost of an update follows the slices touched, not the size of the table.
+One job at a time may write a table.
+"""
+
+import math
+from collections import deque
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from erario.errors import MissingInputError
+from erario.sources.journal import Journal
+from erario.sources.storage import OwnFolder, Storage, join_path
+
+BUCKET_BYTES = 1024**3
+MAX_BUCKETS = 4096
+
+# Superseded files stay for this many further updates, for readers that are still using them.
+KEPT_UPDATES = 8
+
+_SLICE_PREFIX = "slice="
+
+
+def bucket_count(size_bytes: int) -> int:
+    """A number of buckets that suits a table of the given size."""
+    return min(max(math.ceil(size_bytes / BUCKET_BYTES), 1), MAX_BUCKETS)
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Rows share a slice if they agree in ``by`` and their ``hashed`` column falls in the same bucket."""
+
+    by: str | None = None
+    hashed: str | None = None
+    buckets: int = 1
+
+    def slice_name(self) -> Column:
+        """The name of a row's slice."""
+        bucket = F.pmod(F.xxhash64(self.hashed), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+        return F.concat_ws("-", self.by or F.lit("all"), bucket).alias("slice")
+
+
+class SlicedTable:
+    """A table in one folder. The slicing given when it was first written stays with it."""
+
+    def __init__(self, spark: SparkSession, folder: str, slicing: Slicing | None = None) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._journal = Journal(spark, join_path(folder, "_journal"))
+        stored = self._journal.latest().content.get("slicing")
+        self.slicing = Slicing(**stored) if stored else slicing or Slicing()
+        self._written: dict[str, OwnFolder] = {}
+        self._superseded: deque[list[tuple[OwnFolder, str]]] = deque()
+
+    def update_count(self) -> int:
+        """How many writes have been completed."""
+        return self._journal.note_count()
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self.update_count() > 0
+
+    def require(self) -> None:
+        """Fail unless a write has been completed."""
+        if not self.exists():
+            raise MissingInputError(f"No table has been written to {self._folder} yet.")
+
+    def slices_of(self, rows: DataFrame) -> list[str]:
+        """The slices that the rows belong to: at most ``buckets`` names for each value of ``by``."""
+        return [name for (name,) in rows.select(self.slicing.slice_name()).distinct().collect()]
+
+    def read(self, slices: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some slices, or of all."""
+        self.require()
+        state = self._journal.latest().content
+        folders = state["slices"]
+        names = folders.keys() if slices is None else folders.keys() & slices
+        paths = [join_path(self._folder, folders[name], _SLICE_PREFIX + name) for name in sorted(names)]
+        schema = StructType.fromJson(state["schema"])
+        if not paths:
+            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, slices: Iterable[str] | None = None) -> None:
+        """Make the rows the whole content of some slices, or of the table, in one atomic step."""
+        storage, note = Storage(self._spark), self._journal.latest()
+        update = storage.new_folder(self._folder, "update-")
+        sliced = rows.select("*", self.slicing.slice_name())
+        if self.slicing.buckets > 1:
+            # Keeps every task from writing a file to every slice; a hot slice is still split.
+            sliced = sliced.hint("rebalance", "slice")
+        sliced.write.mode("append").partitionBy("slice").parquet(update.path)
+
+        written = [name.removeprefix(_SLICE_PREFIX) for name in storage.children(update.path) if "=" in name]
+        before = note.content.get("slices", {})
+        replaced = set(before) | set(written) if slices is None else set(slices)
+        if not replaced.issuperset(written):
+            raise ValueError(f"Rows for {self._folder} lie outside the slices that they are to replace.")
+        after = {name: folder for name, folder in before.items() if name not in replaced}
+        after |= dict.fromkeys(written, update.name)
+        self._journal.add(note, {"schema": rows.schema.jsonValue(), "slicing": asdict(self.slicing), "slices": after})
+        self._retire(replaced, dict.fromkeys(written, update))
+
+    def merge(self, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace the slices that the changes touch with ``settle(stored rows + changes)``, and name them.
+
+        If ``settle`` ignores repeated rows, merging the same changes again changes nothing.
+        """
+        touched = self.slices_of(changes)
+        if not self.exists():
+            self.replace(settle(changes), touched)
+        elif touched:
+            self.replace(settle(self.read(touched).unionByName(changes)), touched)
+        return touched
+
+    def _retire(self, replaced: set[str], written: dict[str, OwnFolder]) -> None:
+        """Remove long superseded slices, but only those that this very object wrote."""
+        self._superseded.append([(self._written.pop(name), name) for name in replaced & self._written.keys()])
+        self._written |= written
+        if len(self._superseded) > KEPT_UPDATES:
+            for update, name in self._superseded.popleft():
+                update.remove_child(_SLICE_PREFIX + name)

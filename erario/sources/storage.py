@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +14,28 @@ def join_path(root: str, *names: str) -> str:
     return "/".join([str(root).rstrip("/"), *names])
 
 
+class OwnFolder:
+    """A folder that this run has created. Nothing else is ever removed."""
+
+    def __init__(self, path: str, system: Any, location: Any) -> None:
+        self.path = path
+        self.name: str = location.getName()
+        self._system = system
+        self._location = location
+
+    def remove(self) -> None:
+        """Remove the folder and all that it holds."""
+        self._system.delete(self._location, True)
+
+    def remove_child(self, name: str) -> None:
+        """Remove one file or subfolder."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+
 class Storage:
     """The session's Hadoop file systems: local, HDFS or an object store."""
 
@@ -49,26 +69,17 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def _make_new_folder(self, parent: str, prefix: str) -> tuple[str, Any, Any]:
-        folder = join_path(parent, f"{prefix}{uuid.uuid4().hex}")
-        system, location = self._resolve(folder)
+    def size_bytes(self, path: str) -> int:
+        """The size of a file, or of everything under a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
+    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """Create a folder with a name that was never used before."""
+        path = join_path(parent, f"{prefix}{uuid.uuid4().hex}")
+        system, location = self._resolve(path)
         system.mkdirs(location)
-        return folder, system, location
-
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder with a new name under ``parent``; it is removed when the application ends."""
-        folder, system, location = self._make_new_folder(parent, prefix)
-        system.deleteOnExit(location)
-        return folder
-
-    @contextmanager
-    def staging_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """Create a folder with a new name under ``parent``; it is removed when the block ends."""
-        folder, system, location = self._make_new_folder(parent, prefix)
-        try:
-            yield folder
-        finally:
-            system.delete(location, True)
+        return OwnFolder(path, system, location)
 
     def read_json(self, path: str) -> Any:
         """Read a small JSON file."""

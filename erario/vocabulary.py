@@ -35,3 +35,6 @@ EXTRACT_HEADERS = {
     "account_id": "Identificador da Conta",
     "amount": "Valor",
 }
+
+# What precedes the budget year in the first line of an extract.
+PREAMBLE_YEAR_LABEL = "Exercício: "
