@@ -94,13 +94,14 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part, whole, places=1, factor=100)
 
 
-def rounded_mean_pct(rate: Column | str) -> Column:
+def rounded_mean_pct(rate: str) -> Column:
     """Aggregate: the mean of rates, rounded half away from zero to one place.
 
-    The inner rounding removes the noise of adding doubles, which would otherwise let the order
-    of the rows decide a mean that lies on a half.
+    The rates are added as decimals, so the order of the rows cannot change the result. The inner
+    rounding puts a mean that lies on a half back onto it, such as that of 1/30 and 2/30.
     """
-    return F.round(F.round(F.avg(rate), 11), 1)
+    mean = F.try_divide(F.sum(F.col(rate).cast("decimal(38,12)")), F.count(rate))
+    return F.round(F.round(mean, 11), 1).cast("double")
 
 
 def without_negative_zero(value: Column) -> Column:

@@ -5,7 +5,7 @@ SELECT
     (sum(amount) FILTER (stage = 'Despesas Empenhadas'))::DECIMAL(28, 2) AS committed,
     (sum(amount) FILTER (stage = 'Despesas Pagas'))::DECIMAL(28, 2) AS paid,
     (committed - paid)::DECIMAL(28, 2) AS unpaid,
-    100 * paid::DOUBLE / nullif(committed, 0)::DOUBLE AS execution_pct
+    (paid * 10000)::HUGEINT / nullif(committed * 100, 0)::HUGEINT AS execution_pct
 FROM function_rows
 WHERE entity IS NOT NULL
 GROUP BY entity, year

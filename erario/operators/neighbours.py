@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.kmeans import centre_distances, group_points, nearest_centre
@@ -28,9 +28,14 @@ _MAX_REGIONS = 65_536
 _CALIBRATION_POINTS = 400
 
 
-def _tiled(points: DataFrame, layout: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+def _tile_count(tile_points: int) -> Column:
+    """Aggregate: how many tiles the points need along their axis of a grid."""
+    return F.greatest(F.ceil(F.count("*") / tile_points), F.lit(1))
+
+
+def _tiled(points: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
     """Put each point in one row or column of its region's grid, and copy it along the other axis."""
-    return points.join(F.broadcast(layout), "region").select(
+    return points.select(
         "region",
         F.pmod(F.xxhash64("id"), F.col(f"{own_axis}s")).alias(own_axis),
         F.explode(F.sequence(F.lit(0), F.col(f"{other_axis}s") - 1)).alias(other_axis),
@@ -40,8 +45,11 @@ def _tiled(points: DataFrame, layout: DataFrame, own_axis: str, other_axis: str)
     )
 
 
-def _best_in_regions(seekers: DataFrame, candidates: DataFrame, count: int, tile_points: int) -> DataFrame:
-    """Each seeker's ``count`` most similar other candidates among those that share a ``region`` with it."""
+def _best_in_regions(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Each seeker's ``count`` most similar other candidates among those that share a ``region`` with it.
+
+    Every point also states the size of its region's grid: ``rows`` of seekers by ``columns`` of candidates.
+    """
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         own = tile.filter(tile["is_seeker"])
@@ -58,12 +66,7 @@ def _best_in_regions(seekers: DataFrame, candidates: DataFrame, count: int, tile
                 scores[rows] = np.take_along_axis(similarity, best[rows], axis=1)
         return pa.table({"id": ids.repeat(kept), "peer_id": peer_ids[best.ravel()], "similarity": scores.ravel()})
 
-    def axis_length(points: DataFrame, name: str) -> DataFrame:
-        return points.groupBy("region").agg(F.ceil(F.count("*") / tile_points).alias(name))
-
-    # The layout has a row per region, so at most _MAX_REGIONS.
-    layout = axis_length(seekers, "rows").join(axis_length(candidates, "columns"), "region")
-    tiles = _tiled(seekers, layout, "row", "column").unionByName(_tiled(candidates, layout, "column", "row"))
+    tiles = _tiled(seekers, "row", "column").unionByName(_tiled(candidates, "column", "row"))
     scored = tiles.groupBy("region", "row", "column").applyInArrow(
         best_in_tile, "id bigint, peer_id bigint, similarity double"
     )
@@ -73,8 +76,9 @@ def _best_in_regions(seekers: DataFrame, candidates: DataFrame, count: int, tile
 
 def exact_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, tile_points: int = TILE_POINTS) -> DataFrame:
     """``(id, peer_id, similarity, place)``; ties go to the smaller id. One pass per ``tile_points`` seekers."""
-    seekers, candidates = (points.withColumn("region", F.lit(0)) for points in (seekers, candidates))
-    return _best_in_regions(seekers, candidates, count, tile_points)
+    rows, columns = (points.agg(_tile_count(tile_points)).scalar() for points in (seekers, candidates))
+    grid = {"region": F.lit(0), "rows": rows, "columns": columns}
+    return _best_in_regions(seekers.withColumns(grid), candidates.withColumns(grid), count)
 
 
 def _regions_to_probe(points: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
@@ -129,4 +133,8 @@ def approximate_neighbours(
 
     probes = _regions_to_probe(points, candidates, centres, count, recall)
     seekers = _probing(points, centres, np.bincount(regions, held, region_count), probes, count)
-    return _best_in_regions(seekers, candidates, count, tile_points)
+    rows = seekers.groupBy("region").agg(_tile_count(tile_points).alias("rows"))
+    columns = candidates.groupBy("region").agg(_tile_count(tile_points).alias("columns"))
+    # One grid per region, so at most _MAX_REGIONS rows.
+    grids = F.broadcast(rows.join(columns, "region"))
+    return _best_in_regions(seekers.join(grids, "region"), candidates.join(grids, "region"), count)

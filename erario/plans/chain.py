@@ -1,15 +1,16 @@
 """The four steps in one output folder, resumable after a stop."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.errors import MissingInputError
 from erario.plans.consolidate import consolidate_tree
 from erario.plans.load import load_ledger
-from erario.plans.publish import publish_reports
+from erario.plans.publish import publish_charts, publish_reports
 from erario.plans.running import log, run_together
 from erario.plans.unpack import unpack_tree
 from erario.settings import DEFAULTS, ReportSettings
@@ -25,11 +26,17 @@ EXTRACT_LISTING = "extract_listing"
 LEDGER_CSV = "ledger_csv"
 LEDGER_PARQUET = "ledger"
 REPORTS = "reports"
+CHARTS = "charts"
 REJECTED_ARCHIVES = "quarantine/archives"
 REJECTED_EXTRACTS = "quarantine/extracts"
 PROGRESS = "_progress"
 
 
+def _fingerprint(tree: DataFrame) -> list:
+    """Two numbers that change when a file of the tree is added, removed or altered."""
+    return list(tree.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
 @dataclass(frozen=True)
 class Chain:
     """Unpack, consolidate, load and analyse, each of which can also be started alone.
@@ -50,7 +57,6 @@ class Chain:
     def unpack(self, archive_root: str) -> None:
         """Unpack the archives and list the files that they gave."""
         tree = read_tree(self.spark, archive_root)
-        fingerprint = tree.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
 
         def action() -> None:
             unpacked = unpack_tree(tree, self.path(EXTRACTS))
@@ -64,25 +70,34 @@ class Chain:
                 ],
             )
 
-        self._run_step("unpack", list(fingerprint), EXTRACTS, action)
+        self._run_step("unpack", _fingerprint(tree), EXTRACTS, action)
 
-    def consolidate(self, first_only: bool = False) -> None:
-        """Consolidate the listed files. Files left by archives that have since been withdrawn do not count."""
+    def consolidate(self, first_only: bool = False, extract_root: str | None = None) -> None:
+        """Consolidate the files that unpacking listed, or those under another root.
 
-        def action() -> None:
+        Going by the listing leaves out the files of archives that have since been withdrawn.
+        """
+        if extract_root:
+            tree = read_tree(self.spark, extract_root)
+            source = _fingerprint(tree)
+        else:
+            source = self._finished_run("unpack")
             listing = self.spark.read.schema("file_path string, size_bytes bigint").parquet(self.path(EXTRACT_LISTING))
             tree = located_under(listing, self.path(EXTRACTS))
-            consolidate_tree(tree, self.path(LEDGER_CSV), self.path(REJECTED_EXTRACTS), first_only)
-
-        self._run_step("consolidate", [self._finished_run("unpack"), first_only], LEDGER_CSV, action)
+        self._run_step(
+            "consolidate",
+            [source, first_only],
+            LEDGER_CSV,
+            lambda: consolidate_tree(tree, self.path(LEDGER_CSV), self.path(REJECTED_EXTRACTS), first_only),
+        )
 
-    def load(self) -> None:
-        """Load the consolidated CSV into Parquet and the named table."""
+    def load(self, csv_path: str | None = None) -> None:
+        """Load the consolidated CSV into Parquet and the named table. A CSV from elsewhere is always loaded anew."""
         has_run = self._run_step(
             "load",
-            [self._finished_run("consolidate")],
+            [uuid.uuid4().hex if csv_path else self._finished_run("consolidate")],
             LEDGER_PARQUET,
-            lambda: load_ledger(self.spark, self.path(LEDGER_CSV), self.path(LEDGER_PARQUET), self.table),
+            lambda: load_ledger(self.spark, csv_path or self.path(LEDGER_CSV), self.path(LEDGER_PARQUET), self.table),
         )
         if not has_run:
             self.attach()
@@ -101,6 +116,11 @@ class Chain:
 
         self._run_step("analyse", [self._finished_run("load"), repr(settings), portuguese], REPORTS, action)
 
+    def chart(self, settings: ReportSettings = DEFAULTS) -> None:
+        """Publish the five chart datasets."""
+        self.attach()
+        publish_charts(self.spark, self.table, self.path(CHARTS), settings)
+
     def _journal(self, step: str) -> Journal:
         return Journal(self.spark, join_path(self.output, PROGRESS, step))
 

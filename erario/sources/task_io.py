@@ -23,12 +23,21 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+class _FileReader(io.BufferedReader):
+    """Stops at the start when asked to seek before it, as the ZIP reader does in very short archives."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_END:
+            offset = max(offset, -self.raw.size())
+        return super().seek(offset, whence)
+
+
 def open_source(source: bytes | str) -> BinaryIO:
     """A seekable stream over a file that is given by its content or by its location."""
     if isinstance(source, bytes):
         return io.BytesIO(source)
     system, path = resolve(source)
-    return io.BufferedReader(system.open_input_file(path))
+    return _FileReader(system.open_input_file(path))
 
 
 def read_head(stream: BinaryIO, line_count: int) -> bytes:

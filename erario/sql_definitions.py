@@ -22,6 +22,11 @@ def _with_dependencies(name: str) -> dict[str, str]:
     return texts | {name: text}
 
 
+def has_sql_definition(name: str) -> bool:
+    """Whether the named result has one. Estimates, fitted models and raw-file parsing do not."""
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the input tables that computes the named result."""
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _with_dependencies(name).items())

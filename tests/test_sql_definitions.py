@@ -1,0 +1,39 @@
+"""Every query that SQL can state returns the same columns and rows as its definition."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+from erario.registry import all_queries
+from erario.sql_definitions import has_sql_definition, sql_definition
+from tests.support.compare import assert_matches_sql
+
+QUERIES = {name: query for name, query in all_queries().items() if has_sql_definition(name)}
+FOLDERS = ["sample_dir", "messy_dir", "empty_dir"]
+QUADRATIC_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected checks, run several at a time since each is too small to occupy the machine."""
+
+    def check(name: str, data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in QUADRATIC_OPERATORS if operator in plan]
+        assert_matches_sql(result, sql_definition(name), data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(check, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(checks, name, folder):
+    checks[name, folder].result()
