@@ -18,8 +18,8 @@ def _paid_per_part(ledger: DataFrame) -> DataFrame:
     Rows are summed by label first, so the codes are read once per label instead of once per row.
     """
     account = F.col("account")
-    is_part = accounts.is_subfunction(account) | (accounts.is_remainder(account) & accounts.has_function_code(account))
-    labels = ledger.where((F.col("stage") == PAID) & is_part).groupBy("year", account).agg(total().alias("paid"))
+    parts = ledger.where((F.col("stage") == PAID) & accounts.is_part(account))
+    labels = parts.groupBy("year", account).agg(total().alias("paid"))
     code = F.coalesce(accounts.subfunction_code(account), F.lit(REMAINDER_CODE))
     return (
         with_function_code(labels)

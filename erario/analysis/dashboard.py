@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erario import vocabulary
 from erario.functions.money import percentage, share_pct, stage_total, total
-from erario.operators.cells import CELL, STATEMENT, cell_execution, coded_function_rows
+from erario.operators.cells import CELL, SERIES, STATEMENT, cell_execution, coded_function_rows
 
 STAGE_COLUMNS = {
     "committed": vocabulary.COMMITTED,
@@ -34,8 +34,8 @@ def dashboard_cube(ledger: DataFrame) -> DataFrame:
     four, and counting their rows gives the exact number of entities without a distinct count.
     """
     sums = [total("committed").alias("committed"), total("paid").alias("paid")]
-    levels = [CELL, ["entity_code", "function_code"], ["entity_code", "year"], ["entity_code"]]
-    per_entity = cell_execution(ledger).groupingSets(levels, *CELL).agg(*sums)
+    cells = cell_execution(ledger).repartition("entity_code")
+    per_entity = cells.unionByName(cells.groupingSets([SERIES, STATEMENT, ["entity_code"]], *CELL).agg(*sums))
     over_entities = per_entity.groupBy("function_code", "year").agg(*sums, F.count("*").alias("entity_count"))
     return (
         per_entity.withColumn("entity_count", F.lit(1).cast("bigint"))

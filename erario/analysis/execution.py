@@ -1,12 +1,16 @@
-"""Execution rates by function: places, extremes and entities that stay low year after year."""
+"""Execution rates in detail: places, extremes, low streaks, subfunctions and the weight of incomplete years."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions import money
-from erario.operators.cells import CELL, SERIES, cell_rates
+from erario.functions import accounts, money
+from erario.indicators.figures import mean_of_years, ranking_moves, yearly_execution
+from erario.operators.cells import CELL, SERIES, cell_rates, with_function_code
+from erario.operators.ledger import entities_per_year
 from erario.operators.order_statistics import with_place
+from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.scratch import materialize
+from erario.vocabulary import COMMITTED, PAID
 
 
 def function_execution_rank(ledger: DataFrame) -> DataFrame:
@@ -55,3 +59,31 @@ def persistent_low_execution(ledger: DataFrame, low_pct: float = 90, min_years:
         .where(F.col("year_count") >= min_years)
         .drop("run")
     )
+
+
+def subfunction_execution_rate(ledger: DataFrame) -> DataFrame:
+    """Committed against paid for each subfunction and year, and its share of what its function left unpaid."""
+    account, committed, paid, unpaid = map(F.col, ("account", "committed", "paid", "unpaid"))
+    function_unpaid = F.sum(unpaid).over(Window.partitionBy("year", "function_code"))
+    return (
+        with_function_code(ledger.where(F.col("stage").isin(COMMITTED, PAID) & accounts.is_subfunction(account)))
+        .groupBy("year", "function_code", accounts.subfunction_code(account).alias("subfunction_code"))
+        .agg(
+            money.or_zero(money.stage_total(COMMITTED)).alias("committed"),
+            money.or_zero(money.stage_total(PAID)).alias("paid"),
+        )
+        .withColumns({"execution_pct": money.share_pct(paid, committed), "unpaid": money.as_sum(committed - paid)})
+        .withColumn("unpaid_share_pct", money.share_pct(unpaid, function_unpaid))
+    )
+
+
+def ranking_on_complete_years(ledger: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """The published ranking (before) beside one that leaves out the incomplete years (after).
+
+    The published ranking averages over whichever years an entity has, so early reporters are judged
+    on a year that the others are not. This shows whose place depends on that.
+    """
+    years = materialize(yearly_execution(ledger))
+    complete = entities_per_year(ledger).where(F.col("entity_count") >= settings.min_entities)
+    comparable = years.where(F.array_contains(complete.agg(F.collect_list("year")).scalar(), F.col("year")))
+    return ranking_moves(mean_of_years(years), mean_of_years(comparable))

@@ -11,7 +11,7 @@ from erario.functions.labels import is_focus
 from erario.functions.money import DOUBLE_TOLERANCE, ratio, total
 from erario.indicators.figures import paid_per_capita
 from erario.operators.cells import CELL, SERIES, cell_per_capita, year_before
-from erario.operators.joins import join_summary
+from erario.operators.balance import join_summary
 from erario.operators.ledger import in_reference_year
 from erario.operators.order_statistics import exact_quantiles, places_of, quantiles_of, value_positions
 from erario.settings import DEFAULTS, ReportSettings
@@ -112,3 +112,30 @@ def focus_position_by_function(ledger: DataFrame, settings: ReportSettings = DEF
     return join_summary(placed, medians, ["account"]).select(
         *values.columns, "place", "ranked_count", median, standing.alias("standing")
     )
+
+
+def focus_gap_by_size(ledger: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """How much of the focus entity's gap to the mean payment is its size, and how much is its spending level.
+
+    For each focus code, chosen function and year, ``paid_ratio`` (its payments over the mean) is the
+    product of ``size_ratio`` (its population over the mean) and ``level_ratio`` (its payments per
+    inhabitant over those of all entities pooled).
+    """
+    period = ledger.where(F.col("year").between(settings.first_year, settings.last_year))
+    values = cell_per_capita(period).where(F.col("function_code").isin(*settings.function_codes))
+    focus_codes = period.where(F.col("entity").contains(settings.focus)).select("entity_code").distinct()
+    means = values.groupBy("function_code", "year").agg(
+        ratio(total("paid"), F.count("*")).alias("mean_paid"), F.avg("population").alias("mean_population")
+    )
+    paid_ratio = F.when(F.col("mean_paid") > 0, F.col("paid") / F.col("mean_paid"))
+    size_ratio = F.col("population") / F.col("mean_population")
+    return (
+        values.join(focus_codes, "entity_code")
+        .join(F.broadcast(means), ["function_code", "year"])
+        .select(
+            *CELL,
+            paid_ratio.alias("paid_ratio"),
+            size_ratio.alias("size_ratio"),
+            (paid_ratio / size_ratio).alias("level_ratio"),
+        )
+    )

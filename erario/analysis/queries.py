@@ -23,6 +23,16 @@ def persistent_low_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.persistent_low_execution(read_ledger(spark, data_dir))
 
 
+def subfunction_execution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Execution rates one level down, to see which subfunctions leave the money unpaid."""
+    return execution.subfunction_execution_rate(read_ledger(spark, data_dir))
+
+
+def ranking_on_complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the execution ranking shifts when incomplete years are left out."""
+    return execution.ranking_on_complete_years(read_ledger(spark, data_dir))
+
+
 def carry_over_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Functions placed by how much of their commitments they carry over."""
     return carry_over.carry_over_by_function(read_ledger(spark, data_dir))
@@ -68,6 +78,11 @@ def focus_position_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_capita.focus_position_by_function(read_ledger(spark, data_dir))
 
 
+def focus_gap_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focus entity's gap to the mean, split into population and spending per inhabitant."""
+    return per_capita.focus_gap_by_size(read_ledger(spark, data_dir))
+
+
 def subfunction_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subfunction's share and running share of its function."""
     return concentration.subfunction_shares(read_ledger(spark, data_dir))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from erario.errors import MissingInputError
 from erario.functions.text import strip
+from erario.operators.balance import join_summary
 from erario.sources import archives, extracts
+from erario.sources.file_tree import file_digests
 from erario.sources.scratch import materialize
 from erario.vocabulary import EXTRACT_HEADERS, PREAMBLE_YEAR_LABEL
 
@@ -42,11 +44,20 @@ def extract_discovery(tree: DataFrame) -> DataFrame:
     return extracts.discover_extracts(tree)
 
 
+def duplicate_extract_files(tree: DataFrame) -> DataFrame:
+    """Extracts with the same bytes as one with a smaller path. Consolidating all files counts their rows again."""
+    path = F.col("file_path")
+    digests = materialize(file_digests(tree.where(extracts.is_extract(path))))
+    contents = digests.groupBy("sha256").agg(F.min(path).alias("original_path"), F.count("*").alias("file_count"))
+    copies = join_summary(digests, contents.where(F.col("file_count") > 1), ["sha256"])
+    return copies.where(path != F.col("original_path")).select(path, "original_path", "file_count", "sha256")
+
+
 def extract_layout_audit(tree: DataFrame) -> DataFrame:
     """Compare each extract's preamble and header with the standard layout."""
     header, standard = F.col("header"), F.lit(list(EXTRACT_HEADERS.values()))
     year = F.regexp_extract(strip("first_line"), rf"\A{PREAMBLE_YEAR_LABEL}([0-9]{{4}})\z", 1).try_cast("int")
-    return extracts.extract_heads(extracts.read_extracts(tree)).select(
+    return extracts.extract_heads(tree).select(
         "file_path",
         year.alias("preamble_year"),
         year.eqNullSafe(extracts.folder_year(F.col("file_path"))).alias("year_matches"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erario.functions.text import fold
 from erario.operators.components import component_roots
 from erario.operators.edit_distance import similar_pairs
-from erario.operators.joins import join_summary
+from erario.operators.balance import join_summary
 from erario.sources.scratch import materialize
 
 
@@ -51,7 +51,8 @@ def entity_identity_clusters(ledger: DataFrame) -> DataFrame:
 def match_uncoded_entities(ledger: DataFrame, municipalities: DataFrame) -> DataFrame:
     """For each name that came without a code, the municipality of its state whose name is within two edits.
 
-    Case, accents and spacing do not count as edits. The nearest wins, then the smallest code.
+    Case, accents and spacing do not count as edits. The nearest wins, then the smallest code. Names
+    that match outright skip the search.
     """
     comparable = {"block": F.lower("state"), "text": fold("entity")}
     uncoded = ledger.where(F.col("entity_code").isNull() & F.col("entity").isNotNull()).select("entity", "state")
@@ -59,14 +60,20 @@ def match_uncoded_entities(ledger: DataFrame, municipalities: DataFrame) -> Data
         uncoded.distinct().unionByName(municipalities, allowMissingColumns=True).withColumns(comparable)
     )
     sought = names.where(F.col("entity_code").isNull())
-    roster = names.where(F.col("entity_code").isNotNull())
-    best = F.min(F.struct("distance", F.col("entity_code").alias("matched_code"), F.col("entity").alias("matched_name")))
-    namesakes = roster.groupBy("block", F.col("text").alias("known_text")).agg(
-        F.min("entity_code").alias("entity_code"), F.min_by("entity", "entity_code").alias("entity")
+    roster = (
+        names.where(F.col("entity_code").isNotNull())
+        .groupBy(*comparable)
+        .agg(F.min("entity_code").alias("matched_code"), F.min_by("entity", "entity_code").alias("matched_name"))
     )
-    pairs = similar_pairs(sought.where(F.col("block").isNotNull()), roster)
-    matches = pairs.join(namesakes, ["block", "known_text"]).groupBy("block", "text").agg(best.alias("best"))
-    return join_summary(sought, matches, ["block", "text"], "left").select(
+    texts = sought.select(*comparable).dropna().distinct()
+    outright = texts.withColumns({"known_text": F.col("text"), "distance": F.lit(0)})
+    matches = (
+        outright.unionByName(similar_pairs(texts.join(roster, [*comparable], "left_anti"), roster))
+        .join(roster.withColumnRenamed("text", "known_text"), ["block", "known_text"])
+        .groupBy(*comparable)
+        .agg(F.min(F.struct("distance", "matched_code", "matched_name")).alias("best"))
+    )
+    return join_summary(sought, matches, [*comparable], "left").select(
         "entity", "state", "best.matched_code", "best.matched_name", "best.distance"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from erario.functions import accounts
 from erario.operators.cells import with_function_code
 from erario.operators.ledger import function_rows
+from erario.sources.scratch import materialize
 
 # 2**13 registers give a standard error of 1.1%.
 SKETCH_PRECISION = 13
@@ -30,11 +31,9 @@ def function_label_audit(ledger: DataFrame, budget_functions: DataFrame) -> Data
     standard = budget_functions.select(
         "function_code", F.concat("function_code", F.lit(" - "), "function_name").alias("standard_label")
     )
-    reported = with_function_code(
-        function_rows(ledger)
-        .groupBy("account")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("entity_code").alias("entity_count"))
-    )
+    counts = F.count("*").alias("row_count"), F.count_distinct("entity_code").alias("entity_count")
+    reported = materialize(with_function_code(function_rows(ledger).groupBy("account").agg(*counts)))
+    unused = standard.join(reported.select("function_code").distinct(), "function_code", "left_anti")
     account, label = F.col("account"), F.col("standard_label")
     status = (
         F.when(label.isNull(), "unknown_code")
@@ -42,8 +41,13 @@ def function_label_audit(ledger: DataFrame, budget_functions: DataFrame) -> Data
         .when(account == label, "standard")
         .otherwise("variant")
     )
-    audit = reported.join(standard, "function_code", "full").fillna(0, ["row_count", "entity_count"])
-    return audit.select("function_code", account, label, status.alias("status"), "row_count", "entity_count")
+    # A full outer join would say the same, but Spark can neither broadcast it nor split its hot codes.
+    return (
+        reported.join(standard, "function_code", "left")
+        .unionByName(unused, allowMissingColumns=True)
+        .fillna(0, ["row_count", "entity_count"])
+        .select("function_code", account, label, status.alias("status"), "row_count", "entity_count")
+    )
 
 
 def approx_reporters_per_account(ledger: DataFrame) -> DataFrame:

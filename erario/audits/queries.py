@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.audits import cleaning, deliveries, identity, labels, reconciliation, rows
+from erario.operators.ledger import year_profile
 from erario.sources.file_tree import read_tree
 from erario.sources.parquet import replace_parquet
 from erario.sources.scratch import scratch_folder
@@ -24,6 +25,11 @@ def extract_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.extract_discovery(read_tree(spark, table_path(data_dir, "extract_files")))
 
 
+def duplicate_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts that are copies of another under a different name."""
+    return deliveries.duplicate_extract_files(read_tree(spark, table_path(data_dir, "extract_files")))
+
+
 def extract_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each extract's preamble and header depart from the standard."""
     return deliveries.extract_layout_audit(read_tree(spark, table_path(data_dir, "extract_files")))
@@ -40,6 +46,11 @@ def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.load_profile(read_tree(spark, table_path(data_dir, "extract_files")))
 
 
+def ledger_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in the loaded ledger with their rows and entities, and the total of rows."""
+    return year_profile(read_ledger(spark, data_dir))
+
+
 def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level and codes of every account label."""
     return labels.classify_accounts(read_ledger(spark, data_dir))
@@ -60,6 +71,11 @@ def duplicate_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.duplicate_ledger_keys(read_ledger(spark, data_dir))
 
 
+def repeated_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements that were loaded more than once as a whole."""
+    return rows.repeated_statements(read_ledger(spark, data_dir))
+
+
 def population_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements whose population cannot be trusted."""
     return rows.population_conflicts(read_ledger(spark, data_dir))
@@ -75,6 +91,11 @@ def function_subtotal_reconciliation(spark: SparkSession, data_dir: str) -> Data
     return reconciliation.function_subtotal_reconciliation(read_ledger(spark, data_dir))
 
 
+def unit_slip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts that their function's subtotal shows to be a hundred times too large."""
+    return reconciliation.unit_slip_candidates(read_ledger(spark, data_dir))
+
+
 def grand_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared totals against the sum of the functions."""
     return reconciliation.grand_total_reconciliation(read_ledger(spark, data_dir))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import accounts
-from erario.functions.money import as_sum, or_zero, total_if
+from erario.functions.money import as_sum, or_zero, times, total_if
 from erario.operators.cells import STATEMENT, cell_balances, with_function_code
 from erario.operators.ledger import committed_and_paid
+from erario.schemas import AMOUNT
+from erario.sources.scratch import materialize
 
 
 def _attributable(ledger: DataFrame) -> DataFrame:
@@ -29,6 +31,19 @@ def function_subtotal_reconciliation(ledger: DataFrame) -> DataFrame:
     )
 
 
+def unit_slip_candidates(ledger: DataFrame, factor: int = 100) -> DataFrame:
+    """Rows that were probably entered in cents: dividing one by ``factor`` makes its function add up exactly."""
+    keys, account, amount = [*STATEMENT, "stage", "function_code"], F.col("account"), F.col("amount")
+    gaps = function_subtotal_reconciliation(ledger).select(*keys, times(F.col("gap"), factor).alias("scaled_gap"))
+    closes = times(F.when(accounts.is_function(account), amount).otherwise(-amount), factor - 1)
+    return (
+        with_function_code(_attributable(ledger).where(accounts.has_function_code(account)))
+        .withColumn("scaled_gap", closes)
+        .join(materialize(gaps), [*keys, "scaled_gap"], "left_semi")
+        .select(*STATEMENT, "stage", account, amount, (amount / factor).cast(AMOUNT).alias("corrected_amount"))
+    )
+
+
 def grand_total_reconciliation(ledger: DataFrame) -> DataFrame:
     """Each stage of each statement: its declared totals against the sum of its functions."""
     account, is_function = F.col("account"), F.col("is_function")

@@ -10,18 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from erario.functions.accounts import is_function
 from erario.functions.money import total
 from erario.functions.text import is_padded
-from erario.vocabulary import EXTRACT_HEADERS
+from erario.sources.scratch import materialize
+from erario.vocabulary import EXTRACT_HEADERS, PAID
 
 LEDGER_KEY = ["entity", "year", "stage", "account"]
 
 
 def duplicate_ledger_keys(ledger: DataFrame) -> DataFrame:
-    """Keys with several rows, and how much of their sum comes from exactly repeated amounts."""
+    """Keys with several rows, and how much of their sum comes from exactly repeated amounts.
+
+    Most keys occur once. A count over 8-byte hashes sets those aside, so that only the rest is
+    grouped by its long text. A hash collision merely lets a row through to that exact grouping.
+    """
     amount, copies = F.col("amount"), F.col("copies")
+    hashed = ledger.withColumn("key_hash", F.xxhash64(*LEDGER_KEY))
+    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
     return (
-        ledger.groupBy(*LEDGER_KEY, amount)
+        hashed.join(repeated, "key_hash", "left_semi")
+        .groupBy(*LEDGER_KEY, amount)
         .agg(F.count("*").alias("copies"))
         .groupBy(*LEDGER_KEY)
         .agg(
@@ -34,6 +43,28 @@ def duplicate_ledger_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
+def repeated_statements(ledger: DataFrame) -> DataFrame:
+    """Statements whose every line occurs more than once, and the function payments that the repeats add.
+
+    Such a statement was loaded again as a whole. Its rates and reconciliations look sound, since
+    all its figures are multiplied alike, but its sums and per-capita values are not.
+    """
+    amount, copies = F.col("amount"), F.col("copies")
+    payment = F.when((F.col("stage") == PAID) & is_function(F.col("account")), amount)
+    return (
+        ledger.where(F.col("entity_code").isNotNull())
+        .groupBy("entity_code", "year", "stage", "account", amount)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("entity_code", "year")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min(copies).alias("times_loaded"),
+            total(payment * (copies - 1)).alias("overstated_paid"),
+        )
+        .where(F.col("times_loaded") > 1)
+    )
+
+
 def population_conflicts(ledger: DataFrame) -> DataFrame:
     """Statements whose population is missing, not positive or not the same on every row."""
     population, copies = F.col("population"), F.col("copies")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.errors import MissingInputError
 from erario.plans.chain import Chain, archives_to_reports
-from erario.plans.running import log
+from erario.running import log
 from erario.registry import all_queries
 from erario.session import build_session
 from erario.settings import ReportSettings

@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.filings.versions import FILING, VERSION, by_statement, coded_lines
+from erario.filings.versions import FILING, VERSION, by_entity, coded_lines, line_as_bit
 from erario.functions.accounts import is_function
 from erario.functions.money import total
 from erario.operators.cells import STATEMENT
+from erario.running import IncrementalJob
 from erario.sources.sliced_table import SlicedTable
 from erario.sources.storage import join_path
 from erario.vocabulary import PAID
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a block that add the same to ``paid``, mostly nothing, share a row."""
+    return lines.groupBy(*FILING, "line_block", "paid").agg(F.bit_or("line_bits").alias("line_bits"))
+
+
 def _periods(lines: DataFrame) -> DataFrame:
     """One row per filing. Lines are summed first, so the window sees versions, not lines."""
     in_order = Window.partitionBy(*STATEMENT).orderBy(*VERSION)
     valid_to = F.lead("filed_at").over(in_order)
-    filings = lines.groupBy(*FILING).agg(F.count("*").alias("line_count"), total("paid").alias("paid"))
+    held = F.bit_count("line_bits")
+    filings = lines.groupBy(*FILING).agg(F.sum(held).alias("line_count"), total(F.col("paid") * held).alias("paid"))
     return filings.select(
         *STATEMENT,
         F.row_number().over(in_order).alias("version_no"),
@@ -29,7 +36,7 @@ def _periods(lines: DataFrame) -> DataFrame:
     )
 
 
-class FilingHistory:
+class FilingHistory(IncrementalJob):
     """A history table that batches of filed lines are merged into.
 
     The periods of the touched slices are worked out anew, so an older version that arrives late
@@ -37,14 +44,17 @@ class FilingHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._lines = SlicedTable(spark, join_path(folder, "lines"), by_statement(buckets))
+        self._lines = SlicedTable(spark, join_path(folder, "lines"), by_entity(buckets))
         self._history = SlicedTable(spark, join_path(folder, "history"), self._lines.slicing)
 
-    def apply(self, filings: DataFrame) -> None:
-        """Take in a batch of filed lines. Lines seen before change nothing."""
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Each coded line's number, and its amount if it is a function's payment."""
         paid = F.when((F.col("stage") == PAID) & is_function(F.col("account")), F.col("amount"))
-        lines = coded_lines(filings).select(*FILING, "line_no", paid.alias("paid"))
-        touched = self._lines.merge(lines, lambda rows: rows.distinct())
+        return coded_lines(rows).select(*FILING, *line_as_bit(), paid.alias("paid"))
+
+    def absorb(self, lines: DataFrame) -> None:
+        """Record the lines and redraw the periods."""
+        touched = self._lines.merge(lines, _distinct_lines)
         self._history.replace(_periods(self._lines.read(touched)), touched)
 
     def read(self) -> DataFrame:

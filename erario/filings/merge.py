@@ -3,46 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings import versions
+from erario.filings.restated import RestatedTable
+from erario.filings.versions import LINE_ORIGIN, coded_lines
 from erario.operators.ledger import classify
-from erario.plans.running import run_together
+from erario.running import IncrementalJob, run_together
 from erario.schemas import CLASSIFIED_LEDGER, LEDGER
 from erario.sources.sliced_table import SlicedTable, Slicing
 from erario.sources.storage import join_path
 
 
-class StoredLedger:
+class StoredLedger(IncrementalJob):
     """A ledger in which the latest filing replaces an entity's whole year.
 
-    Merged rows remember their filing and line. So batches may come in any order, split a filing
-    or be merged twice, and the table always ends up the same. Only the slices that a batch touches
-    are rewritten.
-
     Attributes:
         quarantine: The filed lines that have no entity code and so belong to no statement.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._rows = SlicedTable(spark, join_path(folder, "ledger"), versions.by_statement(buckets))
-        self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing(None, "filing_id", buckets))
+        self._rows = RestatedTable(spark, join_path(folder, "ledger"), buckets)
+        self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing("filing_id", buckets))
 
     def load(self, ledger: DataFrame) -> None:
-        """Start afresh from a consolidated ledger."""
-        self._rows.replace(versions.as_loaded(classify(ledger.select(*LEDGER.names))))
-
-    def apply(self, filings: DataFrame) -> None:
-        """Merge a batch of filed lines."""
-        self._rows.require()
-        lines = classify(versions.coded_lines(filings).select(*LEDGER.names, *versions.LINE_ORIGIN))
-        uncoded = filings.where(F.col("entity_code").isNull())
+        """Store a consolidated ledger as the starting point."""
+        self._rows.load(classify(ledger.select(*LEDGER.names)))
+
+    def absorb(self, lines: DataFrame) -> None:
+        """Merge the coded lines and quarantine the others."""
+        coded = classify(coded_lines(lines).select(*LEDGER.names, *LINE_ORIGIN))
+        uncoded = lines.where(F.col("entity_code").isNull())
         run_together(
-            filings.sparkSession,
-            [
-                lambda: self._rows.merge(lines, versions.rows_in_force),
-                lambda: self.quarantine.merge(uncoded, lambda rows: rows.distinct()),
-            ],
+            lines.sparkSession,
+            [lambda: self._rows.merge(coded), lambda: self.quarantine.merge(uncoded, lambda rows: rows.distinct())],
         )
 
+    def compact(self) -> None:
+        """Drop the displaced rows from storage, which speeds up reading until the next merge."""
+        self._rows.compact()
+
     def read(self) -> DataFrame:
         """The classified ledger as it stands, with the ``filing_id`` of the rows that were filed late."""
         return self._rows.read().select(*CLASSIFIED_LEDGER.names, "filing_id")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.filings import timeline
 from erario.filings.history import FilingHistory
 from erario.filings.merge import StoredLedger
-from erario.filings.ranking import StoredRanking, ranking_moves
+from erario.filings.ranking import StoredRanking
+from erario.indicators.figures import ranking_moves
 from erario.sources.scratch import scratch_folder
 from erario.sources.tables import read_filings, read_ledger, suitable_buckets
 
@@ -17,7 +18,7 @@ FILING_DEADLINE = datetime(2026, 5, 1, tzinfo=UTC)
 
 def merge_late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after the latest filing of each statement has replaced it."""
-    stored = StoredLedger(spark, scratch_folder(spark, "merged"), suitable_buckets(spark, data_dir, "ledger"))
+    stored = StoredLedger(spark, scratch_folder(spark, "merged"), suitable_buckets(spark, data_dir, "late_filings"))
     stored.load(read_ledger(spark, data_dir))
     stored.apply(read_filings(spark, data_dir))
     return stored.read()

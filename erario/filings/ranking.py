@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings import versions
-from erario.functions.money import as_sum, total
+from erario.filings.restated import RestatedTable
+from erario.filings.versions import execution_lines
+from erario.functions.money import total
 from erario.indicators.figures import mean_execution
 from erario.operators.cells import STATEMENT
 from erario.operators.ledger import function_rows
-from erario.operators.order_statistics import with_place
+from erario.running import IncrementalJob
 from erario.sources.sliced_table import SlicedTable
 from erario.sources.storage import join_path
 from erario.vocabulary import COMMITTED, FUNCTION, PAID
 
 
-class StoredRanking:
+class StoredRanking(IncrementalJob):
     """The ranking, stored beside the two sums per statement that it rests on.
 
     Filings replace statements in those sums just as they do in the ledger, so a refresh equals a
@@ -22,20 +23,22 @@ class StoredRanking:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._amounts = SlicedTable(spark, join_path(folder, "amounts"), versions.by_statement(buckets))
+        self._amounts = RestatedTable(spark, join_path(folder, "amounts"), buckets)
         self._ranking = SlicedTable(spark, join_path(folder, "ranking"))
 
     def load(self, ledger: DataFrame) -> None:
-        """Start afresh from a consolidated ledger."""
+        """Rank a consolidated ledger as the starting point."""
         stages = function_rows(ledger, COMMITTED, PAID).groupBy(*STATEMENT, "entity", "stage")
-        self._amounts.replace(versions.as_loaded(stages.agg(total().alias("amount"))))
+        self._amounts.load(stages.agg(total().alias("amount")))
         self._rank()
 
-    def apply(self, filings: DataFrame) -> None:
-        """Take in a batch of filed lines. Lines seen before change nothing."""
-        self._amounts.require()
-        lines = versions.execution_lines(filings, "entity").withColumn("amount", as_sum(F.col("amount")))
-        self._amounts.merge(lines, versions.rows_in_force)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The committed and paid function lines."""
+        return execution_lines(rows, "entity")
+
+    def absorb(self, lines: DataFrame) -> None:
+        """Replace the restated sums and rank again."""
+        self._amounts.merge(lines)
         self._rank()
 
     def read(self) -> DataFrame:
@@ -44,21 +47,3 @@ class StoredRanking:
 
     def _rank(self) -> None:
         self._ranking.replace(mean_execution(self._amounts.read().withColumn("account_kind", F.lit(FUNCTION))))
-
-
-def ranking_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each name's value and place in two rankings, and the places that it gained."""
-    moments = {"before": before, "after": after}
-    both = DataFrame.unionByName(*(ranking.withColumn("moment", F.lit(name)) for name, ranking in moments.items()))
-    return (
-        with_place(both, ["moment"], "mean_execution_pct")
-        .groupBy("entity")
-        .agg(
-            *(
-                F.max(F.when(F.col("moment") == moment, F.col(column))).alias(f"{moment}_{suffix}")
-                for column, suffix in (("mean_execution_pct", "pct"), ("place", "place"))
-                for moment in moments
-            )
-        )
-        .withColumn("places_gained", F.col("before_place") - F.col("after_place"))
-    )

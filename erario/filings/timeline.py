@@ -23,7 +23,7 @@ def restatement_changes(ledger: DataFrame, filings: DataFrame) -> DataFrame:
     line, is_new = [*STATEMENT, "stage", "account"], F.col("is_new")
     restated = materialize(versions.latest_filings(filings).join(ledger.select(*STATEMENT).distinct(), STATEMENT))
     old = ledger.join(restated, STATEMENT, "left_semi")
-    new = versions.lines_in_force(filings.select(*line, "amount", *versions.LINE_ORIGIN), restated)
+    new = versions.lines_of(filings.select(*line, "amount", *versions.LINE_ORIGIN).distinct(), restated)
     both = old.select(*line, "amount", F.lit(False).alias("is_new")).union(new.select(*line, "amount", F.lit(True)))
 
     old_amount, new_amount = total_if(~is_new), total_if(is_new)
@@ -80,9 +80,10 @@ def per_capita_as_of(
     received = filings.where(F.col("received_at") < F.lit(cut_off))
     latest = materialize(versions.latest_filings(received))
     columns = [*STATEMENT, "entity", "population", "stage", "account", "amount"]
-    kept = versions.not_restated(ledger, latest).select(*columns)
-    filed = received.select(*columns, *versions.LINE_ORIGIN).join(latest, versions.FILING, "left_semi")
+    kept = versions.not_restated(ledger.select(*columns), latest)
+    lines = received.select(*columns, *versions.LINE_ORIGIN)
+    merged = kept.union(versions.lines_of(lines.distinct(), latest).select(*columns))
 
-    # Repeated lines add no names, so only the few lines that reach the report are deduplicated.
-    year = reference_year(kept.union(filed.select(*columns)), settings.min_entities)
-    return per_capita_report(kept.union(filed.distinct().select(*columns)).where(F.col("year") == year))
+    # Repeated lines add no names, so only the few lines that reach the report are ever deduplicated.
+    names = kept.select("year", "entity").distinct().union(versions.lines_of(lines, latest).select("year", "entity"))
+    return per_capita_report(merged.where(F.col("year") == reference_year(names, settings.min_entities)))

@@ -5,12 +5,11 @@ arrived, with the filing id breaking ties. Lines can be delivered more than once
 by its filing id and line number, so equal content under two numbers stays two lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import is_function
 from erario.operators.cells import STATEMENT
-from erario.sources.scratch import materialize
 from erario.sources.sliced_table import Slicing
 from erario.vocabulary import COMMITTED, PAID
 
@@ -19,9 +18,9 @@ FILING = [*STATEMENT, *VERSION]
 LINE_ORIGIN = [*VERSION, "line_no"]
 
 
-def by_statement(buckets: int) -> Slicing:
-    """A slicing that keeps all versions of a statement together."""
-    return Slicing(by="year", hashed="entity_code", buckets=buckets)
+def by_entity(buckets: int) -> Slicing:
+    """A slicing that keeps all versions of an entity's statements together."""
+    return Slicing("entity_code", buckets)
 
 
 def coded_lines(filings: DataFrame) -> DataFrame:
@@ -29,12 +28,13 @@ def coded_lines(filings: DataFrame) -> DataFrame:
     return filings.where(F.col("entity_code").isNotNull())
 
 
-def as_loaded(rows: DataFrame) -> DataFrame:
-    """Mark rows as coming from the original load: they have no filing and no line number."""
-    nothing = F.lit(None)
-    return rows.withColumns(
-        {"filed_at": nothing.cast("timestamp"), "filing_id": nothing.cast("bigint"), "line_no": nothing.cast("bigint")}
-    )
+def line_as_bit() -> list[Column]:
+    """The line number as one bit in ``line_bits``, within a ``line_block`` of 64 lines.
+
+    Combining a filing's blocks with ``bit_or`` records which lines were seen in a 64th of the
+    rows, and a line that comes again changes nothing. ``bit_count`` gives their number.
+    """
+    return [F.shiftright("line_no", 6).alias("line_block"), F.expr("shiftleft(1L, int(line_no & 63))").alias("line_bits")]
 
 
 def execution_lines(filings: DataFrame, *columns: str) -> DataFrame:
@@ -44,33 +44,34 @@ def execution_lines(filings: DataFrame, *columns: str) -> DataFrame:
     which a filing without such lines still displaces its predecessor.
     """
     is_wanted = F.col("stage").isin(COMMITTED, PAID) & is_function(F.col("account"))
-    kept = (F.when(is_wanted, F.col(name)).alias(name) for name in ("line_no", "stage", "amount", *columns))
-    return coded_lines(filings).select(*FILING, *kept)
+    kept = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in ("line_no", "stage", "amount", *columns))
+    return coded_lines(filings).withColumn("is_wanted", is_wanted).select(*FILING, *kept)
 
 
 def latest_filings(lines: DataFrame) -> DataFrame:
     """The ``FILING`` columns of the filing in force for each statement."""
-    filings = coded_lines(lines).select(*FILING).distinct()
+    filings = coded_lines(lines).groupBy(*STATEMENT, "filed_at").agg(F.max("filing_id").alias("filing_id"))
     return filings.groupBy(*STATEMENT).agg(F.max(F.struct(*VERSION)).alias("latest")).select(*STATEMENT, "latest.*")
 
 
-def lines_in_force(lines: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-    """Each line of the filings in force, once. ``latest`` saves working out again which those are."""
-    return lines.join(latest_filings(lines) if latest is None else latest, FILING, "left_semi").distinct()
+def lines_of(lines: DataFrame, filings: DataFrame) -> DataFrame:
+    """The lines that belong to the given filings.
+
+    Remove repeated lines before this step, not after it: a later ``distinct`` would reuse the
+    join's partitioning and leave a very large filing to a single task.
+    """
+    return lines.join(filings, FILING, "left_semi").select(*lines.columns)
 
 
-def not_restated(loaded: DataFrame, latest: DataFrame) -> DataFrame:
-    """The loaded rows whose statement no filing replaces. Rows without a code always stay."""
-    return loaded.join(latest, STATEMENT, "left_anti")
+def lines_in_force(lines: DataFrame) -> DataFrame:
+    """Each line of the filings in force, once."""
+    return lines_of(lines.distinct(), latest_filings(lines))
 
 
-def rows_in_force(rows: DataFrame) -> DataFrame:
-    """Of loaded rows and filed lines together, those that count now.
+def not_restated(loaded: DataFrame, restated: DataFrame) -> DataFrame:
+    """The loaded rows outside the restated statements. Rows without a code always stay.
 
-    The filings in force are stored first. Spark then knows their size: if they are few, the
-    loaded rows pass by without a shuffle, and otherwise it splits the hot statements of the join.
+    Pass the statements as stored rows, so that Spark knows their size. If they are few, the loaded
+    rows pass by without a shuffle; otherwise Spark splits the hot statements of the join.
     """
-    is_loaded = F.col("filing_id").isNull()
-    loaded, filed = rows.where(is_loaded), rows.where(~is_loaded)
-    latest = materialize(latest_filings(filed))
-    return not_restated(loaded, latest).unionByName(lines_in_force(filed, latest)).select(*rows.columns)
+    return loaded.join(restated, STATEMENT, "left_anti").select(*loaded.columns)

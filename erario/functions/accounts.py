@@ -5,40 +5,42 @@ and remainders (``FU10 - Demais Subfunções``) in one column, so any sum that i
 counts money several times. The four patterns exclude one another and ignore padding.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from erario import vocabulary
 from erario.functions.text import SPACE
 
-_START = rf"\A{SPACE}*+"
-_FUNCTION = rf"{_START}[0-9]{{2}}{SPACE}*+-"
-_SUBFUNCTION = rf"{_START}[0-9]{{2}}\.([0-9]{{3}}){SPACE}*+-"
-_REMAINDER = rf"{_START}{vocabulary.REMAINDER_PREFIX}"
-_TOTAL = rf"{_START}(?:{'|'.join(map(re.escape, vocabulary.TOTAL_LABELS))}){SPACE}*+\z"
-_LEADING_CODE = rf"{_START}(?:{vocabulary.REMAINDER_PREFIX})?([0-9]{{2}})"
+# How each level's label begins once its padding is skipped.
+_FUNCTION = rf"[0-9]{{2}}{SPACE}*+-"
+_SUBFUNCTION = rf"[0-9]{{2}}\.([0-9]{{3}}){SPACE}*+-"
+_REMAINDER = rf"{vocabulary.REMAINDER_PREFIX}(?=(?s:.*?){vocabulary.REMAINDER_LABEL})"
+_CODED_REMAINDER = rf"{_REMAINDER}[0-9]{{2}}"
+_TOTAL = rf"(?:{'|'.join(vocabulary.TOTAL_LABELS)}){SPACE}*+\z"
+
+
+def _at_start(*patterns: str) -> str:
+    return rf"\A{SPACE}*+(?:{'|'.join(patterns)})"
 
 
 def is_total(account: Column) -> Column:
     """Whether the label is one of a statement's two grand totals."""
-    return account.rlike(_TOTAL)
+    return account.rlike(_at_start(_TOTAL))
 
 
 def is_function(account: Column) -> Column:
     """Whether the label is a function's own line."""
-    return account.rlike(_FUNCTION)
+    return account.rlike(_at_start(_FUNCTION))
 
 
 def is_subfunction(account: Column) -> Column:
     """Whether the label is one named part of a function."""
-    return account.rlike(_SUBFUNCTION)
+    return account.rlike(_at_start(_SUBFUNCTION))
 
 
 def is_remainder(account: Column) -> Column:
     """Whether the label gathers the parts of a function that have no line of their own."""
-    return account.rlike(_REMAINDER) & account.contains(vocabulary.REMAINDER_LABEL)
+    return account.rlike(_at_start(_REMAINDER))
 
 
 def account_kind(account: Column) -> Column:
@@ -54,12 +56,17 @@ def account_kind(account: Column) -> Column:
 
 def leading_code(account: Column) -> Column:
     """The function code of a label whose level is already known to have one."""
-    return F.regexp_extract(account, _LEADING_CODE, 1)
+    return F.regexp_extract(account, "[0-9]{2}", 0)
+
+
+def is_part(account: Column) -> Column:
+    """Whether the label is a subfunction, or a remainder that says which function it belongs to."""
+    return account.rlike(_at_start(_SUBFUNCTION, _CODED_REMAINDER))
 
 
 def has_function_code(account: Column) -> Column:
-    """Whether the label is a function, or a part that says which function it belongs to."""
-    return is_subfunction(account) | is_function(account) | (is_remainder(account) & account.rlike(_LEADING_CODE))
+    """Whether the label is a function or a part of one."""
+    return account.rlike(_at_start(_SUBFUNCTION, _FUNCTION, _CODED_REMAINDER))
 
 
 def function_code(account: Column) -> Column:
@@ -69,4 +76,4 @@ def function_code(account: Column) -> Column:
 
 def subfunction_code(account: Column) -> Column:
     """The three digits of a subfunction label, or null."""
-    return F.when(is_subfunction(account), F.regexp_extract(account, _SUBFUNCTION, 1))
+    return F.when(is_subfunction(account), F.regexp_extract(account, _at_start(_SUBFUNCTION), 1))

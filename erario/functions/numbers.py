@@ -6,16 +6,18 @@ Each cell stands alone. Junk or an overflow makes that cell null and touches not
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import strip
+from erario.functions.text import SPACE
 from erario.schemas import AMOUNT
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?[0-9]++(?:,[0-9]++)?\z"
+# Dots count for nothing wherever they stand.
+_DIGITS = r"\.*+[0-9][0-9.]*+"
+_INTEGER = rf"\.*+[+-]?{_DIGITS}"
+_DECIMAL = rf"{_INTEGER}(?:,{_DIGITS})?"
 
 
 def _digits(text: Column, pattern: str) -> Column:
-    """The text without padding and grouping dots if it then fits the pattern, else empty text."""
-    return F.regexp_extract(F.replace(strip(text), F.lit(".")), pattern, 0)
+    """The text without padding and dots if it fits the pattern, else empty text."""
+    return F.replace(F.regexp_extract(text, rf"\A{SPACE}*+({pattern}){SPACE}*+\z", 1), F.lit("."))
 
 
 def parse_integer(text: Column) -> Column:

@@ -14,6 +14,7 @@ from erario.functions import money
 from erario.functions.accounts import is_subfunction
 from erario.functions.labels import is_focus
 from erario.operators.ledger import function_rows, pair_stages
+from erario.operators.order_statistics import with_place
 from erario.settings import ReportSettings
 from erario.vocabulary import PAID
 
@@ -29,10 +30,32 @@ def yearly_execution(ledger: DataFrame) -> DataFrame:
     )
 
 
+def mean_of_years(years: DataFrame) -> DataFrame:
+    """Each entity's mean of the rates from ``yearly_execution``. A small year weighs as much as a large one."""
+    return years.groupBy("entity").agg(money.rounded_mean_pct("execution_pct").alias("mean_execution_pct"))
+
+
 def mean_execution(ledger: DataFrame) -> DataFrame:
-    """Each entity's mean yearly rate. A small year weighs as much as a large one."""
-    mean = money.rounded_mean_pct("execution_pct")
-    return yearly_execution(ledger).groupBy("entity").agg(mean.alias("mean_execution_pct"))
+    """Each entity's mean yearly rate over all its years, complete or not."""
+    return mean_of_years(yearly_execution(ledger))
+
+
+def ranking_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each name's value and place in two rankings, and the places that it gained."""
+    moments = {"before": before, "after": after}
+    both = DataFrame.unionByName(*(ranking.withColumn("moment", F.lit(name)) for name, ranking in moments.items()))
+    return (
+        with_place(both, ["moment"], "mean_execution_pct")
+        .groupBy("entity")
+        .agg(
+            *(
+                F.max(F.when(F.col("moment") == moment, F.col(column))).alias(f"{moment}_{suffix}")
+                for column, suffix in (("mean_execution_pct", "pct"), ("place", "place"))
+                for moment in moments
+            )
+        )
+        .withColumn("places_gained", F.col("before_place") - F.col("after_place"))
+    )
 
 
 def paid_per_capita(year_rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from erario.functions.money import times
 from erario.operators.cells import CELL, SERIES, cell_rates
 from erario.operators.ledger import reference_year
-from erario.plans.running import log, log_rows, run_together
+from erario.running import log, log_rows, run_together
 from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.parquet import replace_parquet
 from erario.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Keep work evenly spread where adaptive execution would not see the need."""
 
 from pyspark.sql import DataFrame
 
@@ -12,3 +12,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     proves small.
     """
     return rows.join(summary.hint("rebalance"), keys, how)
+
+
+def spread_out(rows: DataFrame, key: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are small now but about to multiply, or costly to process."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import join_summary
+from erario.operators.balance import join_summary
 from erario.sources.scratch import materialize
 
 # Arrow batches that a task shortcuts together; about a million links.

@@ -12,7 +12,7 @@ all names have in common therefore never becomes a hot key, wherever in the name
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import join_summary
+from erario.operators.balance import join_summary, spread_out
 from erario.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -21,6 +21,9 @@ _WIDTH = 24
 _STRIDE = _WIDTH // 2
 _FEW_OTHERS = 8
 
+# A window has 276 signatures of 16 bytes, so this many windows make a broadcast of 18 MB.
+_BROADCAST_WINDOWS = 4000
+
 
 def _text_id() -> Column:
     """A narrow stand-in for the text during the large join. A collision only adds a pair to verify."""
@@ -52,7 +55,7 @@ def _signatures(windows: DataFrame, id_name: str) -> DataFrame:
         at = rows.withColumn("at", F.explode(F.sequence(first, F.length("window"))))
         return at.withColumn("window", F.overlay("window", F.lit(""), "at", 1))
 
-    once = deleting_from(F.lit(1), windows).where(F.col("at") < _WIDTH)
+    once = deleting_from(F.lit(1), spread_out(windows, "id")).where(F.col("at") < _WIDTH)
     twice = deleting_from(F.col("at"), once)
     return twice.select(F.col("id").alias(id_name), F.xxhash64("block", "offset", "window").alias("signature"))
 
@@ -64,14 +67,16 @@ def similar_pairs(sought: DataFrame, known: DataFrame) -> DataFrame:
     """
     sought, known = (texts.select("block", "text").distinct() for texts in (sought, known))
     indexed = materialize(_rarest_windows(known))
-    probes = _windows(sought).join(indexed.select("block", "offset").distinct(), ["block", "offset"], "left_semi")
-    # Signatures outnumber texts 276 to 1, which Spark's size estimate ignores: never broadcast them.
-    candidates = _signatures(probes, "sought_id").hint("merge").join(_signatures(indexed, "known_id"), "signature")
+    offsets = indexed.select("block", "offset").distinct()
+    probes = materialize(join_summary(_windows(sought), offsets, ["block", "offset"], "left_semi"))
+    # Spark's size estimate ignores how windows multiply, so the join strategy is chosen by a count.
+    strategy = "broadcast" if probes.count() <= _BROADCAST_WINDOWS else "merge"
+    candidates = _signatures(probes, "sought_id").hint(strategy).join(_signatures(indexed, "known_id"), "signature")
     return (
         candidates.select("sought_id", "known_id")
         .distinct()
         .join(sought.withColumn("sought_id", _text_id()), "sought_id")
-        .join(known.select("block", _text_id().alias("known_id"), F.col("text").alias("known_text")), ["block", "known_id"])
+        .join(known.withColumn("known_id", _text_id()).withColumnRenamed("text", "known_text"), ["block", "known_id"])
         .select("block", "text", "known_text", F.levenshtein("text", "known_text", MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
     )

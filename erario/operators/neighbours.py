@@ -119,20 +119,20 @@ def approximate_neighbours(
     it takes to reach the wanted ``recall`` is measured on the data instead of being assumed.
     The points are read several times.
     """
-    size = points.count()
+    # Vectors that agree to six places are equally good neighbours, so count + 1 of them stand in for all.
+    rounded = points.select("id", "vector", F.transform("vector", lambda entry: F.rint(entry * 1e6)).alias("rounded"))
+    stand_ins = materialize(first_per_group(rounded, ["rounded"], ["id"], count + 1).select("id", "vector"))
+    size = stand_ins.count()
     if size < 2:
         return exact_neighbours(points, points, count)
     region_count = min(math.ceil(size / _REGION_POINTS), math.ceil(4 * math.sqrt(size)), _MAX_REGIONS)
-    seeds = as_matrix(repeatable_sample(points, region_count).select("vector").toArrow()["vector"])
-    centres = group_points(points, seeds).means
-
-    # Identical vectors are equally good neighbours, so count + 1 of them stand in for all without loss.
-    candidates = first_per_group(points.select("id", "vector"), ["vector"], ["id"], count + 1)
-    candidates = materialize(candidates.select("id", "vector", nearest_centre(centres).alias("region")))
+    seeds = as_matrix(repeatable_sample(stand_ins, region_count).select("vector").toArrow()["vector"])
+    centres = group_points(stand_ins, np.unique(seeds, axis=0)).means
+    candidates = materialize(stand_ins.withColumn("region", nearest_centre(centres)))
     regions, held = (column.to_numpy() for column in candidates.groupBy("region").count().toArrow().columns)
 
     probes = _regions_to_probe(points, candidates, centres, count, recall)
-    seekers = _probing(points, centres, np.bincount(regions, held, region_count), probes, count)
+    seekers = _probing(points, centres, np.bincount(regions, held, len(centres)), probes, count)
     rows = seekers.groupBy("region").agg(_tile_count(tile_points).alias("rows"))
     columns = candidates.groupBy("region").agg(_tile_count(tile_points).alias("columns"))
     # One grid per region, so at most _MAX_REGIONS rows.

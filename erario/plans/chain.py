@@ -11,7 +11,7 @@ from erario.errors import MissingInputError
 from erario.plans.consolidate import consolidate_tree
 from erario.plans.load import load_ledger
 from erario.plans.publish import publish_charts, publish_reports
-from erario.plans.running import log, run_together
+from erario.running import log, run_together
 from erario.plans.unpack import unpack_tree
 from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.catalog import LEDGER_TABLE, attach_ledger_table

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.errors import MissingInputError
 from erario.operators.ledger import year_profile
-from erario.plans.running import log, log_rows, run_together
+from erario.running import log, log_rows, run_together
 from erario.sources import extracts
 from erario.sources.csv_files import write_ledger_csv
 from erario.sources.file_tree import read_tree

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import total
 from erario.operators.ledger import year_profile
-from erario.plans.running import log_rows
+from erario.running import log_rows
 from erario.sources.catalog import LEDGER_TABLE, attach_ledger_table, drop_table, read_ledger_table
 from erario.sources.csv_files import read_ledger_csv
 from erario.sources.parquet import write_ledger_parquet

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from erario.indicators import charts, reports
-from erario.plans.running import log, run_together
+from erario.running import log, run_together
 from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.catalog import read_ledger_table
 from erario.sources.csv_files import read_csv, write_csv

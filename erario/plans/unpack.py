@@ -12,7 +12,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.plans.running import log_rows
+from erario.running import log_rows
 from erario.sources import archives
 from erario.sources.archives import CHUNK_BYTES
 from erario.sources.file_tree import STAGING_PREFIX, read_tree

@@ -1,6 +1,7 @@
-"""What the jobs have in common: writing several outputs at once, and telling the operator."""
+"""What the jobs have in common: taking in batches, writing several outputs at once, telling the operator."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,6 +16,26 @@ LOGGED_ROWS = 50
 Result = TypeVar("Result")
 
 
+class IncrementalJob(ABC):
+    """Keeps tables current from batches of input. A batch that it has seen before changes nothing."""
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs. On a stream this runs ahead of the batches and prunes the scan."""
+        return rows
+
+    @abstractmethod
+    def absorb(self, narrowed: DataFrame, /) -> None:
+        """Update the tables from a batch that has been through ``narrow``."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as it stands."""
+
+    def apply(self, rows: DataFrame) -> None:
+        """Take in one batch of input."""
+        self.absorb(self.narrow(rows))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor() as pool:

@@ -13,14 +13,14 @@ from erario.functions.delimited import split_fields, unquote
 from erario.functions.numbers import parse_amount, parse_integer, parse_year
 from erario.functions.text import strip
 from erario.operators.ledger import classify
-from erario.sources.file_tree import text_pieces, top_folder
+from erario.sources.file_tree import top_folder
+from erario.sources.text_pieces import text_heads, text_pieces
 from erario.vocabulary import EXTRACT_HEADERS
 
 ENCODING = "ISO-8859-1"
 HEADER_LINE_NO = 4
 REQUIRED_COLUMNS = ("entity", "account")
 NUMBER_PARSERS = {"entity_code": parse_integer, "population": parse_integer, "amount": parse_amount}
-BLOCK_LINES = 4096
 UNUSABLE_HEADER = "unusable_header"
 
 
@@ -62,7 +62,7 @@ def read_extracts(tree: DataFrame) -> DataFrame:
 
 
 def _computed_once(value: Column) -> Column:
-    """The value as a generator's output. A filter on a plain column would be pushed down and compute it again."""
+    """The value as a generator's output, which Spark cannot inline into later filters or loops."""
     return F.explode(F.array(value))
 
 
@@ -82,47 +82,35 @@ def is_usable(header: Column) -> Column:
     return F.size(F.array_except(F.lit([EXTRACT_HEADERS[column] for column in REQUIRED_COLUMNS]), header)) == 0
 
 
-def extract_heads(pieces: DataFrame) -> DataFrame:
-    """One row per file with its ``first_line`` and ``header`` names. The records are not decoded."""
-    head = F.substring_index(F.col("content").cast("string"), "\n", HEADER_LINE_NO + 1).cast("binary")
+def extract_heads(tree: DataFrame) -> DataFrame:
+    """One row per extract with its ``first_line`` and ``header`` names. The records are not decoded."""
     return (
-        pieces.where(F.col("piece_no") == 0)
-        .withColumn("lines", _computed_once(_lines(head)))
-        .withColumns({"first_line": F.get("lines", 0), "header": _header_names(F.col("lines"))})
-        .drop("piece_no", "lines_skipped", "content", "lines")
+        text_heads(tree.where(is_extract(F.col("file_path"))), HEADER_LINE_NO)
+        .withColumn("lines", _computed_once(_lines(F.col("content"))))
+        .select("file_path", F.get("lines", 0).alias("first_line"), _header_names(F.col("lines")).alias("header"))
     )
 
 
-def _line_blocks(pieces: DataFrame, sources: list[str]) -> DataFrame:
-    """The records in blocks of lines, dealt out evenly whatever the size of the files.
-
-    A file that is not usable gives a single block that holds its header line.
-    """
+def _numbered_lines(pieces: DataFrame, sources: list[str]) -> DataFrame:
+    """Each record beside what its file's header and folder say. A file that is not usable gives its header line."""
     lines, header, usable = F.col("lines"), F.col("header"), F.col("is_usable")
-
-    def block(start: Column, block_lines: Column) -> Column:
-        return F.struct(start.alias("start"), block_lines.alias("block"))
-
-    starts = F.sequence(F.lit(HEADER_LINE_NO + 1), F.size(lines), F.lit(BLOCK_LINES))
-    records = F.transform(starts, lambda start: block(start, F.slice(lines, start, BLOCK_LINES)))
-    header_only = F.array(block(F.lit(HEADER_LINE_NO), F.array(F.get(lines, HEADER_LINE_NO - 1))))
-    blocks = F.when(usable & (F.size(lines) > HEADER_LINE_NO), records).when(
-        ~usable & (F.col("piece_no") == 0), header_only
+    layout = F.struct(
+        folder_year(F.col("file_path")).alias("year"),
+        is_usable(header).alias("is_usable"),
+        F.size(header).alias("header_width"),
+        *((F.array_position(header, name) - 1).alias(f"{column}_at") for column, name in EXTRACT_HEADERS.items()),
     )
+    wanted = F.when(usable, F.slice(lines, HEADER_LINE_NO + 1, F.size(lines))).when(
+        F.col("piece_no") == 0, F.array(F.get(lines, HEADER_LINE_NO - 1))
+    )
+    line_no = F.col("lines_skipped") + HEADER_LINE_NO + F.when(usable, F.col("offset") + 1).otherwise(0)
     return (
         pieces.withColumn("lines", _computed_once(_lines(F.col("content"))))
         .withColumn("header", _header_names(lines))
-        .withColumn("is_usable", is_usable(header))
-        .select(*sources, "lines_skipped", header, usable, F.inline(blocks))
-        .select(
-            *sources,
-            (F.col("lines_skipped") + F.col("start")).alias("first_line_no"),
-            usable,
-            F.size(header).alias("header_width"),
-            *((F.array_position(header, name) - 1).alias(f"{column}_at") for column, name in EXTRACT_HEADERS.items()),
-            "block",
-        )
-        .repartition("file_path", "first_line_no")
+        .withColumn("layout", _computed_once(layout))
+        .select(*sources, "piece_no", "lines_skipped", lines, "layout.*")
+        .select("*", F.posexplode(wanted).alias("offset", "line"))
+        .withColumn("line_no", line_no)
     )
 
 
@@ -130,7 +118,7 @@ def extract_lines(pieces: DataFrame) -> DataFrame:
     """One row per non-empty record of a usable file, and one for the header of any other file.
 
     A row has the piece's source columns, ``line_no``, the ``line`` itself, its ``defect`` if any,
-    ``is_loaded``, and the eight cells as text, null where they are empty or absent.
+    ``is_loaded``, the eight cells as text, null where they are empty or absent, and ``year``.
     """
     sources = pieces.drop("piece_no", "lines_skipped", "content").columns
     fields, width, usable = F.col("fields"), F.col("header_width"), F.col("is_usable")
@@ -141,17 +129,17 @@ def extract_lines(pieces: DataFrame) -> DataFrame:
         .when(F.size(fields) < width, "short_line")
     )
     return (
-        _line_blocks(pieces, sources)
-        .select("*", F.posexplode("block").alias("offset", "line"))
+        _numbered_lines(pieces, sources)
         .where((F.col("line") != "") | ~usable)
         .withColumn("fields", _computed_once(split_fields(F.col("line"))))
         .select(
             *sources,
-            (F.col("first_line_no") + F.col("offset")).alias("line_no"),
+            "line_no",
             "line",
             defect.alias("defect"),
             (usable & fields.isNotNull() & (F.size(fields) <= width)).alias("is_loaded"),
             *(F.nullif(unquote(F.get(fields, f"{column}_at")), F.lit("")).alias(column) for column in EXTRACT_HEADERS),
+            "year",
         )
     )
 
@@ -162,7 +150,7 @@ def ledger_rows(lines: DataFrame, *sources: str) -> DataFrame:
         NUMBER_PARSERS[column](F.col(column)).alias(column) if column in NUMBER_PARSERS else column
         for column in EXTRACT_HEADERS
     ]
-    return classify(lines.where("is_loaded").select(*sources, *cells, folder_year(F.col("file_path")).alias("year")))
+    return classify(lines.where("is_loaded").select(*sources, *cells, "year"))
 
 
 def rejected_lines(lines: DataFrame, *sources: str) -> DataFrame:

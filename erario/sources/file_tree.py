@@ -10,12 +10,13 @@ empty files and names that start with ``_`` or ``.``, and cannot read a file of
 An empty download is exactly what the audits must report.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,11 +24,10 @@ from pyspark.sql.types import StructType
 from erario.schemas import FILE_TREE
 from erario.sources.scratch import materialize
 from erario.sources.storage import Storage
-from erario.sources.task_io import batches_of, open_source, read_head, read_whole_lines, resolve, rows_in
+from erario.sources.task_io import batches_of, open_source, resolve, rows_in
 
-PIECE_BYTES = 32 * 1024 * 1024
-TASK_BYTES = 128 * 1024 * 1024
-PIECE_COLUMNS = "file_path string, piece_no bigint, lines_skipped bigint, content binary"
+TASK_BYTES = 128 * 1024**2
+MIN_TASK_BYTES = 1024**2
 
 # Top-level folders with this prefix hold files that are still being written.
 STAGING_PREFIX = ".staging-"
@@ -64,15 +64,17 @@ def _list_branch(root: str, name: str) -> Iterator[tuple]:
         yield f"{name}/", top.mtime, 0
 
 
-def _spread(files: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
-    """Repartition a listing by the bytes that it stands for, which Spark cannot see."""
+def spread_by_bytes(files: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
+    """Repartition rows by the file bytes that they stand for, which Spark cannot see."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, math.ceil(total_bytes / TASK_BYTES)), *keys)
+    to_fill_cores = min(cores, math.ceil(total_bytes / MIN_TASK_BYTES))
+    return files.repartition(max(to_fill_cores, math.ceil(total_bytes / TASK_BYTES), 1), *keys)
 
 
 def located_under(listing: DataFrame, root: str) -> DataFrame:
     """Make a tree of a listing of ``file_path`` and ``size_bytes`` whose files lie under ``root``."""
-    return listing.withColumn("location", F.concat(F.lit(f"{Storage(listing.sparkSession).absolute(root)}/"), "file_path"))
+    prefix = Storage(listing.sparkSession).absolute(root) + "/"
+    return listing.withColumn("location", F.concat(F.lit(prefix), "file_path"))
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -97,50 +99,16 @@ def spread_files(tree: DataFrame) -> DataFrame:
     """Deal the files of a real folder out to tasks. A table of files is already split by size."""
     if "content" in tree.columns:
         return tree
-    return _spread(tree, tree.agg(F.sum("size_bytes")).first()[0] or 0, "file_path")
+    return spread_by_bytes(tree, tree.agg(F.sum("size_bytes")).first()[0] or 0, "file_path")
 
 
-def _read_piece(location: str, piece_no: int, head_lines: int, piece_bytes: int) -> tuple[bytes, bytes]:
-    """A file's head, and the lines after it that start within the piece's byte range."""
-    start = piece_no * piece_bytes
-    with open_source(location) as stream:
-        head = read_head(stream, head_lines)
-        if start > len(head):
-            stream.seek(start - 1)
-            stream.readline()
-        return head, read_whole_lines(stream, start + piece_bytes - stream.tell())
-
+def file_digests(tree: DataFrame) -> DataFrame:
+    """``(file_path, sha256)`` of every file."""
+    if "content" in tree.columns:
+        return tree.select("file_path", F.sha2("content", 256).alias("sha256"))
 
-def text_pieces(tree: DataFrame, head_lines: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Text files as pieces that can each be parsed alone, in ``PIECE_COLUMNS``.
+    def digest(file_path: str, location: str) -> Iterator[tuple]:
+        with open_source(location) as stream:
+            yield file_path, hashlib.file_digest(stream, "sha256").hexdigest()
 
-    A piece repeats the file's first ``head_lines`` lines and goes on with a run of whole lines;
-    ``lines_skipped`` counts the lines left out in between. A large file in a real folder is thus
-    read by many tasks. Only such files are read twice, the first time to count their lines.
-    """
-    if "content" in tree.columns:
-        zero = F.lit(0).cast("bigint")
-        return tree.select("file_path", zero.alias("piece_no"), zero.alias("lines_skipped"), "content")
-
-    def count_lines(file_path: str, location: str, piece_no: int) -> Iterator[tuple]:
-        _, body = _read_piece(location, piece_no, head_lines, piece_bytes)
-        yield file_path, location, piece_no + 1, body.count(b"\n")
-
-    def read(file_path: str, location: str, piece_no: int, lines_skipped: int) -> Iterator[tuple]:
-        yield file_path, piece_no, lines_skipped, b"".join(_read_piece(location, piece_no, head_lines, piece_bytes))
-
-    total_bytes, largest = (size or 0 for size in tree.agg(F.sum("size_bytes"), F.max("size_bytes")).first())
-    pieces = tree.select("file_path", "location", F.lit(0).alias("piece_no"), F.lit(0).alias("lines_skipped"))
-    if largest > piece_bytes:
-        all_but_last = F.sequence(F.lit(0), F.ceil(F.col("size_bytes") / piece_bytes) - 2)
-        counted = tree.where(F.col("size_bytes") > piece_bytes).select(
-            "file_path", "location", F.explode(all_but_last).alias("piece_no")
-        )
-        later = for_each_file(
-            _spread(counted, total_bytes, "file_path", "piece_no"),
-            count_lines,
-            "file_path string, location string, piece_no bigint, previous_lines bigint",
-        )
-        skipped = F.sum("previous_lines").over(Window.partitionBy("file_path").orderBy("piece_no"))
-        pieces = pieces.unionByName(materialize(later.withColumn("lines_skipped", skipped).drop("previous_lines")))
-    return for_each_file(_spread(pieces, total_bytes, "file_path", "piece_no"), read, PIECE_COLUMNS)
+    return for_each_file(spread_files(tree).select("file_path", "location"), digest, "file_path string, sha256 string")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.errors import MissingInputError
-from erario.sources.journal import Journal
+from erario.sources.journal import Journal, Note
 from erario.sources.storage import OwnFolder, Storage, join_path
 
-BUCKET_BYTES = 1024**3
-MAX_BUCKETS = 4096
+BUCKET_BYTES = 256 * 1024**2
+MAX_BUCKETS = 16_384
 
 # Superseded files stay for this many further updates, for readers that are still using them.
 KEPT_UPDATES = 8
@@ -36,16 +36,23 @@ def bucket_count(size_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class Slicing:
-    """Rows share a slice if they agree in ``by`` and their ``hashed`` column falls in the same bucket."""
+    """Rows share a slice if their ``column`` hashes to the same bucket.
 
-    by: str | None = None
-    hashed: str | None = None
-    buckets: int = 1
+    With ``buckets=None``, the column holds whole numbers and each value is a slice of its own.
+    """
 
-    def slice_name(self) -> Column:
-        """The name of a row's slice."""
-        bucket = F.pmod(F.xxhash64(self.hashed), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
-        return F.concat_ws("-", self.by or F.lit("all"), bucket).alias("slice")
+    column: str | None = None
+    buckets: int | None = 1
+
+    def slice_number(self) -> Column:
+        """The number of a row's slice."""
+        if self.buckets is None:
+            return F.col(self.column)
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+
+
+def _slice_folders(note: Note) -> dict[int, str]:
+    return dict(note.content.get("slices", []))
 
 
 class SlicedTable:
@@ -54,11 +61,12 @@ class SlicedTable:
     def __init__(self, spark: SparkSession, folder: str, slicing: Slicing | None = None) -> None:
         self._spark = spark
         self._folder = folder
+        self._storage = Storage(spark)
         self._journal = Journal(spark, join_path(folder, "_journal"))
         stored = self._journal.latest().content.get("slicing")
         self.slicing = Slicing(**stored) if stored else slicing or Slicing()
-        self._written: dict[str, OwnFolder] = {}
-        self._superseded: deque[list[tuple[OwnFolder, str]]] = deque()
+        self._written: dict[int, OwnFolder] = {}
+        self._superseded: deque[dict[int, OwnFolder]] = deque()
 
     def update_count(self) -> int:
         """How many writes have been completed."""
@@ -73,58 +81,65 @@ class SlicedTable:
         if not self.exists():
             raise MissingInputError(f"No table has been written to {self._folder} yet.")
 
-    def slices_of(self, rows: DataFrame) -> list[str]:
-        """The slices that the rows belong to: at most ``buckets`` names for each value of ``by``."""
-        return [name for (name,) in rows.select(self.slicing.slice_name()).distinct().collect()]
+    def slices_of(self, rows: DataFrame) -> list[int]:
+        """The numbers of the slices that the rows can belong to."""
+        if self.slicing.buckets == 1:
+            return [0]
+        return [number for (number,) in rows.select(self.slicing.slice_number()).distinct().collect()]
 
-    def read(self, slices: Iterable[str] | None = None) -> DataFrame:
+    def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The current rows of some slices, or of all."""
         self.require()
-        state = self._journal.latest().content
-        folders = state["slices"]
-        names = folders.keys() if slices is None else folders.keys() & slices
-        paths = [join_path(self._folder, folders[name], _SLICE_PREFIX + name) for name in sorted(names)]
-        schema = StructType.fromJson(state["schema"])
-        if not paths:
+        note = self._journal.latest()
+        folders, schema = _slice_folders(note), StructType.fromJson(note.content["schema"])
+        numbers = sorted(folders if slices is None else folders.keys() & slices)
+        if not numbers:
             return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        paths = (join_path(self._folder, folders[number], f"{_SLICE_PREFIX}{number}") for number in numbers)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, slices: Iterable[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, slices: Iterable[int] | None = None) -> None:
         """Make the rows the whole content of some slices, or of the table, in one atomic step."""
-        storage, note = Storage(self._spark), self._journal.latest()
-        update = storage.new_folder(self._folder, "update-")
-        sliced = rows.select("*", self.slicing.slice_name())
-        if self.slicing.buckets > 1:
-            # Keeps every task from writing a file to every slice; a hot slice is still split.
-            sliced = sliced.hint("rebalance", "slice")
-        sliced.write.mode("append").partitionBy("slice").parquet(update.path)
-
-        written = [name.removeprefix(_SLICE_PREFIX) for name in storage.children(update.path) if "=" in name]
-        before = note.content.get("slices", {})
-        replaced = set(before) | set(written) if slices is None else set(slices)
+        note = self._journal.latest()
+        before, written = _slice_folders(note), self._write(rows)
+        replaced = before.keys() | written.keys() if slices is None else set(slices)
         if not replaced.issuperset(written):
             raise ValueError(f"Rows for {self._folder} lie outside the slices that they are to replace.")
-        after = {name: folder for name, folder in before.items() if name not in replaced}
-        after |= dict.fromkeys(written, update.name)
+        after = [(number, folder) for number, folder in before.items() if number not in replaced]
+        after += [(number, update.name) for number, update in written.items()]
         self._journal.add(note, {"schema": rows.schema.jsonValue(), "slicing": asdict(self.slicing), "slices": after})
-        self._retire(replaced, dict.fromkeys(written, update))
+        self._retire(replaced, written)
 
-    def merge(self, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Replace the slices that the changes touch with ``settle(stored rows + changes)``, and name them.
+    def merge(
+        self, changes: DataFrame, settle: Callable[[DataFrame], DataFrame], slices: list[int] | None = None
+    ) -> list[int]:
+        """Replace the slices that the changes touch with ``settle(stored rows + changes)``, and return them.
 
-        If ``settle`` ignores repeated rows, merging the same changes again changes nothing.
+        If ``settle`` ignores repeated rows, merging the same changes again changes nothing. A caller
+        that knows the slices can name them, which saves a pass over the changes.
         """
-        touched = self.slices_of(changes)
-        if not self.exists():
-            self.replace(settle(changes), touched)
-        elif touched:
-            self.replace(settle(self.read(touched).unionByName(changes)), touched)
+        touched = self.slices_of(changes) if slices is None else slices
+        self.replace(settle(self.read(touched).unionByName(changes) if self.exists() else changes), touched)
         return touched
 
-    def _retire(self, replaced: set[str], written: dict[str, OwnFolder]) -> None:
+    def _write(self, rows: DataFrame) -> dict[int, OwnFolder]:
+        """Write the rows to a new folder that no reader knows yet, and say which slices it holds."""
+        update = self._storage.new_folder(self._folder, "update-")
+        if self.slicing.buckets == 1:
+            rows.write.parquet(join_path(update.path, f"{_SLICE_PREFIX}0"))
+            return {0: update}
+        sliced = rows.withColumn("slice", self.slicing.slice_number())
+        if self.slicing.buckets:
+            # Keeps every task from writing a file to every bucket; a hot bucket is still split.
+            sliced = sliced.hint("rebalance", "slice")
+        sliced.write.mode("append").partitionBy("slice").parquet(update.path)
+        names = (name for name in self._storage.children(update.path) if name.startswith(_SLICE_PREFIX))
+        return {int(name.removeprefix(_SLICE_PREFIX)): update for name in names}
+
+    def _retire(self, replaced: set[int], written: dict[int, OwnFolder]) -> None:
         """Remove long superseded slices, but only those that this very object wrote."""
-        self._superseded.append([(self._written.pop(name), name) for name in replaced & self._written.keys()])
+        self._superseded.append({number: self._written.pop(number) for number in replaced & self._written.keys()})
         self._written |= written
         if len(self._superseded) > KEPT_UPDATES:
-            for update, name in self._superseded.popleft():
-                update.remove_child(_SLICE_PREFIX + name)
+            for number, update in self._superseded.popleft().items():
+                update.remove_child(f"{_SLICE_PREFIX}{number}")

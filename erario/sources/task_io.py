@@ -40,17 +40,6 @@ def open_source(source: bytes | str) -> BinaryIO:
     return _FileReader(system.open_input_file(path))
 
 
-def read_head(stream: BinaryIO, line_count: int) -> bytes:
-    """The next lines, with their endings."""
-    return b"".join(stream.readline() for _ in range(line_count))
-
-
-def read_whole_lines(stream: BinaryIO, size: int) -> bytes:
-    """All lines that start within the next ``size`` bytes."""
-    text = stream.read(max(size, 0))
-    return text if not text or text.endswith(b"\n") else text + stream.readline()
-
-
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches, converted one by one because a row may hold a whole file."""
     for batch in batches:

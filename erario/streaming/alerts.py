@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings.versions import VERSION, by_statement
+from erario.filings.versions import VERSION, by_entity
 from erario.functions.money import percentage, times, total
 from erario.operators.cells import CELL, STATEMENT, cell_payments, coded_function_rows
+from erario.running import IncrementalJob
 from erario.sources.sliced_table import SlicedTable
 from erario.sources.storage import join_path
 from erario.vocabulary import PAID
 
 
-class RestatementAlerts:
+class RestatementAlerts(IncrementalJob):
     """Keeps one alert per filing and function that departs too far from the loaded ledger.
 
     An alert always reflects all lines of its filing received so far, so it is corrected or
@@ -20,7 +21,7 @@ class RestatementAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, threshold_pct: float = 10) -> None:
-        self._published = SlicedTable(spark, join_path(folder, "published"), by_statement(buckets))
+        self._published = SlicedTable(spark, join_path(folder, "published"), by_entity(buckets))
         self._lines = SlicedTable(spark, join_path(folder, "lines"), self._published.slicing)
         self._alerts = SlicedTable(spark, join_path(folder, "alerts"), self._published.slicing)
         self._threshold_pct = threshold_pct
@@ -31,10 +32,13 @@ class RestatementAlerts:
             payments = cell_payments(ledger).where(F.col("paid") > 0)
             self._published.replace(payments.select(*CELL, F.col("paid").alias("old_paid")))
 
-    def apply(self, filings: DataFrame) -> None:
-        """Take in a batch of filed lines."""
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The paid function lines."""
+        return coded_function_rows(rows, PAID).select(*CELL, *VERSION, "line_no", "amount")
+
+    def absorb(self, lines: DataFrame) -> None:
+        """Record the lines and judge their filings anew."""
         self._published.require()
-        lines = coded_function_rows(filings, PAID).select(*CELL, *VERSION, "line_no", "amount")
         touched = self._lines.merge(lines, lambda rows: rows.distinct())
         old, new = F.col("old_paid"), F.col("new_paid")
         alerts = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.running import IncrementalJob
 from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.sliced_table import SlicedTable, Slicing
 from erario.sources.storage import join_path
@@ -17,11 +18,11 @@ def _names(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("year", "entity").agg(F.bool_and("is_late").alias("is_late"))
 
 
-class CoverageTracker:
+class CoverageTracker(IncrementalJob):
     """Remembers which names have reported each year, and keeps a coverage table current."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, settings: ReportSettings = DEFAULTS) -> None:
-        self._names = SlicedTable(spark, join_path(folder, "names"), Slicing("year", "entity", buckets))
+        self._names = SlicedTable(spark, join_path(folder, "names"), Slicing("entity", buckets))
         self._coverage = SlicedTable(spark, join_path(folder, "coverage"))
         self._min_entities = settings.min_entities
 
@@ -31,10 +32,14 @@ class CoverageTracker:
             self._names.replace(_names(_sightings(ledger, is_late=False)))
             self._count()
 
-    def apply(self, filings: DataFrame) -> None:
-        """Take in a batch of filed lines."""
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Each line's year and name."""
+        return _sightings(rows, is_late=True)
+
+    def absorb(self, sightings: DataFrame) -> None:
+        """Add the new names and count again."""
         self._coverage.require()
-        self._names.merge(_sightings(filings, is_late=True), _names)
+        self._names.merge(sightings, _names)
         self._count()
 
     def read(self) -> DataFrame:

@@ -1,13 +1,13 @@
 """Streams of filings and archives, and the loop that feeds one to a job."""
 
 import math
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from erario.running import IncrementalJob
 from erario.sources.scratch import scratch_folder
 from erario.sources.storage import Storage, join_path
 
@@ -15,13 +15,6 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
-class BatchConsumer(Protocol):
-    """A job that keeps tables current and is not harmed by seeing a batch twice."""
-
-    def apply(self, batch: DataFrame, /) -> None:
-        """Take in one batch."""
-
-
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -63,16 +56,16 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = RE
     return watch_parquet(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def follow(stream: DataFrame, job: BatchConsumer, folder: str, interval: str | None = None) -> StreamingQuery:
+def follow(stream: DataFrame, job: IncrementalJob, folder: str, interval: str | None = None) -> StreamingQuery:
     """Feed a stream to a job every ``interval``, or, without one, until all that has arrived is taken in.
 
     Progress is kept in ``<folder>/_checkpoint``, from where the next start resumes.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: job.apply(batch))
+    writer = job.narrow(stream).writeStream.foreachBatch(lambda batch, _: job.absorb(batch))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", join_path(folder, "_checkpoint")).start()
 
 
-def catch_up(stream: DataFrame, job: BatchConsumer, folder: str) -> None:
+def catch_up(stream: DataFrame, job: IncrementalJob, folder: str) -> None:
     """Feed a job all that has arrived since its last run, and wait until it is done."""
     follow(stream, job, folder).awaitTermination()

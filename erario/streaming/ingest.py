@@ -6,31 +6,27 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.money import total
+from erario.functions.money import or_zero, total
 from erario.functions.numbers import parse_year
-from erario.plans.running import run_together
+from erario.running import IncrementalJob, run_together
 from erario.sources import archives, extracts
-from erario.sources.file_tree import PIECE_BYTES, PIECE_COLUMNS
+from erario.sources.file_tree import spread_by_bytes
 from erario.sources.scratch import materialize
 from erario.sources.sliced_table import SlicedTable, Slicing
 from erario.sources.storage import join_path
-from erario.sources.task_io import read_head, read_whole_lines
+from erario.sources.text_pieces import PIECE_COLUMNS, cut_stream
 from erario.vocabulary import FUNCTION
 
 MEMBER = ["year", "member_name"]
 
 
 def _member_pieces(archive_path: str, file_path: str, content: BinaryIO) -> Iterator[tuple]:
-    """A member as pieces that each repeat its preamble and header, so that no size has to fit in memory."""
-    head = read_head(content, extracts.HEADER_LINE_NO)
-    piece_no = lines_skipped = 0
-    while (body := read_whole_lines(content, PIECE_BYTES)) or piece_no == 0:
-        yield archive_path, file_path.partition("/")[2], file_path, piece_no, lines_skipped, head + body
-        piece_no += 1
-        lines_skipped += body.count(b"\n")
+    """A member in pieces, so that no size has to fit in memory or be parsed by one task."""
+    member_name = file_path.partition("/")[2]
+    return ((archive_path, member_name, file_path, *piece) for piece in cut_stream(content, extracts.HEADER_LINE_NO))
 
 
-class ArchiveIngest:
+class ArchiveIngest(IncrementalJob):
     """Parses arriving archives into a ledger whose rows name the member and archive that they came from.
 
     Each delivery's rows form a slice of their own, so the ledger grows by appending. A register
@@ -43,23 +39,25 @@ class ArchiveIngest:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
         self._spark = spark
-        self._ledger = SlicedTable(spark, join_path(folder, "ledger"), Slicing("delivery"))
-        self._register = SlicedTable(spark, join_path(folder, "members"), Slicing(None, "member_name", buckets))
-        self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing(None, "archive_path", buckets))
+        self._ledger = SlicedTable(spark, join_path(folder, "ledger"), Slicing("delivery", buckets=None))
+        self._register = SlicedTable(spark, join_path(folder, "members"), Slicing("member_name", buckets))
+        self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing("archive_path", buckets))
 
-    def apply(self, tree: DataFrame) -> None:
+    def absorb(self, tree: DataFrame) -> None:
         """Take in a batch of downloaded files.
 
         The register is written last, and a delivery is named after the register's state. A batch
         that is replayed after a stop thus finds its own half-finished work and replaces it.
         """
-        delivery = F.lit(self._register.update_count()).alias("delivery")
+        delivery_no = self._register.update_count()
+        delivery = F.lit(delivery_no).alias("delivery")
         entries = materialize(archives.list_entries(tree))
         winners = materialize(self._winners(entries).select("*", delivery))
+        unpacked_bytes, displaced = winners.agg(or_zero(F.sum("size_bytes")), F.collect_set("displaced")).first()
         pieces = archives.for_each_member(
             tree, winners, _member_pieces, f"archive_path string, member_name string, {PIECE_COLUMNS}"
         )
-        lines = extracts.extract_lines(pieces)
+        lines = extracts.extract_lines(spread_by_bytes(pieces, unpacked_bytes, "file_path", "piece_no"))
         rows = extracts.ledger_rows(lines, "archive_path", "member_name").select("*", delivery)
         rejected = extracts.rejected_lines(lines, "archive_path").unionByName(
             archives.unreadable_archives(entries).withColumnRenamed("file_path", "archive_path"),
@@ -68,8 +66,8 @@ class ArchiveIngest:
         run_together(
             self._spark,
             [
-                lambda: self._replace_members(winners, rows),
-                lambda: self.quarantine.merge(rejected, lambda found: found.distinct()),
+                lambda: self._replace_members(winners, rows, [delivery_no, *displaced]),
+                lambda: self.quarantine.merge(rejected, lambda found: found.distinct(), self.quarantine.slices_of(entries)),
             ],
         )
         self._register.merge(winners.select(*MEMBER, "archive_path", "delivery"), _latest_holders)
@@ -92,9 +90,7 @@ class ArchiveIngest:
         contested = members.join(holders, MEMBER, "left")
         return contested.where(F.col("holder").isNull() | (F.col("archive_path") >= F.col("holder"))).drop("holder")
 
-    def _replace_members(self, winners: DataFrame, rows: DataFrame) -> None:
-        deliveries = winners.select(F.explode(F.array_compact(F.array("delivery", "displaced"))).alias("delivery"))
-        touched = self._ledger.slices_of(deliveries)
+    def _replace_members(self, winners: DataFrame, rows: DataFrame, touched: list[int]) -> None:
         if self._ledger.exists():
             rows = rows.unionByName(self._ledger.read(touched).join(winners, MEMBER, "left_anti"))
         self._ledger.replace(rows, touched)

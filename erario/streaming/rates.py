@@ -7,23 +7,28 @@ from erario.filings import versions
 from erario.functions.money import rounded_percentage
 from erario.operators.cells import STATEMENT, with_function_code
 from erario.operators.ledger import pair_stages
+from erario.running import IncrementalJob
 from erario.sources.sliced_table import SlicedTable
 from erario.sources.storage import join_path
 
 
-class RateTracker:
+class RateTracker(IncrementalJob):
     """Remembers the committed and paid function lines of the filings in force, and keeps their rates.
 
     Lines of a superseded filing are forgotten, and so is the rate of a function that its successor lacks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._lines = SlicedTable(spark, join_path(folder, "lines"), versions.by_statement(buckets))
+        self._lines = SlicedTable(spark, join_path(folder, "lines"), versions.by_entity(buckets))
         self._rates = SlicedTable(spark, join_path(folder, "rates"), self._lines.slicing)
 
-    def apply(self, filings: DataFrame) -> None:
-        """Take in a batch of filed lines."""
-        touched = self._lines.merge(versions.execution_lines(filings, "account"), versions.lines_in_force)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The committed and paid function lines."""
+        return versions.execution_lines(rows, "account")
+
+    def absorb(self, lines: DataFrame) -> None:
+        """Keep the lines in force and upsert their rates."""
+        touched = self._lines.merge(lines, versions.lines_in_force)
         pairs = pair_stages(with_function_code(self._lines.read(touched)), [*STATEMENT, "function_code", "filing_id"])
         rates = pairs.withColumn("execution_pct", rounded_percentage(F.col("paid"), F.col("committed")))
         self._rates.replace(rates, touched)

@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.filings.versions import line_as_bit
+from erario.running import IncrementalJob
 from erario.sources.sliced_table import SlicedTable, Slicing
 from erario.sources.storage import join_path
 
@@ -44,30 +46,28 @@ def _daily_figures(blocks: DataFrame) -> DataFrame:
     )
 
 
-class VolumeTracker:
-    """Keeps exact daily counts, and corrects a day whenever more of its lines arrive.
-
-    The lines seen are remembered as one bit each, 64 to a row. Setting a bit twice changes nothing,
-    which is all that deduplication needs.
-    """
+class VolumeTracker(IncrementalJob):
+    """Keeps exact daily counts, and corrects a day whenever more of its lines arrive. A line seen takes one bit."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, max_delay: timedelta = MAX_DELAY) -> None:
-        self._seen = SlicedTable(spark, join_path(folder, "seen"), Slicing("year", "day_start", buckets))
+        self._seen = SlicedTable(spark, join_path(folder, "seen"), Slicing("day_start", buckets))
         self._days = SlicedTable(spark, join_path(folder, "days"), self._seen.slicing)
         self._max_delay = max_delay
 
-    def apply(self, filings: DataFrame) -> None:
-        """Take in a batch of filed lines."""
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Each line's number and times."""
         delay = F.unix_micros("received_at") - F.unix_micros("filed_at")
-        blocks = filings.select(
+        return rows.select(
             _utc_midnight("filed_at").alias("day_start"),
             "year",
             "filing_id",
-            F.shiftright("line_no", 6).alias("line_block"),
-            F.expr("shiftleft(1L, int(line_no & 63))").alias("line_bits"),
+            *line_as_bit(),
             (delay > _microseconds(self._max_delay)).alias("is_delayed"),
             "received_at",
         )
+
+    def absorb(self, blocks: DataFrame) -> None:
+        """Record the lines and recount their days."""
         touched = self._seen.merge(blocks, _merge_blocks)
         self._days.replace(_daily_figures(self._seen.read(touched)), touched)
 

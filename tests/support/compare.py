@@ -20,6 +20,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; after ``collect``, as adaptive execution finally ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return [exact, [value for value in row if isinstance(value, float)]]

@@ -105,6 +105,7 @@ def extract_files() -> dict[str, bytes]:
         "2020/a (1) %20.csv": extract(*odd_lines),
         "2020/b.csv": extract(*odd_lines, ending="\r\n", year=1999) + record().encode("latin-1") + b"\r",
         "2020/_hidden.csv": extract(record("Town H")),
+        "2021/copy of hidden.csv": extract(record("Town H")),
         "2021/A: first.csv": b"",
         "2021/reordered.csv": extract("5,5;12 - Educação;x;Town I;ignored;", "6", header=reordered, year=2021),
         "2021/no_account.csv": extract(record(), header=HEADER.replace("Conta;", "conta;")),

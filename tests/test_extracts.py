@@ -1,5 +1,7 @@
 """Consolidating and auditing raw extracts, against a character-by-character parser."""
 
+import hashlib
+import io
 import re
 from collections import defaultdict
 
@@ -9,8 +11,9 @@ from erario.audits import deliveries
 from erario.errors import MissingInputError
 from erario.plans.consolidate import consolidate_extracts
 from erario.sources import extracts
-from erario.sources.file_tree import read_tree, text_pieces
+from erario.sources.file_tree import read_tree
 from erario.sources.tables import table_path
+from erario.sources.text_pieces import text_pieces
 from erario.vocabulary import EXTRACT_HEADERS
 from tests.support import messy, plain_ingest
 from tests.support.compare import assert_same_rows, rows_of
@@ -77,6 +80,16 @@ def test_layout_audit(spark, delivery):
     assert_same_rows(rows_of(deliveries.extract_layout_audit(read_tree(spark, root))), expected)
 
 
+def test_copies_are_traced_to_the_smallest_path(spark, delivery):
+    root, files = delivery
+    alike = defaultdict(list)
+    for path in sorted(filter(plain_ingest.is_extract, files)):
+        alike[hashlib.sha256(files[path]).hexdigest()].append(path)
+    expected = [(path, paths[0], len(paths), digest) for digest, paths in alike.items() for path in paths[1:]]
+    assert expected
+    assert_same_rows(rows_of(deliveries.duplicate_extract_files(read_tree(spark, root))), expected)
+
+
 def test_load_profile(spark, delivery):
     root, files = delivery
     years = defaultdict(list)
@@ -93,11 +106,14 @@ def test_load_profile(spark, delivery):
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 97])
-def test_a_file_read_in_pieces_gives_the_same_numbered_lines(spark, tmp_path, piece_bytes):
-    files = {path: data for path, data in messy.extract_files().items() if path in ("2020/b.csv", "2021/utf8.csv")}
-    tree = read_tree(spark, write_tree(tmp_path, files))
+@pytest.mark.parametrize("delivery", ["messy_dir", "real folder"], indirect=True)
+def test_a_file_read_in_pieces_gives_the_same_numbered_lines(spark, delivery, piece_bytes):
+    root, _ = delivery
+    tree = read_tree(spark, root).where("file_path IN ('2020/b.csv', '2021/utf8.csv', '2021/preamble_only.csv')")
     pieces = text_pieces(tree, extracts.HEADER_LINE_NO, piece_bytes)
-    assert pieces.count() > 10
+    for piece in pieces.collect():
+        records = io.BytesIO(piece.content).readlines()[extracts.HEADER_LINE_NO :]
+        assert sum(map(len, records[:-1])) < piece_bytes
     whole = extracts.extract_lines(extracts.read_extracts(tree))
     assert_same_rows(rows_of(extracts.extract_lines(pieces)), rows_of(whole))
 

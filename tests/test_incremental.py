@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from erario.errors import MissingInputError
 from erario.filings.history import FilingHistory
 from erario.filings.merge import StoredLedger
-from erario.filings.ranking import StoredRanking, ranking_moves
+from erario.filings.ranking import StoredRanking
+from erario.indicators.figures import ranking_moves
 from erario.schemas import CLASSIFIED_LEDGER, FILE_TREE, FILINGS
 from erario.settings import ReportSettings
 from erario.sources.journal import Journal
@@ -25,7 +26,7 @@ from erario.streaming.rates import RateTracker
 from erario.streaming.volume import VolumeTracker
 from erario.vocabulary import COMMITTED
 from tests.support import messy, plain_ingest
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.support.tables import (
     EDUCATION,
     archive,
@@ -73,9 +74,14 @@ def test_the_merged_ledger_does_not_depend_on_the_batches(spark, messy_dir, batc
         StoredLedger(spark, str(tmp_path)).apply(batches[0])
     StoredLedger(spark, str(tmp_path), buckets=2).load(read_ledger(spark, messy_dir))
     for batch in batches:
-        StoredLedger(spark, str(tmp_path)).apply(batch)
+        stored = StoredLedger(spark, str(tmp_path), buckets=2)
+        stored.apply(batch)
+        if batch is batches[0]:
+            stored.compact()
 
-    stored = StoredLedger(spark, str(tmp_path))
+    assert_matches_sql(stored.read(), sql_definition("merge_late_filings"), messy_dir)
+    stored.compact()
+    assert "Join" not in physical_plan(stored.read())
     assert_matches_sql(stored.read(), sql_definition("merge_late_filings"), messy_dir)
     assert_matches_sql(stored.quarantine.read(), "SELECT DISTINCT * FROM late_filings WHERE entity_code IS NULL", messy_dir)
 

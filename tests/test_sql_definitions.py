@@ -7,7 +7,7 @@ import pytest
 
 from erario.registry import all_queries
 from erario.sql_definitions import has_sql_definition, sql_definition
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, physical_plan
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql_definition(name)}
 FOLDERS = ["sample_dir", "messy_dir", "empty_dir"]
@@ -20,7 +20,7 @@ def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
     def check(name: str, data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(result)
         assert not [operator for operator in QUADRATIC_OPERATORS if operator in plan]
         assert_matches_sql(result, sql_definition(name), data_dir)
 

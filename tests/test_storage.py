@@ -83,7 +83,7 @@ def numbers(spark, year, *ids):
 
 
 def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, tmp_path):
-    SlicedTable(spark, str(tmp_path), Slicing("year", "id", 4)).replace(numbers(spark, 2020, *range(40)))
+    SlicedTable(spark, str(tmp_path), Slicing("id", 4)).replace(numbers(spark, 2020, *range(40)))
     table = SlicedTable(spark, str(tmp_path))
     files_before = set(table.read().inputFiles())
 
@@ -93,7 +93,7 @@ def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, tmp_path):
 
 
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
-    table = SlicedTable(spark, str(tmp_path), Slicing("year"))
+    table = SlicedTable(spark, str(tmp_path), Slicing("year", buckets=None))
     with pytest.raises(MissingInputError):
         table.read()
     table.replace(numbers(spark, 2020, 1))
