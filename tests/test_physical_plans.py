@@ -18,6 +18,7 @@ from tests.support.tables import session_settings
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast and a large partition counts as skewed.
 AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -76,5 +77,5 @@ def test_a_hot_statement_is_never_gathered_by_its_key(spark, filing_id):
     stamps = {"year": F.col("entity_code") % 2, "filing_id": F.col(filing_id), "filed_at": F.timestamp_seconds("entity_code")}
     with session_settings(spark, AS_IF_LARGE):
         in_force = versions.lines_in_force(skewed_rows(spark).withColumns(stamps))
-        largest_task = in_force.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert largest_task < 10_000
+        tasks = in_force.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < 10_000
