@@ -14,7 +14,6 @@ from erario.registry import all_queries
 from erario.session import build_session
 from erario.settings import ReportSettings
 from erario.sources.catalog import LEDGER_TABLE, query_ledger
-from erario.sources.parquet import replace_parquet
 from erario.streaming.feeds import follow, watch_archives
 from erario.streaming.ingest import ArchiveIngest
 
@@ -58,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, analyse, charts):
         _add_settings(command)
     for command in (sql, query):
-        command.add_argument("--save", metavar="FOLDER", help="also write the whole result there as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     consolidate.add_argument("--extracts", help="a folder of <year>/<name>.csv to read in place of step 1's")
     load.add_argument("--csv", help="a consolidated CSV to read in place of step 2's")
     sql.add_argument("statement")
@@ -69,13 +68,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _show(result: DataFrame, save_path: str | None) -> None:
-    (replace_parquet(result, save_path) if save_path else result).show(truncate=False)
+def _deliver(result: DataFrame, save_path: str | None) -> None:
+    if save_path:
+        result.write.parquet(save_path)
+    else:
+        result.show(truncate=False)
 
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "query":
-        _show(all_queries()[options.name](spark, options.data_dir), options.save)
+        _deliver(all_queries()[options.name](spark, options.data_dir), options.save)
         return
     chain = Chain(spark, options.output, options.table)
     match options.command:
@@ -94,7 +96,7 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
             chain.chart(_settings(options))
         case "sql":
             chain.attach()
-            _show(query_ledger(spark, options.statement, dict(options.set), options.table), options.save)
+            _deliver(query_ledger(spark, options.statement, dict(options.set), options.table), options.save)
         case "watch":
             stream = watch_archives(spark, options.archive_root)
             follow(stream, ArchiveIngest(spark, options.output), options.output, options.interval).awaitTermination()

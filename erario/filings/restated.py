@@ -38,18 +38,18 @@ class RestatedTable:
 
     def compact(self) -> None:
         """Rewrite the loaded rows without the displaced ones."""
-        self._loaded.replace(self._loaded_in_force())
+        self._loaded.replace(self.read().where(F.col("filing_id").isNull()).drop("filing_id"))
         self._compactions.add(self._compactions.latest(), self._update_counts())
 
     def read(self) -> DataFrame:
         """The rows that count now, with a ``filing_id`` that is null for loaded rows."""
-        loaded = self._loaded_in_force().withColumn("filing_id", F.lit(None).cast("bigint"))
-        return loaded.union(self._filed.read().select(*loaded.columns)) if self._filed.exists() else loaded
+        loaded = self._loaded.read().withColumn("filing_id", F.lit(None).cast("bigint"))
+        if not self._filed.exists():
+            return loaded
+        filed = self._filed.read()
+        if self._compactions.latest().content != self._update_counts():
+            loaded = versions.not_restated(loaded, materialize(filed.select(*STATEMENT).distinct()))
+        return loaded.union(filed.select(*loaded.columns))
 
     def _update_counts(self) -> dict[str, int]:
         return {"loaded": self._loaded.update_count(), "filed": self._filed.update_count()}
-
-    def _loaded_in_force(self) -> DataFrame:
-        if not self._filed.exists() or self._compactions.latest().content == self._update_counts():
-            return self._loaded.read()
-        return versions.not_restated(self._loaded.read(), materialize(self._filed.read().select(*STATEMENT).distinct()))

@@ -42,23 +42,18 @@ class Unpacked:
     folders: DataFrame
 
 
-def _with_writable(members: DataFrame) -> DataFrame:
-    """Add ``is_writable``: false for an overlong name, or one that another member needs as its subfolder."""
+def _members(entries: DataFrame) -> DataFrame:
+    """The winning members. ``is_writable`` is false for an overlong name, or one that is needed for a subfolder."""
     name = F.col("member_name")
     segments = F.split(name, "/")
-    parents = F.transform(
-        F.sequence(F.lit(1), F.size(segments) - 1), lambda depth: F.array_join(F.slice(segments, 1, depth), "/")
-    )
-    subfolders = (
-        members.where(name.contains("/") & (F.octet_length(name) <= MAX_NAME_BYTES))
-        .select("folder", F.explode(parents).alias("member_name"), F.lit(True).alias("is_subfolder"))
-        .distinct()
-    )
     fits = (F.octet_length(name) <= MAX_NAME_BYTES) & F.forall(
         segments, lambda segment: F.octet_length(segment) <= MAX_SEGMENT_BYTES
     )
-    marked = members.join(subfolders, ["folder", "member_name"], "left")
-    return marked.withColumn("is_writable", fits & F.col("is_subfolder").isNull())
+    parents = F.transform(segments, lambda _, depth: F.when(depth > 0, F.array_join(F.slice(segments, 1, depth), "/")))
+    subfolders = entries.where(fits).select("folder", F.explode(parents).alias("member_name"))
+    claims = entries.unionByName(subfolders, allowMissingColumns=True)
+    is_writable = fits & F.bool_and(F.col("entry_no").isNotNull())
+    return archives.winning_members(claims, is_writable.alias("is_writable")).dropna(subset="entry_no")
 
 
 def _write_member(output: str, staging: str, archive_path: str, path: str, content: BinaryIO) -> Iterator[tuple]:
@@ -84,7 +79,7 @@ def unpack_tree(tree: DataFrame, output_root: str) -> Unpacked:
     storage = Storage(tree.sparkSession)
     output = storage.absolute(output_root)
     entries = materialize(archives.list_entries(tree))
-    members = _with_writable(archives.winning_members(entries))
+    members = _members(entries)
     staging = storage.new_folder(output, STAGING_PREFIX)
     try:
         write = partial(_write_member, output, staging.path)

@@ -89,10 +89,10 @@ def _winner() -> Column:
     return F.max(F.struct("archive_path", "entry_no", "size_bytes"))
 
 
-def winning_members(entries: DataFrame) -> DataFrame:
-    """One row per folder and member name: the ``archive_path``, ``entry_no`` and ``size_bytes`` that count."""
-    named = entries.where(F.col("member_name").isNotNull())
-    return named.groupBy("folder", "member_name").agg(_winner().alias("won")).select("folder", "member_name", "won.*")
+def winning_members(entries: DataFrame, *measures: Column) -> DataFrame:
+    """Per folder and member name: the winner's ``archive_path``, ``entry_no`` and ``size_bytes``, and any measures."""
+    names = entries.where(F.col("member_name").isNotNull()).groupBy("folder", "member_name")
+    return names.agg(_winner().alias("won"), *measures).select("*", "won.*").drop("won")
 
 
 def unreadable_archives(entries: DataFrame) -> DataFrame:

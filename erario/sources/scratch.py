@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +25,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a Parquet table in the shared folder.
 
     Unlike a cache, the table outlives any executor and cuts the lineage. Its size on disk also
     lets Spark decide from a measurement whether the rows can be broadcast.
     """
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark, "step"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that run for weeks: the table is removed when the block ends."""
+    folder = Storage(rows.sparkSession).new_folder(_shared_root(rows.sparkSession), "erario-step-")
+    try:
+        yield _stored(rows, folder.path)
+    finally:
+        folder.remove()

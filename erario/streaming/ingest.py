@@ -11,7 +11,7 @@ from erario.functions.numbers import parse_year
 from erario.running import IncrementalJob, run_together
 from erario.sources import archives, extracts
 from erario.sources.file_tree import spread_by_bytes
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialized
 from erario.sources.sliced_table import SlicedTable, Slicing
 from erario.sources.storage import join_path
 from erario.sources.text_pieces import PIECE_COLUMNS, cut_stream
@@ -26,19 +26,29 @@ def _member_pieces(archive_path: str, file_path: str, content: BinaryIO) -> Iter
     return ((archive_path, member_name, file_path, *piece) for piece in cut_stream(content, extracts.HEADER_LINE_NO))
 
 
+def _member_lines(tree: DataFrame, members: DataFrame, unpacked_bytes: int) -> DataFrame:
+    columns = f"archive_path string, member_name string, {PIECE_COLUMNS}"
+    pieces = archives.for_each_member(tree, members, _member_pieces, columns)
+    return extracts.extract_lines(spread_by_bytes(pieces, unpacked_bytes, "file_path", "piece_no"))
+
+
+def _latest_holders(claims: DataFrame) -> DataFrame:
+    holder = F.max(F.struct("archive_path", "delivery"))
+    return claims.groupBy(*MEMBER).agg(holder.alias("holder")).select(*MEMBER, "holder.*")
+
+
 class ArchiveIngest(IncrementalJob):
     """Parses arriving archives into a ledger whose rows name the member and archive that they came from.
 
-    Each delivery's rows form a slice of their own, so the ledger grows by appending. A register
-    of members says which archive holds each name and in which slice. When an archive with a
-    greater path takes a name over, only the slice of the displaced member is rewritten.
+    Each batch's rows form a slice of their own, a delivery, so the ledger grows by appending. A
+    register says which archive holds each member name and in which delivery. When an archive with
+    a greater path takes a name over, only the delivery of the displaced member is rewritten.
 
     Attributes:
         quarantine: Unreadable archives, rejected files and rejected lines, with reasons.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._spark = spark
         self._ledger = SlicedTable(spark, join_path(folder, "ledger"), Slicing("delivery", buckets=None))
         self._register = SlicedTable(spark, join_path(folder, "members"), Slicing("member_name", buckets))
         self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing("archive_path", buckets))
@@ -46,38 +56,26 @@ class ArchiveIngest(IncrementalJob):
     def absorb(self, tree: DataFrame) -> None:
         """Take in a batch of downloaded files.
 
-        The register is written last, and a delivery is named after the register's state. A batch
+        The register is written last, and a delivery is numbered by the register's updates. A batch
         that is replayed after a stop thus finds its own half-finished work and replaces it.
         """
-        delivery_no = self._register.update_count()
-        delivery = F.lit(delivery_no).alias("delivery")
-        entries = materialize(archives.list_entries(tree))
-        winners = materialize(self._winners(entries).select("*", delivery))
-        unpacked_bytes, displaced = winners.agg(or_zero(F.sum("size_bytes")), F.collect_set("displaced")).first()
-        pieces = archives.for_each_member(
-            tree, winners, _member_pieces, f"archive_path string, member_name string, {PIECE_COLUMNS}"
-        )
-        lines = extracts.extract_lines(spread_by_bytes(pieces, unpacked_bytes, "file_path", "piece_no"))
-        rows = extracts.ledger_rows(lines, "archive_path", "member_name").select("*", delivery)
-        rejected = extracts.rejected_lines(lines, "archive_path").unionByName(
-            archives.unreadable_archives(entries).withColumnRenamed("file_path", "archive_path"),
-            allowMissingColumns=True,
-        )
-        run_together(
-            self._spark,
-            [
-                lambda: self._replace_members(winners, rows, [delivery_no, *displaced]),
-                lambda: self.quarantine.merge(rejected, lambda found: found.distinct(), self.quarantine.slices_of(entries)),
-            ],
-        )
-        self._register.merge(winners.select(*MEMBER, "archive_path", "delivery"), _latest_holders)
+        delivery = self._register.update_count()
+        with materialized(archives.list_entries(tree)) as entries, materialized(self._winners(entries)) as winners:
+            unpacked_bytes, displaced = winners.agg(or_zero(F.sum("size_bytes")), F.collect_set("displaced")).first()
+            lines = _member_lines(tree, winners, unpacked_bytes)
+            run_together(
+                tree.sparkSession,
+                [lambda: self._store(winners, lines, delivery, displaced), lambda: self._reject(entries, lines)],
+            )
+            claims = winners.select(*MEMBER, "archive_path", F.lit(delivery).alias("delivery"))
+            self._register.merge(claims, _latest_holders)
 
     def read(self) -> DataFrame:
         """The ledger as it stands."""
         return self._ledger.read().drop("delivery")
 
     def _winners(self, entries: DataFrame) -> DataFrame:
-        """The batch's extracts that no greater archive has claimed, with the slice of the rows that they displace."""
+        """The batch's extracts that no greater archive holds, each with the delivery that it displaces, if any."""
         members = (
             archives.winning_members(entries)
             .where(extracts.is_extract(F.concat_ws("/", "folder", "member_name")))
@@ -90,15 +88,17 @@ class ArchiveIngest(IncrementalJob):
         contested = members.join(holders, MEMBER, "left")
         return contested.where(F.col("holder").isNull() | (F.col("archive_path") >= F.col("holder"))).drop("holder")
 
-    def _replace_members(self, winners: DataFrame, rows: DataFrame, touched: list[int]) -> None:
+    def _store(self, winners: DataFrame, lines: DataFrame, delivery: int, displaced: list[int]) -> None:
+        touched = [delivery, *displaced]
+        rows = extracts.ledger_rows(lines, "archive_path", "member_name").withColumn("delivery", F.lit(delivery))
         if self._ledger.exists():
             rows = rows.unionByName(self._ledger.read(touched).join(winners, MEMBER, "left_anti"))
         self._ledger.replace(rows, touched)
 
-
-def _latest_holders(claims: DataFrame) -> DataFrame:
-    holder = F.max(F.struct("archive_path", "delivery"))
-    return claims.groupBy(*MEMBER).agg(holder.alias("holder")).select(*MEMBER, "holder.*")
+    def _reject(self, entries: DataFrame, lines: DataFrame) -> None:
+        unreadable = archives.unreadable_archives(entries).withColumnRenamed("file_path", "archive_path")
+        rejected = extracts.rejected_lines(lines, "archive_path").unionByName(unreadable, allowMissingColumns=True)
+        self.quarantine.merge(rejected, lambda rows: rows.distinct(), self.quarantine.slices_of(entries))
 
 
 def member_summary(ledger: DataFrame) -> DataFrame:
