@@ -11,4 +11,6 @@ SELECT
 FROM cell_per_capita
 WHERE function_code IN ('10', '12') AND year BETWEEN 2020 AND 2024
 WINDOW everyone AS (PARTITION BY function_code, year)
-QUALIFY entity_code IN (SELECT entity_code FROM ledger WHERE year BETWEEN 2020 AND 2024 AND contains(entity, 'Tavoraió'))
+QUALIFY entity_code IN (
+    SELECT entity_code FROM ledger WHERE year BETWEEN 2020 AND 2024 AND contains(entity, 'Tavoraió')
+)

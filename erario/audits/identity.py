@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import fold
+from erario.operators.balance import join_summary
 from erario.operators.components import component_roots
 from erario.operators.edit_distance import similar_pairs
-from erario.operators.balance import join_summary
 from erario.sources.scratch import materialize
 
 
@@ -90,5 +90,6 @@ def missing_reporters(municipalities: DataFrame, ledger: DataFrame, filings: Dat
         .withColumn("missing_years", F.array_except(loaded_years, F.coalesce("years", F.array())))
         .withColumn("year", F.explode("missing_years"))
         .join(arrivals, ["entity_code", "year"], "left")
-        .select("entity_code", "year", "entity", "state", last_reported.alias("last_reported_year"), "first_received_at")
+        .withColumn("last_reported_year", last_reported)
+        .select("entity_code", "year", "entity", "state", "last_reported_year", "first_received_at")
     )

@@ -92,7 +92,7 @@ def function_subtotal_reconciliation(spark: SparkSession, data_dir: str) -> Data
 
 
 def unit_slip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts that their function's subtotal shows to be a hundred times too large."""
+    """Amounts that a subtotal or the entity's other years show to be a hundred times too large."""
     return reconciliation.unit_slip_candidates(read_ledger(spark, data_dir))
 
 

@@ -1,14 +1,15 @@
 """Whether a statement agrees with itself: parts with totals, and each stage with the one before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import accounts
-from erario.functions.money import as_sum, or_zero, times, total_if
-from erario.operators.cells import STATEMENT, cell_balances, with_function_code
+from erario.functions.money import as_sum, or_zero, times, total, total_if
+from erario.operators.cells import STATEMENT, cell_balances, coded_function_rows, with_function_code
 from erario.operators.ledger import committed_and_paid
 from erario.schemas import AMOUNT
 from erario.sources.scratch import materialize
+from erario.vocabulary import COMMITTED
 
 
 def _attributable(ledger: DataFrame) -> DataFrame:
@@ -32,15 +33,30 @@ def function_subtotal_reconciliation(ledger: DataFrame) -> DataFrame:
 
 
 def unit_slip_candidates(ledger: DataFrame, factor: int = 100) -> DataFrame:
-    """Rows that were probably entered in cents: dividing one by ``factor`` makes its function add up exactly."""
-    keys, account, amount = [*STATEMENT, "stage", "function_code"], F.col("account"), F.col("amount")
+    """Rows that were probably entered in cents, with their corrected amount and the ``evidence``.
+
+    ``other_years``: the whole statement is about ``factor`` times the size of the entity's median
+    statement. Such a statement still adds up, so no reconciliation can see it.
+    ``subtotal``: dividing this one row by ``factor`` makes its function add up exactly.
+    """
+    account, amount, size = F.col("account"), F.col("amount"), F.col("size")
+    sizes = coded_function_rows(ledger, COMMITTED).groupBy(*STATEMENT).agg(total().cast("double").alias("size"))
+    usual = F.median(size).over(Window.partitionBy("entity_code"))
+    is_inflated = (usual > 0) & size.between(usual * factor / 3, usual * factor * 3)
+    inflated = sizes.select(*STATEMENT, is_inflated.alias("is_inflated")).where("is_inflated")
+    in_inflated = ledger.where(amount != 0).join(materialize(inflated), STATEMENT, "left_semi")
+
+    keys = [*STATEMENT, "stage", "function_code"]
     gaps = function_subtotal_reconciliation(ledger).select(*keys, times(F.col("gap"), factor).alias("scaled_gap"))
-    closes = times(F.when(accounts.is_function(account), amount).otherwise(-amount), factor - 1)
-    return (
+    closing_a_gap = (
         with_function_code(_attributable(ledger).where(accounts.has_function_code(account)))
-        .withColumn("scaled_gap", closes)
+        .withColumn("scaled_gap", times(F.when(accounts.is_function(account), amount).otherwise(-amount), factor - 1))
         .join(materialize(gaps), [*keys, "scaled_gap"], "left_semi")
-        .select(*STATEMENT, "stage", account, amount, (amount / factor).cast(AMOUNT).alias("corrected_amount"))
+    )
+
+    columns = [*STATEMENT, "stage", account, amount, (amount / factor).cast(AMOUNT).alias("corrected_amount")]
+    return in_inflated.select(*columns, F.lit("other_years").alias("evidence")).union(
+        closing_a_gap.select(*columns, F.lit("subtotal"))
     )
 
 

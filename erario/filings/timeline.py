@@ -59,6 +59,7 @@ def year_completion_times(ledger: DataFrame, filings: DataFrame, settings: Repor
         F.max(F.when(is_named & ~is_loaded, F.col("arrived_at"))).alias("last_arrival_at"),
     )
     first_arrivals = first_per_group(names.where(is_named & ~is_loaded), ["year"], ["arrived_at"], needed)
+    completions = first_arrivals.select("year", "place", F.col("arrived_at").alias("completed_at"))
     status = (
         F.when(loaded_count >= needed, "complete_at_load")
         .when(F.col("final_count") >= needed, "completed_late")
@@ -66,7 +67,7 @@ def year_completion_times(ledger: DataFrame, filings: DataFrame, settings: Repor
     )
     return (
         years.withColumn("place", needed - loaded_count)
-        .join(first_arrivals.select("year", "place", F.col("arrived_at").alias("completed_at")), ["year", "place"], "left")
+        .join(completions, ["year", "place"], "left")
         .select("year", loaded_count, "final_count", status.alias("status"), "completed_at", "last_arrival_at")
     )
 

@@ -34,7 +34,8 @@ def line_as_bit() -> list[Column]:
     Combining a filing's blocks with ``bit_or`` records which lines were seen in a 64th of the
     rows, and a line that comes again changes nothing. ``bit_count`` gives their number.
     """
-    return [F.shiftright("line_no", 6).alias("line_block"), F.expr("shiftleft(1L, int(line_no & 63))").alias("line_bits")]
+    bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    return [F.shiftright("line_no", 6).alias("line_block"), bit.alias("line_bits")]
 
 
 def execution_lines(filings: DataFrame, *columns: str) -> DataFrame:

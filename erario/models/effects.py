@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import times
 from erario.operators.cells import SERIES, cell_rates
-from erario.operators.vectors import distributed_sum
+from erario.operators.vectors import distributed_sum, dot
 from erario.sources.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def execution_effects(ledger: DataFrame, penalty: float = 10, max_pct: float = 2
     solution = np.linalg.solve(np.diag(counts + penalty) - absorbed[:, :-1], sums - mean * counts - absorbed[:, -1])
     effects = F.lit(solution.tolist()).cast("array<double>")
 
-    explained = F.aggregate(F.zip_with(own_counts, effects, lambda n, effect: n * effect), F.lit(0.0), lambda a, b: a + b)
+    explained = dot(own_counts, effects)
     function_effect = F.map_from_arrays(code_list, effects)[F.col("function_code")]
 
     def adjusted(rows: DataFrame, key: str, effect: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from erario.operators.cells import SERIES, coded_function_rows
 from erario.operators.ledger import in_reference_year
 from erario.operators.neighbours import approximate_neighbours, exact_neighbours
 from erario.operators.order_statistics import with_position
+from erario.operators.vectors import dot
 from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.parquet import replace_parquet
 from erario.sources.scratch import materialize
@@ -24,7 +25,8 @@ class Profiles:
     """The spending profiles of the latest complete year.
 
     Attributes:
-        points: One row per entity: its code as ``id``, ``is_focus``, and a ``vector`` of shares that sum to 1.
+        points: One row per entity: its code as ``id``, ``is_focus``, a ``vector`` of shares that
+            sum to 1, and that vector's ``length``.
         function_codes: The function that each position of a vector stands for.
     """
 
@@ -33,35 +35,40 @@ class Profiles:
 
     def directions(self) -> DataFrame:
         """The points scaled to length 1, so that a dot product is a cosine similarity."""
-        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, share: so_far + share * share))
         scaled = F.transform("vector", lambda share: share / F.col("length"))
-        return self.points.withColumn("length", length).select("id", "is_focus", scaled.alias("vector"))
+        return self.points.select("id", "is_focus", scaled.alias("vector"))
 
 
 def spending_profiles(ledger: DataFrame, settings: ReportSettings = DEFAULTS) -> Profiles:
-    """Each entity's shares of its payments. Negative sums count as nothing, and so drop out entities that paid nothing."""
+    """Each entity's shares of its payments. A negative sum counts as nothing; who paid nothing has no profile."""
     paid = F.col("paid")
     cells = (
         coded_function_rows(in_reference_year(ledger, settings.min_entities), PAID)
         .groupBy(*SERIES)
         .agg(total().alias("paid"), F.bool_or(is_focus(F.col("entity"), settings.focus)).alias("is_focus"))
     )
+    payment = F.when(paid > 0, F.struct("function_code", paid))
     entities = cells.groupBy(F.col("entity_code").alias("id")).agg(
         F.bool_or("is_focus").alias("is_focus"),
-        F.map_from_entries(F.collect_list(F.when(paid > 0, F.struct("function_code", paid)))).alias("payments"),
+        F.map_from_entries(F.sort_array(F.collect_list(payment))).alias("payments"),
         total(F.when(paid > 0, paid)).alias("all_paid"),
     )
     shares = F.transform_values("payments", lambda _, amount: ratio(amount, F.col("all_paid")))
-    stored = materialize(entities.where(F.col("all_paid").isNotNull()).select("id", "is_focus", shares.alias("shares")))
+    stored = materialize(
+        entities.where(F.col("all_paid").isNotNull())
+        .select("id", "is_focus", shares.alias("shares"))
+        .withColumn("length", F.sqrt(dot(F.map_values("shares"), F.map_values("shares"))))
+    )
 
     # Function codes have two digits, so there are at most 100.
     codes = sorted(code for (code,) in stored.select(F.explode(F.map_keys("shares"))).distinct().collect())
     vector = F.transform(F.lit(codes).cast("array<string>"), lambda code: F.coalesce(F.col("shares")[code], F.lit(0.0)))
-    return Profiles(stored.select("id", "is_focus", vector.alias("vector")), codes)
+    return Profiles(stored.select("id", "is_focus", vector.alias("vector"), "length"), codes)
 
 
 def _as_peers(neighbours: DataFrame) -> DataFrame:
-    return neighbours.select(F.col("id").alias("entity_code"), "place", F.col("peer_id").alias("peer_code"), "similarity")
+    peers = neighbours.withColumnsRenamed({"id": "entity_code", "peer_id": "peer_code"})
+    return peers.select("entity_code", "place", "peer_code", "similarity")
 
 
 def focus_spending_peers(ledger: DataFrame, settings: ReportSettings = DEFAULTS, count: int = 10) -> DataFrame:
@@ -102,7 +109,8 @@ def spending_profile_clusters(
     profiles = spending_profiles(ledger, settings)
     cluster_no, distance, mean_shares = F.lit(0), F.lit(0.0), []
     if profiles.function_codes:
-        starts = [kmeans.seed_centres(profiles.points, count), _means_by_share(profiles, settings.breakdown_code, count)]
+        drawn = kmeans.seed_centres(profiles.points, count)
+        starts = [drawn, _means_by_share(profiles, settings.breakdown_code, count)]
         grouping = kmeans.fit_kmeans(profiles.points, starts)
         cluster_no = kmeans.nearest_centre(grouping.centres)
         distance = kmeans.distance_to(grouping.means, F.col("cluster_no"))

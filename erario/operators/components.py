@@ -46,7 +46,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return join_summary(links, smallest, ["node"]).select(node.alias("node"), F.col("smallest").alias("root")).distinct()
+    moved = join_summary(links, smallest, ["node"])
+    return moved.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _is_settled(links: DataFrame) -> bool:

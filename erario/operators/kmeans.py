@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from erario.operators.vectors import as_matrix, distributed_sum, repeatable_sample, row_chunks
+from erario.operators.vectors import as_matrix, distributed_sum, dot, repeatable_sample, row_chunks
 
 # Points nearer to each other than this cannot be told apart by ``centre_distances``.
 _SAME_POINT = 1e-7
@@ -42,8 +42,8 @@ def nearest_centre(centres: np.ndarray) -> Column:
 
 def distance_to(centres: np.ndarray, number: Column) -> Column:
     """The Euclidean distance from the row's ``vector`` to the centre with the given number."""
-    gaps = F.zip_with("vector", F.get(F.lit(centres.tolist()), number), lambda own, centre: (own - centre) ** 2)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap))
+    gaps = F.zip_with("vector", F.get(F.lit(centres.tolist()), number), lambda own, centre: own - centre)
+    return F.sqrt(dot(gaps, gaps))
 
 
 def _group_totals(matrix: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:

@@ -74,7 +74,9 @@ def _best_in_regions(seekers: DataFrame, candidates: DataFrame, count: int) -> D
     return first_per_group(scored.where(F.col("id") != F.col("peer_id")), ["id"], order, count)
 
 
-def exact_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, tile_points: int = TILE_POINTS) -> DataFrame:
+def exact_neighbours(
+    seekers: DataFrame, candidates: DataFrame, count: int, tile_points: int = TILE_POINTS
+) -> DataFrame:
     """``(id, peer_id, similarity, place)``; ties go to the smaller id. One pass per ``tile_points`` seekers."""
     rows, columns = (points.agg(_tile_count(tile_points)).scalar() for points in (seekers, candidates))
     grid = {"region": F.lit(0), "rows": rows, "columns": columns}

@@ -5,13 +5,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Entries of the largest matrix that a task computes at once: 32 MB of doubles.
 MATRIX_ENTRIES = 4_000_000
 
 
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays of numbers."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix with a row for each."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

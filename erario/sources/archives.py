@@ -138,5 +138,6 @@ def for_each_member(
 
     member = F.struct("entry_no", F.concat_ws("/", "folder", "member_name").alias("path"))
     wanted = members.groupBy(F.col("archive_path").alias("file_path")).agg(F.collect_list(member).alias("chosen"))
-    archives = spread_files(tree.join(wanted, "file_path"))
+    # The hint keeps the archives' bytes on the streamed side of the join, neither sorted nor broadcast.
+    archives = spread_files(tree.join(wanted.hint("shuffle_hash"), "file_path"))
     return for_each_file(archives.select("file_path", file_source(tree), "chosen"), open_members, columns)

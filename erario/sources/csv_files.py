@@ -23,7 +23,7 @@ _DIALECT = {
 
 # Spark reads both a bare and a quoted empty cell as null, unless null is given another spelling.
 # This one consists of Unicode non-characters.
-_NO_SUCH_TEXT = "﷐﷑null﷑﷐"
+_NO_SUCH_TEXT = "\ufdd0\ufdd1null\ufdd1\ufdd0"
 
 # Ledger column -> its header in a consolidated CSV that keeps the Portuguese names.
 PORTUGUESE_HEADERS = {**EXTRACT_HEADERS, "year": "ano", "account_kind": "tipo_conta"}

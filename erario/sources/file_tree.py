@@ -13,7 +13,6 @@ An empty download is exactly what the audits must report.
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +51,12 @@ def for_each_file(files: DataFrame, produce: Callable[..., Iterable[tuple]], col
     )
 
 
+def _list_top(root: str) -> Iterator[tuple]:
+    system, path = resolve(root)
+    names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)))
+    return ((root, name) for name in names if not name.startswith(STAGING_PREFIX))
+
+
 def _list_branch(root: str, name: str) -> Iterator[tuple]:
     """The files at or under one top-level name. A folder without files is listed as ``name/``."""
     system, root_path = resolve(root)
@@ -86,10 +91,11 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     storage.require(root, "Check the path, or run the step that produces it.")
     if str(root).rstrip("/").endswith(".parquet"):
         return spark.read.schema(FILE_TREE).parquet(str(root))
-    names = [(name,) for name in storage.children(root) if not name.startswith(STAGING_PREFIX)]
+    start = spark.range(1, numPartitions=1).select(F.lit(storage.absolute(root)).alias("root"))
+    branches = for_each_file(start, _list_top, "root string, name string")
     listing = for_each_file(
-        spark.createDataFrame(names, "name string"),
-        partial(_list_branch, storage.absolute(root)),
+        branches.repartition(spark.sparkContext.defaultParallelism, "name"),
+        _list_branch,
         "file_path string, modified_at timestamp, size_bytes bigint",
     )
     return located_under(materialize(listing), root)

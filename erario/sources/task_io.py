@@ -1,9 +1,9 @@
 """File access from inside tasks, where Spark's own file systems are out of reach."""
 
 import io
+import posixpath
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,13 +14,21 @@ BATCH_ROWS = 10_000
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Connecting to a remote store is slow, so a task does it once for all its files.
+_open_stores: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of an absolute Hadoop location."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    authority, _, path = rest.removeprefix("//").partition("/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if store not in _open_stores:
+        _open_stores[store] = fs.FileSystem.from_uri(store)
+    system, root = _open_stores[store]
+    return system, posixpath.join(root, path)
 
 
 class _FileReader(io.BufferedReader):

@@ -19,8 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny plans: compiling them quickly matters more than running them quickly.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            # Thousands of generated classes would fill the default code cache and stop the compiler.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Rio_Branco",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -60,11 +60,17 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same column names, types and rows. Tables that are identical skip the slow row-by-row comparison."""
+    assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(_tuples(actual), _tuples(expected))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as a DuckDB statement."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
-    assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))

@@ -4,7 +4,7 @@ import random
 import zipfile
 from collections.abc import Mapping
 
-from erario.vocabulary import COMMITTED, PAID, STAGES, TOTAL_LABELS
+from erario.vocabulary import CARRIED_VERIFIED, COMMITTED, PAID, STAGES, TOTAL_LABELS
 from tests.support.tables import EDUCATION, HEADER, HEALTH, NEW_YEAR, archive, extract, filing, ledger_row, record
 
 FUNCTIONS = [HEALTH, EDUCATION, "04 - Gestão"]
@@ -33,9 +33,9 @@ ODD_ACCOUNTS = [
     "",
     None,
 ]
-ODD_STAGES = ["DESPESAS PAGAS", " despesas empenhadas\xa0", "INSCRIÇÃO DE RESTOS A PAGAR PROCESSADOS", "Saldo", "", None]
+ODD_STAGES = [PAID.upper(), f" {COMMITTED.lower()}\xa0", CARRIED_VERIFIED.upper(), "Saldo", "", None]
 ODD_NAMES = [None, "", " ", '"Quoted", Town', "#Town\rA", "Town 😀", "Town ～", "Town 3 ", "TOWN 4", "Town 5"]
-AMOUNTS = [0, "0.01", "0.5", 1, 45, 80, 90, "94.55", 100, 100, 100, 110, 200, 2000, -7, "-0.01", "123456789012.34", None]
+AMOUNTS = [0, 0.01, 0.5, 1, 45, 80, 90, 94.55, 100, 100, 100, 110, 200, 2000, -7, -0.01, 123456789012.34, None]
 POPULATIONS = [None, 0, -4, 1, 8, 19_999, 20_000, 100_000, 500_000]
 CODES = range(1, 41)
 
@@ -173,7 +173,8 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "extract_files": tree_rows(extract_files()),
         "archive_files": tree_rows(archive_files()),
         "municipalities": [
-            {"entity_code": code, "entity": _name(code), "state": "AA" if code % 3 else "BB"} for code in [*CODES[:-3], 77]
+            {"entity_code": code, "entity": _name(code), "state": "AA" if code % 3 else "BB"}
+            for code in [*CODES[:-3], 77]
         ],
         "budget_functions": [{"function_code": code, "function_name": name} for code, name in names.items()],
     }

@@ -94,7 +94,8 @@ def files_under(root: Path) -> dict[str, bytes]:
 
 def extract(*lines: str, header: str = HEADER, year: int = 2020, ending: str = "\n") -> bytes:
     """A raw extract with the given records."""
-    return "".join(line + ending for line in (f"Exercício: {year}", "Escopo", "Tabela", header, *lines)).encode("latin-1")
+    head = (f"Exercício: {year}", "Escopo", "Tabela", header)
+    return "".join(line + ending for line in (*head, *lines)).encode("latin-1")
 
 
 def record(entity: str = "Town 1", stage: str = PAID, amount: str = "1,00") -> str:

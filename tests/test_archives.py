@@ -46,7 +46,7 @@ def test_manifest(spark, downloads):
     root, files = downloads
     members, expected = plain_ingest.unpack(files), []
     for folder in {path.split("/")[0] for path in files if plain_ingest.is_archive(path)}:
-        found = [data for path, data in files.items() if plain_ingest.is_archive(path) and path.startswith(f"{folder}/")]
+        found = [files[path] for path in filter(plain_ingest.is_archive, files) if path.startswith(f"{folder}/")]
         sizes = [len(member.content) for path, member in members.items() if path.startswith(f"{folder}/")]
         unreadable = sum(plain_ingest.entries(data) is None for data in found)
         year = int(folder) if folder.isdigit() else None
@@ -83,7 +83,8 @@ def test_names_that_no_file_system_can_hold_are_reported(spark, tmp_path):
     root = write_tree(tmp_path / "in", {"2020/a.zip": archive(*members)})
     result = unpack_archives(spark, root, str(tmp_path / "out"))
     assert files_under(tmp_path / "out") == {"2020/notes/a.txt": b"needs a folder"}
-    assert sorted(rows_of(result.rejected)) == [("2020/a.zip", "unwritable_name", name) for name in ("notes", "x" * 300)]
+    expected = [("2020/a.zip", "unwritable_name", name) for name in ("notes", "x" * 300)]
+    assert sorted(rows_of(result.rejected)) == expected
 
 
 def test_a_missing_root_fails_but_an_empty_one_does_not(spark, tmp_path):

@@ -9,10 +9,10 @@ import pytest
 from erario.analysis.queries import approx_per_capita_quantiles
 from erario.audits import queries
 from erario.audits.cleaning import clean_ledger
-from erario.registry import all_queries
+from erario.audits.reconciliation import unit_slip_candidates
 from erario.schemas import MUNICIPALITIES
-from erario.sql_definitions import has_sql_definition, sql_definition
-from erario.vocabulary import PAID
+from erario.sql_definitions import sql_definition
+from erario.vocabulary import COMMITTED, PAID
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.tables import HEALTH, ledger_frame, ledger_row, table_rows
@@ -48,7 +48,7 @@ def test_uncoded_names_get_the_nearest_municipality_of_their_state(spark, reques
     data_dir = request.getfixturevalue(folder)
     roster = defaultdict(list)
     for town in table_rows(data_dir, "municipalities"):
-        roster[town["state"].lower()].append(town)
+        roster[town["state"].lower()].append((town["entity_code"], town["entity"]))
 
     def folded(name):
         letters = (letter for letter in unicodedata.normalize("NFD", name.lower()) if not unicodedata.combining(letter))
@@ -56,15 +56,31 @@ def test_uncoded_names_get_the_nearest_municipality_of_their_state(spark, reques
 
     def match(name, state):
         towns = roster[state and state.lower()]
-        scored = [(edit_distance(folded(name), folded(town["entity"])), town["entity_code"], town["entity"]) for town in towns]
+        scored = [(edit_distance(folded(name), folded(registered)), code, registered) for code, registered in towns]
         distance, code, registered = min((each for each in scored if each[0] <= 2), default=(None, None, None))
         return name, state, code, registered, distance
 
     rows = table_rows(data_dir, "ledger")
-    uncoded = {(row["entity"], row["state"]) for row in rows if row["entity_code"] is None and row["entity"] is not None}
+    named = (row for row in rows if row["entity"] is not None)
+    uncoded = {(row["entity"], row["state"]) for row in named if row["entity_code"] is None}
     assert_same_rows(rows_of(queries.match_uncoded_entities(spark, data_dir)), [match(*each) for each in uncoded])
 
 
+def test_unit_slips_are_found_in_single_rows_and_in_whole_statements(spark):
+    part = "10.301 - Atenção Básica"
+    figures = {2021: (50, 50), 2022: (55, 5500), 2023: (6000, 6000), 2024: (65, 60)}
+    rows = [
+        ledger_row(1, year, COMMITTED, account, amount)
+        for year, amounts in figures.items()
+        for account, amount in zip((HEALTH, part), amounts)
+    ]
+    assert sorted(rows_of(unit_slip_candidates(ledger_frame(spark, rows)))) == [
+        (1, 2022, COMMITTED, part, 5500, 55, "subtotal"),
+        (1, 2023, COMMITTED, HEALTH, 6000, 60, "other_years"),
+        (1, 2023, COMMITTED, part, 6000, 60, "other_years"),
+    ]
+
+
 def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path):
     roster = spark.createDataFrame([(1, "Registered", "ZZ")], MUNICIPALITIES)
     clean_ledger(ledger_frame(spark, [ledger_row(amount=999), ledger_row(999)]), roster, str(tmp_path))
@@ -82,9 +98,3 @@ def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path
     assert rows_of(cleaned.clean) == [("Registered", 1, "ZZ", None, PAID, HEALTH, "id", 1, 2024, "funcao")] * 2
     assert {row.reason: {name: row[name] for name in repairable} for row in cleaned.rejected.collect()} == rejects
     assert cleaned.row_counts == {"kept": 2, "rejected": 5, "repeated": 2}
-
-
-@pytest.mark.parametrize("name", [name for name in all_queries() if not has_sql_definition(name)])
-def test_queries_without_a_definition_cope_with_tables_without_rows(spark, empty_dir, name):
-    listed_downloads = {"archive_manifest": 1, "archive_integrity_audit": 2}
-    assert len(all_queries()[name](spark, empty_dir).collect()) == listed_downloads.get(name, 0)

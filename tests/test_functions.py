@@ -53,13 +53,15 @@ def test_account_levels_and_codes(evaluate):
     expected |= dict.fromkeys(others, ("outro", None, None))
 
     def parts(account):
-        return F.struct(*(f(account) for f in (accounts.account_kind, accounts.function_code, accounts.subfunction_code)))
+        readers = (accounts.account_kind, accounts.function_code, accounts.subfunction_code)
+        return F.struct(*(read(account) for read in readers))
 
     assert dict(zip(expected, map(tuple, evaluate(parts, expected)))) == expected
 
 
 def test_random_labels_get_the_right_level(evaluate):
-    values = random_texts(["10", "3", ".301", "-", " ", "\x85", "FU", "Demais Subfunções", "Despesas Intraorçamentárias"])
+    words = ["FU", "Demais Subfunções", "Despesas Intraorçamentárias"]
+    values = random_texts(["10", "3", ".301", "-", " ", "\x85", *words])
     assert evaluate(accounts.account_kind, values) == list(map(plain_ingest.kind, values))
 
 
@@ -107,9 +109,10 @@ def test_ratios_without_a_value_are_null_and_zero_has_no_sign(evaluate):
 
 
 def test_a_mean_on_a_half_rounds_away_from_zero(spark):
-    rates = spark.createDataFrame([(1, 0.1), (1, 0.6), (2, -0.1), (2, -0.6), (3, 64.1), (3, 64.6)], "id int, rate double")
+    rows = [(1, 0.1), (1, 0.6), (2, -0.1), (2, -0.6), (3, 64.1), (3, 64.6), (4, 1 / 30), (4, 2 / 30)]
+    rates = spark.createDataFrame(rows, "id int, rate double")
     means = rates.groupBy("id").agg(money.rounded_mean_pct("rate"))
-    assert dict(means.collect()) == {1: 0.4, 2: -0.4, 3: 64.4}
+    assert dict(means.collect()) == {1: 0.4, 2: -0.4, 3: 64.4, 4: 0.1}
 
 
 def test_chart_labels(evaluate):

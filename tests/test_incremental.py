@@ -83,7 +83,8 @@ def test_the_merged_ledger_does_not_depend_on_the_batches(spark, messy_dir, batc
     stored.compact()
     assert "Join" not in physical_plan(stored.read())
     assert_matches_sql(stored.read(), sql_definition("merge_late_filings"), messy_dir)
-    assert_matches_sql(stored.quarantine.read(), "SELECT DISTINCT * FROM late_filings WHERE entity_code IS NULL", messy_dir)
+    uncoded = "SELECT DISTINCT * FROM late_filings WHERE entity_code IS NULL"
+    assert_matches_sql(stored.quarantine.read(), uncoded, messy_dir)
 
 
 def test_the_refreshed_ranking_does_not_depend_on_the_batches(spark, messy_dir, batches, tmp_path):
@@ -92,7 +93,8 @@ def test_the_refreshed_ranking_does_not_depend_on_the_batches(spark, messy_dir,
     before = ranking.read()
     for batch in batches:
         ranking.apply(batch)
-    assert_matches_sql(ranking_moves(before, ranking.read()), sql_definition("refresh_ranking_after_filings"), messy_dir)
+    moves = ranking_moves(before, ranking.read())
+    assert_matches_sql(moves, sql_definition("refresh_ranking_after_filings"), messy_dir)
 
 
 @pytest.mark.parametrize(

@@ -95,7 +95,11 @@ def test_single_year_reports_are_empty_without_a_complete_year(ledger):
 
 def test_full_and_complete_are_separate_limits(ledger):
     chart = charts.coverage_status_chart(ledger, replace(SETTINGS, min_entities=2, expected_entities=1))
-    assert rows_of(chart) == [(2023, 1, True, False, "2023"), (2024, 3, False, True, "2024"), (2025, 1, True, False, "2025")]
+    assert rows_of(chart) == [
+        (2023, 1, True, False, "2023"),
+        (2024, 3, False, True, "2024"),
+        (2025, 1, True, False, "2025"),
+    ]
 
 
 def test_ranking_chart(ledger):

@@ -73,12 +73,13 @@ def test_fewer_profiles_than_clusters(spark, tmp_path):
 def test_effects_solve_the_full_ridge_regression(spark, data_dir):
     sql = f"SELECT * FROM ({sql_definition('cell_rates')}) WHERE paid BETWEEN 0 AND 2 * committed"
     rates = run_sql(sql, data_dir).to_pandas()
-    entities, functions = pd.get_dummies(rates.entity_code, dtype=float), pd.get_dummies(rates.function_code, dtype=float)
+    entities, functions = (pd.get_dummies(codes, dtype=float) for codes in (rates.entity_code, rates.function_code))
     design, mean = np.hstack([entities, functions]), rates.rate.mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (rates.rate - mean))
 
     keys = [(code, None) for code in entities.columns] + [(None, code) for code in functions.columns]
-    expected = [(*key, int(count), float(mean + effect)) for key, count, effect in zip(keys, design.sum(axis=0), effects)]
+    counts = design.sum(axis=0)
+    expected = [(*key, int(count), float(mean + effect)) for key, count, effect in zip(keys, counts, effects)]
     assert_same_rows(rows_of(queries.execution_effects(spark, data_dir)), expected)
 
 
@@ -87,7 +88,8 @@ def test_risk_beats_the_naive_forecasts_and_reports_its_quality(spark, large_sam
     expected = f"""
         WITH rates AS ({sql_definition("cell_rates")})
         SELECT entity_code, function_code, p.rate, n.paid * 10 < n.committed * 9
-        FROM (FROM rates WHERE year = 2023) p LEFT JOIN (FROM rates WHERE year = 2024) n USING (entity_code, function_code)
+        FROM (FROM rates WHERE year = 2023) p
+        LEFT JOIN (FROM rates WHERE year = 2024) n USING (entity_code, function_code)
     """
     assert_same_rows(rows_of(forecast.scores.drop("risk")), sql_rows(expected, large_sample_dir))
 

@@ -92,7 +92,8 @@ def test_similar_pairs_miss_nothing_wherever_the_common_wording_stands(spark):
     known = {(block, shape.format(core)) for block, shape in shapes.items() for core in cores}
     sought = {(block, edited(name)) for block, name in sorted(known)} | {("elsewhere", cores[0])}
 
-    found = similar_pairs(*(spark.createDataFrame(sorted(texts), "block string, text string") for texts in (sought, known)))
+    frames = (spark.createDataFrame(sorted(texts), "block string, text string") for texts in (sought, known))
+    found = similar_pairs(*frames)
     pairs = [(block, a, b, edit_distance(a, b)) for block, a in sought for other, b in known if other == block]
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[3] <= 2])
 
@@ -101,10 +102,14 @@ def test_exact_neighbours_are_the_same_over_many_tiles_and_break_ties_by_id(spar
     matrix = unit_rows(np.random.default_rng(6).integers(1, 4, (200, 3)).astype(float))
     points = point_frame(spark, matrix)
     similarity = matrix @ matrix.T
+
+    def nearest_first(own):
+        return sorted(set(range(200)) - {own}, key=lambda peer: (-round(similarity[own, peer], 9), peer))
+
     expected = [
         (own, peer, similarity[own, peer].item(), place)
         for own in range(50)
-        for place, peer in enumerate(sorted(set(range(200)) - {own}, key=lambda p: (-round(similarity[own, p], 9), p)), 1)
+        for place, peer in enumerate(nearest_first(own), 1)
         if place <= 10
     ]
     assert_same_rows(rows_of(exact_neighbours(points.where("id < 50"), points, 10, tile_points=24)), expected)

@@ -11,7 +11,7 @@ from erario.indicators import queries, reports
 from erario.operators.balance import join_summary
 from erario.operators.ledger import classify
 from erario.sources import extracts
-from erario.sources.parquet import write_ledger_parquet
+from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
 from tests.support.compare import physical_plan
 from tests.support.tables import session_settings
@@ -47,8 +47,8 @@ def test_the_execution_rate_takes_one_pruned_scan_and_no_join(spark, messy_dir):
 
 
 def test_the_reference_year_prunes_the_partitions_of_a_stored_ledger(spark, messy_dir, tmp_path):
-    stored = write_ledger_parquet(classify(read_ledger(spark, messy_dir)), str(tmp_path))
-    plan = physical_plan(reports.per_capita_spending(stored))
+    write_ledger_parquet(classify(read_ledger(spark, messy_dir)), str(tmp_path))
+    plan = physical_plan(reports.per_capita_spending(read_ledger_parquet(spark, str(tmp_path))))
     assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = Subquery", plan)
     assert "RLIKE" not in plan
 
@@ -74,7 +74,8 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark):
 
 @pytest.mark.parametrize("filing_id", ["entity_code", "line_no"], ids=["one huge filing", "countless versions"])
 def test_a_hot_statement_is_never_gathered_by_its_key(spark, filing_id):
-    stamps = {"year": F.col("entity_code") % 2, "filing_id": F.col(filing_id), "filed_at": F.timestamp_seconds("entity_code")}
+    code = F.col("entity_code")
+    stamps = {"year": code % 2, "filing_id": F.col(filing_id), "filed_at": F.timestamp_seconds(code)}
     with session_settings(spark, AS_IF_LARGE):
         in_force = versions.lines_in_force(skewed_rows(spark).withColumns(stamps))
         tasks = in_force.withColumn("task", F.spark_partition_id()).toPandas().task

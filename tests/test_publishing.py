@@ -50,7 +50,8 @@ def test_reports_are_ordered_plain_and_never_stale(spark, tmp_path):
         assert report_lines(tmp_path / "execution_ranking") == ranking
         assert report_lines(tmp_path / "focus_vs_mean")[1] == f"2024,{HEALTH},0.00,155000000000.00"
 
-        published = publish.publish_reports(spark, table, str(tmp_path), ReportSettings(min_entities=31), portuguese=True)
+        strict = ReportSettings(min_entities=31)
+        published = publish.publish_reports(spark, table, str(tmp_path), strict, portuguese=True)
     assert published == publish.Published([], None)
     assert report_lines(tmp_path / "per_capita_spending") == ["capital,funcao,populacao,total_pago,gasto_per_capita"]
     assert report_rows(spark, str(tmp_path), portuguese=True).count() == 1 + 30 + 30 + 1
@@ -61,7 +62,8 @@ def test_the_chain_gives_the_reports_of_the_plainly_parsed_archives(spark, reque
     data_dir = request.getfixturevalue(folder)
     rows = plain_ingest.ledger(plain_ingest.unpacked_files(table_files(data_dir, "archive_files")))
     parsed_dir = write_data_folder(tmp_path, ledger=[dict(zip(LEDGER.names, row)) for row in rows])
-    assert_matches_sql(queries.archives_to_reports(spark, data_dir), sql_definition("publish_indicator_reports"), parsed_dir)
+    reports = queries.archives_to_reports(spark, data_dir)
+    assert_matches_sql(reports, sql_definition("publish_indicator_reports"), parsed_dir)
 
 
 def test_the_chain_resumes_after_a_stop_and_notices_new_downloads(spark, tmp_path, monkeypatch):
@@ -82,7 +84,8 @@ def test_the_chain_resumes_after_a_stop_and_notices_new_downloads(spark, tmp_pat
     reports = Path(chain.archives_to_reports(spark, root, table, str(output)))
     assert sorted((output / chain.LEDGER_CSV).iterdir()) == consolidated
     assert report_lines(reports / "execution_ranking")[1:] == ["Town 1,50.0"]
-    reasons = [spark.read.parquet(str(output / name)).first().reason for name in (chain.REJECTED_ARCHIVES, chain.REJECTED_EXTRACTS)]
+    quarantines = (output / chain.REJECTED_ARCHIVES, output / chain.REJECTED_EXTRACTS)
+    reasons = [spark.read.parquet(str(folder)).first().reason for folder in quarantines]
     assert reasons == ["unreadable_archive", "surplus_fields"]
 
     restated = extract(record(stage=COMMITTED, amount="200"), record(amount="150"))

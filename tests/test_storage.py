@@ -14,6 +14,7 @@ from erario.sources import catalog, csv_files
 from erario.sources.journal import Journal
 from erario.sources.scratch import scratch_folder
 from erario.sources.sliced_table import KEPT_UPDATES, SlicedTable, Slicing
+from erario.sources.task_io import resolve
 from erario.vocabulary import COMMITTED, PAID
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import HEALTH, ledger_frame, ledger_row
@@ -21,7 +22,7 @@ from tests.support.tables import HEALTH, ledger_frame, ledger_row
 
 def test_any_text_survives_the_csv_export_for_spark_and_for_other_readers(spark, tmp_path):
     # Made-up names built from every character that CSV treats specially.
-    chance, pieces = random.Random(10), ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "é", "😀", "﻿", "null"]
+    chance, pieces = random.Random(10), ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "é", "😀", "\ufeff", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(3000)] + ["x" * 100_000]
     rows = [ledger_row(n, entity=text, account_id=text, amount="-9999999999999999.99") for n, text in enumerate(texts)]
     ledger = classify(ledger_frame(spark, rows))
@@ -42,7 +43,8 @@ def test_loading_replaces_the_table_and_answers_parameterised_sql(spark, tmp_pat
     with pytest.raises(MissingInputError):
         load_ledger(spark, csv_path, parquet_path, table)
 
-    for rows in ([ledger_row(year=1999)], [ledger_row(amount=5), ledger_row(2, amount=None), ledger_row(2, 2023, account="?")]):
+    current = [ledger_row(amount=5), ledger_row(2, amount=None), ledger_row(2, 2023, account="?")]
+    for rows in ([ledger_row(year=1999)], current):
         csv_files.write_ledger_csv(classify(ledger_frame(spark, rows)), csv_path)
         check = load_ledger(spark, csv_path, parquet_path, table)
     assert rows_of(check) == [(2023, 1, 1, 0, 1, 1, 3), (2024, 2, 2, 2, 1, 5, 3)]
@@ -69,6 +71,10 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_tasks_take_locations_literally():
+    assert resolve("file:/data/a b/50%20 #1?.csv")[1] == "/data/a b/50%20 #1?.csv"
+
+
 def test_two_writers_cannot_add_the_same_note(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     start = second.latest()
