@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.errors import MissingInputError
@@ -21,7 +22,8 @@ from erario.streaming.ingest import ArchiveIngest
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     for field in fields(ReportSettings):
         kind = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
-        parser.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="%(default)s", **kind)
+        meaning = f"{field.metadata['meaning']} (default: %(default)s)"
+        parser.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help=meaning, **kind)
 
 
 def _settings(options: argparse.Namespace) -> ReportSettings:
@@ -63,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once all archives are taken in")
+    watch.add_argument("--buckets", type=int, default=1, help="slices of the member register; set on first use")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds ledger.parquet and the other tables")
     return parser
@@ -98,8 +101,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
             chain.attach()
             _deliver(query_ledger(spark, options.statement, dict(options.set), options.table), options.save)
         case "watch":
+            job = ArchiveIngest(spark, options.output, options.buckets)
             stream = watch_archives(spark, options.archive_root)
-            follow(stream, ArchiveIngest(spark, options.output), options.output, options.interval).awaitTermination()
+            follow(stream, job, options.output, options.interval).awaitTermination()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -113,7 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _execute(build_session(), options)
-    except MissingInputError as error:
+    except (MissingInputError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,21 @@ def _means_by_share(profiles: Profiles, function_code: str, count: int) -> np.nd
     return np.resize([mean for _, _, mean in means], (count, len(codes)))
 
 
+def _fit_types(profiles: Profiles, function_code: str, count: int) -> kmeans.Grouping:
+    if not profiles.function_codes:
+        nowhere = np.zeros((count, 1))
+        return kmeans.Grouping(nowhere, np.zeros(count, int), nowhere, moved=0)
+    starts = [kmeans.seed_centres(profiles.points, count), _means_by_share(profiles, function_code, count)]
+    return kmeans.fit_kmeans(profiles.points, starts)
+
+
+def _mean_profiles(types: kmeans.Grouping, function_codes: list[str]) -> pa.Table:
+    """One row per type in use: its number, its size, and a ``share_<code>`` column for each function."""
+    shares = {f"share_{code}": means for code, means in zip(function_codes, types.means.T)}
+    numbers = np.arange(len(types.sizes), dtype=np.int32)
+    return pa.table({"cluster_no": numbers, "entity_count": types.sizes, **shares}).filter(types.sizes > 0)
+
+
 def spending_profile_clusters(
     ledger: DataFrame, model_path: str, settings: ReportSettings = DEFAULTS, count: int = 5
 ) -> DataFrame:
@@ -107,20 +123,9 @@ def spending_profile_clusters(
     breakdown function, so its types are never looser than that split.
     """
     profiles = spending_profiles(ledger, settings)
-    cluster_no, distance, mean_shares = F.lit(0), F.lit(0.0), []
-    if profiles.function_codes:
-        drawn = kmeans.seed_centres(profiles.points, count)
-        starts = [drawn, _means_by_share(profiles, settings.breakdown_code, count)]
-        grouping = kmeans.fit_kmeans(profiles.points, starts)
-        cluster_no = kmeans.nearest_centre(grouping.centres)
-        distance = kmeans.distance_to(grouping.means, F.col("cluster_no"))
-        mean_shares = [
-            (number, size, code, share)
-            for number, (size, mean) in enumerate(zip(grouping.sizes.tolist(), grouping.means.tolist()))
-            for code, share in zip(profiles.function_codes, mean)
-            if size
-        ]
-    model_columns = "cluster_no int, entity_count bigint, function_code string, share double"
-    replace_parquet(ledger.sparkSession.createDataFrame(mean_shares, model_columns), model_path)
-    clustered = profiles.points.withColumn("cluster_no", cluster_no)
+    types = _fit_types(profiles, settings.breakdown_code, count)
+    model = ledger.sparkSession.createDataFrame(_mean_profiles(types, profiles.function_codes))
+    replace_parquet(model.coalesce(1), model_path)
+    distance = kmeans.distance_to(types.means, F.col("cluster_no"))
+    clustered = profiles.points.withColumn("cluster_no", kmeans.nearest_centre(types.centres))
     return clustered.select(F.col("id").alias("entity_code"), "cluster_no", distance.alias("distance"))

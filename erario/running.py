@@ -49,6 +49,6 @@ def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
         return
     shown = rows.take(LOGGED_ROWS + 1)
     for row in shown[:LOGGED_ROWS]:
-        log.log(level, "%s: %s", title, ", ".join(f"{name}={value!r}" for name, value in row.asDict().items()))
+        log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     if len(shown) > LOGGED_ROWS:
         log.log(level, "%s: more rows follow in the job's result", title)

@@ -11,8 +11,6 @@ TUNING = {
     # A ledger row takes about five bytes in Parquet: even a small file is work for several cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A task meets only a few years, so it can keep a file open for each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A job has more plans than the default cache of generated code holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.

@@ -1,33 +1,26 @@
 """What the reports are about: which entity, functions and years, and when a year is complete."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
+
+
+def _setting(default: Any, meaning: str) -> Any:
+    return field(default=default, metadata={"meaning": meaning})
 
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """Parameters shared by the indicators, the charts and the analyses.
-
-    Attributes:
-        min_entities: A year is complete once this many entities have reported.
-        expected_entities: A year is drawn as full when exactly this many have reported.
-        focus: Reports highlight the entities whose name contains this text.
-        function_codes: The functions followed over time, by default health and education.
-        panel_accounts: The exact labels that get a panel in the charts.
-        breakdown_code: The function that is broken down into its subfunctions.
-        first_year: First year of the comparisons over time.
-        last_year: Last year of the comparisons over time.
-        chart_year: The year shown in single-year charts, whether or not it is complete.
-    """
-
-    min_entities: int = 25
-    expected_entities: int = 26
-    focus: str = "Tavoraió"
-    function_codes: tuple[str, ...] = ("10", "12")
-    panel_accounts: tuple[str, ...] = ("10 - Saúde", "12 - Educação")
-    breakdown_code: str = "10"
-    first_year: int = 2020
-    last_year: int = 2024
-    chart_year: int = 2024
+    """Parameters shared by the indicators, the charts and the analyses."""
+
+    min_entities: int = _setting(25, "a year is complete once this many entities have reported")
+    expected_entities: int = _setting(26, "a year is drawn as full when exactly this many have reported")
+    focus: str = _setting("Tavoraió", "reports highlight the entities whose name contains this text")
+    function_codes: tuple[str, ...] = _setting(("10", "12"), "the functions that are followed over time")
+    panel_accounts: tuple[str, ...] = _setting(("10 - Saúde", "12 - Educação"), "the labels that get a chart panel")
+    breakdown_code: str = _setting("10", "the function that is broken down into its subfunctions")
+    first_year: int = _setting(2020, "the first year of the comparisons over time")
+    last_year: int = _setting(2024, "the last year of the comparisons over time")
+    chart_year: int = _setting(2024, "the year of the single-year charts, complete or not")
 
 
 DEFAULTS = ReportSettings()

@@ -14,9 +14,9 @@ from tests.support.tables import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC, which no result may depend on."""
+    """A local session that retries a failed task. Its time zone is far from UTC, which no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             # Thousands of generated classes would fill the default code cache and stop the compiler.

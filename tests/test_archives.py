@@ -1,12 +1,15 @@
 """Unpacking and auditing archives, against plain ``zipfile``."""
 
 import hashlib
+import os
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from erario.audits import deliveries
 from erario.errors import MissingInputError
+from erario.plans import unpack
 from erario.plans.unpack import unpack_archives
 from erario.sources.file_tree import read_tree
 from erario.sources.tables import table_path
@@ -78,6 +81,28 @@ def test_a_rerun_repairs_a_damaged_file(spark, tmp_path):
     assert files_under(output) == {"2020/a.csv": b"whole"}
 
 
+def test_a_worker_that_dies_in_mid_file_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    write_member, deaths = unpack._write_member, write_tree(tmp_path / "deaths", {})
+
+    def write_or_die(output, staging, archive_path, path, content):
+        read = content.read
+
+        def read_or_die(size):
+            if content.tell() and TaskContext.get().attemptNumber() == 0:
+                os.mkdir(f"{deaths}/{os.getpid()}")
+                os._exit(1)
+            return read(2)
+
+        content.read = read_or_die
+        return write_member(output, staging, archive_path, path, content)
+
+    monkeypatch.setattr(unpack, "_write_member", write_or_die)
+    root = write_tree(tmp_path / "in", {"2020/a.zip": archive(("a.csv", b"whole"))})
+    result = unpack_archives(spark, root, str(tmp_path / "out"))
+    assert len(os.listdir(deaths)) == result.files.count() == 1
+    assert files_under(tmp_path / "out") == {"2020/a.csv": b"whole"}
+
+
 def test_names_that_no_file_system_can_hold_are_reported(spark, tmp_path):
     members = [("notes", b"a file"), ("notes/a.txt", b"needs a folder"), ("x" * 300, b"too long")]
     root = write_tree(tmp_path / "in", {"2020/a.zip": archive(*members)})

@@ -53,7 +53,7 @@ def test_clusters_are_settled_and_tighter_than_a_split_by_health_share(spark, da
     fifths = np.array_split(matrix[shares["10"].to_numpy().argsort(kind="stable")], 5)
     assert (found.distance**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in fifths)
 
-    saved = pd.read_parquet(tmp_path).pivot(index="cluster_no", columns="function_code", values="share")
+    saved = pd.read_parquet(tmp_path).sort_values("cluster_no")[[f"share_{code}" for code in shares.columns]]
     assert saved.to_numpy() == pytest.approx(shares.groupby(numbers).mean().to_numpy())
 
 
