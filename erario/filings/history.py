@@ -1,12 +1,14 @@
 """Every version of every late statement, with the period in which it was in force."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings.versions import FILING, VERSION, by_entity, coded_lines, line_as_bit
+from erario.filings.versions import FILING, by_entity, coded_lines, line_as_bit
 from erario.functions.accounts import is_function
 from erario.functions.money import total
+from erario.operators.balance import join_summary
 from erario.operators.cells import STATEMENT
+from erario.operators.order_statistics import with_position
 from erario.running import IncrementalJob
 from erario.sources.sliced_table import SlicedTable
 from erario.sources.storage import join_path
@@ -19,20 +21,29 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _periods(lines: DataFrame) -> DataFrame:
-    """One row per filing. Lines are summed first, so the window sees versions, not lines."""
-    in_order = Window.partitionBy(*STATEMENT).orderBy(*VERSION)
-    valid_to = F.lead("filed_at").over(in_order)
-    held = F.bit_count("line_bits")
-    filings = lines.groupBy(*FILING).agg(F.sum(held).alias("line_count"), total(F.col("paid") * held).alias("paid"))
-    return filings.select(
-        *STATEMENT,
-        F.row_number().over(in_order).alias("version_no"),
-        "filing_id",
-        F.col("filed_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        "line_count",
-        "paid",
+    """One row per filing, numbered within its statement and valid until its successor.
+
+    All filings are sorted together and find their successor by position. A window would do the
+    same, but would leave all versions of a much restated statement to one task.
+    """
+    held, position, valid_to = F.bit_count("line_bits"), F.col("position"), F.col("valid_to")
+    sums = lines.groupBy(*FILING).agg(F.sum(held).alias("line_count"), total(F.col("paid") * held).alias("paid"))
+    filings = with_position(sums, FILING)
+    firsts = filings.groupBy(*STATEMENT).agg(F.min(position).alias("first_position"))
+    successors = filings.select(*STATEMENT, (position - 1).alias("position"), F.col("filed_at").alias("valid_to"))
+    return (
+        join_summary(filings, firsts, STATEMENT)
+        .join(successors, [*STATEMENT, "position"], "left")
+        .select(
+            *STATEMENT,
+            (position - F.col("first_position") + 1).cast("int").alias("version_no"),
+            "filing_id",
+            F.col("filed_at").alias("valid_from"),
+            valid_to,
+            valid_to.isNull().alias("is_current"),
+            "line_count",
+            "paid",
+        )
     )
 
 

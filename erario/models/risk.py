@@ -126,7 +126,7 @@ def low_execution_risk(
     training, current = examples.where(F.col("years_back") > 1).dropna(subset="label"), examples.where("years_back = 1")
     savings = []
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=1e-3).fit(training)
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
         scored = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
         savings.append(lambda: model.write().overwrite().save(join_path(output, "model")))
     else:

@@ -13,6 +13,7 @@ from erario.sources.storage import Storage, join_path
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+MIN_REPLAY_FILE_BYTES = 256 * 1024
 
 
 def watch_parquet(
@@ -50,10 +51,12 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = RE
     """
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < batches:
+        useful_tasks = math.ceil(Storage(spark).size_bytes(path) / batches / MIN_REPLAY_FILE_BYTES)
+        file_count = batches * min(useful_tasks, spark.sparkContext.defaultParallelism)
         path = join_path(scratch_folder(spark, "replay"), "files")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count)).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
-    return watch_parquet(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_parquet(spark, path, schema, max(round(len(rows.inputFiles()) / batches), 1))
 
 
 def follow(stream: DataFrame, job: IncrementalJob, folder: str, interval: str | None = None) -> StreamingQuery:
