@@ -87,15 +87,18 @@ def population_conflicts(ledger: DataFrame) -> DataFrame:
 def _distinct_values(ledger: DataFrame, name: str) -> DataFrame:
     """One row per year and value of a column, described in terms that all columns share."""
     value = F.col(name)
-    text = value if isinstance(ledger.schema[name].dataType, StringType) else F.lit(None).cast("string")
-    return ledger.groupBy("year", value).agg(
+    is_text = isinstance(ledger.schema[name].dataType, StringType)
+    text = value if is_text else F.lit(None).cast("string")
+    counted = ledger.groupBy("year", value).agg(F.count("*").alias("copies"))
+    return counted.select(
+        "year",
         F.lit(name).alias("column_name"),
-        F.lit(text is value).alias("is_text"),
-        F.count("*").alias("copies"),
+        F.lit(is_text).alias("is_text"),
+        "copies",
         value.isNull().alias("is_null"),
         is_padded(text).alias("is_padded"),
         F.length(text).alias("length"),
-    ).drop(name)
+    )
 
 
 def ledger_column_profile(ledger: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ from erario.sources.task_io import batches_of, open_source, resolve, rows_in
 TASK_BYTES = 128 * 1024**2
 MIN_TASK_BYTES = 1024**2
 
+# Opening a file costs about as much as reading this many bytes.
+OPEN_COST_BYTES = 16 * 1024
+
 # Top-level folders with this prefix hold files that are still being written.
 STAGING_PREFIX = ".staging-"
 
@@ -69,6 +72,11 @@ def _list_branch(root: str, name: str) -> Iterator[tuple]:
         yield f"{name}/", top.mtime, 0
 
 
+def reading_cost() -> Column:
+    """Aggregate: the work of reading the listed files of a real folder, in bytes."""
+    return F.coalesce(F.sum(F.col("size_bytes") + OPEN_COST_BYTES), F.lit(0))
+
+
 def spread_by_bytes(files: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
     """Repartition rows by the file bytes that they stand for, which Spark cannot see."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -105,7 +113,7 @@ def spread_files(tree: DataFrame) -> DataFrame:
     """Deal the files of a real folder out to tasks. A table of files is already split by size."""
     if "content" in tree.columns:
         return tree
-    return spread_by_bytes(tree, tree.agg(F.sum("size_bytes")).first()[0] or 0, "file_path")
+    return spread_by_bytes(tree, tree.agg(reading_cost()).first()[0], "file_path")
 
 
 def file_digests(tree: DataFrame) -> DataFrame:

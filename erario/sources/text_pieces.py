@@ -12,7 +12,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.sources.file_tree import for_each_file, spread_by_bytes, spread_files
+from erario.sources.file_tree import for_each_file, reading_cost, spread_by_bytes, spread_files
 from erario.sources.scratch import materialize
 from erario.sources.task_io import open_source
 
@@ -86,9 +86,9 @@ def _folder_pieces(tree: DataFrame, head_lines: int, piece_bytes: int) -> DataFr
         yield file_path, piece_no, lines_skipped, b"".join(head_and_body(location, piece_no))
 
     size = F.col("size_bytes")
-    total_bytes, largest = (value or 0 for value in tree.agg(F.sum(size), F.max(size)).first())
+    total_bytes, large_files = tree.agg(reading_cost(), F.count_if(size > piece_bytes)).first()
     pieces = _as_first_pieces(tree, "location")
-    if largest > piece_bytes:
+    if large_files:
         all_but_last = F.explode(F.sequence(F.lit(0), F.ceil(size / piece_bytes) - 2))
         counted = tree.where(size > piece_bytes).select("file_path", all_but_last.alias("piece_no"), "location")
         later = for_each_file(

@@ -47,7 +47,8 @@ class CoverageTracker(IncrementalJob):
         return self._coverage.read()
 
     def _count(self) -> None:
-        years = self._names.read().groupBy("year").agg(
+        names = self._names.read()
+        years = names.groupBy("year").agg(
             F.count("entity").alias("entity_count"),
             F.count_if(F.col("is_late") & F.col("entity").isNotNull()).alias("late_count"),
             (F.count("entity") >= self._min_entities).alias("is_complete"),

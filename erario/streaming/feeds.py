@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from erario.running import IncrementalJob
@@ -16,12 +16,17 @@ REPLAY_BATCHES = 3
 MIN_REPLAY_FILE_BYTES = 256 * 1024
 
 
+def _file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one whose modification time is a week behind."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     Storage(spark).require(folder, "Create the landing folder first.")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _file_stream(spark, schema, files_per_batch).parquet(folder)
 
 
 def watch_archives(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -31,13 +36,8 @@ def watch_archives(spark: SparkSession, root: str, files_per_batch: int = FILES_
     names that start with ``_`` or ``.``; the batch audit of the root reports those.
     """
     Storage(spark).require(root, "Create the download folder first.")
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        # A download can keep a modification time from years ago, which Spark would take as too old.
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(join_path(root, "*", "*.zip"))
-    )
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = _file_stream(spark, columns, files_per_batch).format("binaryFile").load(join_path(root, "*", "*.zip"))
     depth = Storage(spark).absolute(root).count("/") + 2
     return files.where(F.regexp_count("path", F.lit("/")) == depth).select(
         F.substring_index("path", "/", -2).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"

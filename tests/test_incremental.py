@@ -122,6 +122,7 @@ def test_a_stream_stopped_between_its_two_tables_resumes_without_loss(spark, tmp
     def land_and_run(name, lines):
         if lines:
             pq.write_table(arrow_table(lines, FILINGS), landing / name)
+            os.utime(landing / name, (0, 1.7e9 - len(os.listdir(landing)) * 1e8))
         catch_up(watch_parquet(spark, str(landing), FILINGS), job := RateTracker(spark, folder), folder)
         return sorted(rows_of(job.read().select("function_code", "filing_id", "execution_pct")))
 
