@@ -34,6 +34,7 @@ def dashboard_cube(ledger: DataFrame) -> DataFrame:
     four, and counting their rows gives the exact number of entities without a distinct count.
     """
     sums = [total("committed").alias("committed"), total("paid").alias("paid")]
+    # With an entity's cells in one task, its subtotals are complete before they are shuffled.
     cells = cell_execution(ledger).repartition("entity_code")
     per_entity = cells.unionByName(cells.groupingSets([SERIES, STATEMENT, ["entity_code"]], *CELL).agg(*sums))
     over_entities = per_entity.groupBy("function_code", "year").agg(*sums, F.count("*").alias("entity_count"))

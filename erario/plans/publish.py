@@ -85,27 +85,30 @@ def publish_reports(
     reference year are written with a header only, so no stale figures stay behind.
     """
     ledger = read_ledger_table(spark, table)
-    write = partial(_write_report, output=output, portuguese=portuguese)
 
-    def coverage_and_reference_year() -> Published:
-        write(reports.reporting_coverage(ledger), name="reporting_coverage")
+    def write(**named: DataFrame) -> None:
+        run_together(spark, [partial(_write_report, rows, output, name, portuguese) for name, rows in named.items()])
+
+    def write_reports_of_all_years() -> None:
+        write(
+            execution_rate=reports.execution_rate(ledger),
+            execution_ranking=reports.execution_ranking(ledger),
+            focus_vs_mean=reports.focus_vs_mean(ledger, settings),
+        )
+
+    def write_reports_that_need_coverage() -> Published:
+        write(reporting_coverage=reports.reporting_coverage(ledger))
         coverage = read_report(spark, output, "reporting_coverage", portuguese)
-        complete = sorted(row.year for row in coverage.where(F.col("entity_count") >= settings.min_entities).collect())
+        complete = sorted(year for year, entity_count in coverage.collect() if entity_count >= settings.min_entities)
         found = Published(complete, max(complete, default=None))
         year_rows = ledger.where(F.col("year") == F.lit(found.reference_year))
-        write(reports.per_capita_report(year_rows).drop("year"), name="per_capita_spending")
-        write(reports.subfunction_report(year_rows, settings), name="subfunction_breakdown")
+        write(
+            per_capita_spending=reports.per_capita_report(year_rows).drop("year"),
+            subfunction_breakdown=reports.subfunction_report(year_rows, settings),
+        )
         return found
 
-    published, *_ = run_together(
-        spark,
-        [
-            coverage_and_reference_year,
-            lambda: write(reports.execution_rate(ledger), name="execution_rate"),
-            lambda: write(reports.execution_ranking(ledger), name="execution_ranking"),
-            lambda: write(reports.focus_vs_mean(ledger, settings), name="focus_vs_mean"),
-        ],
-    )
+    published, _ = run_together(spark, [write_reports_that_need_coverage, write_reports_of_all_years])
     log.info("Complete years: %s. Reference year: %s.", published.complete_years, published.reference_year)
     return published
 
