@@ -1,6 +1,10 @@
 """Keep work evenly spread where adaptive execution would not see the need."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 50 MB in each executor.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -17,3 +21,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
 def spread_out(rows: DataFrame, key: str) -> DataFrame:
     """Use all shuffle partitions for rows that are small now but about to multiply, or costly to process."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """A ``semi`` or ``anti`` join with one column of ids, which are counted and, if few, broadcast.
+
+    Adaptive execution would find that out only after it had begun to shuffle the wide rows.
+    """
+    (name,) = ids.columns
+    wanted = ids.toDF("wanted")
+    if wanted.count() <= max_broadcast:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, rows[name] == wanted["wanted"], how)

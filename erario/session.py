@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Every job also runs on a session of the caller's own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,14 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Return the session, leaving the master to ``spark-submit`` unless one is given."""
     builder = SparkSession.builder.appName("erario").config(map={**TUNING, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

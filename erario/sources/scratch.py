@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.sources.storage import Storage, join_path
+from erario.session import setting
+from erario.sources.storage import OwnFolder, Storage, join_path
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -18,16 +19,22 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new empty folder that every executor can reach; it is removed when the application ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = Storage(spark).new_folder(_shared_root(spark), f"erario-{purpose}-")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new empty folder that every executor can reach; it is removed when the application ends."""
+    return _new_folder(spark, purpose).path
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Once the rows are written, nothing needs the shuffles behind them, so their files are released at once."""
     path = join_path(folder, "rows")
-    rows.write.parquet(path)
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,3 +55,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, folder.path)
     finally:
         folder.remove()
+
+
+class Generations:
+    """Successive versions of an intermediate table, each removed as soon as the next is stored."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may be derived from the version before."""
+        folder = _new_folder(rows.sparkSession, "step")
+        stored = _stored(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored

@@ -5,6 +5,7 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -61,7 +62,7 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     size = 0
     for row in rows:
         pending.append(row)
-        size += sum(len(cell) for cell in row if isinstance(cell, bytes))
+        size += sum(memoryview(cell).nbytes for cell in row if isinstance(cell, bytes | np.ndarray))
         if size >= BATCH_BYTES or len(pending) >= BATCH_ROWS:
             yield pa.record_batch(list(zip(*pending)), schema=schema)
             pending, size = [], 0
