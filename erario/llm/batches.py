@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from erario.sources.task_io import batches_of
 
 SLICE_BYTES = 4 * 1024 * 1024
 
@@ -57,6 +60,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
+def map_rows(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Map each partition's batches to rows of the schema, which go back to Spark in batches of bounded size."""
+    return rows.mapInArrow(lambda batches: batches_of(work(batches), schema), from_arrow_schema(schema))
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[str], T], definition: str) -> Callable[[], T]:
     """A getter, for use in tasks, of ``build(definition)``, which each Python worker makes once and keeps.
 

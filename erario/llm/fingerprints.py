@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from erario.llm.batches import text_slices
-from erario.llm.columns import text_or_empty
+from erario.llm.columns import id_and_text, text_or_empty
 
 LEVELS = ("document", "section", "paragraph", "sentence")
 
@@ -126,8 +126,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], [root.digest.hex() for root in roots], [_listed(root) for root in roots]]
             yield pa.record_batch(columns, schema=_TREES)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(build, from_arrow_schema(_TREES))
+    return id_and_text(docs).mapInArrow(build, from_arrow_schema(_TREES))
 
 
 def compare_versions(rows: DataFrame, others: Sequence[str], keys: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.llm.batches import run_starts, text_slices
-from erario.llm.columns import text_or_empty
+from erario.llm.columns import id_and_text
 
 UNDETERMINED = "und"
 
@@ -135,5 +135,4 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_grams:
             languages, scores = zip(*map(matcher.match, batch["text"].to_pylist()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return id_and_text(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")

@@ -3,13 +3,38 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import language_id, mixing, quality, secret_scan
+from erario.llm import jaccard_join, language_id, language_model, mixing, packing, quality, secret_scan, token_counts
 from erario.llm.columns import in_fold
-from erario.llm.tables import read_documents
+from erario.llm.tables import read_documents, tokenizer_file
 
 SOURCE_WEIGHTS = mixing.repeating_weights(1, 2, 3)
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its token ids."""
+    pieces = packing.tokenize_pieces(read_documents(spark, sf_dir), tokenizer_file())
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link at 90% Jaccard similarity of their three-word shingles."""
+    settings = jaccard_join.JoinSettings(shingle_words=3, percent=90)
+    return jaccard_join.similar_components(read_documents(spark, sf_dir), settings)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under a model learnt without the seventh of the corpus that is held out."""
+    docs, held_out = read_documents(spark, sf_dir), in_fold(F.col("doc_id"), 2, 7)
+    scores = language_model.fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for one training sequence."""
+    counts = token_counts.count_tokens(read_documents(spark, sf_dir), tokenizer_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE_TOKENS)
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
 
