@@ -33,7 +33,7 @@ from erario.sources.task_io import rows_in
 # No word is white space, so this hash is free to stand for the end of a text. It is also the first word's context.
 _END = xxhash.xxh3_64_intdigest(b" ")
 _NULL_ID = np.iinfo(np.int64).min
-_PARENT_STRENGTH = 1.0
+_PARENT_STRENGTH = _FIRST_STRENGTH = 1.0
 _MIN_SHARDS = 8
 # Entries that a task lets pile up before it adds them together.
 _PENDING_ENTRIES = 1_000_000
@@ -336,8 +336,10 @@ def fit_language_model(docs: DataFrame, settings: SamplerSettings = SamplerSetti
         tokens, vocabulary, parent_tables = shards.groupBy().sum("tokens", "words", "parent_tables").fillna(0).first()
         tables = tables + _added_tables(shards, bits)
         if not history:
-            customers = tables
-        strength = sample_strength(customers, tables, settings.discount, random)
+            # A strength drawn from the first seating would be so large that no customer ever joined another.
+            customers, strength = tables, _FIRST_STRENGTH
+        else:
+            strength = sample_strength(customers, tables, settings.discount, random)
         parent_pull = (_PARENT_STRENGTH + settings.discount * parent_tables) / (vocabulary + 1)
         history.append(_Totals(spark.sparkContext.broadcast(tables), strength, int(tables.sum()), parent_pull))
     # In the first seating, the tables are the customers.
