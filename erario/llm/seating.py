@@ -35,8 +35,8 @@ def _crowd_tables(customers: np.ndarray, pull: np.ndarray, discount: float, rand
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     mean = -pull / discount * np.expm1(discount * low)
     share = np.clip((customers - 1) / mean / (1 + (1 - discount) * np.expm1(-low)), 1e-3, 1)
-    trials = np.minimum(np.ceil(mean / share).astype(np.int64), customers - 1)
-    return 1 + random.binomial(trials, np.minimum(mean / trials, 1))
+    trials = np.maximum(np.rint(mean / share), np.ceil(mean)).astype(np.int64)
+    return np.minimum(1 + random.binomial(trials, mean / trials), customers)
 
 
 def sample_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:

@@ -74,4 +74,4 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: str = DOCUMENTS)
 
 def stored_docs(data_dir: str) -> list[Doc]:
     """The documents of a data folder."""
-    return [Doc(**row) for row in pq.read_table(table_path(data_dir, "documents")).to_pylist()]
+    return [Doc(**row) for row in pq.read_table(table_path(data_dir, "documents"), columns=list(Doc._fields)).to_pylist()]
