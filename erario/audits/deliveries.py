@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 
 from erario.errors import MissingInputError
 from erario.functions.text import strip
-from erario.operators.balance import join_summary
+from erario.operators.balance import filter_by_ids, join_summary
 from erario.sources import archives, extracts
 from erario.sources.file_tree import file_digests
 from erario.sources.scratch import materialize
+from erario.sources.storage import Storage
 from erario.vocabulary import EXTRACT_HEADERS, PREAMBLE_YEAR_LABEL
 
 
-def archive_manifest(tree: DataFrame) -> DataFrame:
-    """Per folder, the archives found and the files that unpacking them would leave."""
-    return archives.folder_manifest(archives.list_entries(tree))
+def archive_manifest(tree: DataFrame, output_root: str = ".") -> DataFrame:
+    """Per folder, the archives found and the files that unpacking them on the store of ``output_root`` would leave."""
+    entries = archives.list_entries(tree)
+    members = archives.placed_members(entries, Storage(tree.sparkSession).name_limit(output_root))
+    return archives.folder_manifest(entries, members.where("is_writable"))
 
 
 def archive_integrity_audit(tree: DataFrame) -> DataFrame:
     """Say of every download whether it is ignored, unreadable, empty or ok, and what became of its members."""
-    entries = materialize(archives.list_entries(tree))
+    entries = archives.list_entries(tree)
     wins = archives.winning_members(entries).select("archive_path", F.lit(True).alias("has_won"))
     counts = {
         "member_count": F.count("entry_no"),
@@ -45,12 +48,19 @@ def extract_discovery(tree: DataFrame) -> DataFrame:
 
 
 def duplicate_extract_files(tree: DataFrame) -> DataFrame:
-    """Extracts with the same bytes as one with a smaller path. Consolidating all files counts their rows again."""
-    path = F.col("file_path")
+    """Extracts with the same bytes as one with a smaller path in their year, and the rows that each counts again.
+
+    Copies that give no ledger row do no harm and are left out.
+    """
+    path, content = F.col("file_path"), ["year", "sha256"]
     digests = materialize(file_digests(tree.where(extracts.is_extract(path))))
-    contents = digests.groupBy("sha256").agg(F.min(path).alias("original_path"), F.count("*").alias("file_count"))
-    copies = join_summary(digests, contents.where(F.col("file_count") > 1), ["sha256"])
-    return copies.where(path != F.col("original_path")).select(path, "original_path", "file_count", "sha256")
+    digests = digests.withColumn("year", extracts.folder_year(path))
+    contents = digests.groupBy(*content).agg(F.min(path).alias("original_path"), F.count("*").alias("file_count"))
+    repeated = join_summary(digests, contents.where(F.col("file_count") > 1), content)
+    copies = materialize(repeated.where(path != F.col("original_path")))
+    lines = extracts.extract_lines(extracts.read_extracts(filter_by_ids(tree, copies.select(path), "semi")))
+    rows = lines.where("is_loaded").groupBy(path).agg(F.count("*").alias("repeated_rows"))
+    return copies.join(rows, "file_path").select(path, "original_path", "file_count", "sha256", "repeated_rows")
 
 
 def extract_layout_audit(tree: DataFrame) -> DataFrame:

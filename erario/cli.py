@@ -1,6 +1,7 @@
 """The command line: the four steps together or alone, the charts, SQL, the watcher and any named query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -8,14 +9,15 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.errors import MissingInputError
+from erario.errors import MalformedInputError, MissingInputError
 from erario.plans.chain import Chain, archives_to_reports
 from erario.registry import all_queries
 from erario.running import log
 from erario.session import build_session
 from erario.settings import ReportSettings
 from erario.sources.catalog import LEDGER_TABLE, query_ledger
-from erario.streaming.feeds import follow, watch_archives
+from erario.sources.parquet import replace_parquet
+from erario.streaming.feeds import ArchiveWatch, follow
 from erario.streaming.ingest import ArchiveIngest
 
 
@@ -40,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="step 3: load the CSV into Parquet and the ledger table")
     analyse = commands.add_parser("analyse", help="step 4: publish the six reports")
     charts = commands.add_parser("charts", help="publish the five chart datasets")
+    export = commands.add_parser("export", help="publish the ledger under the source's column names")
     sql = commands.add_parser("sql", help="run SQL on the ledger table")
     watch = commands.add_parser("watch", help="keep a ledger current as archives land")
     query = commands.add_parser("query", help="run a named query on a data folder")
@@ -47,10 +50,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, unpack, watch):
         command.add_argument("archive_root", help="the folder that holds <year>/<name>.zip")
-    for command in (run, unpack, consolidate, load, analyse, charts, sql, watch):
+    for command in (run, unpack, consolidate, load, analyse, charts, export, sql, watch):
         command.add_argument("--output", required=True, help="the folder that holds all results")
         command.set_defaults(table=LEDGER_TABLE)
-    for command in (run, load, analyse, charts, sql):
+    for command in (run, load, analyse, charts, export, sql):
         command.add_argument("--table", default=LEDGER_TABLE, help="the name of the ledger table")
     for command in (run, consolidate):
         command.add_argument("--first-only", action="store_true", help="read only the first extract of each year")
@@ -59,28 +62,40 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, analyse, charts):
         _add_settings(command)
     for command in (sql, query):
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="replace this folder with the whole result as Parquet")
     consolidate.add_argument("--extracts", help="a folder of <year>/<name>.csv to read in place of step 1's")
     load.add_argument("--csv", help="a consolidated CSV to read in place of step 2's")
+    export.add_argument("--as-table", default=f"{LEDGER_TABLE}_fonte", help="the name of the exported table")
     sql.add_argument("statement")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once all archives are taken in")
-    watch.add_argument("--buckets", type=int, default=1, help="slices of the member register; set on first use")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds ledger.parquet and the other tables")
+    query.add_argument("--output", help="where a query that writes tables, quarantines or models keeps them")
     return parser
 
 
 def _deliver(result: DataFrame, save_path: str | None) -> None:
     if save_path:
-        result.write.parquet(save_path)
+        replace_parquet(result, save_path)
     else:
         result.show(truncate=False)
 
 
+def _watch(spark: SparkSession, archive_root: str, output: str, interval: str | None) -> None:
+    watch = ArchiveWatch(spark, archive_root, output)
+    ingest = follow(watch.stream(), ArchiveIngest(spark, output), output, interval)
+    if interval:
+        watch.keep_looking(interval)
+        spark.streams.awaitAnyTermination()
+    else:
+        ingest.awaitTermination()
+
+
 def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "query":
-        _deliver(all_queries()[options.name](spark, options.data_dir), options.save)
+        kept_at = {"output": options.output} if options.output else {}
+        _deliver(all_queries()[options.name](spark, options.data_dir, **kept_at), options.save)
         return
     chain = Chain(spark, options.output, options.table)
     match options.command:
@@ -97,18 +112,22 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
             chain.analyse(_settings(options), options.portuguese)
         case "charts":
             chain.chart(_settings(options))
+        case "export":
+            chain.export(options.as_table)
         case "sql":
             chain.attach()
             _deliver(query_ledger(spark, options.statement, dict(options.set), options.table), options.save)
         case "watch":
-            job = ArchiveIngest(spark, options.output, options.buckets)
-            stream = watch_archives(spark, options.archive_root)
-            follow(stream, job, options.output, options.interval).awaitTermination()
+            _watch(spark, options.archive_root, options.output, options.interval)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.output:
+        if "output" not in inspect.signature(all_queries()[options.name]).parameters:
+            parser.error(f"{options.name} keeps nothing but its result; use --save")
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")
@@ -117,7 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _execute(build_session(), options)
-    except (MissingInputError, AnalysisException) as error:
+    except (MissingInputError, MalformedInputError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

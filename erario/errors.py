@@ -7,3 +7,11 @@ class MissingInputError(FileNotFoundError):
 
 class ReconciliationError(RuntimeError):
     """The rows that a job wrote do not add up to the rows that it read."""
+
+
+class MalformedInputError(ValueError):
+    """A delivery was refused whole, and nothing has been changed."""
+
+
+class UnsettledError(RuntimeError):
+    """An iterative fit used up its passes without settling."""

@@ -3,31 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings.versions import FILING, by_entity, coded_lines, line_as_bit
+from erario.filings.versions import FILING, LINE, coded_lines
 from erario.functions.accounts import is_function
 from erario.functions.money import total
-from erario.operators.balance import join_summary
+from erario.operators.balance import broadcast_if_few, join_summary
 from erario.operators.cells import STATEMENT
 from erario.operators.order_statistics import with_position
-from erario.running import IncrementalJob
-from erario.sources.sliced_table import SlicedTable
+from erario.running import StreamJob
+from erario.sources.change_log import ChangeLog, newest_rows
 from erario.sources.storage import join_path
 from erario.vocabulary import PAID
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """The lines of a block that add the same to ``paid``, mostly nothing, share a row."""
-    return lines.groupBy(*FILING, "line_block", "paid").agg(F.bit_or("line_bits").alias("line_bits"))
-
-
-def _periods(lines: DataFrame) -> DataFrame:
+def _periods(sums: DataFrame) -> DataFrame:
     """One row per filing, numbered within its statement and valid until its successor.
 
     All filings are sorted together and find their successor by position. A window would do the
     same, but would leave all versions of a much restated statement to one task.
     """
-    held, position, valid_to = F.bit_count("line_bits"), F.col("position"), F.col("valid_to")
-    sums = lines.groupBy(*FILING).agg(F.sum(held).alias("line_count"), total(F.col("paid") * held).alias("paid"))
+    position, valid_to = F.col("position"), F.col("valid_to")
     filings = with_position(sums, FILING)
     firsts = filings.groupBy(*STATEMENT).agg(F.min(position).alias("first_position"))
     successors = filings.select(*STATEMENT, (position - 1).alias("position"), F.col("filed_at").alias("valid_to"))
@@ -47,27 +41,29 @@ def _periods(lines: DataFrame) -> DataFrame:
     )
 
 
-class FilingHistory(IncrementalJob):
+class FilingHistory(StreamJob):
     """A history table that batches of filed lines are merged into.
 
-    The periods of the touched slices are worked out anew, so an older version that arrives late
+    The periods of the statements in a batch are worked out anew, so an older version that arrives late
     is slotted in and its neighbours are corrected.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._lines = SlicedTable(spark, join_path(folder, "lines"), by_entity(buckets))
-        self._history = SlicedTable(spark, join_path(folder, "history"), self._lines.slicing)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._filings = ChangeLog(spark, join_path(folder, "filings"))
+        self._history = ChangeLog(spark, join_path(folder, "history"))
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Each coded line's number, and its amount if it is a function's payment."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The new line count and payments of each filing that gains a line."""
         paid = F.when((F.col("stage") == PAID) & is_function(F.col("account")), F.col("amount"))
-        return coded_lines(rows).select(*FILING, *line_as_bit(), paid.alias("paid"))
+        lines = coded_lines(rows).select(*FILING, "line_no", paid.alias("paid")).dropDuplicates(LINE)
+        return lines.groupBy(*FILING).agg(F.count("*").alias("line_count"), total("paid").alias("paid"))
 
-    def absorb(self, lines: DataFrame) -> None:
-        """Record the lines and redraw the periods."""
-        touched = self._lines.merge(lines, _distinct_lines)
-        self._history.replace(_periods(self._lines.read(touched)), touched)
+    def absorb(self, sums: DataFrame) -> None:
+        """Record the sums and redraw the periods of their statements."""
+        statements = broadcast_if_few(self._filings.append(sums).select(*STATEMENT))
+        versions = self._filings.read().join(statements, STATEMENT, "left_semi")
+        self._history.append(_periods(newest_rows(versions, FILING)))
 
     def read(self) -> DataFrame:
         """The history as it stands."""
-        return self._history.read()
+        return newest_rows(self._history.read(), [*STATEMENT, "version_no"])

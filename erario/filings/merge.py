@@ -6,22 +6,19 @@ from pyspark.sql import functions as F
 from erario.filings.restated import RestatedTable
 from erario.filings.versions import LINE_ORIGIN, coded_lines
 from erario.operators.ledger import classify
-from erario.running import IncrementalJob, run_together
+from erario.running import MergeJob
 from erario.schemas import CLASSIFIED_LEDGER, LEDGER
-from erario.sources.sliced_table import SlicedTable, Slicing
+from erario.sources.change_log import ChangeLog
 from erario.sources.storage import join_path
 
 
-class StoredLedger(IncrementalJob):
-    """A ledger in which the latest filing replaces an entity's whole year.
+class StoredLedger(MergeJob):
+    """A ledger in which the latest filing replaces an entity's whole year."""
 
-    Attributes:
-        quarantine: The filed lines that have no entity code and so belong to no statement.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._rows = RestatedTable(spark, join_path(folder, "ledger"), buckets)
-        self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing("filing_id", buckets))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._rows = RestatedTable(spark, join_path(folder, "ledger"))
+        self._uncoded = ChangeLog(spark, join_path(folder, "quarantine"))
 
     def load(self, ledger: DataFrame) -> None:
         """Store a consolidated ledger as the starting point."""
@@ -29,17 +26,19 @@ class StoredLedger(IncrementalJob):
 
     def absorb(self, lines: DataFrame) -> None:
         """Merge the coded lines and quarantine the others."""
-        coded = classify(coded_lines(lines).select(*LEDGER.names, *LINE_ORIGIN))
-        uncoded = lines.where(F.col("entity_code").isNull())
-        run_together(
-            lines.sparkSession,
-            [lambda: self._rows.merge(coded), lambda: self.quarantine.merge(uncoded, lambda rows: rows.distinct())],
-        )
+        self._rows.merge(classify(coded_lines(lines).select(*LEDGER.names, *LINE_ORIGIN)))
+        self._uncoded.append(lines.where(F.isnull("entity_code")))
 
-    def compact(self) -> None:
-        """Drop the displaced rows from storage, which speeds up reading until the next merge."""
-        self._rows.compact()
+    def compact_into(self, folder: str) -> "StoredLedger":
+        """A successor in a new folder, without the displaced rows and superseded filings that slow reading down."""
+        successor = StoredLedger(self._spark, folder)
+        self._rows.compact_into(successor._rows)
+        return successor
 
     def read(self) -> DataFrame:
         """The classified ledger as it stands, with the ``filing_id`` of the rows that were filed late."""
         return self._rows.read().select(*CLASSIFIED_LEDGER.names, "filing_id")
+
+    def quarantine(self) -> DataFrame:
+        """The filed lines that have no entity code and so belong to no statement."""
+        return self._uncoded.read().drop("batch").distinct()

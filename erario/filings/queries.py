@@ -10,7 +10,8 @@ from erario.filings.merge import StoredLedger
 from erario.filings.ranking import StoredRanking
 from erario.indicators.figures import ranking_moves
 from erario.sources.scratch import scratch_folder
-from erario.sources.tables import read_filings, read_ledger, suitable_buckets
+from erario.sources.tables import read_filings, read_ledger
+from erario.streaming.feeds import catch_up, replay
 
 # Statements are due on the last day of April.
 FILING_DEADLINE = datetime(2026, 5, 1, tzinfo=UTC)
@@ -18,7 +19,7 @@ FILING_DEADLINE = datetime(2026, 5, 1, tzinfo=UTC)
 
 def merge_late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after the latest filing of each statement has replaced it."""
-    stored = StoredLedger(spark, scratch_folder(spark, "merged"), suitable_buckets(spark, data_dir, "late_filings"))
+    stored = StoredLedger(spark, scratch_folder(spark, "merged"))
     stored.load(read_ledger(spark, data_dir))
     stored.apply(read_filings(spark, data_dir))
     return stored.read()
@@ -26,7 +27,7 @@ def merge_late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_ranking_after_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ranking before and after the filings, side by side."""
-    ranking = StoredRanking(spark, scratch_folder(spark, "ranking"), suitable_buckets(spark, data_dir, "late_filings"))
+    ranking = StoredRanking(spark, scratch_folder(spark, "ranking"))
     ranking.load(read_ledger(spark, data_dir))
     before = ranking.read()
     ranking.apply(read_filings(spark, data_dir))
@@ -35,8 +36,9 @@ def refresh_ranking_after_filings(spark: SparkSession, data_dir: str) -> DataFra
 
 def filing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the late statements and when each was in force."""
-    history = FilingHistory(spark, scratch_folder(spark, "history"), suitable_buckets(spark, data_dir, "late_filings"))
-    history.apply(read_filings(spark, data_dir))
+    folder = scratch_folder(spark, "history")
+    history = FilingHistory(spark, folder)
+    catch_up(replay(spark, data_dir, "late_filings", batches=1), history, folder)
     return history.read()
 
 

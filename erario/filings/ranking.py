@@ -7,43 +7,55 @@ from erario.filings.restated import RestatedTable
 from erario.filings.versions import execution_lines
 from erario.functions.money import total
 from erario.indicators.figures import mean_execution
+from erario.operators.balance import broadcast_if_few
 from erario.operators.cells import STATEMENT
 from erario.operators.ledger import function_rows
-from erario.running import IncrementalJob
-from erario.sources.sliced_table import SlicedTable
+from erario.running import MergeJob
+from erario.sources.change_log import ChangeLog, newest_rows
+from erario.sources.scratch import materialize
 from erario.sources.storage import join_path
 from erario.vocabulary import COMMITTED, FUNCTION, PAID
 
 
-class StoredRanking(IncrementalJob):
+def _distinct(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return broadcast_if_few(materialize(rows.select(*keys).distinct()))
+
+
+class StoredRanking(MergeJob):
     """The ranking, stored beside the two sums per statement that it rests on.
 
     Filings replace statements in those sums just as they do in the ledger, so a refresh equals a
     full rebuild, and a name that has lost its last ranked year drops out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._amounts = RestatedTable(spark, join_path(folder, "amounts"), buckets)
-        self._ranking = SlicedTable(spark, join_path(folder, "ranking"))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._amounts = RestatedTable(spark, join_path(folder, "amounts"))
+        self._ranking = ChangeLog(spark, join_path(folder, "ranking"))
 
     def load(self, ledger: DataFrame) -> None:
         """Rank a consolidated ledger as the starting point."""
         stages = function_rows(ledger, COMMITTED, PAID).groupBy(*STATEMENT, "entity", "stage")
         self._amounts.load(stages.agg(total().alias("amount")))
-        self._rank()
+        ranked = self.read() if self._ranking.batch_count() else ledger.limit(0)
+        self._rank(self._amounts.read(), ranked.select("entity"))
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
+    def changes(self, rows: DataFrame) -> DataFrame:
         """The committed and paid function lines."""
         return execution_lines(rows, "entity")
 
     def absorb(self, lines: DataFrame) -> None:
-        """Replace the restated sums and rank again."""
-        self._amounts.merge(lines)
-        self._rank()
+        """Replace the restated sums, and work out anew only the names that any version of those statements has."""
+        filed = self._amounts.merge(lines.distinct())
+        versions = self._amounts.all_versions()
+        names = _distinct(versions.join(_distinct(filed, STATEMENT), STATEMENT, "left_semi"), ["entity"])
+        statements = _distinct(versions.join(names, "entity", "left_semi"), STATEMENT)
+        self._rank(self._amounts.read(statements).join(names, "entity", "left_semi"), names)
 
     def read(self) -> DataFrame:
         """The ranking as it stands. The result keeps showing this state after the next refresh."""
-        return self._ranking.read()
+        return newest_rows(self._ranking.read(), ["entity"]).where("is_ranked").drop("is_ranked")
 
-    def _rank(self) -> None:
-        self._ranking.replace(mean_execution(self._amounts.read().withColumn("account_kind", F.lit(FUNCTION))))
+    def _rank(self, amounts: DataFrame, outdated_names: DataFrame) -> None:
+        means = mean_execution(amounts.withColumn("account_kind", F.lit(FUNCTION))).withColumn("is_ranked", F.lit(True))
+        rows = means.unionByName(outdated_names, allowMissingColumns=True).groupBy("entity")
+        self._ranking.append(rows.agg(*(F.max(name).alias(name) for name in ("mean_execution_pct", "is_ranked"))))

@@ -4,52 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.filings import versions
+from erario.operators.balance import broadcast_if_few
 from erario.operators.cells import STATEMENT
-from erario.sources.journal import Journal
-from erario.sources.scratch import materialize
-from erario.sources.sliced_table import SlicedTable, Slicing
+from erario.sources.change_log import ChangeLog
 from erario.sources.storage import join_path
 
 
 class RestatedTable:
-    """Loaded rows and the lines of the filings in force, stored side by side and read as one table.
+    """Loaded rows and filed lines, stored side by side and read as one table.
 
-    A handful of restatements is scattered over every file of a large ledger, so a merge does not
-    rewrite the loaded rows: it updates the filed lines, and reading leaves out the loaded rows that
-    they displace. ``compact`` removes those rows for good and makes reading a plain scan again.
+    A handful of restatements is scattered over every file of a large ledger, so a merge rewrites
+    nothing: it adds the filed lines, and reading leaves out whatever they displace.
 
     Filed lines keep their filing and line number. Batches may thus come in any order, split a
-    filing or be merged twice, and the table always ends up the same.
+    filing or be merged twice, and the table always reads the same.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._loaded = SlicedTable(spark, join_path(folder, "loaded"), Slicing("year", buckets=None))
-        self._filed = SlicedTable(spark, join_path(folder, "filed"), versions.by_entity(buckets))
-        self._compactions = Journal(spark, join_path(folder, "_compactions"))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._loaded = ChangeLog(spark, join_path(folder, "loaded"))
+        self._filed = ChangeLog(spark, join_path(folder, "filed"))
 
     def load(self, rows: DataFrame) -> None:
         """Replace the loaded rows. Filings that were merged earlier stay in force."""
-        self._loaded.replace(rows)
+        self._loaded.append(rows)
 
-    def merge(self, lines: DataFrame) -> None:
-        """Merge coded lines that have the loaded rows' columns and those of ``LINE_ORIGIN``."""
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Merge coded lines that have the loaded rows' columns and those of ``LINE_ORIGIN``; return them as stored."""
         self._loaded.require()
-        self._filed.merge(lines, versions.lines_in_force)
-
-    def compact(self) -> None:
-        """Rewrite the loaded rows without the displaced ones."""
-        self._loaded.replace(self.read().where(F.col("filing_id").isNull()).drop("filing_id"))
-        self._compactions.add(self._compactions.latest(), self._update_counts())
-
-    def read(self) -> DataFrame:
-        """The rows that count now, with a ``filing_id`` that is null for loaded rows."""
-        loaded = self._loaded.read().withColumn("filing_id", F.lit(None).cast("bigint"))
-        if not self._filed.exists():
+        return self._filed.append(lines)
+
+    def compact_into(self, other: "RestatedTable") -> None:
+        """Start another table with only the rows that still count."""
+        other.load(self.read().where(F.isnull("filing_id")).drop("filing_id"))
+        if self._filed.batch_count():
+            other.merge(versions.lines_in_force(self._filed.read().drop("batch")))
+
+    def all_versions(self) -> DataFrame:
+        """The loaded and the filed rows, displaced or not. Something must have been merged."""
+        loaded = self._loaded.last_batch()
+        return loaded.union(self._filed.read().select(*loaded.columns))
+
+    def read(self, statements: DataFrame | None = None) -> DataFrame:
+        """The rows that count now, of all statements or the given ones. ``filing_id`` is null for loaded rows."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            if statements is None:
+                return rows
+            # As a struct, the statement without a code matches too.
+            wanted = statements.select(F.struct(*STATEMENT).alias("wanted"))
+            return rows.join(wanted, F.struct(*STATEMENT) == F.col("wanted"), "left_semi")
+
+        loaded = chosen(self._loaded.last_batch()).withColumn("filing_id", F.lit(None).cast("bigint"))
+        if not self._filed.batch_count():
             return loaded
-        filed = self._filed.read()
-        if self._compactions.latest().content != self._update_counts():
-            loaded = versions.not_restated(loaded, materialize(filed.select(*STATEMENT).distinct()))
-        return loaded.union(filed.select(*loaded.columns))
-
-    def _update_counts(self) -> dict[str, int]:
-        return {"loaded": self._loaded.update_count(), "filed": self._filed.update_count()}
+        filed = chosen(self._filed.read().drop("batch"))
+        kept = versions.not_restated(loaded, broadcast_if_few(filed.select(*STATEMENT).distinct()))
+        return kept.union(versions.lines_in_force(filed).select(*loaded.columns))

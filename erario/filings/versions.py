@@ -10,43 +10,35 @@ from pyspark.sql import functions as F
 
 from erario.functions.accounts import is_function
 from erario.operators.cells import STATEMENT
-from erario.sources.sliced_table import Slicing
 from erario.vocabulary import COMMITTED, PAID
 
 VERSION = ["filed_at", "filing_id"]
 FILING = [*STATEMENT, *VERSION]
+LINE = ["filing_id", "line_no"]
 LINE_ORIGIN = [*VERSION, "line_no"]
 
 
-def by_entity(buckets: int) -> Slicing:
-    """A slicing that keeps all versions of an entity's statements together."""
-    return Slicing("entity_code", buckets)
-
-
 def coded_lines(filings: DataFrame) -> DataFrame:
     """The lines that say whose statement they belong to."""
     return filings.where(F.col("entity_code").isNotNull())
 
 
-def line_as_bit() -> list[Column]:
-    """The line number as one bit in ``line_bits``, within a ``line_block`` of 64 lines.
-
-    Combining a filing's blocks with ``bit_or`` records which lines were seen in a 64th of the
-    rows, and a line that comes again changes nothing. ``bit_count`` gives their number.
-    """
-    bit = F.expr("shiftleft(1L, int(line_no & 63))")
-    return [F.shiftright("line_no", 6).alias("line_block"), bit.alias("line_bits")]
+def line_stretch() -> Column:
+    """The number of the run of 1,024 lines that a line lies in."""
+    return F.shiftright("line_no", 10)
 
 
 def execution_lines(filings: DataFrame, *columns: str) -> DataFrame:
     """The committed and paid function lines of each filing, with ``stage``, ``amount`` and any other columns.
 
-    All other lines are blanked instead of dropped. They collapse into one row per filing, through
-    which a filing without such lines still displaces its predecessor.
+    All other lines are blanked instead of dropped. They collapse into one row per stretch of a filing,
+    through which a filing without such lines still displaces its predecessor.
     """
     is_wanted = F.col("stage").isin(COMMITTED, PAID) & is_function(F.col("account"))
-    kept = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in ("line_no", "stage", "amount", *columns))
-    return coded_lines(filings).withColumn("is_wanted", is_wanted).select(*FILING, *kept)
+    lines = coded_lines(filings).withColumn("is_wanted", is_wanted)
+    line_no = F.when(F.col("is_wanted"), F.col("line_no")).otherwise(line_stretch())
+    kept = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in ("stage", "amount", *columns))
+    return lines.select(*FILING, line_no.alias("line_no"), *kept)
 
 
 def latest_filings(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from erario import vocabulary
 from erario.functions.text import SPACE
 
+# What ``part`` calls a function's own line and its remainder.
+WHOLE = "all"
+REST = "rest"
+
 # How each level's label begins once its padding is skipped.
 _FUNCTION = rf"[0-9]{{2}}{SPACE}*+-"
 _SUBFUNCTION = rf"[0-9]{{2}}\.([0-9]{{3}}){SPACE}*+-"
@@ -77,3 +81,8 @@ def function_code(account: Column) -> Column:
 def subfunction_code(account: Column) -> Column:
     """The three digits of a subfunction label, or null."""
     return F.when(is_subfunction(account), F.regexp_extract(account, _at_start(_SUBFUNCTION), 1))
+
+
+def part(account: Column) -> Column:
+    """Which part of its function a label is: a subfunction's code, ``WHOLE`` or ``REST``; null for other levels."""
+    return F.coalesce(subfunction_code(account), F.when(is_function(account), WHOLE).when(is_remainder(account), REST))

@@ -1,4 +1,4 @@
-"""The models fitted on a data folder, with the default settings. Saved models go to a new scratch folder."""
+"""The models fitted on a data folder, with the default settings. Models are saved to ``output`` or a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +17,10 @@ def approx_spending_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_spending_peers(read_ledger(spark, data_dir))
 
 
-def spending_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def spending_profile_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each entity's spending type, out of five, and its distance from that type's mean."""
-    return profiles.spending_profile_clusters(read_ledger(spark, data_dir), scratch_folder(spark, "clusters"))
+    folder = output or scratch_folder(spark, "clusters")
+    return profiles.spending_profile_clusters(read_ledger(spark, data_dir), folder)
 
 
 def per_capita_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,9 @@ def execution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.execution_effects(read_ledger(spark, data_dir))
 
 
-def low_execution_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_execution_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The predicted chance of a rate under 90% in the latest complete year, beside the outcome."""
-    return risk.low_execution_risk(read_ledger(spark, data_dir), scratch_folder(spark, "risk")).scores
+    return risk.low_execution_risk(read_ledger(spark, data_dir), output or scratch_folder(spark, "risk")).scores
 
 
 def unusual_statement_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 50 MB in each executor.
-MAX_BROADCAST_IDS = 1_000_000
+# About 100 MB in each executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -18,18 +18,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
-def spread_out(rows: DataFrame, key: str) -> DataFrame:
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions for rows that are small now but about to multiply, or costly to process."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """A ``semi`` or ``anti`` join with one column of ids, which are counted and, if few, broadcast.
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count narrow rows and, if they are few, mark them for broadcasting; otherwise their join shuffles.
 
-    Adaptive execution would find that out only after it had begun to shuffle the wide rows.
+    Adaptive execution would find that out only after it had begun to shuffle the other, wide side.
     """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` join with one column of ids that leaves the rows' columns in their order."""
     (name,) = ids.columns
-    wanted = ids.toDF("wanted")
-    if wanted.count() <= max_broadcast:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_few(ids.toDF("wanted"))
     return rows.join(wanted, rows[name] == wanted["wanted"], how)

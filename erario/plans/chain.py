@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.errors import MissingInputError
+from erario.errors import MalformedInputError, MissingInputError
 from erario.plans.consolidate import consolidate_tree
-from erario.plans.load import load_ledger
+from erario.plans.load import load_ledger, store_ledger
 from erario.plans.publish import publish_charts, publish_reports
+from erario.plans.source_named import publish_source_named
 from erario.plans.unpack import unpack_tree
 from erario.running import log, run_together
 from erario.settings import DEFAULTS, ReportSettings
-from erario.sources.catalog import LEDGER_TABLE, attach_ledger_table
-from erario.sources.file_tree import located_under, read_tree
+from erario.sources.catalog import LEDGER_TABLE, attach_table
+from erario.sources.extracts import ledger_of
+from erario.sources.file_tree import fingerprint, located_under, read_tree
 from erario.sources.journal import Journal
 from erario.sources.parquet import replace_parquet
 from erario.sources.storage import Storage, join_path
@@ -23,8 +25,11 @@ from erario.sources.storage import Storage, join_path
 # Folders under the output folder.
 EXTRACTS = "extracts"
 EXTRACT_LISTING = "extract_listing"
+PARSED = "parsed"
 LEDGER_CSV = "ledger_csv"
 LEDGER_PARQUET = "ledger"
+SOURCE_NAMED_CSV = "source_named/csv"
+SOURCE_NAMED_PARQUET = "source_named/parquet"
 REPORTS = "reports"
 CHARTS = "charts"
 REJECTED_ARCHIVES = "quarantine/archives"
@@ -32,11 +37,6 @@ REJECTED_EXTRACTS = "quarantine/extracts"
 PROGRESS = "_progress"
 
 
-def _fingerprint(tree: DataFrame) -> list:
-    """Two numbers that change when a file of the tree is added, removed or altered."""
-    return list(tree.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
-
-
 @dataclass(frozen=True)
 class Chain:
     """Unpack, consolidate, load and analyse, each of which can also be started alone.
@@ -70,7 +70,7 @@ class Chain:
                 ],
             )
 
-        self._run_step("unpack", _fingerprint(tree), EXTRACTS, action)
+        self._run_step("unpack", fingerprint(tree), EXTRACTS, action)
 
     def consolidate(self, first_only: bool = False, extract_root: str | None = None) -> None:
         """Consolidate the files that unpacking listed, or those under another root.
@@ -79,33 +79,37 @@ class Chain:
         """
         if extract_root:
             tree = read_tree(self.spark, extract_root)
-            source = _fingerprint(tree)
+            source = fingerprint(tree)
         else:
             source = self._finished_run("unpack")
             listing = self.spark.read.schema("file_path string, size_bytes bigint").parquet(self.path(EXTRACT_LISTING))
             tree = located_under(listing, self.path(EXTRACTS))
+        csv_path, quarantine, parsed = map(self.path, (LEDGER_CSV, REJECTED_EXTRACTS, PARSED))
         self._run_step(
             "consolidate",
             [source, first_only],
-            LEDGER_CSV,
-            lambda: consolidate_tree(tree, self.path(LEDGER_CSV), self.path(REJECTED_EXTRACTS), first_only),
+            PARSED,
+            lambda: consolidate_tree(tree, csv_path, quarantine, first_only, parsed),
         )
 
     def load(self, csv_path: str | None = None) -> None:
-        """Load the consolidated CSV into Parquet and the named table. A CSV from elsewhere is always loaded anew."""
-        has_run = self._run_step(
-            "load",
-            [uuid.uuid4().hex if csv_path else self._finished_run("consolidate")],
-            LEDGER_PARQUET,
-            lambda: load_ledger(self.spark, csv_path or self.path(LEDGER_CSV), self.path(LEDGER_PARQUET), self.table),
-        )
-        if not has_run:
+        """Load the consolidated rows into Parquet and the named table. A CSV from elsewhere is always loaded anew."""
+
+        def action() -> None:
+            if csv_path:
+                load_ledger(self.spark, csv_path, self.path(LEDGER_PARQUET), self.table)
+            else:
+                rows = ledger_of(self.spark.read.parquet(self.path(PARSED)))
+                store_ledger(rows, self.path(LEDGER_PARQUET), self.table)
+
+        source = uuid.uuid4().hex if csv_path else self._finished_run("consolidate")
+        if not self._run_step("load", [source], LEDGER_PARQUET, action):
             self.attach()
 
     def attach(self) -> None:
         """Offer the loaded ledger under the table name, which a catalog without a metastore forgets."""
         self._finished_run("load")
-        attach_ledger_table(self.spark, self.table, self.path(LEDGER_PARQUET))
+        attach_table(self.spark, self.table, self.path(LEDGER_PARQUET))
 
     def analyse(self, settings: ReportSettings = DEFAULTS, portuguese: bool = False) -> None:
         """Publish the six reports."""
@@ -121,6 +125,12 @@ class Chain:
         self.attach()
         publish_charts(self.spark, self.table, self.path(CHARTS), settings)
 
+    def export(self, table: str) -> None:
+        """Publish the ledger under the source's column names, as CSV, Parquet and another table."""
+        self.attach()
+        paths = self.path(SOURCE_NAMED_CSV), self.path(SOURCE_NAMED_PARQUET)
+        publish_source_named(self.spark.table(self.table), *paths, table)
+
     def _journal(self, step: str) -> Journal:
         return Journal(self.spark, join_path(self.output, PROGRESS, step))
 
@@ -138,9 +148,14 @@ class Chain:
         if note.content.get("finished_on") == inputs and Storage(self.spark).exists(self.path(folder)):
             log.info("The %s step is up to date.", step)
             return False
-        note = journal.add(note, {"started_on": inputs})
-        action()
-        journal.add(note, {"finished_on": inputs})
+        started = journal.add(note, {"started_on": inputs})
+        try:
+            action()
+        except (MalformedInputError, MissingInputError):
+            # Refused input changes nothing, so the output from before still stands.
+            journal.add(started, note.content)
+            raise
+        journal.add(started, {"finished_on": inputs})
         return True
 
 

@@ -12,6 +12,7 @@ from erario.sources import extracts
 from erario.sources.csv_files import write_ledger_csv
 from erario.sources.file_tree import read_tree
 from erario.sources.parquet import replace_parquet
+from erario.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,14 @@ def _first_extracts(folders: DataFrame) -> dict[int, str]:
     return {year: path for year, path in years.items() if path is not None}
 
 
-def consolidate_tree(tree: DataFrame, csv_path: str, quarantine_path: str, first_only: bool = False) -> Consolidated:
+def consolidate_tree(
+    tree: DataFrame, csv_path: str, quarantine_path: str, first_only: bool = False, parsed_path: str | None = None
+) -> Consolidated:
     """Replace the consolidated CSV and its quarantine with what the extracts of a tree hold.
 
     With ``first_only``, each year is read from its first extract by path alone. That suits folders
     with one authoritative file beside leftovers; no other file steps in if that one is rejected.
+    The text is parsed once, into Parquet that is kept at ``parsed_path`` if one is given.
     """
     folders = extracts.discover_extracts(tree)
     first_extracts = _first_extracts(folders)
@@ -55,12 +59,13 @@ def consolidate_tree(tree: DataFrame, csv_path: str, quarantine_path: str, first
             log.info("Reading %d from %s", year, path)
         tree = tree.where(F.col("file_path").isin(list(first_extracts.values())))
 
-    lines = extracts.extract_lines(extracts.read_extracts(tree))
-    rows = extracts.ledger_rows(lines)
+    lines = extracts.parsed_lines(extracts.extract_lines(extracts.read_extracts(tree)))
+    parsed = replace_parquet(lines, parsed_path) if parsed_path else materialize(lines)
+    rows = extracts.ledger_of(parsed)
     stray_folders = folders.where(F.col("year").isNull()).select(
         F.col("folder").alias("file_path"), F.lit("folder_is_no_year").alias("reason")
     )
-    left_out = extracts.rejected_lines(lines).unionByName(stray_folders, allowMissingColumns=True)
+    left_out = extracts.rejects_of(parsed).unionByName(stray_folders, allowMissingColumns=True)
     ledger, rejected = run_together(
         tree.sparkSession,
         [lambda: write_ledger_csv(rows, csv_path), lambda: replace_parquet(left_out, quarantine_path)],

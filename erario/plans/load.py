@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from erario.functions.money import total
 from erario.operators.ledger import year_profile
 from erario.running import log_rows
-from erario.sources.catalog import LEDGER_TABLE, attach_ledger_table, drop_table, read_ledger_table
-from erario.sources.csv_files import read_ledger_csv
+from erario.sources.catalog import LEDGER_TABLE, read_ledger_table, replace_table
+from erario.sources.csv_files import read_ledger_csv, refusing_malformed
 from erario.sources.parquet import write_ledger_parquet
 from erario.vocabulary import FUNCTION
 
@@ -22,16 +22,15 @@ def completeness_check(ledger: DataFrame) -> DataFrame:
     )
 
 
-def load_ledger(spark: SparkSession, csv_path: str, parquet_path: str, table: str = LEDGER_TABLE) -> DataFrame:
-    """Replace the Parquet copy and the table with the rows of the CSV, and return the completeness check.
-
-    The name is withdrawn while the files are written. After a stop there is thus no table rather
-    than half a table, and the next run starts afresh.
-    """
-    rows = read_ledger_csv(spark, csv_path)
-    drop_table(spark, table)
-    write_ledger_parquet(rows, parquet_path)
-    attach_ledger_table(spark, table, parquet_path)
-    check = completeness_check(read_ledger_table(spark, table))
+def store_ledger(rows: DataFrame, parquet_path: str, table: str = LEDGER_TABLE) -> DataFrame:
+    """Replace the Parquet copy and the table with a classified ledger, and return the completeness check."""
+    replace_table(rows, parquet_path, table, write_ledger_parquet)
+    check = completeness_check(read_ledger_table(rows.sparkSession, table))
     log_rows("Loaded", check)
     return check
+
+
+def load_ledger(spark: SparkSession, csv_path: str, parquet_path: str, table: str = LEDGER_TABLE) -> DataFrame:
+    """Store the rows of a consolidated CSV. A missing or malformed one fails and leaves the last good table alone."""
+    with refusing_malformed(csv_path):
+        return store_ledger(read_ledger_csv(spark, csv_path), parquet_path, table)

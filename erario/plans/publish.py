@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
+from erario.functions.accounts import is_function
 from erario.indicators import charts, reports
+from erario.indicators.figures import starts_with_code
 from erario.running import log, run_together
 from erario.settings import DEFAULTS, ReportSettings
 from erario.sources.catalog import read_ledger_table
 from erario.sources.csv_files import read_csv, write_csv
 from erario.sources.parquet import replace_parquet
+from erario.sources.scratch import materialize
 from erario.sources.storage import join_path
+from erario.vocabulary import COMMITTED, FUNCTION, PAID
 
 # The columns of the written reports, which a reader needs since CSV carries no types.
 REPORT_COLUMNS = {
@@ -76,39 +80,48 @@ def read_report(spark: SparkSession, output: str, name: str, portuguese: bool =
     return read_csv(spark, join_path(output, name), written, keep_empty_text=True).toDF(*schema.names)
 
 
+def _reported_rows(ledger: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The small part of the ledger that all figures but the coverage come from, stored so that one scan serves them."""
+    account, stage = F.col("account"), F.col("stage")
+    is_whole = F.col("account_kind") == FUNCTION if "account_kind" in ledger.columns else is_function(account)
+    is_singled_out = (
+        starts_with_code(settings.function_codes)
+        | account.isin(*settings.panel_accounts)
+        | account.startswith(f"{settings.breakdown_code}.")
+    )
+    rows = ledger.where(stage.isin(COMMITTED, PAID) & (is_whole | (stage == PAID) & is_singled_out))
+    return materialize(rows.drop("entity_code", "state", "account_id"))
+
+
 def publish_reports(
     spark: SparkSession, table: str, output: str, settings: ReportSettings = DEFAULTS, portuguese: bool = False
 ) -> Published:
     """Write each indicator as ordered CSV to ``<output>/<indicator>``.
 
     All six folders are replaced on every run. If no year is complete, the two reports about the
-    reference year are written with a header only, so no stale figures stay behind.
+    reference year are written with a header only, so no stale figures stay behind. The ledger
+    is scanned twice: for the coverage, and for the rows behind the other five.
     """
     ledger = read_ledger_table(spark, table)
 
     def write(**named: DataFrame) -> None:
         run_together(spark, [partial(_write_report, rows, output, name, portuguese) for name, rows in named.items()])
 
-    def write_reports_of_all_years() -> None:
-        write(
-            execution_rate=reports.execution_rate(ledger),
-            execution_ranking=reports.execution_ranking(ledger),
-            focus_vs_mean=reports.focus_vs_mean(ledger, settings),
-        )
-
-    def write_reports_that_need_coverage() -> Published:
+    def write_coverage() -> Published:
         write(reporting_coverage=reports.reporting_coverage(ledger))
         coverage = read_report(spark, output, "reporting_coverage", portuguese)
         complete = sorted(year for year, entity_count in coverage.collect() if entity_count >= settings.min_entities)
-        found = Published(complete, max(complete, default=None))
-        year_rows = ledger.where(F.col("year") == F.lit(found.reference_year))
-        write(
-            per_capita_spending=reports.per_capita_report(year_rows).drop("year"),
-            subfunction_breakdown=reports.subfunction_report(year_rows, settings),
-        )
-        return found
-
-    published, _ = run_together(spark, [write_reports_that_need_coverage, write_reports_of_all_years])
+        return Published(complete, max(complete, default=None))
+
+    published, rows = run_together(spark, [write_coverage, partial(_reported_rows, ledger, settings)])
+    year_rows = rows.where(F.col("year") == F.lit(published.reference_year))
+    write(
+        execution_rate=reports.execution_rate(rows),
+        execution_ranking=reports.execution_ranking(rows),
+        focus_vs_mean=reports.focus_vs_mean(rows, settings),
+        per_capita_spending=reports.per_capita_report(year_rows).drop("year"),
+        subfunction_breakdown=reports.subfunction_report(year_rows, settings),
+    )
     log.info("Complete years: %s. Reference year: %s.", published.complete_years, published.reference_year)
     return published
 
@@ -118,8 +131,10 @@ def publish_charts(
 ) -> dict[str, DataFrame]:
     """Replace ``<output>/<chart>`` with each chart's dataset in Parquet, and return them as stored."""
     ledger = read_ledger_table(spark, table)
+    rows = _reported_rows(ledger, settings)
 
     def publish(name: str) -> DataFrame:
-        return replace_parquet(CHARTS[name](ledger, settings), join_path(output, name))
+        source = ledger if CHARTS[name] is charts.coverage_status_chart else rows
+        return replace_parquet(CHARTS[name](source, settings), join_path(output, name))
 
     return dict(zip(CHARTS, run_together(spark, [partial(publish, name) for name in CHARTS])))

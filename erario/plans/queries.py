@@ -1,16 +1,16 @@
-"""The batch jobs run on a data folder. Each writes to a new scratch folder and returns what it wrote."""
+"""The batch jobs run on a data folder. Each writes to ``output`` or a scratch folder, and returns what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators.ledger import classify, in_reference_year
-from erario.plans import chain, consolidate, long_format, publish, unpack
+from erario.plans import chain, consolidate, long_format, mart, publish, source_named, unpack
 from erario.settings import DEFAULTS
 from erario.sources import catalog
 from erario.sources.csv_files import write_ledger_csv
 from erario.sources.parquet import write_ledger_parquet
 from erario.sources.scratch import scratch_folder
 from erario.sources.storage import join_path
-from erario.sources.tables import read_ledger, table_path
+from erario.sources.tables import read_ledger, read_table, table_path
 
 YEAR_SUMMARY = """
     SELECT
@@ -25,29 +25,31 @@ YEAR_SUMMARY = """
 """
 
 
-def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The files that the downloaded archives unpack to, with their origin and checksum."""
-    return unpack.unpack_archives(spark, table_path(data_dir, "archive_files"), scratch_folder(spark, "extracts")).files
+    folder = output or scratch_folder(spark, "extracts")
+    return unpack.unpack_archives(spark, table_path(data_dir, "archive_files"), folder).files
 
 
-def _consolidate(spark: SparkSession, data_dir: str, first_only: bool) -> DataFrame:
-    root, csv_path = table_path(data_dir, "extract_files"), join_path(scratch_folder(spark, "consolidated"), "ledger")
+def _consolidate(spark: SparkSession, data_dir: str, output: str | None, first_only: bool) -> DataFrame:
+    root = table_path(data_dir, "extract_files")
+    csv_path = join_path(output or scratch_folder(spark, "consolidated"), "ledger")
     return consolidate.consolidate_extracts(spark, root, csv_path, first_only=first_only).ledger
 
 
-def consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ledger that all raw extracts together give."""
-    return _consolidate(spark, data_dir, first_only=False)
+    return _consolidate(spark, data_dir, output, first_only=False)
 
 
-def consolidate_first_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_first_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ledger that the first extract of each year gives."""
-    return _consolidate(spark, data_dir, first_only=True)
+    return _consolidate(spark, data_dir, output, first_only=True)
 
 
-def export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_ledger_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The classified ledger after a round trip through standard CSV."""
-    return write_ledger_csv(classify(read_ledger(spark, data_dir)), scratch_folder(spark, "export"))
+    return write_ledger_csv(classify(read_ledger(spark, data_dir)), output or scratch_folder(spark, "export"))
 
 
 def reference_year_ledger(spark: SparkSession, data_dir: str, min_entities: int = DEFAULTS.min_entities) -> DataFrame:
@@ -62,25 +64,39 @@ def sql_on_ledger_table(spark: SparkSession, data_dir: str, year: int = DEFAULTS
         return catalog.query_ledger(spark, YEAR_SUMMARY, {"ledger": table, "year": year}, table)
 
 
-def publish_indicator_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_indicator_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows of the six CSV reports, as read back after publishing."""
-    output = scratch_folder(spark, "reports")
+    output = output or scratch_folder(spark, "reports")
     with catalog.as_table(read_ledger(spark, data_dir)) as table:
         publish.publish_reports(spark, table, output)
     return long_format.report_rows(spark, output)
 
 
-def publish_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_chart_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The points of the five charts, as read back after publishing."""
     with catalog.as_table(read_ledger(spark, data_dir)) as table:
-        return long_format.chart_points(publish.publish_charts(spark, table, scratch_folder(spark, "charts")))
+        return long_format.chart_points(publish.publish_charts(spark, table, output or scratch_folder(spark, "charts")))
 
 
-def archives_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_source_named_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Control totals of the CSV, Parquet and table copies that carry the source's column names."""
+    folder = output or scratch_folder(spark, "source-named")
+    ledger, paths = classify(read_ledger(spark, data_dir)), [join_path(folder, "csv"), join_path(folder, "parquet")]
+    return source_named.control_totals(source_named.publish_source_named(ledger, *paths, catalog.unique_table_name()))
+
+
+def publish_spending_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The facts of the dashboard mart, as read back with their dimensions."""
+    lists = [read_table(spark, data_dir, name) for name in ("municipalities", "budget_functions")]
+    with catalog.as_table(read_ledger(spark, data_dir)) as table:
+        return mart.publish_mart(spark, table, *lists, output or scratch_folder(spark, "mart")).described_facts()
+
+
+def archives_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows of the six reports, computed all the way from the downloaded archives."""
     archive_root, table = table_path(data_dir, "archive_files"), catalog.unique_table_name()
     try:
-        reports = chain.archives_to_reports(spark, archive_root, table, scratch_folder(spark, "chain"))
+        reports = chain.archives_to_reports(spark, archive_root, table, output or scratch_folder(spark, "chain"))
     finally:
         catalog.drop_table(spark, table)
     return long_format.report_rows(spark, reports)

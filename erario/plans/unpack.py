@@ -1,30 +1,25 @@
 """Step 1: unpack the downloaded archives into a folder tree of extracts."""
 
-import hashlib
+import errno
 import logging
 import posixpath
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.running import log_rows
 from erario.sources import archives
-from erario.sources.archives import CHUNK_BYTES
-from erario.sources.file_tree import STAGING_PREFIX, read_tree
+from erario.sources.file_tree import for_each_file, read_tree
 from erario.sources.scratch import materialize
 from erario.sources.storage import Storage
 from erario.sources.task_io import resolve
 
-# What common file systems accept, in bytes: one segment of a path, and a whole relative path.
-MAX_SEGMENT_BYTES = 255
-MAX_NAME_BYTES = 3072
+_FILE = dict(folder="string", member_name="string", archive_path="string", size_bytes="long", sha256="string")
 
-FILE_COLUMNS = "folder string, member_name string, archive_path string, size_bytes bigint, sha256 string"
+# How a file system says that it cannot hold a name.
+_REFUSALS = {errno.ENAMETOOLONG, errno.EILSEQ, errno.EINVAL, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
 
 
 @dataclass(frozen=True)
@@ -33,7 +28,7 @@ class Unpacked:
 
     Attributes:
         files: Every file written, with its archive, size and SHA-256.
-        rejected: Unreadable archives and members that no file system can hold, with reasons.
+        rejected: Unreadable archives and members whose name cannot be written, with reasons.
         folders: Archives found and files yielded per folder.
     """
 
@@ -42,52 +37,45 @@ class Unpacked:
     folders: DataFrame
 
 
-def _members(entries: DataFrame) -> DataFrame:
-    """The winning members. ``is_writable`` is false for an overlong name, or one that is needed for a subfolder."""
-    name = F.col("member_name")
-    segments = F.split(name, "/")
-    fits = (F.octet_length(name) <= MAX_NAME_BYTES) & F.forall(
-        segments, lambda segment: F.octet_length(segment) <= MAX_SEGMENT_BYTES
-    )
-    parents = F.transform(segments, lambda _, depth: F.when(depth > 0, F.array_join(F.slice(segments, 1, depth), "/")))
-    subfolders = entries.where(fits).select("folder", F.explode(parents).alias("member_name"))
-    claims = entries.unionByName(subfolders, allowMissingColumns=True)
-    is_writable = fits & F.bool_and(F.col("entry_no").isNotNull())
-    return archives.winning_members(claims, is_writable.alias("is_writable")).dropna(subset="entry_no")
-
-
-def _write_member(output: str, staging: str, archive_path: str, path: str, content: BinaryIO) -> Iterator[tuple]:
-    """Write under a name of this attempt's own, then move into place, so no reader sees half a file."""
-    system, draft = resolve(f"{staging}/{uuid.uuid4().hex}")
-    _, target = resolve(f"{output}/{path}")
-    digest, size = hashlib.sha256(), 0
-    with system.open_output_stream(draft, compression=None) as sink:
-        while chunk := content.read(CHUNK_BYTES):
-            digest.update(chunk)
-            size += sink.write(chunk)
-    system.create_dir(posixpath.dirname(target))
-    system.move(draft, target)
-    yield *path.split("/", 1), archive_path, size, digest.hexdigest()
+def _promote(draft: str, target: str) -> bool:
+    """Move a whole draft into place unless an earlier attempt has, and say whether the store took the name."""
+    (system, draft_path), (_, target_path) = resolve(draft), resolve(target)
+    try:
+        if system.get_file_info(draft_path).is_file or not system.get_file_info(target_path).is_file:
+            system.create_dir(posixpath.dirname(target_path))
+            system.move(draft_path, target_path)
+    except OSError as error:
+        if error.errno in _REFUSALS or "KeyTooLong" in str(error):
+            return False
+        raise
+    return True
+
+
+def _promoted(members: DataFrame, output: str) -> DataFrame:
+    def promote(is_writable: bool, draft: str, folder: str, member_name: str, *others: object) -> Iterator[tuple]:
+        yield is_writable and _promote(draft, f"{output}/{folder}/{member_name}"), folder, member_name, *others
+
+    columns = ", ".join(["is_written boolean", *map(" ".join, _FILE.items())])
+    return materialize(for_each_file(members.select("is_writable", "draft", *_FILE), promote, columns))
 
 
 def unpack_tree(tree: DataFrame, output_root: str) -> Unpacked:
     """Write the members of a tree's archives to ``<output_root>/<folder>/<member_name>``.
 
-    Each name is written from exactly one entry, so retries and reruns leave the same files. An
-    unreadable archive yields nothing and does not stop the others.
+    Members are inflated beside the root and only whole winners are moved into it, so even a killed job
+    leaves no half-written file there. An unreadable archive yields nothing and does not stop the others.
     """
     storage = Storage(tree.sparkSession)
-    output = storage.absolute(output_root)
-    entries = materialize(archives.list_entries(tree))
-    members = _members(entries)
-    staging = storage.new_folder(output, STAGING_PREFIX)
+    staging = storage.new_folder_beside(output_root)
     try:
-        write = partial(_write_member, output, staging.path)
-        files = materialize(archives.for_each_member(tree, members.where("is_writable"), write, FILE_COLUMNS))
+        entries = archives.list_entries(tree, staging.path)
+        placed = archives.placed_members(entries, storage.name_limit(output_root))
+        members = _promoted(placed, storage.absolute(output_root))
     finally:
         staging.remove()
-    unwritable = members.where(~F.col("is_writable")).select("archive_path", F.lit("unwritable_name"), "member_name")
-    result = Unpacked(files, archives.unreadable_archives(entries).union(unwritable), archives.folder_manifest(entries))
+    files = members.where("is_written").select(*_FILE)
+    rejected = archives.unreadable_archives(entries).union(archives.unwritable_names(members.where("NOT is_written")))
+    result = Unpacked(files, rejected, archives.folder_manifest(entries, files))
     log_rows("Not unpacked", result.rejected.groupBy("reason").count(), logging.WARNING)
     log_rows("Not unpacked", result.rejected.orderBy("file_path"))
     log_rows("Unpacked", result.folders.orderBy("folder"))

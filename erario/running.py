@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.sources.scratch import scratch_scope
+
 log = logging.getLogger("erario")
 
 LOGGED_ROWS = 50
@@ -16,24 +18,29 @@ LOGGED_ROWS = 50
 Result = TypeVar("Result")
 
 
-class IncrementalJob(ABC):
-    """Keeps tables current from batches of input. A batch that it has seen before changes nothing."""
+class StreamJob(ABC):
+    """Keeps tables current from a stream. Input that it has seen before changes nothing."""
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs. On a stream this runs ahead of the batches and prunes the scan."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The streaming plan, whose micro-batches are what the job has to store."""
         return rows
 
     @abstractmethod
-    def absorb(self, narrowed: DataFrame, /) -> None:
-        """Update the tables from a batch that has been through ``narrow``."""
+    def absorb(self, changes: DataFrame, /) -> None:
+        """Store one batch of changes."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
+
+class MergeJob(StreamJob):
+    """A job that keeps nothing in Spark's state store, and so also takes single batches, in any order."""
+
     def apply(self, rows: DataFrame) -> None:
         """Take in one batch of input."""
-        self.absorb(self.narrow(rows))
+        with scratch_scope():
+            self.absorb(self.changes(rows))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -41,3 +41,4 @@ FILINGS = StructType(
 FILE_TREE = StructType(_fields(file_path=StringType(), modified_at=TimestampType(), content=BinaryType()))
 MUNICIPALITIES = StructType(_fields(entity_code=LongType(), entity=StringType(), state=StringType()))
 BUDGET_FUNCTIONS = StructType(_fields(function_code=StringType(), function_name=StringType()))
+PRICE_INDEX = StructType(_fields(year=LongType(), index=DecimalType(12, 4)))

@@ -14,6 +14,11 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job has more plans than the default cache of generated code holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams remember every line that they have seen, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,25 +1,33 @@
-"""ZIP archives at ``<folder>/<name>.zip``, read in two passes.
+"""ZIP archives at ``<folder>/<name>.zip``.
 
-The first pass checks every archive and lists its entries. Spark then settles name clashes on
-that listing, and the second pass opens only the winning entries. Unpacked bytes are streamed and
-never shuffled to decide a clash, however many archives hold the same name.
+Every member is inflated once, where its archive is read: to check it and, if its bytes are wanted, to
+leave a draft in a staging folder. Spark then settles name clashes on the listing alone, so neither
+archives nor members are ever shuffled.
 """
 
+import hashlib
 import lzma
 import struct
+import uuid
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import parse_year
-from erario.sources.file_tree import file_source, for_each_file, spread_files, top_folder
-from erario.sources.task_io import open_source
+from erario.sources.file_tree import for_each_file, reading_cost, spread_by_bytes, top_folder
+from erario.sources.scratch import materialize
+from erario.sources.task_io import open_source, resolve
 
-CHUNK_BYTES = 1024 * 1024
+CHUNK_BYTES = 1024**2
+# One task takes the members that start within so many bytes of an archive in a real folder.
+PART_BYTES = 16 * 1024**2
+_USUAL_INFLATION = 8
 
 # How the ZIP reader reports damaged, encrypted or unsupported content.
 _DAMAGE = (
@@ -33,6 +41,19 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_ENTRIES = "archive_path string, error string, entry_no int, name string, size_bytes long, sha256 string, draft string"
+
+
+class _UnreadableError(Exception):
+    """Reading an archive failed, as opposed to writing a draft."""
+
+
+@contextmanager
+def _reading() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise _UnreadableError(f"{type(error).__name__}: {error}") from error
 
 
 def is_archive(file_path: Column) -> Column:
@@ -40,39 +61,55 @@ def is_archive(file_path: Column) -> Column:
     return file_path.rlike(r"\A(?!\.\.?/)[^/]+/[^/]*\.zip\z")
 
 
-def _drain(stream: BinaryIO) -> int:
-    with stream:
-        return sum(len(chunk) for chunk in iter(lambda: stream.read(CHUNK_BYTES), b""))
+def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+    with _reading(), archive.open(entry) as content:
+        yield from iter(lambda: content.read(CHUNK_BYTES), b"")
+
+
+def _inflate(chunks: Iterator[bytes], staging: str | None) -> tuple[int, str, str | None]:
+    """A member's size, SHA-256 and draft. Each attempt of a task gives its drafts names of their own."""
+    draft, sink = None, pa.MockOutputStream()
+    if staging:
+        system, path = resolve(draft := f"{staging}/{uuid.uuid4().hex}")
+        sink = system.open_output_stream(path, compression=None)
+    digest, size = hashlib.sha256(), 0
+    with sink:
+        for chunk in chunks:
+            digest.update(chunk)
+            size += sink.write(chunk)
+    return size, digest.hexdigest(), draft
 
 
-def _checked_entries(archive_path: str, source: bytes | str) -> Iterator[tuple]:
-    """A row for the archive, then one for each file in it if all checksums hold."""
+def _read_part(
+    staging: str | None, part_bytes: int, archive_path: str, source: bytes | str, part: int = 0, parts: int = 1
+) -> list[tuple]:
+    """A row for one part of an archive, then one for each file in that part if all its checksums hold."""
+    files, error = [], None
     try:
-        with open_source(source) as stream, zipfile.ZipFile(stream) as archive:
-            entries = [(entry, _drain(archive.open(entry))) for entry in archive.infolist()]
-    except _DAMAGE as error:
+        with open_source(source) as stream:
+            with _reading():
+                archive = zipfile.ZipFile(stream)
+            for entry_no, entry in enumerate(archive.infolist()):
+                if entry.header_offset // part_bytes % parts == part:
+                    inflated = _inflate(_chunks(archive, entry), None if entry.is_dir() else staging)
+                    files += [] if entry.is_dir() else [(archive_path, None, entry_no, entry.filename, *inflated)]
+    except _UnreadableError as damage:
         # A storage failure looks like damage to the ZIP reader. Reading the plain bytes tells them
         # apart: it raises in that case, so Spark retries instead of condemning a sound archive.
-        _drain(open_source(source))
-        yield archive_path, f"{type(error).__name__}: {error}", None, None, None
-        return
-    yield archive_path, None, None, None, None
-    for entry_no, (entry, size) in enumerate(entries):
-        if not entry.is_dir():
-            yield archive_path, None, entry_no, entry.filename, size
+        with open_source(source) as stream:
+            hashlib.file_digest(stream, "sha256")
+        files, error = [], str(damage)
+    return [(archive_path, error, *[None] * 5), *files]
 
 
-def list_entries(tree: DataFrame) -> DataFrame:
-    """Check the archives of a tree and list what they hold.
+def _parts(archives: DataFrame, part_bytes: int) -> DataFrame:
+    """``(file_path, location, part, parts)``, dealt out to tasks."""
+    parts = F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1))
+    rows = archives.select("file_path", "location", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), parts)
+    return spread_by_bytes(rows, _USUAL_INFLATION * archives.agg(reading_cost()).first()[0], "file_path", "part")
 
-    Each archive has one row with a null ``entry_no``, whose ``error`` says why it is unreadable,
-    and each file in a readable archive has one more. ``member_name`` is the entry's name without
-    empty, ``.`` and ``..`` segments, so it cannot leave its folder; it is null if nothing is left.
-    """
-    archives = spread_files(tree.where(is_archive(F.col("file_path")))).select("file_path", file_source(tree))
-    entries = for_each_file(
-        archives, _checked_entries, "archive_path string, error string, entry_no int, name string, size_bytes bigint"
-    )
+
+def _with_safe_names(entries: DataFrame) -> DataFrame:
     segments = F.split("name", "/")
     safe_name = F.array_join(F.filter(segments, lambda segment: ~segment.isin("", ".", "..")), "/")
     return entries.withColumns(
@@ -84,15 +121,44 @@ def list_entries(tree: DataFrame) -> DataFrame:
     ).drop("name")
 
 
-def _winner() -> Column:
-    """Aggregate: on equal names the greatest archive path wins, then its last entry."""
-    return F.max(F.struct("archive_path", "entry_no", "size_bytes"))
+def list_entries(tree: DataFrame, staging: str | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Check the archives of a tree and store a list of what they hold. With ``staging``, each file gets a ``draft``.
+
+    Each archive has one row with a null ``entry_no``, whose ``error`` says why it is unreadable,
+    and each file in a readable archive has one more. ``member_name`` is the entry's name without
+    empty, ``.`` and ``..`` segments, so it cannot leave its folder; it is null if nothing is left.
+    """
+    archives, read = tree.where(is_archive(F.col("file_path"))), partial(_read_part, staging, part_bytes)
+    if "content" in tree.columns:
+        return materialize(_with_safe_names(for_each_file(archives.select("file_path", "content"), read, _ENTRIES)))
+    found = materialize(for_each_file(_parts(archives, part_bytes), read, _ENTRIES))
+    verdicts = found.where(F.isnull("entry_no")).groupBy("archive_path").agg(F.min("error").alias("error"))
+    files = found.where(F.isnotnull("entry_no")).join(verdicts.dropna(), "archive_path", "left_anti")
+    return materialize(_with_safe_names(files.unionByName(verdicts, allowMissingColumns=True)))
+
+
+def winning_members(entries: DataFrame) -> DataFrame:
+    """The entry that each folder and member name gets: that of the greatest archive path, then its last."""
+    winner = F.max(F.struct("archive_path", "entry_no", "size_bytes", "sha256", "draft"))
+    names = entries.where(F.isnotnull("member_name")).groupBy("folder", "member_name")
+    return names.agg(winner.alias("won")).select("folder", "member_name", "won.*")
+
+
+def fits_store(name: Column, name_limit: int | None) -> Column:
+    """Whether no segment of the name has more bytes than a store's limit, if it has one."""
+    return F.forall(F.split(name, "/"), lambda part: F.octet_length(part) <= name_limit) if name_limit else F.lit(True)
 
 
-def winning_members(entries: DataFrame, *measures: Column) -> DataFrame:
-    """Per folder and member name: the winner's ``archive_path``, ``entry_no`` and ``size_bytes``, and any measures."""
-    names = entries.where(F.col("member_name").isNotNull()).groupBy("folder", "member_name")
-    return names.agg(_winner().alias("won"), *measures).select("*", "won.*").drop("won")
+def placed_members(entries: DataFrame, name_limit: int | None) -> DataFrame:
+    """The winning members. ``is_writable`` is false under the name of another file, or beyond the store's limit."""
+    name = F.col("member_name")
+    segments = F.split(name, "/")
+    parents = F.transform(segments, lambda _, depth: F.when(depth > 0, F.array_join(F.slice(segments, 1, depth), "/")))
+    nested = entries.where(name.contains("/")).select("folder", name, F.explode(parents).alias("parent"))
+    blocked = nested.join(entries.select("folder", name.alias("parent")), ["folder", "parent"], "left_semi")
+    blockers = blocked.groupBy("folder", name).agg(F.min("parent").alias("blocker"))
+    members = winning_members(entries).join(blockers, ["folder", "member_name"], "left")
+    return members.withColumn("is_writable", F.isnull("blocker") & fits_store(name, name_limit)).drop("blocker")
 
 
 def unreadable_archives(entries: DataFrame) -> DataFrame:
@@ -104,40 +170,19 @@ def unreadable_archives(entries: DataFrame) -> DataFrame:
     )
 
 
-def folder_manifest(entries: DataFrame) -> DataFrame:
-    """Per folder: the archives found, the unreadable ones, and the number and size of the files they yield."""
-    is_file = F.col("member_name").isNotNull()
-    names = entries.groupBy("folder", "member_name").agg(
-        F.count_if(F.col("entry_no").isNull()).alias("archives"),
-        F.count("error").alias("unreadable"),
-        _winner()["size_bytes"].alias("size_bytes"),
-    )
-    return names.groupBy("folder").agg(
-        parse_year(F.col("folder")).alias("year"),
-        F.sum("archives").alias("archive_count"),
-        F.sum("unreadable").alias("unreadable_count"),
-        F.count_if(is_file).alias("file_count"),
-        F.sum(F.when(is_file, F.col("size_bytes")).otherwise(0)).alias("unpacked_bytes"),
-    )
-
+def unwritable_names(members: DataFrame) -> DataFrame:
+    """Members that stay unwritten, as quarantine rows."""
+    return members.select("archive_path", F.lit("unwritable_name"), "member_name").toDF("file_path", "reason", "detail")
 
-def for_each_member(
-    tree: DataFrame, members: DataFrame, consume: Callable[[str, str, BinaryIO], Iterable[tuple]], columns: str
-) -> DataFrame:
-    """Call ``consume(archive_path, "<folder>/<member_name>", stream)`` on the executors for each member.
 
-    Members are gathered per archive, so each archive is opened once. That list is no longer than
-    the archive's own directory, which its task holds anyway.
-    """
-
-    def open_members(archive_path: str, source: bytes | str, chosen: list[dict]) -> Iterator[tuple]:
-        with open_source(source) as stream, zipfile.ZipFile(stream) as archive:
-            for member in chosen:
-                with archive.open(archive.infolist()[member["entry_no"]]) as content:
-                    yield from consume(archive_path, member["path"], content)
-
-    member = F.struct("entry_no", F.concat_ws("/", "folder", "member_name").alias("path"))
-    wanted = members.groupBy(F.col("archive_path").alias("file_path")).agg(F.collect_list(member).alias("chosen"))
-    # The hint keeps the archives' bytes on the streamed side of the join, neither sorted nor broadcast.
-    archives = spread_files(tree.join(wanted.hint("shuffle_hash"), "file_path"))
-    return for_each_file(archives.select("file_path", file_source(tree), "chosen"), open_members, columns)
+def folder_manifest(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Per folder: the archives found, the unreadable ones, and the number and size of the given files."""
+    archives = entries.where(F.isnull("entry_no")).select("folder", "error")
+    rows = archives.unionByName(files.select("folder", "size_bytes"), allowMissingColumns=True)
+    return rows.groupBy("folder").agg(
+        parse_year(F.col("folder")).alias("year"),
+        F.count_if(F.isnull("size_bytes")).alias("archive_count"),
+        F.count("error").alias("unreadable_count"),
+        F.count("size_bytes").alias("file_count"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("unpacked_bytes"),
+    )

@@ -1,11 +1,12 @@
 """The ledger as a named table that analysts query with SQL."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from erario.errors import MissingInputError
 from erario.schemas import CLASSIFIED_LEDGER
@@ -25,17 +26,44 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
 
 
-def attach_ledger_table(spark: SparkSession, table: str, parquet_path: str) -> None:
-    """Point the name at a stored ledger, in place of whatever it named before. No row is copied."""
+def attach_table(spark: SparkSession, table: str, parquet_path: str, schema: StructType = CLASSIFIED_LEDGER) -> None:
+    """Point the name at stored rows, in place of whatever it named before. No row is copied.
+
+    A table that was attached with the same columns is switched in one step, and so never goes missing.
+    """
     storage = Storage(spark)
     storage.require(parquet_path, "Load the ledger first.")
-    drop_table(spark, table)
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({CLASSIFIED_LEDGER.toDDL()}) "
-        "USING parquet PARTITIONED BY (year) LOCATION :location",
-        {"table": table, "location": storage.absolute(parquet_path)},
-    )
-    spark.catalog.recoverPartitions(table)
+    names = {"table": table, "location": storage.absolute(parquet_path), "mark": f"erario: {schema.simpleString()}"}
+    spark.catalog.dropTempView(table)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).description == names["mark"]:
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", names)
+        spark.catalog.refreshTable(table)
+    else:
+        drop_table(spark, table)
+        columns = schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet COMMENT :mark LOCATION :location", names)
+
+
+def replace_table(rows: DataFrame, parquet_path: str, table: str, write: Callable[[DataFrame, str], DataFrame]) -> None:
+    """Replace a Parquet folder, by ``write(rows, folder)``, and the table over it. The table is whole at every moment.
+
+    The rows go to a draft beside the folder first, so bad input changes nothing. While the old folder is
+    overwritten, the table reads the draft, which therefore stays if the job stops just then.
+    """
+    spark, storage = rows.sparkSession, Storage(rows.sparkSession)
+    draft = storage.new_folder_beside(parquet_path)
+    try:
+        drafted = write(rows, draft.path)
+    except BaseException:
+        draft.remove()
+        raise
+    if storage.exists(parquet_path):
+        attach_table(spark, table, draft.path, rows.schema)
+        write(drafted, parquet_path)
+    else:
+        draft.rename(parquet_path)
+    attach_table(spark, table, parquet_path, rows.schema)
+    draft.remove()
 
 
 def read_ledger_table(spark: SparkSession, table: str = LEDGER_TABLE) -> DataFrame:

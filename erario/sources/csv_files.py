@@ -1,8 +1,17 @@
 """Standard UTF-8 CSV that other tools can read and that comes back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+import csv
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
+
+from erario.errors import MalformedInputError
 from erario.schemas import CLASSIFIED_LEDGER
 from erario.sources.storage import Storage
 from erario.vocabulary import EXTRACT_HEADERS
@@ -25,6 +34,9 @@ _DIALECT = {
 # This one consists of Unicode non-characters.
 _NO_SUCH_TEXT = "\ufdd0\ufdd1null\ufdd1\ufdd0"
 
+# How Spark's reader and the check of the numbers word a fault of the file.
+_COMPLAINT = re.compile(r"(Malformed CSV record|CSV header does not|Number of column in CSV|'.*' is no valid).*")
+
 # Ledger column -> its header in a consolidated CSV that keeps the Portuguese names.
 PORTUGUESE_HEADERS = {**EXTRACT_HEADERS, "year": "ano", "account_kind": "tipo_conta"}
 
@@ -34,11 +46,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False, line_end: str = "\n"
+) -> DataFrame:
     """Read CSV with a declared schema. A wrong header or a malformed row fails the job."""
     null_text = _NO_SUCH_TEXT if keep_empty_text else ""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=null_text)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(path, lineSep=line_end)
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
@@ -47,13 +61,40 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
     return read_csv(ledger.sparkSession, path, CLASSIFIED_LEDGER)
 
 
+def _checked_number(name: str, number_type: DataType) -> Column:
+    """A column of text as numbers. Tools that hold whole numbers as floats write them like ``10.0``."""
+    text = F.col(name)
+    exact = text.try_cast("decimal(38,18)")
+    number = exact.try_cast(number_type)
+    is_sound = number.isNotNull() if isinstance(number_type, DecimalType) else number == exact
+    complaint = F.format_string(f"'%s' is no valid {name}", text)
+    return F.when(text.isNull() | is_sound, number).otherwise(F.raise_error(complaint))
+
+
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a consolidated CSV whose ten columns stand in any order, under English or Portuguese names."""
+    """Read a consolidated CSV whose ten columns stand in any order, under English or Portuguese names.
+
+    Lines may end in LF or CRLF. A bad row fails the job that reads it; see ``refusing_malformed``.
+    """
     Storage(spark).require(path, "Consolidate the extracts first.")
+    (first_line,) = spark.read.text(path, lineSep="\n").first() or [""]
+    headers = next(csv.reader([first_line.strip("\ufeff\r")]))
     english = {header: column for column, header in PORTUGUESE_HEADERS.items()}
-    headers = spark.read.csv(path, header=True).columns
     columns = [english.get(header, header) for header in headers]
     if sorted(columns) != sorted(CLASSIFIED_LEDGER.names):
-        raise ValueError(f"{path} is no consolidated ledger: its header is {headers}.")
-    fields = [StructField(header, CLASSIFIED_LEDGER[column].dataType) for header, column in zip(headers, columns)]
-    return read_csv(spark, path, StructType(fields)).toDF(*columns).select(*CLASSIFIED_LEDGER.names)
+        raise MalformedInputError(f"{path} is no consolidated ledger: its header is {headers}.")
+    texts = StructType([StructField(header, StringType()) for header in headers])
+    rows = read_csv(spark, path, texts, line_end="\r\n" if first_line.endswith("\r") else "\n").toDF(*columns)
+    numbers = {f.name: _checked_number(f.name, f.dataType) for f in CLASSIFIED_LEDGER if f.dataType != StringType()}
+    return rows.withColumns(numbers).select(*CLASSIFIED_LEDGER.names)
+
+
+@contextmanager
+def refusing_malformed(path: str) -> Iterator[None]:
+    """Turn the failure of a job over a bad row or header of the CSV into an error that just gives the reason."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if reason := _COMPLAINT.search(str(error)):
+            raise MalformedInputError(f"{path} was refused: {reason[0]}") from error
+        raise

@@ -13,6 +13,7 @@ from erario.functions.delimited import split_fields, unquote
 from erario.functions.numbers import parse_amount, parse_integer, parse_year
 from erario.functions.text import strip
 from erario.operators.ledger import classify
+from erario.schemas import CLASSIFIED_LEDGER
 from erario.sources.file_tree import top_folder
 from erario.sources.text_pieces import text_heads, text_pieces
 from erario.vocabulary import EXTRACT_HEADERS
@@ -144,17 +145,30 @@ def extract_lines(pieces: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(lines: DataFrame, *sources: str) -> DataFrame:
-    """The loadable lines as typed, classified ledger rows, after any of their source columns."""
-    cells = [
+def _typed_cells() -> list[Column | str]:
+    return [
         NUMBER_PARSERS[column](F.col(column)).alias(column) if column in NUMBER_PARSERS else column
         for column in EXTRACT_HEADERS
     ]
-    return classify(lines.where("is_loaded").select(*sources, *cells, "year"))
 
 
-def rejected_lines(lines: DataFrame, *sources: str) -> DataFrame:
+def ledger_rows(lines: DataFrame, *sources: str) -> DataFrame:
+    """The loadable lines as typed, classified ledger rows, after any of their source columns."""
+    return classify(lines.where("is_loaded").select(*sources, *_typed_cells(), "year"))
+
+
+def parsed_lines(lines: DataFrame, *sources: str) -> DataFrame:
+    """Ledger rows and rejects in one table, to be stored and then read by ``ledger_of`` and ``rejects_of``."""
+    origins = {"file_path": "file_path", "line_no": "line_no", "reason": "defect", "detail": "line"}
+    rejects = [F.when(~F.col("is_loaded"), F.col(origin)).alias(name) for name, origin in origins.items()]
+    return classify(lines.select(*sources, *rejects, *_typed_cells(), "year"))
+
+
+def ledger_of(parsed: DataFrame) -> DataFrame:
+    """The classified ledger among parsed lines."""
+    return parsed.where(F.isnull("reason")).select(*CLASSIFIED_LEDGER.names)
+
+
+def rejects_of(parsed: DataFrame, *sources: str) -> DataFrame:
     """The files and lines that give no ledger row, as quarantine rows."""
-    return lines.where(~F.col("is_loaded")).select(
-        *sources, "file_path", "line_no", F.col("defect").alias("reason"), F.col("line").alias("detail")
-    )
+    return parsed.where(F.isnotnull("reason")).select(*sources, "file_path", "line_no", "reason", "detail")

@@ -12,7 +12,11 @@ An empty download is exactly what the audits must report.
 
 import hashlib
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
+from functools import partial
+from itertools import batched
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +35,7 @@ MIN_TASK_BYTES = 1024**2
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 16 * 1024
 
-# Top-level folders with this prefix hold files that are still being written.
-STAGING_PREFIX = ".staging-"
+_LISTED_AT_ONCE = 1000
 
 
 def top_folder(file_path: Column | str) -> Column:
@@ -40,11 +43,6 @@ def top_folder(file_path: Column | str) -> Column:
     return F.substring_index(file_path, "/", 1)
 
 
-def file_source(tree: DataFrame) -> Column:
-    """What a task needs to open a file of the tree: its bytes or its location."""
-    return F.col("content" if "content" in tree.columns else "location").alias("source")
-
-
 def for_each_file(files: DataFrame, produce: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
     """Call ``produce`` on the executors with the cells of each row, and gather the rows that it yields."""
     schema = StructType.fromDDL(columns)
@@ -54,22 +52,33 @@ def for_each_file(files: DataFrame, produce: Callable[..., Iterable[tuple]], col
     )
 
 
-def _list_top(root: str) -> Iterator[tuple]:
-    system, path = resolve(root)
-    names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)))
-    return ((root, name) for name in names if not name.startswith(STAGING_PREFIX))
-
-
-def _list_branch(root: str, name: str) -> Iterator[tuple]:
-    """The files at or under one top-level name. A folder without files is listed as ``name/``."""
-    system, root_path = resolve(root)
-    top = system.get_file_info(f"{root_path}/{name}")
-    found = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, recursive=True))
-    files = [entry for entry in found if entry.is_file]
-    for entry in files:
-        yield entry.path[len(root_path) + 1 :], entry.mtime, entry.size
-    if not files:
-        yield f"{name}/", top.mtime, 0
+def _children(location: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. A mounted file system is read a little at a time; Arrow lists others at once."""
+    system, path = resolve(location)
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(path))
+        return
+    with os.scandir(path) as entries:
+        for some in batched(entries, _LISTED_AT_ONCE):
+            yield from system.get_file_info([entry.path for entry in some])
+
+
+def _descend(
+    root: str, levels: float, file_path: str, modified_at: datetime | None, size: int | None
+) -> Iterator[tuple]:
+    """Open a row of a listing so many levels deep. An unopened folder has no size; an empty one stays as ``name/``."""
+    if size is not None or not levels:
+        yield file_path, modified_at, size
+        return
+    is_empty = True
+    for entry in _children(f"{root}/{file_path}"):
+        is_empty = False
+        if entry.is_file:
+            yield file_path + entry.base_name, entry.mtime, entry.size
+        elif entry.type == fs.FileType.Directory:
+            yield from _descend(root, levels - 1, f"{file_path}{entry.base_name}/", entry.mtime, None)
+    if is_empty and file_path:
+        yield file_path, modified_at, 0
 
 
 def reading_cost() -> Column:
@@ -93,22 +102,29 @@ def located_under(listing: DataFrame, root: str) -> DataFrame:
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """Open a tree: a table of files if ``root`` ends in ``.parquet``, else a real folder.
 
-    A real folder is listed once, by the executors, so all later steps see the same files.
+    A real folder is listed once, by the executors, so all later steps see the same files. Its folders
+    and their subfolders are dealt out to tasks.
     """
     storage = Storage(spark)
     storage.require(root, "Check the path, or run the step that produces it.")
     if str(root).rstrip("/").endswith(".parquet"):
         return spark.read.schema(FILE_TREE).parquet(str(root))
-    start = spark.range(1, numPartitions=1).select(F.lit(storage.absolute(root)).alias("root"))
-    branches = for_each_file(start, _list_top, "root string, name string")
-    listing = for_each_file(
-        branches.repartition(spark.sparkContext.defaultParallelism, "name"),
-        _list_branch,
-        "file_path string, modified_at timestamp, size_bytes bigint",
-    )
+    columns, location = "file_path string, modified_at timestamp, size_bytes bigint", storage.absolute(root)
+    listing = for_each_file(spark.range(1, numPartitions=1), lambda _: _descend(location, 1, "", None, None), columns)
+    for levels in (1, math.inf):
+        dealt_out = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        listing = for_each_file(dealt_out, partial(_descend, location, levels), columns)
     return located_under(materialize(listing), root)
 
 
+def fingerprint(tree: DataFrame) -> list:
+    """Two numbers that change when a file of the tree is added, removed or altered. No content is read."""
+    stamps = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    origin = stamps if "content" in tree.columns else ["location", "size_bytes"]
+    marks = F.xxhash64("file_path", "modified_at", *origin)
+    return list(tree.agg(F.count("*"), F.bit_xor(marks)).first())
+
+
 def spread_files(tree: DataFrame) -> DataFrame:
     """Deal the files of a real folder out to tasks. A table of files is already split by size."""
     if "content" in tree.columns:

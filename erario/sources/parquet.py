@@ -10,15 +10,17 @@ def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame
     """Replace everything in the folder with the rows, and return them as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def write_ledger_parquet(ledger: DataFrame, path: str) -> DataFrame:
     """Store a classified ledger with a folder per year, and return it as stored.
 
-    Each task writes the years that it holds, so a large year is never gathered in one place.
+    Each task writes the years that it holds, so a large year is never gathered in one place. It has
+    to sort by year for that; sorting by level and stage too lets the usual filters skip most pages.
     """
-    return replace_parquet(ledger.select(*CLASSIFIED_LEDGER.names), path, "year")
+    rows = ledger.select(*CLASSIFIED_LEDGER.names).sortWithinPartitions("year", "account_kind", "stage")
+    return replace_parquet(rows, path, "year")
 
 
 def read_ledger_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.session import setting
 from erario.sources.storage import OwnFolder, Storage, join_path
 
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,11 +25,12 @@ def _shared_root(spark: SparkSession) -> str:
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = Storage(spark).new_folder(_shared_root(spark), f"erario-{purpose}-")
     folder.remove_at_exit()
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new empty folder that every executor can reach; it is removed when the application ends."""
+    """A new empty folder that every executor can reach; it is removed with its scope or the application."""
     return _new_folder(spark, purpose).path
 
 
@@ -48,13 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for jobs that run for weeks: the table is removed when the block ends."""
-    folder = Storage(rows.sparkSession).new_folder(_shared_root(rows.sparkSession), "erario-step-")
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, for jobs that run for weeks."""
+    outer = _scoped_folders.set(folders := [])
     try:
-        yield _stored(rows, folder.path)
+        yield
     finally:
-        folder.remove()
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 class Generations:

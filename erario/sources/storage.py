@@ -8,28 +8,36 @@ from pyspark.sql import SparkSession
 
 from erario.errors import MissingInputError
 
+# The most bytes in one segment of a path, by URI scheme. Object stores have no such limit.
+_NAME_LIMITS = {"file": 255, "hdfs": 255, "viewfs": 255}
+
 
 def join_path(root: str, *names: str) -> str:
     """Join with ``/``, for local paths and URIs alike."""
     return "/".join([str(root).rstrip("/"), *names])
 
 
+def _last_name(path: str) -> str:
+    return str(path).rstrip("/").rpartition("/")[2]
+
+
 class OwnFolder:
     """A folder that this run has created. Nothing else is ever removed."""
 
     def __init__(self, path: str, system: Any, location: Any) -> None:
         self.path = path
-        self.name: str = location.getName()
         self._system = system
         self._location = location
 
     def remove(self) -> None:
         """Remove the folder and all that it holds."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
-    def remove_child(self, name: str) -> None:
-        """Remove one file or subfolder."""
-        self._system.delete(self._location.suffix(f"/{name}"), True)
+    def rename(self, path: str) -> None:
+        """Give the folder another name beside it, which must not exist yet."""
+        if not self._system.rename(self._location, self._location.getParent().suffix(f"/{_last_name(path)}")):
+            raise OSError(f"{self.path} could not be renamed to {path}.")
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
@@ -57,6 +65,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path is a file rather than a folder."""
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).isFile()
+
     def require(self, path: str, advice: str) -> None:
         """Fail with advice for the operator unless the path exists."""
         if not self.exists(path):
@@ -81,6 +94,15 @@ class Storage:
         system.mkdirs(location)
         return OwnFolder(path, system, location)
 
+    def new_folder_beside(self, path: str) -> OwnFolder:
+        """Create a folder for drafts on the same store as a path, but outside it."""
+        parent, _, name = self.absolute(path).rpartition("/")
+        return self.new_folder(parent, f"{name}-draft-")
+
+    def name_limit(self, path: str) -> int | None:
+        """The most bytes that the path's store allows in one segment of a name, if it has a limit."""
+        return _NAME_LIMITS.get(self.absolute(path).partition(":")[0])
+
     def read_json(self, path: str) -> Any:
         """Read a small JSON file."""
         system, location = self._resolve(path)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import schemas
-from erario.sources.sliced_table import bucket_count
-from erario.sources.storage import Storage, join_path
+from erario.sources.storage import join_path
 
 SCHEMAS = {
     "ledger": schemas.LEDGER,
@@ -13,6 +12,7 @@ SCHEMAS = {
     "archive_files": schemas.FILE_TREE,
     "municipalities": schemas.MUNICIPALITIES,
     "budget_functions": schemas.BUDGET_FUNCTIONS,
+    "price_index": schemas.PRICE_INDEX,
 }
 
 
@@ -34,8 +34,3 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the statements that were sent after the ledger was loaded."""
     return read_table(spark, data_dir, "late_filings")
-
-
-def suitable_buckets(spark: SparkSession, data_dir: str, name: str) -> int:
-    """How many buckets a sliced table needs if it is about as large as the named table."""
-    return bucket_count(Storage(spark).size_bytes(table_path(data_dir, name)))

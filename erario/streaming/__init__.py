@@ -1,8 +1,7 @@
 """Tables that Structured Streaming keeps current as archives and filings arrive.
 
-Filings come up to weeks late and none may be dropped, so there is no watermark after which Spark
-could forget state. Each job therefore keeps the little that it must remember in a sliced Parquet
-table, not in the state store, and merges every micro-batch into the slices that it touches. All
-merges ignore input that they have seen before: a batch that Spark replays after a stop, or that
-the sender delivers again, loses and doubles nothing.
+What a job must remember about each line or name lies in Spark's state store. Filings come up to weeks
+late and none may be dropped, so there is no watermark. The aggregations run in update mode, and each
+micro-batch appends only the keys that it changed to a change log. Those rows are totals, not
+increments, so a batch that Spark replays after a stop doubles nothing.
 """

@@ -3,55 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings.versions import VERSION, by_entity
+from erario.filings.versions import LINE
 from erario.functions.money import percentage, times, total
+from erario.operators.balance import broadcast_if_few
 from erario.operators.cells import CELL, STATEMENT, cell_payments, coded_function_rows
-from erario.running import IncrementalJob
-from erario.sources.sliced_table import SlicedTable
+from erario.running import StreamJob
+from erario.sources.change_log import ChangeLog, newest_rows
+from erario.sources.scratch import materialize
 from erario.sources.storage import join_path
 from erario.vocabulary import PAID
 
+_FILED_FUNCTION = ["filing_id", *STATEMENT, "filed_at", "function_code"]
 
-class RestatementAlerts(IncrementalJob):
+
+class RestatementAlerts(StreamJob):
     """Keeps one alert per filing and function that departs too far from the loaded ledger.
 
     An alert always reflects all lines of its filing received so far, so it is corrected or
-    withdrawn when more arrive. The published payments are stored once, sliced like the lines,
-    and a batch reads only its own slices of them.
+    withdrawn when more arrive.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, threshold_pct: float = 10) -> None:
-        self._published = SlicedTable(spark, join_path(folder, "published"), by_entity(buckets))
-        self._lines = SlicedTable(spark, join_path(folder, "lines"), self._published.slicing)
-        self._alerts = SlicedTable(spark, join_path(folder, "alerts"), self._published.slicing)
+    def __init__(self, spark: SparkSession, folder: str, threshold_pct: float = 10) -> None:
+        self._published = ChangeLog(spark, join_path(folder, "published"))
+        self._verdicts = ChangeLog(spark, join_path(folder, "alerts"))
         self._threshold_pct = threshold_pct
 
     def start_from(self, ledger: DataFrame) -> None:
         """Take the ledger's positive payments as the published ones, unless an earlier run has done so."""
-        if not self._published.exists():
+        if not self._published.batch_count():
             payments = cell_payments(ledger).where(F.col("paid") > 0)
-            self._published.replace(payments.select(*CELL, F.col("paid").alias("old_paid")))
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The paid function lines."""
-        return coded_function_rows(rows, PAID).select(*CELL, *VERSION, "line_no", "amount")
+            self._published.append(payments.select(*CELL, F.col("paid").alias("old_paid")))
 
-    def absorb(self, lines: DataFrame) -> None:
-        """Record the lines and judge their filings anew."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The new payments of each filed function that gains a line."""
         self._published.require()
-        touched = self._lines.merge(lines, lambda rows: rows.distinct())
+        lines = coded_function_rows(rows, PAID).select(*_FILED_FUNCTION, "line_no", "amount").dropDuplicates(LINE)
+        return lines.groupBy(*_FILED_FUNCTION).agg(total().alias("new_paid"))
+
+    def absorb(self, payments: DataFrame) -> None:
+        """Judge the changed payments. The published ones pass by them without being shuffled."""
         old, new = F.col("old_paid"), F.col("new_paid")
-        alerts = (
-            self._lines.read(touched)
-            .groupBy(*CELL, *VERSION)
-            .agg(total().alias("new_paid"))
-            .join(self._published.read(touched), CELL)
-            .where(times(F.abs(new - old), 100) > times(old, self._threshold_pct))
-            .select("filing_id", *STATEMENT, "filed_at", "function_code", old, new)
-            .withColumn("change_pct", percentage(new - old, old))
-        )
-        self._alerts.replace(alerts, touched)
+        pairs = self._published.last_batch().join(broadcast_if_few(materialize(payments)), CELL)
+        is_alert = times(F.abs(new - old), 100) > times(old, self._threshold_pct)
+        change = percentage(new - old, old).alias("change_pct")
+        self._verdicts.append(pairs.select(*_FILED_FUNCTION, old, new, change, is_alert.alias("is_alert")))
 
     def read(self) -> DataFrame:
         """The alerts as they stand."""
-        return self._alerts.read()
+        return newest_rows(self._verdicts.read(), _FILED_FUNCTION).where("is_alert").drop("is_alert")

@@ -3,55 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.running import IncrementalJob
+from erario.filings.versions import line_stretch
+from erario.running import StreamJob
 from erario.settings import DEFAULTS, ReportSettings
-from erario.sources.sliced_table import SlicedTable, Slicing
+from erario.sources.change_log import ChangeLog
+from erario.sources.parquet import replace_parquet
 from erario.sources.storage import join_path
 
+_NAME = ["year", "entity"]
 
-def _sightings(rows: DataFrame, is_late: bool) -> DataFrame:
-    return rows.select("year", "entity", F.lit(is_late).alias("is_late"))
 
+def _counts(names: DataFrame) -> DataFrame:
+    """A null name gets its year listed, but is never counted."""
+    return names.groupBy("year").agg(F.count("entity").alias("entity_count"))
 
-def _names(sightings: DataFrame) -> DataFrame:
-    """Each name once per year. A null name is kept so that its year is listed, but never counted."""
-    return sightings.groupBy("year", "entity").agg(F.bool_and("is_late").alias("is_late"))
 
+class CoverageTracker(StreamJob):
+    """Keeps the number of names that have reported each year. The first batch of its table holds the loaded counts."""
 
-class CoverageTracker(IncrementalJob):
-    """Remembers which names have reported each year, and keeps a coverage table current."""
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, settings: ReportSettings = DEFAULTS) -> None:
-        self._names = SlicedTable(spark, join_path(folder, "names"), Slicing("entity", buckets))
-        self._coverage = SlicedTable(spark, join_path(folder, "coverage"))
+    def __init__(self, spark: SparkSession, folder: str, settings: ReportSettings = DEFAULTS) -> None:
+        self._loaded_names = join_path(folder, "loaded_names")
+        self._coverage = ChangeLog(spark, join_path(folder, "coverage"))
         self._min_entities = settings.min_entities
 
     def start_from(self, ledger: DataFrame) -> None:
         """Take the loaded names as the starting point, unless an earlier run has done so."""
-        if not self._coverage.exists():
-            self._names.replace(_names(_sightings(ledger, is_late=False)))
-            self._count()
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Each line's year and name."""
-        return _sightings(rows, is_late=True)
+        if not self._coverage.batch_count():
+            self._coverage.append(_counts(replace_parquet(ledger.select(*_NAME).distinct(), self._loaded_names)))
 
-    def absorb(self, sightings: DataFrame) -> None:
-        """Add the new names and count again."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The new count of each year that gains a name. The loaded names enter the state with the first batch."""
         self._coverage.require()
-        self._names.merge(sightings, _names)
-        self._count()
+        # Removing repeats within stretches first keeps all lines of a large entity from meeting in one task.
+        filed = rows.select(*_NAME, "filing_id", line_stretch().alias("stretch")).dropDuplicates().select(*_NAME)
+        loaded = rows.sparkSession.readStream.schema(filed.schema).parquet(self._loaded_names)
+        return _counts(filed.union(loaded).dropDuplicates())
+
+    def absorb(self, counts: DataFrame) -> None:
+        """Record the new counts."""
+        self._coverage.append(counts)
 
     def read(self) -> DataFrame:
         """The coverage as it stands, one row per year."""
-        return self._coverage.read()
-
-    def _count(self) -> None:
-        names = self._names.read()
-        years = names.groupBy("year").agg(
-            F.count("entity").alias("entity_count"),
-            F.count_if(F.col("is_late") & F.col("entity").isNotNull()).alias("late_count"),
-            (F.count("entity") >= self._min_entities).alias("is_complete"),
+        count = F.max("entity_count")
+        loaded_count = F.max(F.when(F.col("batch") == 1, F.col("entity_count")).otherwise(0))
+        years = self._coverage.read().groupBy("year").agg(
+            count.alias("entity_count"),
+            (count - loaded_count).alias("late_count"),
+            (count >= self._min_entities).alias("is_complete"),
         )
         latest_complete = F.max(F.when(F.col("is_complete"), F.col("year"))).over(Window.partitionBy())
-        self._coverage.replace(years.withColumn("is_reference_year", F.col("year").eqNullSafe(latest_complete)))
+        return years.withColumn("is_reference_year", F.col("year").eqNullSafe(latest_complete))

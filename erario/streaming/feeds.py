@@ -1,74 +1,107 @@
 """Streams of filings and archives, and the loop that feeds one to a job."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from erario.running import IncrementalJob
-from erario.sources.scratch import scratch_folder
+from erario.running import StreamJob
+from erario.sources.archives import is_archive
+from erario.sources.file_tree import read_tree
+from erario.sources.scratch import materialize, scratch_folder, scratch_scope
 from erario.sources.storage import Storage, join_path
+from erario.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 MIN_REPLAY_FILE_BYTES = 256 * 1024
 
-
-def _file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips one whose modification time is a week behind."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+_ARRIVALS = "file_path string, modified_at timestamp, size_bytes bigint, location string"
+_ARRIVALS_PER_FILE = 1000
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder."""
-    Storage(spark).require(folder, "Create the landing folder first.")
-    return _file_stream(spark, schema, files_per_batch).parquet(folder)
-
+    """The rows of the Parquet files that land in a folder, or of one file."""
+    Storage(spark).require(path, "Create the landing folder first.")
+    # By default Spark skips a file whose modification time is a week behind, and takes one file only as a pattern.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    folder, _, name = path.rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}" if Storage(spark).is_file(path) else path)
 
-def watch_archives(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``<folder>/<name>.zip`` files that land under a root, as a table of files.
-
-    Downloads must be moved into place once they are whole. Spark does not show empty files or
-    names that start with ``_`` or ``.``; the batch audit of the root reports those.
-    """
-    Storage(spark).require(root, "Create the download folder first.")
-    columns = "path string, modificationTime timestamp, length bigint, content binary"
-    files = _file_stream(spark, columns, files_per_batch).format("binaryFile").load(join_path(root, "*", "*.zip"))
-    depth = Storage(spark).absolute(root).count("/") + 2
-    return files.where(F.regexp_count("path", F.lit("/")) == depth).select(
-        F.substring_index("path", "/", -2).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
-    )
 
-
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of several batches, for a backfill.
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A table of a data folder as a stream of several batches, for a backfill.
 
     A table with enough files is streamed where it lies. Any other is first split into files.
     """
-    rows = spark.read.schema(schema).parquet(path)
+    path, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
     if len(rows.inputFiles()) < batches:
         useful_tasks = math.ceil(Storage(spark).size_bytes(path) / batches / MIN_REPLAY_FILE_BYTES)
         file_count = batches * min(useful_tasks, spark.sparkContext.defaultParallelism)
         path = join_path(scratch_folder(spark, "replay"), "files")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count)).parquet(path)
-        rows = spark.read.schema(schema).parquet(path)
-    return watch_parquet(spark, path, schema, max(round(len(rows.inputFiles()) / batches), 1))
+        rows = spark.read.schema(rows.schema).parquet(path)
+    return watch_parquet(spark, path, rows.schema, max(round(len(rows.inputFiles()) / batches), 1))
+
+
+def _for_each_batch(stream: DataFrame, action: Callable[[DataFrame], None], interval: str | None) -> DataStreamWriter:
+    def scoped(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            action(batch)
 
+    writer = stream.writeStream.outputMode("update").foreachBatch(scoped)
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
-def follow(stream: DataFrame, job: IncrementalJob, folder: str, interval: str | None = None) -> StreamingQuery:
+
+def follow(stream: DataFrame, job: StreamJob, folder: str, interval: str | None = None) -> StreamingQuery:
     """Feed a stream to a job every ``interval``, or, without one, until all that has arrived is taken in.
 
-    Progress is kept in ``<folder>/_checkpoint``, from where the next start resumes.
+    Progress and state are kept in ``<folder>/_checkpoint``, from where the next start resumes.
     """
-    writer = job.narrow(stream).writeStream.foreachBatch(lambda batch, _: job.absorb(batch))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = _for_each_batch(job.changes(stream), job.absorb, interval)
     return writer.option("checkpointLocation", join_path(folder, "_checkpoint")).start()
 
 
-def catch_up(stream: DataFrame, job: IncrementalJob, folder: str) -> None:
+def catch_up(stream: DataFrame, job: StreamJob, folder: str) -> None:
     """Feed a job all that has arrived since its last run, and wait until it is done."""
     follow(stream, job, folder).awaitTermination()
+
+
+class ArchiveWatch:
+    """The ``<folder>/<name>.zip`` files that land under a root, as a stream of their locations.
+
+    The executors list the root, as they do for the batch jobs, and note what is new in
+    ``<folder>/arrivals``. So empty, oddly named and very large archives all arrive, and one that has
+    changed since, such as a download that was seen unfinished, arrives again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
+        self._spark = spark
+        self._root = root
+        self._arrivals = join_path(folder, "arrivals")
+
+    def look(self) -> None:
+        """Note the archives that are new or changed."""
+        with scratch_scope():
+            found = read_tree(self._spark, self._root).where(is_archive(F.col("file_path")))
+            if Storage(self._spark).exists(self._arrivals):
+                found = materialize(found.subtract(self._spark.read.schema(_ARRIVALS).parquet(self._arrivals)))
+                if found.isEmpty():
+                    return
+            found.write.mode("append").option("maxRecordsPerFile", _ARRIVALS_PER_FILE).parquet(self._arrivals)
+
+    def keep_looking(self, interval: str) -> StreamingQuery:
+        """Look again every ``interval``."""
+        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = _for_each_batch(ticks, lambda _: self.look(), interval)
+        return writer.option("checkpointLocation", scratch_folder(self._spark, "clock")).start()
+
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Look once, and return the stream of this and all later arrivals."""
+        self.look()
+        return watch_parquet(self._spark, self._arrivals, _ARRIVALS, files_per_batch)

@@ -1,109 +1,86 @@
 """A ledger table that follows the download folders."""
 
-from collections.abc import Iterator
-from typing import BinaryIO
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.money import or_zero, total
-from erario.functions.numbers import parse_year
-from erario.running import IncrementalJob, run_together
+from erario.functions.money import total
+from erario.operators.balance import broadcast_if_few, join_summary
+from erario.running import MergeJob
+from erario.schemas import CLASSIFIED_LEDGER
 from erario.sources import archives, extracts
-from erario.sources.file_tree import spread_by_bytes
-from erario.sources.scratch import materialized
-from erario.sources.sliced_table import SlicedTable, Slicing
-from erario.sources.storage import join_path
-from erario.sources.text_pieces import PIECE_COLUMNS, cut_stream
+from erario.sources.change_log import ChangeLog
+from erario.sources.file_tree import top_folder
+from erario.sources.scratch import materialize, scratch_folder
+from erario.sources.storage import Storage, join_path
+from erario.sources.text_pieces import text_pieces
 from erario.vocabulary import FUNCTION
 
-MEMBER = ["year", "member_name"]
-
-
-def _member_pieces(archive_path: str, file_path: str, content: BinaryIO) -> Iterator[tuple]:
-    """A member in pieces, so that no size has to fit in memory or be parsed by one task."""
-    member_name = file_path.partition("/")[2]
-    return ((archive_path, member_name, file_path, *piece) for piece in cut_stream(content, extracts.HEADER_LINE_NO))
+_DELIVERY = ["archive_path", "batch"]
 
 
-def _member_lines(tree: DataFrame, members: DataFrame, unpacked_bytes: int) -> DataFrame:
-    columns = f"archive_path string, member_name string, {PIECE_COLUMNS}"
-    pieces = archives.for_each_member(tree, members, _member_pieces, columns)
-    return extracts.extract_lines(spread_by_bytes(pieces, unpacked_bytes, "file_path", "piece_no"))
-
-
-def _latest_holders(claims: DataFrame) -> DataFrame:
-    holder = F.max(F.struct("archive_path", "delivery"))
-    return claims.groupBy(*MEMBER).agg(holder.alias("holder")).select(*MEMBER, "holder.*")
+def _extracts(entries: DataFrame) -> DataFrame:
+    """Each archive's last entry of every extract name, as a tree of drafts at ``<archive_path>/<member_name>``."""
+    last = F.max_by(F.struct("size_bytes", F.col("draft").alias("location")), "entry_no")
+    return (
+        entries.where(extracts.is_extract(F.concat_ws("/", "folder", "member_name")))
+        .groupBy("archive_path", "member_name")
+        .agg(F.concat_ws("/", "archive_path", "member_name").alias("file_path"), last.alias("last"))
+        .select("archive_path", "member_name", "file_path", "last.*")
+    )
 
 
-class ArchiveIngest(IncrementalJob):
+class ArchiveIngest(MergeJob):
     """Parses arriving archives into a ledger whose rows name the member and archive that they came from.
 
-    Each batch's rows form a slice of their own, a delivery, so the ledger grows by appending. A
-    register says which archive holds each member name and in which delivery. When an archive with
-    a greater path takes a name over, only the delivery of the displaced member is rewritten.
-
-    Attributes:
-        quarantine: Unreadable archives, rejected files and rejected lines, with reasons.
+    A batch is one write of its ledger rows, its rejects, and a claim for each archive and member. It
+    reads nothing that is stored. Reading settles the claims: an archive counts as last delivered, and
+    a name belongs to the greatest archive that holds it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._ledger = SlicedTable(spark, join_path(folder, "ledger"), Slicing("delivery", buckets=None))
-        self._register = SlicedTable(spark, join_path(folder, "members"), Slicing("member_name", buckets))
-        self.quarantine = SlicedTable(spark, join_path(folder, "quarantine"), Slicing("archive_path", buckets))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._log = ChangeLog(spark, join_path(folder, "deliveries"))
+        self._name_limit = Storage(spark).name_limit(folder)
 
     def absorb(self, tree: DataFrame) -> None:
-        """Take in a batch of downloaded files.
-
-        The register is written last, and a delivery is numbered by the register's updates. A batch
-        that is replayed after a stop thus finds its own half-finished work and replaces it.
-        """
-        delivery = self._register.update_count()
-        with materialized(archives.list_entries(tree)) as entries, materialized(self._winners(entries)) as winners:
-            unpacked_bytes, displaced = winners.agg(or_zero(F.sum("size_bytes")), F.collect_set("displaced")).first()
-            lines = _member_lines(tree, winners, unpacked_bytes)
-            run_together(
-                tree.sparkSession,
-                [lambda: self._store(winners, lines, delivery, displaced), lambda: self._reject(entries, lines)],
-            )
-            claims = winners.select(*MEMBER, "archive_path", F.lit(delivery).alias("delivery"))
-            self._register.merge(claims, _latest_holders)
+        """Take in a batch of downloaded files."""
+        spark = tree.sparkSession
+        entries = archives.list_entries(tree, Storage(spark).absolute(scratch_folder(spark, "members")))
+        members, fits = materialize(_extracts(entries)), archives.fits_store(F.col("member_name"), self._name_limit)
+        sources = {
+            "archive_path": F.substring_index("file_path", "/", 2),
+            "member_name": F.substring_index("file_path", "/", -1),
+        }
+        lines = extracts.extract_lines(text_pieces(members.where(fits), extracts.HEADER_LINE_NO).withColumns(sources))
+        refused = archives.unreadable_archives(entries).union(archives.unwritable_names(members.where(~fits)))
+        claims = entries.select("archive_path", "member_name", F.lit(True).alias("is_claim"))
+        self._log.append(
+            extracts.parsed_lines(lines, *sources)
+            .unionByName(refused.withColumn("archive_path", F.col("file_path")), allowMissingColumns=True)
+            .unionByName(claims, allowMissingColumns=True)
+        )
 
     def read(self) -> DataFrame:
         """The ledger as it stands."""
-        return self._ledger.read().drop("delivery")
-
-    def _winners(self, entries: DataFrame) -> DataFrame:
-        """The batch's extracts that no greater archive holds, each with the delivery that it displaces, if any."""
-        members = (
-            archives.winning_members(entries)
-            .where(extracts.is_extract(F.concat_ws("/", "folder", "member_name")))
-            .withColumn("year", parse_year(F.col("folder")))
-        )
-        if not self._register.exists():
-            return members.withColumn("displaced", F.lit(None).cast("int"))
-        holders = self._register.read(self._register.slices_of(members))
-        holders = holders.withColumnsRenamed({"archive_path": "holder", "delivery": "displaced"})
-        contested = members.join(holders, MEMBER, "left")
-        return contested.where(F.col("holder").isNull() | (F.col("archive_path") >= F.col("holder"))).drop("holder")
+        claims = self._log.read().where("is_claim").select(*_DELIVERY, "member_name")
+        holders = self._last_deliveries(claims).groupBy(top_folder("archive_path"), "member_name")
+        held = holders.agg(F.max(F.struct(*_DELIVERY)).alias("holder")).select("holder.*", "member_name")
+        lost = broadcast_if_few(claims.dropna().join(held, claims.columns, "left_anti"))
+        rows = self._log.read().where(F.isnull("is_claim") & F.isnull("reason"))
+        kept = rows.join(lost, claims.columns, "left_anti")
+        return kept.select("archive_path", "member_name", *CLASSIFIED_LEDGER.names)
 
-    def _store(self, winners: DataFrame, lines: DataFrame, delivery: int, displaced: list[int]) -> None:
-        touched = [delivery, *displaced]
-        rows = extracts.ledger_rows(lines, "archive_path", "member_name").withColumn("delivery", F.lit(delivery))
-        if self._ledger.exists():
-            rows = rows.unionByName(self._ledger.read(touched).join(winners, MEMBER, "left_anti"))
-        self._ledger.replace(rows, touched)
+    def quarantine(self) -> DataFrame:
+        """Unreadable archives, unwritable names, rejected files and rejected lines, with reasons."""
+        return extracts.rejects_of(self._last_deliveries(self._log.read()), "archive_path")
 
-    def _reject(self, entries: DataFrame, lines: DataFrame) -> None:
-        unreadable = archives.unreadable_archives(entries).withColumnRenamed("file_path", "archive_path")
-        rejected = extracts.rejected_lines(lines, "archive_path").unionByName(unreadable, allowMissingColumns=True)
-        self.quarantine.merge(rejected, lambda rows: rows.distinct(), self.quarantine.slices_of(entries))
+    def _last_deliveries(self, rows: DataFrame) -> DataFrame:
+        last = self._log.read().where("is_claim").groupBy("archive_path").agg(F.max("batch").alias("batch"))
+        return join_summary(rows, last, _DELIVERY, "left_semi")
 
 
 def member_summary(ledger: DataFrame) -> DataFrame:
     """What each member contributes to an ingested ledger, with a control total."""
-    return ledger.groupBy(*MEMBER, "archive_path").agg(
+    return ledger.groupBy("year", "member_name", "archive_path").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("entity").alias("entity_count"),
         F.count_if(F.col("account_kind") == FUNCTION).alias("function_rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.sources.scratch import scratch_folder
-from erario.sources.tables import SCHEMAS, read_ledger, suitable_buckets, table_path
+from erario.sources.tables import read_ledger
 from erario.streaming.alerts import RestatementAlerts
 from erario.streaming.coverage import CoverageTracker
 from erario.streaming.feeds import catch_up, replay
@@ -12,47 +12,43 @@ from erario.streaming.rates import RateTracker
 from erario.streaming.volume import VolumeTracker
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each archive member has put into the ledger once all downloads have been ingested."""
     folder = scratch_folder(spark, "ingest")
-    job = ArchiveIngest(spark, folder, suitable_buckets(spark, data_dir, "archive_files"))
-    catch_up(_replayed(spark, data_dir, "archive_files"), job, folder)
+    job = ArchiveIngest(spark, folder)
+    catch_up(replay(spark, data_dir, "archive_files"), job, folder)
     return member_summary(job.read())
 
 
 def stream_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and the reference year once all late filings have arrived."""
     folder = scratch_folder(spark, "coverage")
-    job = CoverageTracker(spark, folder, suitable_buckets(spark, data_dir, "late_filings"))
+    job = CoverageTracker(spark, folder)
     job.start_from(read_ledger(spark, data_dir))
-    catch_up(_replayed(spark, data_dir, "late_filings"), job, folder)
+    catch_up(replay(spark, data_dir, "late_filings"), job, folder)
     return job.read()
 
 
 def stream_execution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The execution rates of the filings in force once all have arrived."""
     folder = scratch_folder(spark, "rates")
-    job = RateTracker(spark, folder, suitable_buckets(spark, data_dir, "late_filings"))
-    catch_up(_replayed(spark, data_dir, "late_filings"), job, folder)
+    job = RateTracker(spark, folder)
+    catch_up(replay(spark, data_dir, "late_filings"), job, folder)
     return job.read()
 
 
 def stream_daily_filing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, filings and delays per day of signing once all filings have arrived."""
     folder = scratch_folder(spark, "volume")
-    job = VolumeTracker(spark, folder, suitable_buckets(spark, data_dir, "late_filings"))
-    catch_up(_replayed(spark, data_dir, "late_filings"), job, folder)
+    job = VolumeTracker(spark, folder)
+    catch_up(replay(spark, data_dir, "late_filings"), job, folder)
     return job.read()
 
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings that move a function's published payments by more than 10%."""
     folder = scratch_folder(spark, "alerts")
-    job = RestatementAlerts(spark, folder, suitable_buckets(spark, data_dir, "late_filings"))
+    job = RestatementAlerts(spark, folder)
     job.start_from(read_ledger(spark, data_dir))
-    catch_up(_replayed(spark, data_dir, "late_filings"), job, folder)
+    catch_up(replay(spark, data_dir, "late_filings"), job, folder)
     return job.read()

@@ -4,35 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.filings import versions
-from erario.functions.money import rounded_percentage
+from erario.functions.money import rounded_percentage, stage_total
 from erario.operators.cells import STATEMENT, with_function_code
-from erario.operators.ledger import pair_stages
-from erario.running import IncrementalJob
-from erario.sources.sliced_table import SlicedTable
+from erario.running import StreamJob
+from erario.sources.change_log import ChangeLog, newest_rows
 from erario.sources.storage import join_path
+from erario.vocabulary import COMMITTED, PAID
 
+_FILED_FUNCTION = [*versions.FILING, "function_code"]
 
-class RateTracker(IncrementalJob):
-    """Remembers the committed and paid function lines of the filings in force, and keeps their rates.
 
-    Lines of a superseded filing are forgotten, and so is the rate of a function that its successor lacks.
+class RateTracker(StreamJob):
+    """Keeps the sums and the rate of each filing's functions, and shows those of the filings in force.
+
+    A function that a newer filing lacks thus disappears with the filing that had it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
-        self._lines = SlicedTable(spark, join_path(folder, "lines"), versions.by_entity(buckets))
-        self._rates = SlicedTable(spark, join_path(folder, "rates"), self._lines.slicing)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._rates = ChangeLog(spark, join_path(folder, "rates"))
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The committed and paid function lines."""
-        return versions.execution_lines(rows, "account")
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The new sums of each function that gains a line."""
+        lines = with_function_code(versions.execution_lines(rows, "account")).drop("account").dropDuplicates()
+        return lines.groupBy(*_FILED_FUNCTION).agg(
+            stage_total(COMMITTED).alias("committed"),
+            stage_total(PAID).alias("paid"),
+            (F.bool_or(F.col("stage") == COMMITTED) & F.bool_or(F.col("stage") == PAID)).alias("is_paired"),
+        )
 
-    def absorb(self, lines: DataFrame) -> None:
-        """Keep the lines in force and upsert their rates."""
-        touched = self._lines.merge(lines, versions.lines_in_force)
-        pairs = pair_stages(with_function_code(self._lines.read(touched)), [*STATEMENT, "function_code", "filing_id"])
-        rates = pairs.withColumn("execution_pct", rounded_percentage(F.col("paid"), F.col("committed")))
-        self._rates.replace(rates, touched)
+    def absorb(self, sums: DataFrame) -> None:
+        """Record the new rates."""
+        self._rates.append(sums.withColumn("execution_pct", rounded_percentage(F.col("paid"), F.col("committed"))))
 
     def read(self) -> DataFrame:
         """The rates as they stand."""
-        return self._rates.read()
+        stored = self._rates.read()
+        paired = newest_rows(stored, _FILED_FUNCTION).where("is_paired")
+        in_force = versions.lines_of(paired, versions.latest_filings(stored))
+        return in_force.select(*STATEMENT, "function_code", "filing_id", "committed", "paid", "execution_pct")

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filings.versions import line_as_bit
-from erario.running import IncrementalJob
-from erario.sources.sliced_table import SlicedTable, Slicing
+from erario.filings.versions import LINE
+from erario.operators.balance import broadcast_if_few
+from erario.running import StreamJob
+from erario.sources.change_log import ChangeLog, newest_rows
 from erario.sources.storage import join_path
 
 DAY = ["day_start", "year"]
@@ -24,53 +25,37 @@ def _utc_midnight(instant: str) -> Column:
     return F.timestamp_micros(microseconds - F.pmod(microseconds, F.lit(_microseconds(timedelta(days=1)))))
 
 
-def _merge_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy(*DAY, "filing_id", "line_block").agg(
-        F.bit_or("line_bits").alias("line_bits"),
-        F.bool_or("is_delayed").alias("is_delayed"),
-        F.max("received_at").alias("received_at"),
-    )
+class VolumeTracker(StreamJob):
+    """Keeps exact daily counts, and corrects a day whenever more of its lines arrive."""
 
-
-def _daily_figures(blocks: DataFrame) -> DataFrame:
-    filings = blocks.groupBy(*DAY, "filing_id").agg(
-        F.sum(F.bit_count("line_bits")).alias("line_count"),
-        F.bool_or("is_delayed").alias("is_delayed"),
-        F.max("received_at").alias("received_at"),
-    )
-    return filings.groupBy(*DAY).agg(
-        F.sum("line_count").alias("line_count"),
-        F.count("*").alias("filing_count"),
-        F.count_if("is_delayed").alias("delayed_filings"),
-        F.max("received_at").alias("last_received_at"),
-    )
-
-
-class VolumeTracker(IncrementalJob):
-    """Keeps exact daily counts, and corrects a day whenever more of its lines arrive. A line seen takes one bit."""
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, max_delay: timedelta = MAX_DELAY) -> None:
-        self._seen = SlicedTable(spark, join_path(folder, "seen"), Slicing("day_start", buckets))
-        self._days = SlicedTable(spark, join_path(folder, "days"), self._seen.slicing)
+    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = MAX_DELAY) -> None:
+        self._filings = ChangeLog(spark, join_path(folder, "filings"))
+        self._days = ChangeLog(spark, join_path(folder, "days"))
         self._max_delay = max_delay
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Each line's number and times."""
-        delay = F.unix_micros("received_at") - F.unix_micros("filed_at")
-        return rows.select(
-            _utc_midnight("filed_at").alias("day_start"),
-            "year",
-            "filing_id",
-            *line_as_bit(),
-            (delay > _microseconds(self._max_delay)).alias("is_delayed"),
-            "received_at",
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The new figures of each filing that gains a line. State is kept by filing, so a crowded day is no hot key."""
+        is_delayed = F.unix_micros("received_at") - F.unix_micros("filed_at") > _microseconds(self._max_delay)
+        lines = rows.select(*LINE, "year", "filed_at", "received_at").dropDuplicates(LINE)
+        return lines.groupBy(_utc_midnight("filed_at").alias("day_start"), "year", "filing_id").agg(
+            F.count("*").alias("line_count"),
+            F.bool_or(is_delayed).alias("is_delayed"),
+            F.max("received_at").alias("received_at"),
         )
 
-    def absorb(self, blocks: DataFrame) -> None:
-        """Record the lines and recount their days."""
-        touched = self._seen.merge(blocks, _merge_blocks)
-        self._days.replace(_daily_figures(self._seen.read(touched)), touched)
+    def absorb(self, filings: DataFrame) -> None:
+        """Record the filings and add up their days again."""
+        days = broadcast_if_few(self._filings.append(filings).select(*DAY).distinct())
+        current = newest_rows(self._filings.read().join(days, DAY, "left_semi"), [*DAY, "filing_id"])
+        self._days.append(
+            current.groupBy(*DAY).agg(
+                F.sum("line_count").alias("line_count"),
+                F.count("*").alias("filing_count"),
+                F.count_if("is_delayed").alias("delayed_filings"),
+                F.max("received_at").alias("last_received_at"),
+            )
+        )
 
     def read(self) -> DataFrame:
         """The figures as they stand, one row per UTC day of signing and budget year."""
-        return self._days.read()
+        return newest_rows(self._days.read(), DAY)

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from erario.session import build_session
 from tests.support import messy
+from tests.support.compare import physical_plan
 from tests.support.tables import write_data_folder
 
 
@@ -57,3 +58,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows, apart from one year folder that holds nothing to read."""
     note = messy.tree_rows({"2020/note.txt": b"", "2020/broken.zip": b""})
     return write_data_folder(tmp_path_factory.mktemp("empty"), extract_files=note, archive_files=note)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of everything that is written from now on."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

@@ -106,6 +106,8 @@ def extract_files() -> dict[str, bytes]:
         "2020/b.csv": extract(*odd_lines, ending="\r\n", year=1999) + record().encode("latin-1") + b"\r",
         "2020/_hidden.csv": extract(record("Town H")),
         "2021/copy of hidden.csv": extract(record("Town H")),
+        "2021/copy of the copy.csv": extract(record("Town H")),
+        "2021/also empty.csv": b"",
         "2021/A: first.csv": b"",
         "2021/reordered.csv": extract("5,5;12 - Educação;x;Town I;ignored;", "6", header=reordered, year=2021),
         "2021/no_account.csv": extract(record(), header=HEADER.replace("Conta;", "conta;")),
@@ -166,6 +168,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     presence = {2017: 0.2, 2019: 0.8, 2020: 0.8, 2021: 0.9, 2022: 0.9, 2023: 0.9, 2024: 0.9, 2025: 0.15}
     statements = [(code, year) for code in CODES for year, share in presence.items() if chance.random() < share]
     names = {"10": "Saúde", "12": "Ensino", "04": "Gestão", "13": "Cultura"}
+    prices = {2019: 90, 2020: 100, 2021: 125, 2022: 0, 2023: None, 2024: 160}
     return {
         "ledger": [row for code, year in statements for row in _statement(chance, code, year)]
         + [ledger_row(None, 2015, entity=None)],
@@ -177,4 +180,5 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             for code in [*CODES[:-3], 77]
         ],
         "budget_functions": [{"function_code": code, "function_name": name} for code, name in names.items()],
+        "price_index": [{"year": year, "index": index} for year, index in prices.items()],
     }

@@ -39,9 +39,14 @@ def ledger_row(code: int | None = 1, year: int = 2024, stage=PAID, account=HEALT
     } | others
 
 
-def filing(filing_id: int, day: float, rows: Iterable[dict], delay_days: float = 0) -> list[dict]:
+def day(number: float) -> datetime:
+    """The instant so many days into 2026."""
+    return NEW_YEAR + timedelta(days=number)
+
+
+def filing(filing_id: int, signed_on: float, rows: Iterable[dict], delay_days: float = 0) -> list[dict]:
     """Ledger rows as the numbered lines of a filing that was signed on the given day of 2026."""
-    filed_at = NEW_YEAR + timedelta(days=day)
+    filed_at = day(signed_on)
     stamps = {"filing_id": filing_id, "filed_at": filed_at, "received_at": filed_at + timedelta(days=delay_days)}
     return [row | stamps | {"line_no": line_no} for line_no, row in enumerate(rows, 1)]
 

@@ -2,20 +2,27 @@
 
 import hashlib
 import os
+import zipfile
 from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 
 from erario.audits import deliveries
+from erario.cli import main
 from erario.errors import MissingInputError
 from erario.plans import unpack
+from erario.plans.chain import Chain
 from erario.plans.unpack import unpack_archives
+from erario.sources import archives, file_tree
+from erario.sources.catalog import unique_table_name
 from erario.sources.file_tree import read_tree
+from erario.sources.storage import OwnFolder
 from erario.sources.tables import table_path
+from erario.streaming.ingest import ArchiveIngest
 from tests.support import messy, plain_ingest
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import archive, files_under, table_files, write_tree
+from tests.support.tables import archive, extract, files_under, record, table_files, write_tree
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "real folder"])
@@ -82,34 +89,97 @@ def test_a_rerun_repairs_a_damaged_file(spark, tmp_path):
 
 
 def test_a_worker_that_dies_in_mid_file_leaves_nothing_behind(spark, tmp_path, monkeypatch):
-    write_member, deaths = unpack._write_member, write_tree(tmp_path / "deaths", {})
+    chunks, deaths = archives._chunks, write_tree(tmp_path / "deaths", {})
 
-    def write_or_die(output, staging, archive_path, path, content):
-        read = content.read
+    def read_or_die(zipped, entry):
+        if TaskContext.get().attemptNumber() == 0:
+            yield b"wh"
+            os.mkdir(f"{deaths}/{os.getpid()}")
+            os._exit(1)
+        yield from chunks(zipped, entry)
 
-        def read_or_die(size):
-            if content.tell() and TaskContext.get().attemptNumber() == 0:
-                os.mkdir(f"{deaths}/{os.getpid()}")
-                os._exit(1)
-            return read(2)
-
-        content.read = read_or_die
-        return write_member(output, staging, archive_path, path, content)
-
-    monkeypatch.setattr(unpack, "_write_member", write_or_die)
+    monkeypatch.setattr(archives, "_chunks", read_or_die)
     root = write_tree(tmp_path / "in", {"2020/a.zip": archive(("a.csv", b"whole"))})
-    result = unpack_archives(spark, root, str(tmp_path / "out"))
+    result = unpack_archives(spark, root, str(tmp_path / "work" / "out"))
     assert len(os.listdir(deaths)) == result.files.count() == 1
-    assert files_under(tmp_path / "out") == {"2020/a.csv": b"whole"}
+    assert files_under(tmp_path / "work") == {"out/2020/a.csv": b"whole"}
+
+
+def test_a_killed_job_leaves_no_draft_in_the_output(spark, tmp_path, monkeypatch):
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    root, output = write_tree(tmp_path / "in", {"2020/a.zip": archive(("a.csv", b"whole"))}), tmp_path / "work" / "out"
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(unpack, "_promoted", killed)
+        patch.setattr(OwnFolder, "remove", killed)
+        unpack_archives(spark, root, str(output))
+    assert list(files_under(output.parent).values()) == [b"whole"] and files_under(output) == {}
+    unpack_archives(spark, root, str(output))
+    assert files_under(output) == {"2020/a.csv": b"whole"}
 
 
-def test_names_that_no_file_system_can_hold_are_reported(spark, tmp_path):
-    members = [("notes", b"a file"), ("notes/a.txt", b"needs a folder"), ("x" * 300, b"too long")]
-    root = write_tree(tmp_path / "in", {"2020/a.zip": archive(*members)})
-    result = unpack_archives(spark, root, str(tmp_path / "out"))
-    assert files_under(tmp_path / "out") == {"2020/notes/a.txt": b"needs a folder"}
-    expected = [("2020/a.zip", "unwritable_name", name) for name in ("notes", "x" * 300)]
-    assert sorted(rows_of(result.rejected)) == expected
+def test_promoting_a_draft_twice_is_harmless_and_a_refused_name_is_no_error(tmp_path):
+    draft = f"file:{write_tree(tmp_path, {'draft': b'whole'})}/draft"
+    assert not unpack._promote(draft, f"file:{tmp_path}/{'deep/' * 1000}a.csv")
+    assert all(unpack._promote(draft, f"file:{tmp_path}/2020/a.csv") for _ in range(2))
+    assert (tmp_path / "2020/a.csv").read_bytes() == b"whole"
+
+
+def test_unpacking_manifest_chain_and_watcher_agree_on_awkward_names(spark, tmp_path):
+    too_long, deep = "y" * 260 + ".csv", ("z" * 200 + "/") * 16 + "a.txt"
+    names = ["ok.csv", "x.csv", "x.csv/note.txt", too_long, deep]
+    files = {f"2020/{name}.zip": archive((f"{name}.csv", extract(record(name)))) for name in ("_b", ".c")} | {
+        "2020/a.zip": archive(*((name, extract(record(name))) for name in names)),
+        "2020/empty.zip": b"",
+        ".staging-1/a.zip": archive(("a.txt", b"")),
+    }
+    root, output, live = write_tree(tmp_path / "in", files), tmp_path / "out", str(tmp_path / "live")
+    chain = Chain(spark, str(output), unique_table_name())
+    chain.unpack(root)
+    chain.consolidate()
+    chain.load()
+    assert main(["watch", root, "--output", live]) == 0
+
+    written = {f"2020/{name}" for name in ("ok.csv", "x.csv", deep, "_b.csv", ".c.csv")} | {".staging-1/a.txt"}
+    assert files_under(output / "extracts").keys() == written
+    manifest = deliveries.archive_manifest(read_tree(spark, root))
+    assert dict(manifest.select("folder", "file_count").collect()) == {"2020": 5, ".staging-1": 1}
+    for ledger in (spark.table(chain.table), ArchiveIngest(spark, live).read()):
+        assert sorted(row.entity for row in ledger.collect()) == [".c", "_b", "ok.csv", "x.csv"]
+    quarantines = spark.read.parquet(str(output / "quarantine/archives")), ArchiveIngest(spark, live).quarantine()
+    batch, streamed = ({(row.file_path, row.reason, row.detail) for row in each.collect()} for each in quarantines)
+    assert len(streamed) == 2 and batch - streamed == {("2020/a.zip", "unwritable_name", "x.csv/note.txt")}
+
+
+def test_a_large_archive_is_inflated_by_several_tasks_and_condemned_by_any(spark, tmp_path, monkeypatch):
+    def sign_with_task(chunks, _):
+        return len(b"".join(chunks)), str(TaskContext.get().partitionId()), None
+
+    monkeypatch.setattr(archives, "_inflate", sign_with_task)
+    sound = archive(*((f"{n}.csv", b"%05d" % n * 2000) for n in range(100)), compression=zipfile.ZIP_STORED)
+    damaged = sound.replace(b"0007700077", b"?" * 10, 1)
+    root = write_tree(tmp_path, {"2020/sound.zip": sound, "2020/damaged.zip": damaged})
+    entries = archives.list_entries(read_tree(spark, root), part_bytes=100_000).collect()
+    members = [row for row in entries if row.member_name]
+    assert sorted((row.archive_path, row.entry_no) for row in members) == [("2020/sound.zip", n) for n in range(100)]
+    assert len({row.sha256 for row in members}) > 1
+    assert [row.archive_path for row in entries if row.error] == ["2020/damaged.zip"] and len(entries) == 102
+
+
+def test_the_bytes_of_a_table_of_archives_are_read_once_and_never_shuffled(spark, messy_dir, tmp_path, written_plans):
+    unpack_archives(spark, table_path(messy_dir, "archive_files"), str(tmp_path / "out"))
+    (plan,) = (plan for plan in written_plans if "content#" in plan)
+    assert "Exchange" not in plan
+
+
+def test_a_large_folder_is_listed_a_little_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "_LISTED_AT_ONCE", 10)
+    root = write_tree(tmp_path, {f"2020/{number}.zip": b"" for number in range(50)})
+    listing = file_tree._descend(f"file:{root}", 1, "2020/", None, None)
+    next(listing)
+    write_tree(tmp_path, {f"2020/{number}.zip": b"grown" for number in range(50)})
+    assert Counter(size for *_, size in listing) == {0: 9, 5: 40}
 
 
 def test_a_missing_root_fails_but_an_empty_one_does_not(spark, tmp_path):

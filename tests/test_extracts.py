@@ -80,12 +80,17 @@ def test_layout_audit(spark, delivery):
     assert_same_rows(rows_of(deliveries.extract_layout_audit(read_tree(spark, root))), expected)
 
 
-def test_copies_are_traced_to_the_smallest_path(spark, delivery):
+def test_copies_that_add_rows_are_traced_to_the_smallest_path_of_their_year(spark, delivery):
     root, files = delivery
     alike = defaultdict(list)
     for path in sorted(filter(plain_ingest.is_extract, files)):
-        alike[hashlib.sha256(files[path]).hexdigest()].append(path)
-    expected = [(path, paths[0], len(paths), digest) for digest, paths in alike.items() for path in paths[1:]]
+        alike[path[:4], hashlib.sha256(files[path]).hexdigest()].append(path)
+    expected = [
+        (path, paths[0], len(paths), digest, len(rows))
+        for (_, digest), paths in alike.items()
+        for path in paths[1:]
+        if (rows := plain_ingest.ledger({path: files[path]}))
+    ]
     assert expected
     assert_same_rows(rows_of(deliveries.duplicate_extract_files(read_tree(spark, root))), expected)
 

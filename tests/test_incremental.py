@@ -1,6 +1,7 @@
 """Tables that are kept current end up the same whatever the batches, their order, repeats and stops."""
 
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,85 +15,114 @@ from erario.filings.ranking import StoredRanking
 from erario.indicators.figures import ranking_moves
 from erario.schemas import CLASSIFIED_LEDGER, FILE_TREE, FILINGS
 from erario.settings import ReportSettings
-from erario.sources.journal import Journal
+from erario.sources.change_log import ChangeLog
 from erario.sources.tables import read_ledger
 from erario.sql_definitions import sql_definition
 from erario.streaming import queries
 from erario.streaming.alerts import RestatementAlerts
 from erario.streaming.coverage import CoverageTracker
-from erario.streaming.feeds import catch_up, watch_archives, watch_parquet
+from erario.streaming.feeds import ArchiveWatch, catch_up, watch_parquet
 from erario.streaming.ingest import ArchiveIngest
 from erario.streaming.rates import RateTracker
 from erario.streaming.volume import VolumeTracker
 from erario.vocabulary import COMMITTED
 from tests.support import messy, plain_ingest
-from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import (
     EDUCATION,
     archive,
     arrow_table,
+    day,
     extract,
     filing,
     filings_frame,
     ledger_frame,
     ledger_row,
     record,
+    session_settings,
     table_files,
     table_rows,
     write_tree,
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_state_stores(spark):
+    """Each shuffle partition is a state store that every run has to open."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(scope="module")
-def batches(spark, messy_dir):
+def batches(messy_dir):
     """The messy filings in overlapping batches that split filings and bring the newest first."""
     lines = sorted(table_rows(messy_dir, "late_filings"), key=lambda line: line["filed_at"], reverse=True)
     half = len(lines) // 2
-    return [filings_frame(spark, part) for part in (lines[:half:2], lines[half:], lines[: half + 100])]
+    return [lines[:half:2], lines[half:], lines[: half + 100]]
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """Where the job under test keeps its tables."""
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def feed(spark, tmp_path, folder):
+    """Land filed lines, if any, as a file that looks older than the last, and run a job on all that has landed."""
+    landing = Path(write_tree(tmp_path / "landing", {}))
+
+    def land_and_run(job, lines=()):
+        if lines:
+            path = landing / f"{len(os.listdir(landing))}.parquet"
+            pq.write_table(arrow_table(lines, FILINGS), path)
+            os.utime(path, (0, 1.7e9 - len(os.listdir(landing)) * 1e8))
+        catch_up(watch_parquet(spark, str(landing), FILINGS), job, folder)
+        return job
+
+    return land_and_run
 
 
 @pytest.fixture
-def stop_at_commit(monkeypatch):
-    """Make the next commit to the named table fail once, as a stopped job would."""
+def stop_before_commit(monkeypatch):
+    """Make the next batch of any table stop once its files are written, but before they are marked complete."""
 
-    def arm(table_name):
-        add = Journal.add
+    def arm():
+        append = ChangeLog.append
 
-        def failing_add(journal, after, content):
-            if f"/{table_name}/" in journal._folder:
-                monkeypatch.setattr(Journal, "add", add)
-                raise InterruptedError("stopped")
-            return add(journal, after, content)
+        def failing_append(log, rows):
+            monkeypatch.setattr(ChangeLog, "append", append)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(log._path(log.batch_count() + 1))
+            raise InterruptedError("stopped")
 
-        monkeypatch.setattr(Journal, "add", failing_add)
+        monkeypatch.setattr(ChangeLog, "append", failing_append)
 
     return arm
 
 
-def test_the_merged_ledger_does_not_depend_on_the_batches(spark, messy_dir, batches, tmp_path):
+def test_the_merged_ledger_does_not_depend_on_the_batches(spark, messy_dir, batches, folder):
     with pytest.raises(MissingInputError):
-        StoredLedger(spark, str(tmp_path)).apply(batches[0])
-    StoredLedger(spark, str(tmp_path), buckets=2).load(read_ledger(spark, messy_dir))
+        StoredLedger(spark, folder).apply(filings_frame(spark, batches[0]))
+    StoredLedger(spark, folder).load(read_ledger(spark, messy_dir))
     for batch in batches:
-        stored = StoredLedger(spark, str(tmp_path), buckets=2)
-        stored.apply(batch)
-        if batch is batches[0]:
-            stored.compact()
-
-    assert_matches_sql(stored.read(), sql_definition("merge_late_filings"), messy_dir)
-    stored.compact()
-    assert "Join" not in physical_plan(stored.read())
+        stored = StoredLedger(spark, folder)
+        stored.apply(filings_frame(spark, batch))
     assert_matches_sql(stored.read(), sql_definition("merge_late_filings"), messy_dir)
     uncoded = "SELECT DISTINCT * FROM late_filings WHERE entity_code IS NULL"
-    assert_matches_sql(stored.quarantine.read(), uncoded, messy_dir)
+    assert_matches_sql(stored.quarantine(), uncoded, messy_dir)
+
+    compacted = stored.compact_into(f"{folder}-compacted")
+    compacted.apply(filings_frame(spark, batches[1]))
+    assert_matches_sql(compacted.read(), sql_definition("merge_late_filings"), messy_dir)
 
 
-def test_the_refreshed_ranking_does_not_depend_on_the_batches(spark, messy_dir, batches, tmp_path):
-    ranking = StoredRanking(spark, str(tmp_path), buckets=2)
+def test_the_refreshed_ranking_does_not_depend_on_the_batches(spark, messy_dir, batches, folder):
+    ranking = StoredRanking(spark, folder)
     ranking.load(read_ledger(spark, messy_dir))
     before = ranking.read()
     for batch in batches:
-        ranking.apply(batch)
+        ranking.apply(filings_frame(spark, batch))
     moves = ranking_moves(before, ranking.read())
     assert_matches_sql(moves, sql_definition("refresh_ranking_after_filings"), messy_dir)
 
@@ -107,56 +137,85 @@ def test_the_refreshed_ranking_does_not_depend_on_the_batches(spark, messy_dir,
         (RestatementAlerts, "stream_restatement_alerts"),
     ],
 )
-def test_tracked_tables_do_not_depend_on_batches_or_restarts(spark, messy_dir, batches, tmp_path, job_type, definition):
+def test_tracked_tables_do_not_depend_on_batches_or_restarts(
+    spark, messy_dir, batches, folder, feed, job_type, definition
+):
     for batch in batches:
-        job = job_type(spark, str(tmp_path), buckets=2)
+        job = job_type(spark, folder)
         if hasattr(job, "start_from"):
             job.start_from(read_ledger(spark, messy_dir))
-        job.apply(batch)
+        feed(job, batch)
     assert_matches_sql(job.read(), sql_definition(definition), messy_dir)
 
 
-def test_a_stream_stopped_between_its_two_tables_resumes_without_loss(spark, tmp_path, stop_at_commit):
-    landing, folder = Path(write_tree(tmp_path / "landing", {})), str(tmp_path / "job")
-
-    def land_and_run(name, lines):
-        if lines:
-            pq.write_table(arrow_table(lines, FILINGS), landing / name)
-            os.utime(landing / name, (0, 1.7e9 - len(os.listdir(landing)) * 1e8))
-        catch_up(watch_parquet(spark, str(landing), FILINGS), job := RateTracker(spark, folder), folder)
+@pytest.mark.parametrize(
+    "job_type",
+    [StoredLedger, StoredRanking, FilingHistory, CoverageTracker, RateTracker, VolumeTracker, RestatementAlerts],
+)
+def test_a_batch_writes_no_more_on_ten_times_the_state_and_leaves_no_scratch(spark, folder, feed, job_type):
+    def statement(code, paid):
+        name = f"Town {code} paying {paid}"
+        return [ledger_row(code, stage=COMMITTED, amount=4, entity=name), ledger_row(code, amount=paid, entity=name)]
+
+    def rows_written(codes):
+        before = set(Path(folder).rglob("*.parquet"))
+        feed(job, [line for code in codes for line in filing(code, code % 5, statement(code, 3))])
+        return sum(pq.read_metadata(path).num_rows for path in set(Path(folder).rglob("*.parquet")) - before)
+
+    job = job_type(spark, folder)
+    ledger = ledger_frame(spark, [row for code in range(1100) for row in statement(code, 1)])
+    for start in {"load", "start_from"} & set(dir(job)):
+        getattr(job, start)(ledger)
+    scratch = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    first, _, last = (rows_written(codes) for codes in (range(100), range(100, 1000), range(1000, 1100)))
+    assert 0 < last == first
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == scratch
+
+
+def test_a_stream_stopped_in_mid_write_resumes_without_loss(spark, folder, feed, stop_before_commit):
+    def rates(job):
         return sorted(rows_of(job.read().select("function_code", "filing_id", "execution_pct")))
 
     health = [ledger_row(stage=COMMITTED, amount=4), ledger_row()]
     education = [row | {"account": EDUCATION} for row in health]
-    assert land_and_run("a.parquet", filing(9, 1, health + education)) == [("10", 9, 25.0), ("12", 9, 25.0)]
+    feed(RateTracker(spark, folder), filing(9, 1, health + education))
 
-    stop_at_commit("rates")
+    stop_before_commit()
     with pytest.raises(StreamingQueryException, match="stopped"):
-        land_and_run("b.parquet", filing(2, 5, [*health, ledger_row()]))
-    assert land_and_run("nothing new", []) == [("10", 2, 50.0)]
+        feed(RateTracker(spark, folder), filing(2, 5, [*health, ledger_row()]))
+    assert rates(RateTracker(spark, folder)) == [("10", 9, 25.0), ("12", 9, 25.0)]
+    assert rates(feed(RateTracker(spark, folder))) == [("10", 2, 50.0)]
 
 
-def test_an_alert_is_withdrawn_when_the_rest_of_its_filing_arrives(spark, tmp_path):
-    alerts = RestatementAlerts(spark, str(tmp_path))
+def test_a_late_older_version_is_slotted_into_the_history(spark, folder, feed):
+    history = feed(FilingHistory(spark, folder), filing(5, 1, [ledger_row()]) + filing(3, 9, [ledger_row(amount=None)]))
+    feed(history, filing(2, 9, [ledger_row(amount=2), ledger_row(amount=2), ledger_row(stage=COMMITTED)]) * 2)
+    assert sorted(rows_of(history.read())) == [
+        (1, 2024, 1, 5, day(1), day(9), False, 1, 1),
+        (1, 2024, 2, 2, day(9), day(9), False, 3, 4),
+        (1, 2024, 3, 3, day(9), None, True, 1, None),
+    ]
+
+
+def test_an_alert_is_withdrawn_when_the_rest_of_its_filing_arrives(spark, folder, feed):
+    alerts = RestatementAlerts(spark, folder)
     alerts.start_from(ledger_frame(spark, [ledger_row(amount=100)]))
     first, second = filing(1, 0, [ledger_row(amount=60), ledger_row(amount=50)])
-    alerts.apply(filings_frame(spark, [first]))
-    assert [row.change_pct for row in alerts.read().collect()] == [-40]
-    alerts.apply(filings_frame(spark, [second]))
-    assert alerts.read().isEmpty()
+    assert [row.change_pct for row in feed(alerts, [first]).read().collect()] == [-40]
+    assert feed(alerts, [second]).read().isEmpty()
 
 
-def test_the_reference_year_moves_when_a_newer_year_becomes_complete(spark, tmp_path):
-    tracker = CoverageTracker(spark, str(tmp_path), settings=ReportSettings(min_entities=2))
+def test_the_reference_year_moves_when_a_newer_year_becomes_complete(spark, folder, feed):
+    tracker = CoverageTracker(spark, folder, ReportSettings(min_entities=2))
     tracker.start_from(ledger_frame(spark, [ledger_row(1), ledger_row(2), ledger_row(1, 2025)]))
     assert sorted(rows_of(tracker.read())) == [(2024, 2, 0, True, True), (2025, 1, 0, False, False)]
-    tracker.apply(filings_frame(spark, filing(1, 0, [ledger_row(1, 2025), ledger_row(2, 2025)])))
+    feed(tracker, filing(1, 0, [ledger_row(1, 2025), ledger_row(2, 2025)]))
     assert sorted(rows_of(tracker.read())) == [(2024, 2, 0, True, False), (2025, 2, 1, True, True)]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
-def test_replayed_archives_give_the_members_of_a_plain_unpacking(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
+def test_replayed_archives_give_the_members_of_a_plain_unpacking(spark, request, data):
+    data_dir = request.getfixturevalue(data)
     expected = []
     for path, member in plain_ingest.unpack(table_files(data_dir, "archive_files")).items():
         if rows := plain_ingest.ledger({path: member.content}):
@@ -168,33 +227,46 @@ def test_replayed_archives_give_the_members_of_a_plain_unpacking(spark, request,
 
 
 @pytest.mark.parametrize("winners_first", [False, True])
-def test_the_greatest_archive_wins_whenever_it_lands(spark, tmp_path, winners_first):
-    files, root, folder = messy.archive_files(), tmp_path / "down loads", str(tmp_path / "job")
+def test_the_greatest_archive_wins_whenever_it_lands(spark, tmp_path, folder, winners_first):
+    files, root = messy.archive_files(), tmp_path / "down loads"
     winners = {path: files[path] for path in ("2020/z last.zip", "2022/b.zip")}
     others = {path: content for path, content in files.items() if path not in winners}
-    for age, landed in enumerate([winners, others] if winners_first else [others, winners]):
-        write_tree(root, landed)
-        for path in landed:
-            os.utime(root / path, (0, 1.7e9 - age * 1e8))
-        catch_up(watch_archives(spark, str(root)), job := ArchiveIngest(spark, folder), folder)
+    for landed in [winners, others] if winners_first else [others, winners]:
+        watch = ArchiveWatch(spark, write_tree(root, landed), folder)
+        catch_up(watch.stream(), job := ArchiveIngest(spark, folder), folder)
 
     expected = plain_ingest.ledger(plain_ingest.unpacked_files(files))
     assert_same_rows(rows_of(job.read().select(*CLASSIFIED_LEDGER.names)), expected)
-    reasons = {row.reason for row in job.quarantine.read().collect()}
+    reasons = {row.reason for row in job.quarantine().collect()}
     assert reasons == {"unreadable_archive", "unusable_header", "broken_quoting", "surplus_fields"}
 
 
-def test_ingest_stopped_before_its_register_doubles_nothing(spark, tmp_path, stop_at_commit):
+def test_a_download_that_was_seen_unfinished_is_taken_in_once_it_is_whole(spark, tmp_path, folder):
+    whole, root = archive(("a.csv", extract(record()))), tmp_path / "downloads"
+    watch = ArchiveWatch(spark, write_tree(root, {"2020/a.zip": whole[:40]}), folder)
+    catch_up(stream := watch.stream(), job := ArchiveIngest(spark, folder), folder)
+    assert (job.read().count(), job.quarantine().count()) == (0, 1)
+
+    write_tree(root, {"2020/a.zip": whole})
+    looking, deadline = watch.keep_looking("1 second"), time.monotonic() + 120
+    while len(looking.recentProgress) < 2 and time.monotonic() < deadline:
+        looking.awaitTermination(0.2)
+    looking.stop()
+    catch_up(stream, job, folder)
+    assert (job.read().count(), job.quarantine().count()) == (1, 0)
+
+
+def test_a_stop_another_batch_and_retries_double_nothing(spark, folder, stop_before_commit):
     def batch(path, *names):
         members = [(f"{name}.csv", extract(record(f"{name} from {path}"))) for name in names]
         return spark.createDataFrame(arrow_table(messy.tree_rows({path: archive(*members)}), FILE_TREE))
 
-    job, second = ArchiveIngest(spark, str(tmp_path), buckets=2), batch("2020/b.zip", "x", "z")
+    job, stopped = ArchiveIngest(spark, folder), batch("2020/b.zip", "x", "z")
     job.apply(batch("2020/a.zip", "x", "y"))
-    stop_at_commit("members")
+    stop_before_commit()
     with pytest.raises(InterruptedError):
-        job.apply(second)
-    job.apply(second)
-    job.apply(second)
+        job.apply(stopped)
+    for retry in (batch("2020/c.zip", "w"), stopped, stopped):
+        job.apply(retry)
     names = sorted(row.entity for row in job.read().collect())
-    assert names == ["x from 2020/b.zip", "y from 2020/a.zip", "z from 2020/b.zip"]
+    assert names == ["w from 2020/c.zip", "x from 2020/b.zip", "y from 2020/a.zip", "z from 2020/b.zip"]

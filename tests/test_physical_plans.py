@@ -10,6 +10,7 @@ from erario.filings import versions
 from erario.indicators import queries, reports
 from erario.operators.balance import join_summary
 from erario.operators.ledger import classify
+from erario.plans.queries import consolidate_extracts, publish_chart_datasets, publish_indicator_reports
 from erario.sources import extracts
 from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
@@ -60,6 +61,18 @@ def test_extracts_are_parsed_without_python_and_each_line_is_split_once(spark, m
     assert plan.count("split(line#") == 1
 
 
+def test_ledger_and_quarantine_come_from_one_parse(spark, messy_dir, written_plans):
+    consolidate_extracts(spark, messy_dir)
+    assert "".join(written_plans).count("split(line#") == 1
+
+
+@pytest.mark.parametrize("publish", [publish_indicator_reports, publish_chart_datasets])
+def test_publishing_scans_the_ledger_twice(spark, messy_dir, written_plans, publish):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        publish(spark, messy_dir)
+    assert "".join(written_plans).count("/ledger.parquet") == 2
+
+
 def test_top_spenders_are_cut_down_before_the_shuffle_and_share_one_scan(spark, messy_dir):
     plan = final_plan(top_spenders_by_function(spark, messy_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from erario.cli import main
-from erario.errors import MissingInputError
-from erario.plans import chain, publish, queries
+from erario.errors import MissingInputError, ReconciliationError
+from erario.plans import chain, mart, publish, queries
 from erario.plans.long_format import report_rows
-from erario.schemas import LEDGER
+from erario.schemas import BUDGET_FUNCTIONS, LEDGER, MUNICIPALITIES
 from erario.settings import ReportSettings
 from erario.sources.catalog import as_table, unique_table_name
 from erario.sql_definitions import sql_definition
@@ -70,12 +70,12 @@ def test_the_chain_resumes_after_a_stop_and_notices_new_downloads(spark, tmp_pat
     output, table = tmp_path / "out", unique_table_name()
     root = downloads(tmp_path / "in", "100")
 
-    def stop_halfway(spark, csv_path, parquet_path, table):
+    def stop_halfway(rows, parquet_path, table):
         write_tree(Path(parquet_path), {"year=2020/half.parquet": b"PAR1"})
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(chain, "load_ledger", stop_halfway)
+        patch.setattr(chain, "store_ledger", stop_halfway)
         chain.archives_to_reports(spark, root, table, str(output))
     with pytest.raises(MissingInputError, match="load step has not finished"):
         chain.Chain(spark, str(output), table).analyse()
@@ -101,7 +101,10 @@ def test_the_steps_run_alone_from_the_command_line(spark, tmp_path):
 
     assert main(["unpack", downloads(tmp_path / "in", "100"), *output]) == 0
     assert [main([step, *output]) for step in ("consolidate", "load", "charts")] == [0, 0, 0]
+    assert main(["load", "--csv", write_tree(tmp_path / "bad", {"a.csv": b"no,ledger"}), *output]) == 1
     spark.sql("DROP TABLE despesas")
+    assert main(["export", *output]) == 0
+    assert rows_of(spark.sql("SELECT sum(Valor) FROM despesas_fonte WHERE `Cod.IBGE` = 1 AND ano = 2020")) == [(300,)]
     assert main(["analyse", *output, "--min-entities", "1", "--focus", "Town", "--function-codes", "10"]) == 0
     assert report_lines(tmp_path / "out/reports/focus_vs_mean")[1:] == [f"2020,{HEALTH},100.00,100.00"]
     assert report_lines(tmp_path / "out/reports/per_capita_spending")[1:] == [f"Town 1,{HEALTH},1000,100.00,0.10"]
@@ -115,3 +118,26 @@ def test_named_queries_run_from_the_command_line(spark, sample_dir, capsys):
     assert main(["list"]) == main(["query", "reporting_coverage", sample_dir]) == 0
     printed = capsys.readouterr().out
     assert "execution_rate: " in printed and "|2019|26 " in printed
+
+
+def test_a_query_keeps_its_tables_where_it_is_told_and_a_rerun_replaces_them(spark, tmp_path):
+    output, saved = str(tmp_path / "cube"), str(tmp_path / "saved")
+    for amount in (1, 2):
+        data_dir = write_data_folder(tmp_path, ledger=[ledger_row(amount=amount)])
+        assert main(["query", "dashboard_cube", data_dir, "--output", output, "--save", saved]) == 0
+    for folder in (output, saved):
+        assert rows_of(spark.read.parquet(folder).select("paid")) == [(2,)] * 8
+
+
+def test_the_facts_of_the_mart_add_up_to_the_function_and_all_find_their_dimensions(spark, tmp_path):
+    amounts = {HEALTH: 10, "10.301 - Postos": 6, "10.302 - Hospitais": None, "FU10 - Demais Subfunções": 3, "?": 9}
+    rows = [ledger_row(None, account=account, amount=amount) for account, amount in amounts.items()]
+    functions = spark.createDataFrame([], BUDGET_FUNCTIONS)
+    roster = spark.createDataFrame([(1, "One", "AA")], MUNICIPALITIES)
+    with as_table(ledger_frame(spark, [*rows, ledger_row(stage="Saldo")])) as table:
+        with pytest.raises(ReconciliationError, match="entity dimension has 2 rows"):
+            mart.publish_mart(spark, table, roster.union(roster), functions, str(tmp_path))
+        published = mart.publish_mart(spark, table, roster, functions, str(tmp_path))
+    facts = published.described_facts().select("subfunction_code", "amount").collect()
+    assert sorted(facts) == [("301", 6), ("302", 0), ("rest", 3), ("unallocated", 1)]
+    assert dict(published.left_out.collect()) == {"no_function_code": 1, "unknown_stage": 1}

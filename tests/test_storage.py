@@ -1,23 +1,25 @@
-"""CSV round trips, the named table, and tables that are updated in slices."""
+"""CSV round trips, the named table, and tables that grow by batches."""
 
 import csv
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from erario.errors import MissingInputError
+from erario.errors import MalformedInputError, MissingInputError
 from erario.operators.ledger import classify
 from erario.plans.load import load_ledger
 from erario.sources import catalog, csv_files
+from erario.sources.change_log import ChangeLog, newest_rows
 from erario.sources.journal import Journal
-from erario.sources.scratch import scratch_folder
-from erario.sources.sliced_table import KEPT_UPDATES, SlicedTable, Slicing
+from erario.sources.parquet import write_ledger_parquet
+from erario.sources.scratch import Generations, scratch_folder, scratch_scope
 from erario.sources.task_io import resolve
 from erario.vocabulary import COMMITTED, PAID
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import HEALTH, ledger_frame, ledger_row
+from tests.support.tables import HEALTH, files_under, ledger_frame, ledger_row
 
 
 def test_any_text_survives_the_csv_export_for_spark_and_for_other_readers(spark, tmp_path):
@@ -52,6 +54,39 @@ def test_loading_replaces_the_table_and_answers_parameterised_sql(spark, tmp_pat
     assert rows_of(catalog.query_ledger(spark, statement, {"year": 2024, "stage": "' OR ''='"}, table)) == [(None,)]
 
 
+def test_a_bad_delivery_changes_nothing_and_whole_numbers_may_look_like_floats(spark, tmp_path):
+    path, output, table = tmp_path / "delivery.csv", tmp_path / "out", catalog.unique_table_name()
+    header, line = ",".join(csv_files.PORTUGUESE_HEADERS.values()), "Town,9007199254740993.0,AA,10.0,,,,1.5,2020,outro"
+
+    def load(*lines):
+        path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+        load_ledger(spark, str(path), str(output / "ledger"), table)
+
+    load(header, line)
+    stored = files_under(output)
+    for lines in ([header, line, f"{line},surplus"], [header, line.replace("10.0", "10.5")], [header, "Town,1"], [""]):
+        with pytest.raises(MalformedInputError):
+            load(*lines)
+    assert files_under(output) == stored
+    assert rows_of(spark.table(table).select("entity_code", "population", "account_kind")) == [(2**53 + 1, 10, "outro")]
+
+
+def test_the_table_is_whole_when_a_reload_stops_while_overwriting(spark, tmp_path):
+    path, table = str(tmp_path / "ledger"), catalog.unique_table_name()
+    old, new = (classify(ledger_frame(spark, [ledger_row(year=year)])) for year in (2020, 2021))
+
+    def stop_halfway(rows, folder):
+        if folder != path:
+            return write_ledger_parquet(rows, folder)
+        write_ledger_parquet(rows.limit(0), folder)
+        raise KeyboardInterrupt
+
+    catalog.replace_table(old, path, table, write_ledger_parquet)
+    with pytest.raises(KeyboardInterrupt):
+        catalog.replace_table(new, path, table, stop_halfway)
+    assert rows_of(spark.table(table).select("year")) == [(2021,)]
+
+
 def test_a_consolidated_csv_with_portuguese_headers_is_read_by_name(spark, tmp_path):
     path = tmp_path / "consolidated.csv"
     path.write_text(
@@ -84,39 +119,26 @@ def test_two_writers_cannot_add_the_same_note(spark, tmp_path):
     assert second.latest() == (1, {"by": "first"})
 
 
-def numbers(spark, year, *ids):
-    return spark.createDataFrame([(year, number) for number in ids], "year int, id int").coalesce(1)
-
-
-def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, tmp_path):
-    SlicedTable(spark, str(tmp_path), Slicing("id", 4)).replace(numbers(spark, 2020, *range(40)))
-    table = SlicedTable(spark, str(tmp_path))
-    files_before = set(table.read().inputFiles())
-
-    assert len(table.merge(numbers(spark, 2020, 3, 3), lambda rows: rows.distinct())) == 1
-    assert len(files_before - set(table.read().inputFiles())) == 1
-    assert sorted(rows_of(table.read())) == [(2020, number) for number in range(40)]
-
+def test_a_batch_counts_only_once_it_is_whole_and_the_newest_row_of_a_key_wins(spark, tmp_path):
+    def numbers(*ids):
+        return spark.createDataFrame([(number % 10, number) for number in ids], "key int, id int").coalesce(1)
 
-def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
-    table = SlicedTable(spark, str(tmp_path), Slicing("year", buckets=None))
+    log = ChangeLog(spark, str(tmp_path))
     with pytest.raises(MissingInputError):
-        table.read()
-    table.replace(numbers(spark, 2020, 1))
+        log.read()
+    log.append(numbers(11, 12))
     with pytest.raises(Exception, match="executor lost"):
-        table.replace(numbers(spark, 2020, 2, 3).where(F.assert_true(F.col("id") < 3, "executor lost").isNull()))
-    with pytest.raises(ValueError, match="outside the slices"):
-        table.replace(numbers(spark, 2020, 4), table.slices_of(numbers(spark, 2021, 4)))
-    assert rows_of(table.read()) == [(2020, 1)]
-
-    table.replace(numbers(spark, 2020), table.slices_of(table.read()))
-    assert rows_of(table.read()) == [] and table.read().columns == ["year", "id"]
-
-
-def test_only_long_superseded_files_of_the_same_run_are_removed(spark, tmp_path):
-    SlicedTable(spark, str(tmp_path)).replace(numbers(spark, 2020, -1))
-    table = SlicedTable(spark, str(tmp_path))
-    for number in range(KEPT_UPDATES + 3):
-        table.replace(numbers(spark, 2020, number))
-    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
-    assert sorted(row.id for row in on_disk.collect()) == [-1, *range(2, KEPT_UPDATES + 3)]
+        log.append(numbers(2, 3).where(F.assert_true(F.col("id") < 3, "executor lost").isNull()))
+    before = ChangeLog(spark, str(tmp_path)).read()
+    ChangeLog(spark, str(tmp_path)).append(numbers(1))
+    assert rows_of(before) == [(1, 11, 1), (2, 12, 1)]
+    assert sorted(rows_of(newest_rows(log.read(), ["key"]))) == [(1, 1), (2, 12)]
+
+
+def test_scratch_tables_go_with_their_successor_and_their_scope(spark):
+    root, generations = Path(spark.conf.get("spark.checkpoint.dir")), Generations()
+    before = set(root.iterdir())
+    with scratch_scope():
+        assert generations.store(generations.store(spark.range(3)).where("id > 0")).count() == 2
+        assert len(set(root.iterdir()) - before) == 1
+    assert set(root.iterdir()) == before
