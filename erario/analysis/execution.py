@@ -22,7 +22,7 @@ def function_execution_rank(ledger: DataFrame) -> DataFrame:
 
 def best_worst_execution_by_function(ledger: DataFrame) -> DataFrame:
     """Per function, the entities with the highest and the lowest mean rate. Ties go to the smaller code."""
-    scores = cell_rates(ledger).groupBy(*SERIES).agg(money.rounded_mean_pct("rate").alias("score"))
+    scores = money.mean_percentages(cell_rates(ledger), SERIES, "paid", "committed", "score")
     extremes = scores.groupBy("function_code").agg(
         F.count("*").alias("entity_count"),
         F.min(F.struct(-F.col("score"), "entity_code", "score")).alias("best"),

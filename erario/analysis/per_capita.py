@@ -24,20 +24,40 @@ LARGEST_BAND = "metro"
 PERCENTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
 
-def per_capita_trend(ledger: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Each entity's yearly change in the chosen functions, and an index that is 100 in the first year."""
-    year, value = F.col("year"), F.col("per_capita")
-    values = cell_per_capita(ledger.where(year.between(settings.first_year, settings.last_year)))
+def _chosen_series(ledger: DataFrame, settings: ReportSettings) -> DataFrame:
+    values = cell_per_capita(ledger.where(F.col("year").between(settings.first_year, settings.last_year)))
+    return values.where(F.col("function_code").isin(*settings.function_codes)).select(*CELL, "per_capita")
+
+
+def _with_growth(series: DataFrame, prefix: str, first_year: int) -> DataFrame:
+    """Add the yearly change of ``<prefix>per_capita``, and an index that is 100 in the first year."""
+    value = F.col(f"{prefix}per_capita")
     previous = year_before(value, SERIES)
-    first = F.first(F.when(year == settings.first_year, value)).over(Window.partitionBy(*SERIES).orderBy(year))
-    return values.where(F.col("function_code").isin(*settings.function_codes)).select(
-        *CELL,
-        value,
-        F.when(previous > 0, 100 * (value / previous - 1)).alias("change_pct"),
-        F.when(first > 0, 100 * (value / first)).alias(f"index_{settings.first_year}"),
+    first = F.first(F.when(F.col("year") == first_year, value)).over(Window.partitionBy(*SERIES).orderBy("year"))
+    return series.withColumns(
+        {
+            f"{prefix}change_pct": F.when(previous > 0, 100 * (value / previous - 1)),
+            f"{prefix}index_{first_year}": F.when(first > 0, 100 * (value / first)),
+        }
     )
 
 
+def per_capita_trend(ledger: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Each entity's yearly change in the chosen functions, and an index that is 100 in the first year."""
+    return _with_growth(_chosen_series(ledger, settings), "", settings.first_year)
+
+
+def real_per_capita_trend(ledger: DataFrame, price_index: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """The same at the last year's prices. A year without a positive price index has no real value."""
+    year = F.col("year")
+    published = price_index.where(year.between(settings.first_year, settings.last_year) & (F.col("index") > 0))
+    level = F.struct(year.cast("int"), F.col("index").cast("double"))
+    levels = published.agg(F.map_from_entries(F.collect_list(level)))
+    real = F.col("per_capita") * (levels.scalar()[settings.last_year] / levels.scalar()[year])
+    series = _chosen_series(ledger, settings).withColumn("real_per_capita", real)
+    return _with_growth(series, "real_", settings.first_year)
+
+
 def state_per_capita(ledger: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Payments per inhabitant pooled by the roster's state; codes not on the roster form a null state."""
     return (

@@ -53,6 +53,11 @@ def per_capita_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_capita.per_capita_trend(read_ledger(spark, data_dir))
 
 
+def real_per_capita_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of health and education payments per inhabitant once inflation is taken out."""
+    return per_capita.real_per_capita_trend(read_ledger(spark, data_dir), read_table(spark, data_dir, "price_index"))
+
+
 def state_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per inhabitant pooled over each state's municipalities."""
     return per_capita.state_per_capita(read_ledger(spark, data_dir), read_table(spark, data_dir, "municipalities"))
@@ -113,7 +118,7 @@ def stage_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.stage_wide_table(read_ledger(spark, data_dir))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every roll-up over entity, function and year, as published in Parquet."""
     cube = dashboard.dashboard_cube(read_ledger(spark, data_dir))
-    return replace_parquet(cube, scratch_folder(spark, "dashboard"))
+    return replace_parquet(cube, output or scratch_folder(spark, "dashboard"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.audits import cleaning, deliveries, identity, labels, reconciliation, rows
+from erario.audits import cleaning, deliveries, identity, labels, reconciliation, recovery, rows
 from erario.operators.ledger import year_profile
 from erario.sources.file_tree import read_tree
 from erario.sources.parquet import replace_parquet
@@ -35,10 +35,10 @@ def extract_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.extract_layout_audit(read_tree(spark, table_path(data_dir, "extract_files")))
 
 
-def extract_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Malformed lines and unreadable numbers, as written to a quarantine folder."""
     problems = deliveries.extract_line_problems(read_tree(spark, table_path(data_dir, "extract_files")))
-    return replace_parquet(problems, scratch_folder(spark, "quarantine"))
+    return replace_parquet(problems, output or scratch_folder(spark, "quarantine"))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,11 @@ def unit_slip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.unit_slip_candidates(read_ledger(spark, data_dir))
 
 
+def recover_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank amounts, and the values that their statements' subtotals and stage flow imply."""
+    return recovery.recover_missing_amounts(read_ledger(spark, data_dir))
+
+
 def grand_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared totals against the sum of the functions."""
     return reconciliation.grand_total_reconciliation(read_ledger(spark, data_dir))
@@ -132,7 +137,7 @@ def missing_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.missing_reporters(roster, read_ledger(spark, data_dir), filings)
 
 
-def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The validated ledger, as published."""
     roster = read_table(spark, data_dir, "municipalities")
-    return cleaning.clean_ledger(read_ledger(spark, data_dir), roster, scratch_folder(spark, "clean")).clean
+    return cleaning.clean_ledger(read_ledger(spark, data_dir), roster, output or scratch_folder(spark, "clean")).clean

@@ -35,13 +35,17 @@ def function_subtotal_reconciliation(ledger: DataFrame) -> DataFrame:
 def unit_slip_candidates(ledger: DataFrame, factor: int = 100) -> DataFrame:
     """Rows that were probably entered in cents, with their corrected amount and the ``evidence``.
 
-    ``other_years``: the whole statement is about ``factor`` times the size of the entity's median
-    statement. Such a statement still adds up, so no reconciliation can see it.
+    ``other_years``: the whole statement is about ``factor`` times the median size of the entity's
+    other statements. Such a statement still adds up, so no reconciliation can see it.
     ``subtotal``: dividing this one row by ``factor`` makes its function add up exactly.
     """
     account, amount, size = F.col("account"), F.col("amount"), F.col("size")
     sizes = coded_function_rows(ledger, COMMITTED).groupBy(*STATEMENT).agg(total().cast("double").alias("size"))
-    usual = F.median(size).over(Window.partitionBy("entity_code"))
+    years = Window.partitionBy("entity_code").orderBy(size)
+    smaller = F.collect_list(size).over(years.rowsBetween(Window.unboundedPreceding, -1))
+    larger = F.collect_list(size).over(years.rowsBetween(1, Window.unboundedFollowing))
+    sizes, count = sizes.withColumn("others", F.concat(smaller, larger)), F.size("others")
+    usual = (F.get("others", F.shiftright(count - 1, 1)) + F.get("others", F.shiftright(count, 1))) / 2
     is_inflated = (usual > 0) & size.between(usual * factor / 3, usual * factor * 3)
     inflated = sizes.select(*STATEMENT, is_inflated.alias("is_inflated")).where("is_inflated")
     in_inflated = ledger.where(amount != 0).join(materialize(inflated), STATEMENT, "left_semi")

@@ -1,8 +1,9 @@
 """Sums, ratios and rounding of money. Amounts stay decimals until the final division."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.schemas import AMOUNT_SUM
@@ -94,14 +95,53 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part, whole, places=1, factor=100)
 
 
-def rounded_mean_pct(rate: str) -> Column:
-    """Aggregate: the mean of rates, rounded half away from zero to one place.
+def _reach(fractions: Column, goal: Column) -> Column:
+    """Whether an array of ``(part, whole)`` with positive wholes adds up to a whole-numbered goal or more, exactly.
 
-    The rates are added as decimals, so the order of the rows cannot change the result. The inner
-    rounding puts a mean that lies on a half back onto it, such as that of 1/30 and 2/30.
+    All fractions are divided out together, six digits at a time. The remainders add up to less than
+    their number, so a shortfall of that many is final. Five steps per fraction exhaust a sum's digits.
     """
-    mean = F.try_divide(F.sum(F.col(rate).cast("decimal(38,12)")), F.count(rate))
-    return F.round(F.round(mean, 11), 1).cast("double")
+    count = F.size(fractions)
+
+    def divide(state: Column, scale: Column) -> Column:
+        def remainder(fraction: Column) -> Column:
+            return F.pmod(fraction.part * scale, fraction.whole)
+
+        def quotient(fraction: Column) -> Column:
+            return F.call_function("div", fraction.part * scale - remainder(fraction), fraction.whole)
+
+        short = F.aggregate(state.left, state.short * scale.cast("long"), lambda left, each: left - quotient(each))
+        left = F.transform(state.left, lambda each: each.withField("part", as_sum(remainder(each))))
+        return F.struct(left.alias("left"), F.least(F.greatest(short, F.lit(0)), count).alias("short"))
+
+    scales = F.array_prepend(F.array_repeat(F.lit(MILLION), 5 * count + 1), 1).cast("array<decimal(7,0)>")
+    return F.aggregate(scales, F.struct(fractions.alias("left"), goal.alias("short")), divide).short < count
+
+
+def mean_percentages(rows: DataFrame, keys: list[str], part: str, whole: str, name: str) -> DataFrame:
+    """Per group, the exact mean of the rows' ``100 * part / whole``, rounded half away from zero to one place.
+
+    A group's fractions are gathered, so it must have few rows, such as one a year. As in
+    ``rounded_ratio``, doubles settle every mean that is clearly off a half.
+    """
+    signed_part = F.when(F.col(whole) > 0, F.col(part)).when(F.col(whole) < 0, -F.col(part))
+    fraction = F.struct(as_sum(signed_part).alias("part"), as_sum(F.abs(whole)).alias("whole"))
+    fractions = F.sort_array(F.collect_list(F.when(signed_part.isNotNull(), fraction)))
+    groups = rows.groupBy(*keys).agg(fractions.alias("fractions"))
+
+    def mean(of: Callable[[Column], Column]) -> Column:
+        terms = F.transform("fractions", lambda each: 10 * percentage(of(each.part), each.whole))
+        added = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+        return F.try_divide(added, F.size("fractions"))
+
+    tenths, doubt = F.col("tenths"), F.col("doubt")
+    estimates = groups.withColumns({"tenths": mean(F.positive), "doubt": mean(F.abs) * DOUBLE_TOLERANCE})
+    is_near_half = (0.5 - F.abs(tenths - F.rint(tenths)) <= doubt) & (doubt < 0.5)
+    below, factor = F.floor(F.abs(tenths)), (F.signum(tenths) * 2000).cast("decimal(4,0)")
+    half_tenths = F.transform("fractions", lambda each: each.withField("part", as_sum(each.part * factor)))
+    rounds_away = _reach(half_tenths, F.size("fractions") * (2 * below + 1))
+    rounded = F.when(is_near_half, F.signum(tenths) * (below + rounds_away.cast("int"))).otherwise(F.rint(tenths))
+    return estimates.select(*keys, without_negative_zero(rounded / 10).alias(name))
 
 
 def without_negative_zero(value: Column) -> Column:

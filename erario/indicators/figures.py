@@ -32,7 +32,7 @@ def yearly_execution(ledger: DataFrame) -> DataFrame:
 
 def mean_of_years(years: DataFrame) -> DataFrame:
     """Each entity's mean of the rates from ``yearly_execution``. A small year weighs as much as a large one."""
-    return years.groupBy("entity").agg(money.rounded_mean_pct("execution_pct").alias("mean_execution_pct"))
+    return money.mean_percentages(years, ["entity"], "paid", "committed", "mean_execution_pct")
 
 
 def mean_execution(ledger: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def test_unit_slips_are_found_in_single_rows_and_in_whole_statements(spark):
     ]
 
 
+def test_a_slip_is_found_from_a_single_other_year(spark):
+    rows = [ledger_row(1, 2023, COMMITTED, amount=50), ledger_row(1, 2024, COMMITTED, amount=5000)]
+    found = unit_slip_candidates(ledger_frame(spark, rows))
+    assert rows_of(found) == [(1, 2024, COMMITTED, HEALTH, 5000, 50, "other_years")]
+
+
 def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path):
     roster = spark.createDataFrame([(1, "Registered", "ZZ")], MUNICIPALITIES)
     clean_ledger(ledger_frame(spark, [ledger_row(amount=999), ledger_row(999)]), roster, str(tmp_path))

@@ -108,11 +108,27 @@ def test_ratios_without_a_value_are_null_and_zero_has_no_sign(evaluate):
     assert list(map(str, rates)) == ["None", "None", "None", "0.0"]
 
 
-def test_a_mean_on_a_half_rounds_away_from_zero(spark):
-    rows = [(1, 0.1), (1, 0.6), (2, -0.1), (2, -0.6), (3, 64.1), (3, 64.6), (4, 1 / 30), (4, 2 / 30)]
-    rates = spark.createDataFrame(rows, "id int, rate double")
-    means = rates.groupBy("id").agg(money.rounded_mean_pct("rate"))
-    assert dict(means.collect()) == {1: 0.4, 2: -0.4, 3: 64.4, 4: 0.1}
+def test_means_of_rates_are_rounded_once_however_near_a_half(spark):
+    chance, big = random.Random(2), 10**15 + 37
+    in_cents = [
+        [(90_050_000_181, 100_000_000_201)],
+        [(1, 1000), (6, 1000)],
+        [(641, 1000), (646, 1000), (5, 0), (None, 1)],
+        [(1, 3000), (2, 3000)],
+        *([(1, big + step), (big - 1, big), (515, 10_000)] for step in (-1, 0, 1)),
+        *([(chance.randint(-9, 99), chance.choice([3, 16, -48, 80])) for _ in range(1 + n % 4)] for n in range(500)),
+    ]
+    in_cents += [[(part and -part, whole) for part, whole in group] for group in in_cents]
+
+    def exact(group):
+        rates = [Fraction(1000 * part, whole) for part, whole in group if part is not None and whole]
+        return math.copysign(math.floor(abs(sum(rates)) / len(rates) + Fraction(1, 2)), sum(rates)) / 10
+
+    rows = [(number, *pair) for number, group in enumerate(in_cents) for pair in group] + [(-1, 1, 0)]
+    cents = spark.createDataFrame(rows, "id int, part long, whole long")
+    amounts = cents.withColumns({name: money.as_sum(money.times(F.col(name), 0.01)) for name in ("part", "whole")})
+    means = money.mean_percentages(amounts, ["id"], "part", "whole", "mean")
+    assert dict(means.collect()) == {-1: None} | dict(enumerate(map(exact, in_cents)))
 
 
 def test_chart_labels(evaluate):
