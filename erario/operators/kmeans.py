@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from erario.errors import UnsettledError
 from erario.operators.vectors import as_matrix, distributed_sum, dot, repeatable_sample, row_chunks
 
 # Points nearer to each other than this cannot be told apart by ``centre_distances``.
@@ -120,7 +121,7 @@ def fit_kmeans(
     """Improve the best of the starts until at most ``tolerance`` of the points have a nearer mean than their own.
 
     No pass makes the groups worse, so the result is at least as tight as every start. An empty
-    group is given the worst served point.
+    group is given the worst served point. Not settling within ``max_passes`` is an error.
     """
     grouping = max((group_points(points, centres) for centres in starts), key=Grouping.explained)
     for _ in range(max_passes):
@@ -130,6 +131,6 @@ def fit_kmeans(
             centres[is_filled.argmin()] = refill
         following = group_points(points, centres, grouping.centres)
         if refill is None and following.moved <= tolerance * grouping.sizes.sum():
-            break
+            return grouping
         grouping = following
-    return grouping
+    raise UnsettledError(f"K-means has not settled after {max_passes} passes.")

@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from erario.operators.kmeans import centre_distances, group_points, nearest_centre
+from erario.operators.balance import broadcast_if_few
+from erario.operators.kmeans import centre_distances
 from erario.operators.order_statistics import first_per_group
 from erario.operators.vectors import as_matrix, repeatable_sample, row_chunks
 from erario.sources.scratch import materialize
@@ -24,7 +26,7 @@ TILE_POINTS = 8192
 _TIE_SCALE = 1e9
 
 _REGION_POINTS = 256
-_MAX_REGIONS = 65_536
+_SHORTLIST_FACTOR = 16
 _CALIBRATION_POINTS = 400
 
 
@@ -83,32 +85,71 @@ def exact_neighbours(
     return _best_in_regions(seekers.withColumns(grid), candidates.withColumns(grid), count)
 
 
+class _Regions:
+    """Finds a point's nearest region centres in two steps, without scoring them all.
+
+    A few of the centres head zones. A point finds its zone, and then scores only the centres near that zone.
+    """
+
+    def __init__(self, centres: np.ndarray, wanted: int) -> None:
+        root = math.isqrt(len(centres))
+        self._centres, self._zones, self._wanted = centres, centres[::root], wanted
+        self._shortlist_size = min(_SHORTLIST_FACTOR * max(root, wanted), len(centres))
+        self._shortlists: dict[int, np.ndarray] = {}
+
+    def nearest(self, matrix: np.ndarray) -> np.ndarray:
+        """The wanted number of regions for each row, in no order."""
+        zones = _smallest(matrix, self._zones, 1).ravel()
+        regions = np.empty((len(matrix), self._wanted), np.int32)
+        for zone in np.unique(zones):
+            if zone not in self._shortlists:
+                self._shortlists[zone] = _smallest(self._zones[[zone]], self._centres, self._shortlist_size)[0]
+            shortlist, rows = self._shortlists[zone], zones == zone
+            regions[rows] = shortlist[_smallest(matrix[rows], self._centres[shortlist], self._wanted)]
+        return regions
+
+
+def _smallest(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each row's ``count`` nearest centres."""
+    distances = (centre_distances(matrix[rows], centres) for rows in row_chunks(len(matrix), len(centres)))
+    return np.concatenate([chunk.argpartition(count - 1, axis=1)[:, :count] for chunk in distances])
+
+
+def _nearest_regions(centres: np.ndarray, wanted: int) -> Column:
+    """The array of the regions nearest to the row's ``vector``."""
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        regions = _Regions(centres, wanted)
+        for vectors in batches:
+            found = regions.nearest(as_matrix(vectors)).ravel()
+            yield pa.ListArray.from_arrays(np.arange(0, len(found) + 1, wanted, np.int32), found)
+
+    return nearest("vector")
+
+
+def _region_centres(points: DataFrame, count: int) -> np.ndarray:
+    """The means of the points around ``count`` of them, so that regions follow their density."""
+    seeds = as_matrix(repeatable_sample(points, count).select("vector").toArrow()["vector"])
+    means = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(seeds.shape[1])])
+    regions = points.select(_nearest_regions(seeds, 1)[0].alias("region"), "vector").groupBy("region")
+    return as_matrix(regions.agg(means.alias("mean")).toArrow().sort_by("region")["mean"])
+
+
 def _regions_to_probe(points: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """How many of a point's nearest regions hold the wanted share of its true neighbours, measured on a sample."""
     sample = repeatable_sample(points, _CALIBRATION_POINTS, seed=1).select("id", "vector")
     truth = exact_neighbours(sample, candidates, count).join(F.broadcast(sample), "id")
     located = candidates.select(F.col("id").alias("peer_id"), "region").join(F.broadcast(truth), "peer_id")
     vectors, regions = located.select("vector", "region").toArrow().columns
-    depths = [
-        np.count_nonzero(distances <= distances[region])
-        for distances, region in zip((centre_distances(row, centres) for row in as_matrix(vectors)), regions.to_numpy())
-    ]
-    return int(np.quantile(depths, recall, method="higher"))
-
-
-def _probing(points: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, count: int) -> DataFrame:
-    """Copy each point to its nearest regions, and to further ones until they hold ``count`` other points."""
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_chunks(batch.num_rows, len(centres)):
-                nearest_first = centre_distances(as_matrix(batch[rows]["vector"]), centres).argsort(axis=1)
-                held = sizes[nearest_first]
-                is_probed = (np.arange(len(centres)) < probes) | (held.cumsum(axis=1) - held <= count)
-                copies = batch[rows].take(is_probed.nonzero()[0])
-                yield copies.append_column("region", pa.array(nearest_first[is_probed], pa.int32()))
+    def share_found(probes: int) -> float:
+        return (_Regions(centres, probes).nearest(as_matrix(vectors)) == regions.to_numpy()[:, None]).any(axis=1).mean()
 
-    return points.select("id", "vector").mapInArrow(probe, "id bigint, vector array<double>, region int")
+    probes = 1
+    while share_found(probes) < recall:
+        probes = min(math.ceil(1.25 * probes), len(centres))
+    return probes
 
 
 def approximate_neighbours(
@@ -127,16 +168,16 @@ def approximate_neighbours(
     size = stand_ins.count()
     if size < 2:
         return exact_neighbours(points, points, count)
-    region_count = min(math.ceil(size / _REGION_POINTS), math.ceil(4 * math.sqrt(size)), _MAX_REGIONS)
-    seeds = as_matrix(repeatable_sample(stand_ins, region_count).select("vector").toArrow()["vector"])
-    centres = group_points(stand_ins, np.unique(seeds, axis=0)).means
-    candidates = materialize(stand_ins.withColumn("region", nearest_centre(centres)))
+    centres = _region_centres(stand_ins, math.ceil(min(size / _REGION_POINTS, 4 * math.sqrt(size))))
+    candidates = materialize(stand_ins.withColumn("region", _nearest_regions(centres, 1)[0]))
     regions, held = (column.to_numpy() for column in candidates.groupBy("region").count().toArrow().columns)
 
-    probes = _regions_to_probe(points, candidates, centres, count, recall)
-    seekers = _probing(points, centres, np.bincount(regions, held, len(centres)), probes, count)
+    # Even the emptiest regions, taken together, must hold enough other points.
+    enough = np.searchsorted(np.sort(np.bincount(regions, held, len(centres))).cumsum()[:-1], count + 1) + 1
+    probes = max(_regions_to_probe(points, candidates, centres, count, recall), int(enough))
+    probing = materialize(points.select("id", "vector", _nearest_regions(centres, probes).alias("regions")))
+    seekers = probing.select("id", "vector", F.explode("regions").alias("region"))
     rows = seekers.groupBy("region").agg(_tile_count(tile_points).alias("rows"))
     columns = candidates.groupBy("region").agg(_tile_count(tile_points).alias("columns"))
-    # One grid per region, so at most _MAX_REGIONS rows.
-    grids = F.broadcast(rows.join(columns, "region"))
+    grids = broadcast_if_few(materialize(rows.join(columns, "region")))
     return _best_in_regions(seekers.join(grids, "region"), candidates.join(grids, "region"), count)

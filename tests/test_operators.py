@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from erario.operators import kmeans
+from erario.errors import UnsettledError
+from erario.operators import balance, kmeans
 from erario.operators.components import component_roots
 from erario.operators.edit_distance import similar_pairs
 from erario.operators.neighbours import approximate_neighbours, exact_neighbours
 from erario.operators.order_statistics import exact_quantiles, with_place, with_position
 from tests.support.brute_force import edit_distance, nearest_mean_share, neighbour_recall, roots_by_search
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.tables import session_settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -78,7 +79,9 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     assert_same_rows(rows_of(roots), [(node, root) for node, root in roots_by_search(edges).items() if node != root])
 
 
-def test_similar_pairs_miss_nothing_wherever_the_common_wording_stands(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6], ids=["merged", "broadcast"])
+def test_similar_pairs_miss_nothing_wherever_the_common_wording_stands(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("erario.operators.edit_distance._BROADCAST_WINDOWS", broadcast_limit)
     chance, wording = random.Random(5), "the same long wording in every name"
 
     def edited(name):
@@ -115,7 +118,9 @@ def test_exact_neighbours_are_the_same_over_many_tiles_and_break_ties_by_id(spar
     assert_same_rows(rows_of(exact_neighbours(points.where("id < 50"), points, 10, tile_points=24)), expected)
 
 
-def test_approximate_neighbours_keep_their_recall_when_a_third_are_copies(spark):
+def test_approximate_neighbours_keep_their_recall_when_a_third_are_copies(spark, monkeypatch):
+    monkeypatch.setattr("erario.operators.neighbours._REGION_POINTS", 16)
+    monkeypatch.setattr("erario.operators.neighbours._SHORTLIST_FACTOR", 3)
     spread = np.random.default_rng(7).lognormal(0, 1, (4000, 12))
     matrix = unit_rows(np.vstack([spread, np.ones((2000, 12))]))
     found = approximate_neighbours(point_frame(spark, matrix), 5, tile_points=500)
@@ -136,3 +141,13 @@ def test_kmeans_refills_empty_groups_and_settles(spark):
     assert grouping.sizes.tolist() == [100, 100, 100]
     numbers = [number for (number,) in points.orderBy("id").select(kmeans.nearest_centre(grouping.centres)).collect()]
     assert nearest_mean_share(matrix, np.array(numbers)) == 1
+    with pytest.raises(UnsettledError):
+        kmeans.fit_kmeans(points, [np.zeros((3, 2))], max_passes=1)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_ids_are_broadcast_only_up_to_a_counted_size(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(balance, "MAX_BROADCAST_KEYS", limit)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        others = balance.filter_by_ids(spark.range(5), spark.range(3), "anti")
+        assert join in physical_plan(others) and sorted(rows_of(others)) == [(3,), (4,)]
