@@ -10,7 +10,7 @@ the restaurant totals of the sweep before. Those totals are broadcast, and are b
 find their restaurant by hash. Words are known by 64-bit hashes and travel in packed arrays.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -21,13 +21,14 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.batches import map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.seating import sample_strength, sample_tables
-from erario.sources.scratch import Generations
+from erario.operators.balance import spread_out
+from erario.sources.scratch import Generations, materialize
 from erario.sources.task_io import rows_in
 
 # No word is white space, so this hash is free to stand for the end of a text. It is also the first word's context.
@@ -37,6 +38,10 @@ _PARENT_STRENGTH = _FIRST_STRENGTH = 1.0
 _MIN_SHARDS = 8
 # Entries that a task lets pile up before it adds them together.
 _PENDING_ENTRIES = 1_000_000
+_LOAD_SAMPLING = 16
+# A large odd multiplier, so that ids which rise in even steps still get all salts.
+_SCRAMBLER = 0x2545F4914F6CDD1D
+_CONTEXT, _DOC_ID = 1, 2
 
 _PARCELS = pa.schema({"shard": pa.int32(), "salt": pa.int32(), "entries": pa.binary()})
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -90,17 +95,18 @@ def _texts(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
 
 
-def _tokens_by_shard(batch: pa.RecordBatch, shards: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each shard, the rows word, context and ``doc_id`` of its tokens, sorted by word and context."""
-    words = split_words(pc.ascii_lower(batch["text"]))
-    hashes = np.append(words.hashes(), np.uint64(_END)).view(np.int64)
-    codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
-    contexts = np.roll((hashes >> 32 & (1 << bits) - 1)[codes], 1)
-    homes = hashes % shards
-    order = np.argsort(np.argsort(np.lexsort((hashes, homes)))[codes] << bits | contexts)
-    doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(words.offsets) + 1)
-    for own in np.split(order, run_starts(homes[codes[order]])[1:]):
-        yield int(homes[codes[own[0]]]), np.stack([hashes[codes[own]], contexts[own], doc_ids[own]])
+def _tokens_by_shard(batches: Iterable[pa.RecordBatch], shards: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each slice of texts and each shard, the rows word, context and ``doc_id`` of its tokens, sorted."""
+    for batch in text_slices(batches):
+        words = split_words(pc.ascii_lower(batch["text"]))
+        hashes = np.append(words.hashes(), np.uint64(_END)).view(np.int64)
+        codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
+        contexts = np.roll((hashes >> 32 & (1 << bits) - 1)[codes], 1)
+        homes = hashes % shards
+        order = np.argsort(np.argsort(np.lexsort((hashes, homes)))[codes] << bits | contexts)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(words.offsets) + 1)
+        for own in np.split(order, run_starts(homes[codes[order]])[1:]):
+            yield int(homes[codes[own[0]]]), np.stack([hashes[codes[own]], contexts[own], doc_ids[own]])
 
 
 def _added(parts: list[np.ndarray], bits: int) -> np.ndarray:
@@ -113,7 +119,7 @@ def _added(parts: list[np.ndarray], bits: int) -> np.ndarray:
     return np.stack([words[order[starts]], contexts[order[starts]], np.add.reduceat(counts[order], starts)])
 
 
-def _merge_parcels(parcels: DataFrame, shards: int, bits: int) -> DataFrame:
+def _merge_parcels(parcels: DataFrame, bits: int) -> DataFrame:
     """Add up the counts that have the same shard and salt, and take the salt away."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -126,23 +132,50 @@ def _merge_parcels(parcels: DataFrame, shards: int, bits: int) -> DataFrame:
                 pending += parts[-1].shape[1]
             yield shard, 0, _pack(*_added(parts, bits)) if len(parts) > 1 else entries
 
-    return map_rows(parcels.repartition(shards, "shard", "salt").sortWithinPartitions("shard", "salt"), merge, _PARCELS)
+    return map_rows(spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt"), merge, _PARCELS)
+
+
+def _load(tokens: Column | int, shards: int) -> Column:
+    """How many shards' fair share of all tokens a row's ``tokens`` are, rounded down."""
+    return F.try_divide(F.col("tokens") * shards, F.lit(tokens)).cast("int")
+
+
+def _crowded_shards(texts: DataFrame, shards: int, bits: int) -> dict[int, int]:
+    """The load of each shard that has a very common word. It only spreads the work, so a sample is enough to tell."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((shard, tokens.shape[1]) for shard, tokens in _tokens_by_shard(batches, shards, bits))
+
+    sample = texts.where(F.xxhash64("doc_id", "text") % _LOAD_SAMPLING == 0)
+    tallies = map_rows(sample, tally, pa.schema({"shard": pa.int32(), "tokens": pa.int64()}))
+    sizes = materialize(tallies.groupBy("shard").agg(F.sum("tokens").alias("tokens")))
+    loads = sizes.select("shard", _load(sizes.agg(F.sum("tokens")).scalar(), shards).alias("load"))
+    return dict(loads.where(F.col("load") > 1).collect())
+
+
+def _salted(shard: int, entries: np.ndarray, row: int, loads: Mapping[int, int]) -> Iterator[tuple]:
+    """A shard's entries as parcels, divided by one of their rows if the shard is crowded.
+
+    An entry's salt depends on nothing but itself, so a task that is run again sends it the same way.
+    """
+    salts = (entries[row] * _SCRAMBLER >> 32) % loads.get(shard, 1)
+    for salt in np.flatnonzero(np.bincount(salts)):
+        yield shard, salt, _pack(*(entries[:, salts == salt] if shard in loads else entries))
 
 
 def _count_pairs(texts: DataFrame, shards: int, bits: int) -> DataFrame:
-    """One row of packed ``pairs`` per shard. A shard with a very common word is first added up in several parts."""
+    """One row of packed ``pairs`` per shard. A crowded shard is first added up in several parts."""
+    loads = _crowded_shards(texts, shards, bits)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches):
-            parcels, total = [], 0
-            for shard, (words, contexts, _) in _tokens_by_shard(batch, shards, bits):
-                starts = run_starts(words, contexts)
-                parcels.append((shard, len(starts), _pack(words[starts], contexts[starts], np.diff(starts, append=len(words)))))
-                total += len(starts)
-            for shard, size, entries in parcels:
-                yield shard, xxhash.xxh32_intdigest(entries) % max(1, size * len(parcels) // total), entries
-
-    merged = _merge_parcels(_merge_parcels(map_rows(texts, count, _PARCELS), shards, bits), shards, bits)
+        for shard, (words, contexts, _) in _tokens_by_shard(batches, shards, bits):
+            starts = run_starts(words, contexts)
+            pairs = np.stack([words[starts], contexts[starts], np.diff(starts, append=len(words))])
+            yield from _salted(shard, pairs, _CONTEXT, loads)
+
+    merged = _merge_parcels(map_rows(texts, count, _PARCELS), bits)
+    if loads:
+        merged = _merge_parcels(merged, bits)
     return merged.select("shard", F.col("entries").alias("pairs"), F.array().cast("array<binary>").alias("seatings"))
 
 
@@ -287,14 +320,12 @@ class LanguageModel:
         A shard with a very common word is copied, and its tokens are divided among the copies.
         """
         summary, nothing = self._summary, _pack(np.empty(0, np.int64))
-        load = F.floor(F.col("tokens") / max(summary.tokens, 1) * summary.shards).cast("int")
-        copies = dict(self._shards.where(load > 1).select("shard", load).collect())
+        load = _load(summary.tokens, summary.shards)
+        loads = dict(self._shards.where(load > 1).select("shard", load).collect())
 
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in text_slices(batches):
-                for shard, tokens in _tokens_by_shard(batch, summary.shards, summary.settings.restaurant_bits):
-                    entries = _pack(*tokens)
-                    yield shard, xxhash.xxh32_intdigest(entries) % copies.get(shard, 1), entries
+            for shard, tokens in _tokens_by_shard(batches, summary.shards, summary.settings.restaurant_bits):
+                yield from _salted(shard, tokens, _DOC_ID, loads)
 
         def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, rows in groupby(rows_in(batches), key=lambda row: row[:2]):
@@ -306,13 +337,10 @@ class LanguageModel:
                         yield from predictor.score(entries).to_batches()
 
         salt = F.explode(F.sequence(F.lit(0), F.greatest(load - 1, F.lit(0)))).alias("salt")
-        parcels = (
-            map_rows(_texts(docs), post, _PARCELS)
-            .unionByName(self._shards.select("shard", salt, "pairs", "seatings"), allowMissingColumns=True)
-            .repartition(summary.shards, "shard", "salt")
-            .sortWithinPartitions("shard", "salt", F.isnull("pairs"))
-        )
-        partial_sums = parcels.mapInArrow(predict, ", ".join(["doc_id long", *map(" ".join, _SUMS.items())]))
+        copies = self._shards.select("shard", salt, "pairs", "seatings")
+        parcels = map_rows(_texts(docs), post, _PARCELS).unionByName(copies, allowMissingColumns=True)
+        shard_first = spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt", F.isnull("pairs"))
+        partial_sums = shard_first.mapInArrow(predict, ", ".join(["doc_id long", *map(" ".join, _SUMS.items())]))
         return partial_sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS]).select(
             F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
             "n_tokens",

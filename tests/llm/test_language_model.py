@@ -71,7 +71,7 @@ def test_word_order_counts_and_the_probabilities_of_all_texts_sum_to_one(spark):
 
 
 def test_odd_rows_and_a_very_common_word_are_counted_exactly(spark):
-    docs = [*ODD_DOCS, Doc(1, "The the THE " * 30_000), Doc(2, "never seen the")]
+    docs = [*ODD_DOCS, *(Doc(n, f"The the {n} THE " * 300) for n in range(100)), Doc(100, "never seen the")]
     rows = rows_of(fit_language_model(frame(spark, docs[:-1]), BRIEF).score(frame(spark, docs)))
     assert_same_rows([row[:5] for row in rows], plain_base_scores(docs[:-1], docs))
     assert all(-math.inf < row[5] < 0 for row in rows)
