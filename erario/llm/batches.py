@@ -60,7 +60,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
-def map_rows(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
     """Map each partition's batches to rows of the schema, which go back to Spark in batches of bounded size."""
     return rows.mapInArrow(lambda batches: batches_of(work(batches), schema), from_arrow_schema(schema))
 

@@ -61,7 +61,8 @@ def _tree(text: str) -> _Node:
             digest = blake2b(sentence.encode(), digest_size=_DIGEST_BYTES).digest()
             sentences.append(_Node(digest, position, position := position + len(sentence), ()))
         paragraphs.append(_parent(sentences))
-        if position == len(text) or paragraph.count("\n") > 1 or paragraphs[-1].digest[0] % _MEAN_SECTION_PARAGRAPHS == 0:
+        is_boundary = paragraph.count("\n") > 1 or paragraphs[-1].digest[0] % _MEAN_SECTION_PARAGRAPHS == 0
+        if is_boundary or position == len(text):
             sections.append(_parent(paragraphs))
             paragraphs = []
     return _parent(sections)

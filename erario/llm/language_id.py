@@ -55,7 +55,8 @@ def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
         first, second, third = points[:-2], points[1:-1], points[2:]
         pairs = first << _CHARACTER_BITS | second
         in_first, in_second = first != _SPACE, second != _SPACE
-        found = np.concatenate([first[in_first], pairs[in_first | in_second], (pairs << _CHARACTER_BITS | third)[in_second]])
+        triples = pairs << _CHARACTER_BITS | third
+        found = np.concatenate([first[in_first], pairs[in_first | in_second], triples[in_second]])
         found.sort()
         starts = run_starts(found)
         grams, counts = np.append(grams, found[starts]), np.append(counts, np.diff(starts, append=len(found)))

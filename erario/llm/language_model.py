@@ -74,7 +74,7 @@ class SamplerSettings:
 
 
 class _Totals(NamedTuple):
-    """What a shard must know of a whole seating. ``parent_pull`` is the weight of a new parent table with a given word."""
+    """What a shard must know of a whole seating. ``parent_pull`` weighs a new parent table with any given word."""
 
     tables: Broadcast
     strength: float
@@ -215,7 +215,8 @@ class _Shard:
 
     def reseat(self, seating: bytes, totals: _Totals, random: np.random.Generator) -> list[np.ndarray]:
         """One Gibbs sweep: reseat the contexts' customers, then their tables as customers of the parent."""
-        pull = self.new_table_weights(self.contexts, totals) * self.parent_predictions(seating, totals)[self.word_of_pair]
+        parent = self.parent_predictions(seating, totals)
+        pull = self.new_table_weights(self.contexts, totals) * parent[self.word_of_pair]
         tables = sample_tables(self.customers, pull, self._discount, random)
         parent_pull = np.full(len(self.words), totals.parent_pull)
         return [tables, sample_tables(self.per_word(tables), parent_pull, self._discount, random)]
@@ -241,14 +242,16 @@ def _sweep(shards: DataFrame, number: int, last: _Totals | None, settings: Sampl
             more_tables = np.bincount(shard.contexts, change).astype(np.int64)
             changed = np.flatnonzero(more_tables)
             kept = [*seatings, _pack(tables, parent_tables)][-settings.samples :]
-            yield shard_id, pairs, kept, shard.customers.sum(), len(shard.words), parent_tables.sum(), changed, more_tables[changed]
+            sizes = shard.customers.sum(), len(shard.words), parent_tables.sum()
+            yield shard_id, pairs, kept, *sizes, changed, more_tables[changed]
 
     return map_rows(shards.select("shard", "pairs", "seatings"), sweep, _SHARDS)
 
 
 def _added_tables(shards: DataFrame, bits: int) -> np.ndarray:
     """The tables that the last sweep added to each restaurant."""
-    changes = shards.select(F.inline(F.arrays_zip("restaurant", "more_tables"))).groupBy("restaurant").sum("more_tables")
+    changes = shards.select(F.inline(F.arrays_zip("restaurant", "more_tables")))
+    changes = changes.groupBy("restaurant").sum("more_tables")
     restaurants, added = changes.toArrow().columns
     dense = np.zeros(1 << bits, np.int64)
     dense[restaurants.to_numpy()] = added.to_numpy()
@@ -292,7 +295,8 @@ class _Predictor:
         pair = _find(self._keys, word << summary.settings.restaurant_bits | contexts)
         customers, counts = summary.customers.value[contexts], self._counts[word]
         predictions = [
-            (seen[pair] + self._shard.new_table_weights(contexts, totals) * parent[word]) / (totals.strength + customers)
+            (seen[pair] + self._shard.new_table_weights(contexts, totals) * parent[word])
+            / (totals.strength + customers)
             for seen, parent, totals in self._samples
         ]
         base = (counts + 1) / (summary.tokens + summary.vocabulary + 1)

@@ -21,6 +21,7 @@ from erario.sources.scratch import materialize
 
 Source = str | None
 Weights = Mapping[Source, float]
+WeightRule = Callable[[Sequence[Source]], Weights]
 
 _LEVELS_PER_DOUBLING = 8
 # The logarithmic rank of a document that is sure to be drawn; random ranks stay far above it.
@@ -43,7 +44,7 @@ class MixSettings:
     max_sources: int = 1_000_000
 
 
-def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
+def repeating_weights(*pattern: float) -> WeightRule:
     """Weigh the sources, in code point order with null last, by a pattern that starts over when it ends."""
     return lambda sources: dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(pattern)))
 
@@ -81,7 +82,7 @@ def _pareto_rank() -> Column:
     return F.when(inclusion >= 1, _CERTAIN).otherwise(F.col("random_odds") - F.ln(inclusion / (1 - inclusion)))
 
 
-def _quotas(tickets: DataFrame, weights: Weights | Callable[[Sequence[Source]], Weights], settings: MixSettings) -> DataFrame:
+def _quotas(tickets: DataFrame, weights: Weights | WeightRule, settings: MixSettings) -> DataFrame:
     """Each source's target, split into whole copies and the words that are left to sample."""
     totals = tickets.groupBy("stratum.source").agg(F.sum("size"), F.count("*")).take(settings.max_sources + 1)
     if len(totals) > settings.max_sources:
@@ -92,7 +93,10 @@ def _quotas(tickets: DataFrame, weights: Weights | Callable[[Sequence[Source]],
     for source, size, documents in totals:
         whole_copies, sample_words = divmod(targets[source], size or 1)
         rows.append(((source,), documents, size, float(targets[source]), whole_copies, float(sample_words)))
-    schema = "stratum struct<source: string>, documents long, source_size long, target double, whole_copies int, sample_words double"
+    schema = (
+        "stratum struct<source: string>, documents long, source_size long, "
+        "target double, whole_copies int, sample_words double"
+    )
     return materialize(tickets.sparkSession.createDataFrame(rows, schema).coalesce(1))
 
 
@@ -116,11 +120,14 @@ def _cutoffs(candidates: DataFrame) -> DataFrame:
     Ranks are summed in bands, and only the band in which the sample ends is sorted. Both steps
     hold about the square root of a source's documents in one task.
     """
-    banded = candidates.withColumn("rank", _pareto_rank()).withColumn("band", F.floor(F.col("rank") * F.sqrt("documents") / 8))
-    bands = banded.groupBy("stratum", "sample_words", "band").agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
+    rank = F.col("rank")
+    banded = candidates.withColumn("rank", _pareto_rank()).withColumn("band", F.floor(rank * F.sqrt("documents") / 8))
+    sums = F.sum("size").alias("words"), F.max(rank).alias("top")
+    bands = banded.groupBy("stratum", "sample_words", "band").agg(*sums)
     by_band = Window.partitionBy("stratum").orderBy("band")
     last_band = (
-        bands.withColumns({"before": F.sum("words").over(by_band) - F.col("words"), "floor": F.lag("top").over(by_band)})
+        bands.withColumn("before", F.sum("words").over(by_band) - F.col("words"))
+        .withColumn("floor", F.lag("top").over(by_band))
         .where((F.col("before") < F.col("sample_words")) & (F.col("sample_words") <= F.col("before") + F.col("words")))
         .select("stratum", "band", "floor", (F.col("sample_words") - F.col("before")).alias("missing"))
     )
@@ -144,12 +151,7 @@ class SourceMix:
     Other columns play no part, and an empty table gives an empty mix.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        weights: Weights | Callable[[Sequence[Source]], Weights],
-        settings: MixSettings = MixSettings(),
-    ) -> None:
+    def __init__(self, docs: DataFrame, weights: Weights | WeightRule, settings: MixSettings = MixSettings()) -> None:
         self._docs = docs
         self._settings = settings
         tickets = materialize(_tickets(docs, settings))

@@ -8,7 +8,6 @@ Token ids are held as little-endian unsigned 32-bit integers in a binary column.
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -58,7 +57,8 @@ class _Encoder:
             self._known.update((word, self._ids(word).tobytes()) for word in words)
             return
         raw = ids.tobytes()
-        self._known.update(zip(words, [raw[start + mark.nbytes : end] for start, end in pairwise([-mark.nbytes, *ends])]))
+        starts = [0, *(end + mark.nbytes for end in ends)]
+        self._known.update(zip(words, [raw[start:end] for start, end in zip(starts, ends)]))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
@@ -75,7 +75,9 @@ class _Encoder:
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_path: Path, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def tokenize_pieces(
+    docs: DataFrame, tokenizer_path: Path, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each row's ids and then ``end_id``, cut only beyond the capacity.
 
     A null or empty text is one piece that holds the end alone. Repeated rows and null ids each get
@@ -126,7 +128,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     their own, pieces of equal length are interchangeable, and an empty table gives an empty result.
     A length that is null or not between 1 and the capacity is an error.
     """
-    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", serial))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -143,7 +146,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, pieces)`` from packed pieces; ``pieces`` gives the document boundaries for attention masks."""
+    """``(sequence_id, ids, pieces)`` from packed pieces; ``pieces`` has the document boundaries for attention masks."""
     piece = F.struct("offset", "length", "doc_id", "piece").alias("piece")
     gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(piece, "ids"))).alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))

@@ -94,7 +94,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(found: Column) -> Column:
-        return array_total(F.transform(found, lambda start, at: F.least(F.lit(_WINDOW_WORDS), start - F.get(found, at - 1))))
+        steps = F.transform(found, lambda start, at: F.least(F.lit(_WINDOW_WORDS), start - F.get(found, at - 1)))
+        return array_total(steps)
 
     # Distinct hashes prove that the windows are distinct, which spares most texts the sort.
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
@@ -130,11 +131,12 @@ def _nearest_language(words: Column, char_shares: Column, references: Sequence[L
 
     def tally(hits: Column) -> Column:
         return F.map_from_entries(
-            F.transform(F.array_distinct(hits), lambda hit: F.struct(hit, F.size(hits) - F.size(F.array_remove(hits, hit))))
+            F.transform(F.array_distinct(hits), lambda w: F.struct(w, F.size(hits) - F.size(F.array_remove(hits, w))))
         )
 
     def word_shares(counts: Column) -> Column:
-        return F.transform(F.array_append(counts, F.size(words) - array_total(counts, "int")), lambda n: n / F.size(words))
+        other_words = F.size(words) - array_total(counts, "int")
+        return F.transform(F.array_append(counts, other_words), lambda count: count / F.size(words))
 
     def distances(tallies: Column, reference: Column) -> Column:
         counts = F.transform(reference.words, lambda word: F.coalesce(tallies[word], F.lit(0)))

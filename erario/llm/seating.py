@@ -27,7 +27,7 @@ def _log_stirling(discount: float, customers: int) -> np.ndarray:
 
 
 def _crowd_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """For dishes beyond the Stirling table: a binomial with the mean and variance of the weights at their saddle point."""
+    """Beyond the Stirling table: a binomial with the mean and variance of the weights at their saddle point."""
     low, high = np.full(len(customers), -600.0), np.zeros(len(customers))
     for _ in range(60):
         middle = (low + high) / 2

@@ -43,7 +43,7 @@ def require_supported(definition: str) -> None:
 
 
 class _State:
-    """``moves`` maps a character to the next state and the tokens emitted; ``closing`` are those due at a word's end."""
+    """``moves`` maps a character to the next state and the tokens emitted; ``closing`` are those due at a word end."""
 
     __slots__ = ("name", "closing", "moves")
 

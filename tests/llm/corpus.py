@@ -36,7 +36,8 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi nu pe ra si tu vo ze
     """Sentences and lines of invented words, the shortest of which are common."""
     chance, parts = random.Random(seed), syllables.split()
     endings = [" "] * 24 + [", ", ". ", ".\n"]
-    return "".join("".join(chance.choices(parts, k=chance.randint(1, 4))) + chance.choice(endings) for _ in range(words))
+    spelt = ("".join(chance.choices(parts, k=chance.randint(1, 4))) + chance.choice(endings) for _ in range(words))
+    return "".join(spelt)
 
 
 ODD_DOCS = [
@@ -74,4 +75,5 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: str = DOCUMENTS)
 
 def stored_docs(data_dir: str) -> list[Doc]:
     """The documents of a data folder."""
-    return [Doc(**row) for row in pq.read_table(table_path(data_dir, "documents"), columns=list(Doc._fields)).to_pylist()]
+    table = pq.read_table(table_path(data_dir, "documents"), columns=list(Doc._fields))
+    return [Doc(**row) for row in table.to_pylist()]

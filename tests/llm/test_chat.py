@@ -52,18 +52,20 @@ def test_any_text_and_role_come_back_and_only_assistants_are_trained_on(spark):
     pieces = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "\\", "\\1", "0", "3", "<", "turn>", "\n", "😀", "### "]
 
     def text():
-        return chance.choice([None, "".join(chance.choices(pieces, k=chance.randint(0, 6)))] + ["plain"] * chance.randint(0, 1))
+        return "".join(chance.choices(pieces, k=chance.randint(0, 6))) if chance.random() < 0.9 else None
 
     roles = ["user", "assistant", "assistant", None, "<text>\\"]
-    turns = [(chance.choice([1, 1, 1, 2, None]), chance.randint(-600, 900), chance.choice(roles), text()) for _ in range(3000)]
-    turns += [(2, None, "assistant", "last"), (2, None, "assistant", "last"), (3, 2**63 - 1, "assistant", "é" * 300_000)]
+    conv_ids = chance.choices([1, 1, 1, 2, None], k=3000)
+    turns = [(conv_id, chance.randint(-600, 900), chance.choice(roles), text()) for conv_id in conv_ids]
+    turns += [(2, None, "assistant", "last")] * 2 + [(3, 2**63 - 1, "assistant", "é" * 300_000)]
 
     expected = {}
     for conv_id, _, role, said in sorted(turns, key=lambda t: (t[1] is None, t[1] or 0, t[2] or "", t[3] or "")):
         expected.setdefault(conv_id, []).append((role or "", said or ""))
     found = read_back(chat.format_conversations(chat.turns_as_events(frame(spark, turns, CONVERSATIONS))))
     assert found == {
-        conv_id: (said, "".join(text for role, text in said if role == "assistant")) for conv_id, said in expected.items()
+        conv_id: (said, "".join(text for role, text in said if role == "assistant"))
+        for conv_id, said in expected.items()
     }
 
 

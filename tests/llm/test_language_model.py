@@ -17,11 +17,11 @@ BRIEF = SamplerSettings(burn_in=0, samples=2, restaurant_bits=16)
 
 def plain_base_scores(training, docs):
     counts = Counter(token for doc in training for token in [*lower_words(doc.text), None])
-    total, tokens = counts.total(), {}
+    total, smoothed, tokens = counts.total(), counts.total() + len(counts) + 1, {}
     for doc in docs:
         tokens.setdefault(doc.doc_id, []).extend(counts[token] for token in [*lower_words(doc.text), None])
     return [
-        (doc_id, len(seen), sum(map(bool, seen)), total, sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in seen))
+        (doc_id, len(seen), sum(map(bool, seen)), total, sum(math.log10((count + 1) / smoothed) for count in seen))
         for doc_id, seen in tokens.items()
     ]
 
@@ -58,7 +58,8 @@ def test_the_strength_of_simulated_restaurants_is_recovered():
 
 
 def test_word_order_counts_and_the_probabilities_of_all_texts_sum_to_one(spark):
-    model = fit_language_model(frame(spark, [Doc(n, text) for n, text in enumerate(["a b"] * 9 + ["a", "", "b b"])]), BRIEF)
+    training = ["a b"] * 9 + ["a", "", "b b"]
+    model = fit_language_model(frame(spark, map(Doc, range(len(training)), training)), BRIEF)
     words = ["a", "b", "unknown"]
     texts = ["", *words, *(f"{first} {second}" for first in words for second in words)]
     scores = dict(model.score(frame(spark, map(Doc, range(len(texts)), texts))).select("doc_id", "score").collect())

@@ -53,7 +53,8 @@ def test_inclusion_follows_size_and_the_largest_are_certain(spark, exponent, cha
     docs = [Doc(n, "w " * [1, 4, 20][n % 3]) for n in range(6000)]
     settings = MixSettings(total_share=(0.1 + 0.4 * 4 + 20) / 25, size_exponent=exponent)
     allocation = SourceMix(frame(spark, docs), {"web": 1}, settings).allocation()
-    assert [mean for _, mean in sorted(allocation.groupBy("size").avg("copies").collect())] == pytest.approx(chances, abs=0.03)
+    means = [mean for _, mean in sorted(allocation.groupBy("size").avg("copies").collect())]
+    assert means == pytest.approx(chances, abs=0.03)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -32,7 +32,8 @@ def references(spark):
 
 
 def test_measures_of_odd_texts(spark, references):
-    texts = ["a a a a a", "a a a a a a", "a b c d e x a b c d e f b c d e f", "x\n\n\nx\nx\r\n \n \n<#>", "ab c d e f a bc d e f"]
+    texts = ["a a a a a", "a a a a a a", "a b c d e x a b c d e f b c d e f", "ab c d e f a bc d e f"]
+    texts.append("x\n\n\nx\nx\r\n \n \n<#>")
     docs = [*ODD_DOCS, *map(Doc, range(9), texts)]
     assessed = quality.assess_quality(frame(spark, docs), references)
     assert_same_rows([row[:7] for row in rows_of(assessed)], map(plain_measures, docs))

@@ -27,7 +27,7 @@ def test_the_transducer_counts_like_the_library_even_when_its_table_keeps_fillin
     monkeypatch.setattr(transducer, "_MAX_STATES", 500)
     machine, chance = transducer.CountingTransducer(tokenizer_file().read_text(encoding="utf-8")), random.Random(8)
     points = [*range(0xD800), *range(0xE000, 0x20000)]
-    any_script = ["".join(map(chr, chance.choices(points[start : start + 64], k=9))) for start in range(0, len(points), 32)]
+    any_script = ["".join(map(chr, chance.choices(points[at : at + 64], k=9))) for at in range(0, len(points), 32)]
     for text in tricky_texts(10_000) + any_script:
         prepared, specials = machine.prepare(text)
         assert specials + machine.finish(transducer.START, prepared) == len(encode(text)), text
