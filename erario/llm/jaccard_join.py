@@ -8,15 +8,16 @@ all ones. So the sets are first dealt out to many small trees, such that any sim
    A set goes to the trees of the few hashes that could be that one. Most sets go nowhere.
 3. The trees are walked with signatures alone. Only sets that may have a partner are then sent whole,
    and the trees are walked again with an exact check at the leaves.
-4. A large tree is cut into shards. After each is joined with itself, the shards are joined with each
-   other, except where both lie in the tree's largest component, as a crowd of near copies does.
+4. A large tree is cut into shards, which are joined with themselves and dealt out anew until a crowd of
+   near copies has become one component. Only the strays outside it are then joined with all shards.
 
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,15 @@ from pyspark.sql import functions as F
 from erario.llm.batches import map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.signature_tree import Member, signature_of, spanning_links
-from erario.operators.balance import filter_by_ids, join_summary
+from erario.operators.balance import filter_by_ids, join_summary, spread_out
 from erario.operators.components import component_roots
 from erario.sources.scratch import materialize
 from erario.sources.task_io import rows_in
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Another pass over the strays follows if the last one cut the cost of finishing to this share.
+_WORTHWHILE_SHRINKAGE = 0.75
 
 _PROFILES = pa.schema({
     "doc_id": pa.int64(),
@@ -73,10 +76,11 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tup
         shingles = np.zeros(len(padded) - width + 1, np.uint64)
         for step in range(width):
             shingles = (shingles ^ shingles >> np.uint64(29)) * _MULTIPLIER + padded[step : step + len(shingles)]
-        for row, (doc_id, (start, end)) in enumerate(zip(batch["doc_id"].to_pylist(), pairwise(words.offsets.tolist()))):
-            count = max(end - start - width + 1, min(end - start, 1))
-            own = np.sort(shingles[start + row * width :][:count].view(np.int64))
-            yield doc_id, own[run_starts(own)]
+        doc_ids = batch["doc_id"].to_pylist()
+        for row, (start, end) in enumerate(pairwise(words.offsets.tolist())):
+            windows = max(end - start - width + 1, min(end - start, 1))
+            own = np.sort(shingles[start + row * width :][:windows].view(np.int64))
+            yield doc_ids[row], own[run_starts(own)]
 
 
 def _profiles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -101,7 +105,8 @@ def _profiles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _copies(profiles: DataFrame) -> DataFrame:
     """``(serial, doc_id, original)`` for the rows whose set an earlier one also has."""
-    firsts = profiles.groupBy("digest").agg(F.min(F.struct("doc_id", "serial")).alias("first"), F.count("*").alias("rows"))
+    first = F.min(F.struct("doc_id", "serial"))
+    firsts = profiles.groupBy("digest").agg(first.alias("first"), F.count("*").alias("rows"))
     repeated = join_summary(profiles.select("digest", "serial", "doc_id"), firsts.where(F.col("rows") > 1), ["digest"])
     copies = repeated.where(F.col("serial") != F.col("first.serial"))
     return copies.select("serial", "doc_id", F.col("first.doc_id").alias("original"))
@@ -135,8 +140,8 @@ def _shard_count(members: Column, shingles: Column, settings: JoinSettings) -> C
     return F.ceil(F.greatest(members / settings.shard_members, shingles / settings.shard_shingles))
 
 
-def _shard(shards: str) -> Column:
-    return F.pmod(F.xxhash64("tree", "digest"), F.col(shards))
+def _shard(shards: str, salt: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(salt), "tree", "digest"), F.col(shards))
 
 
 def _members(routes: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -169,8 +174,7 @@ def _walk(cells: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFram
     cell = ["tree", "low_shard", "high_shard"]
     placed = cells.withColumns({"low_shard": F.least("shard", "partner"), "high_shard": F.greatest("shard", "partner")})
     loaded = placed.join(sets, "digest").select(*cell, "shard", *Member._fields)
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_rows(loaded.repartition(partitions, *cell).sortWithinPartitions(*cell, "shard"), walk, _LINKS)
+    return map_rows(spread_out(loaded, *cell).sortWithinPartitions(*cell, "shard"), walk, _LINKS)
 
 
 def _links_within_shards(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -180,24 +184,45 @@ def _links_within_shards(members: DataFrame, sets: DataFrame, settings: JoinSett
     return _walk(cells.join(hopeful, ["tree", "group"], "semi"), sets, settings).drop("tree")
 
 
-def _links_across_shards(members: DataFrame, roots: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Shard each tree anew into its largest component and the strays, and join the strays' shards with all."""
+def _resharded(members: DataFrame, roots: DataFrame, settings: JoinSettings, salt: int) -> DataFrame:
+    """The trees that are not yet one component, sharded anew: first the strays, then the largest component."""
     grouped = materialize(_with_roots(members, roots).withColumnRenamed("root", "group"))
     groups = grouped.groupBy("tree", "group").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
     main = F.max(F.struct("members", "shingles", "group"))
+    strays = F.sum("members") - main.members, F.sum("shingles") - main.shingles
     trees = groups.groupBy("tree").agg(
         main.group.alias("main"),
         _shard_count(main.members, main.shingles, settings).alias("main_shards"),
-        _shard_count(F.sum("members") - main.members, F.sum("shingles") - main.shingles, settings).alias("stray_shards"),
+        _shard_count(*strays, settings).alias("stray_shards"),
     )
-    is_stray, strays = F.col("group") != F.col("main"), F.col("stray_shards")
-    partners = strays + F.when(is_stray, F.col("main_shards")).otherwise(0)
-    cells = (
-        join_summary(grouped, trees.where(strays > 0), ["tree"])
-        .withColumn("shard", F.when(is_stray, _shard("stray_shards")).otherwise(strays + _shard("main_shards")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    )
-    return _walk(cells, sets, settings).drop("tree")
+    in_main = F.col("stray_shards") + _shard("main_shards", salt)
+    shard = F.when(F.col("group") == F.col("main"), in_main).otherwise(_shard("stray_shards", salt))
+    return join_summary(grouped, trees.where(F.col("stray_shards") > 0), ["tree"]).withColumn("shard", shard)
+
+
+def _partners(exhaustive: bool) -> Column:
+    """The shards that a member's shard meets. One of strays meets all, or else itself and one of the main component."""
+    shard, strays, mains = F.col("shard"), F.col("stray_shards"), F.col("main_shards")
+    if exhaustive:
+        return F.sequence(F.lit(0), strays + F.when(shard < strays, mains).otherwise(0) - 1)
+    of_main = F.when(shard - strays < strays, F.sequence(shard - strays, strays - 1, mains))
+    return F.when(shard < strays, F.array(shard, strays + shard % mains)).otherwise(of_main)
+
+
+def _connect_shards(members: DataFrame, roots: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Thin out the strays in passes of linear cost while that pays, then join those that are left with everything."""
+    last_cost = math.inf
+    for salt in count(1):
+        placed = materialize(_resharded(members, roots, settings, salt))
+        rows, cost = placed.agg(F.count("*"), F.sum("stray_shards")).first()
+        if not rows:
+            return roots
+        exhaustive = cost <= 2 * rows or cost > _WORTHWHILE_SHRINKAGE * last_cost
+        cells = placed.withColumn("partner", F.explode(_partners(exhaustive)))
+        links = materialize(_walk(cells, sets, settings).drop("tree"))
+        roots, last_cost = roots if links.isEmpty() else component_roots(roots.union(links)), cost
+        if exhaustive:
+            return roots
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -214,10 +239,7 @@ def _connect(docs: DataFrame, profiles: DataFrame, settings: JoinSettings) -> Da
     sets = materialize(_sets(docs, members, settings))
     roots = component_roots(materialize(_links_within_shards(members, sets, settings)).union(copies.drop("serial")))
     sharded = members.where(F.col("shards") > 1)
-    if sharded.isEmpty():
-        return roots
-    late_links = materialize(_links_across_shards(sharded, roots, sets, settings))
-    return roots if late_links.isEmpty() else component_roots(roots.union(late_links))
+    return roots if sharded.isEmpty() else _connect_shards(sharded, roots, sets, settings)
 
 
 def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -236,7 +258,7 @@ def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row, with all its columns, for each component: that of the smallest id.
 
-    If several rows have that id, the least of them stays. Rows with a null id all stay.
+    If several rows have that id, one with the least text stays. Rows with a null id all stay.
     """
     profiles = materialize(_profiles(docs, settings))
     losers = _connect(docs, profiles, settings).select(F.col("node").alias("doc_id"))
@@ -246,4 +268,5 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     if contested.isEmpty():
         return kept
     rivals = filter_by_ids(docs, contested, "semi").select(F.struct("*").alias("row"))
-    return kept.union(rivals.groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*"))
+    winners = rivals.groupBy("row.doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    return kept.union(winners.select("row.*"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from erario.llm import queries, signature_tree
+from erario.llm import jaccard_join, queries, signature_tree
 from erario.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_components
 from erario.llm.signature_tree import Member, signature_of, spanning_links
 from tests.llm.corpus import ODD_DOCS, Doc, frame, lower_words, prose, stored_docs
@@ -50,7 +50,9 @@ def member(group, tokens):
     return Member(group, len(tokens), signature_of(tokens), tokens.tobytes())
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(3, 90), JoinSettings(5, 80, shard_members=4), JoinSettings(1, 50, shard_shingles=900)])
+@pytest.mark.parametrize(
+    "settings", [JoinSettings(3, 90), JoinSettings(5, 80, shard_members=4), JoinSettings(1, 50, shard_shingles=900)]
+)
 def test_components_equal_those_of_all_pairs(spark, settings):
     docs = [*ODD_DOCS, *families()]
     expected = plain_components(docs, settings.shingle_words, settings.percent)
@@ -76,6 +78,16 @@ def test_neither_strangers_nor_known_relatives_reach_the_exact_check(monkeypatch
     assert len(list(spanning_links([copies + strangers], 90))) == len(checks) == 99
 
 
+def test_a_crowd_of_near_copies_is_connected_with_a_few_visits_to_each(spark, monkeypatch):
+    visits, walk, text = [], jaccard_join._walk, prose(1, 100)
+    monkeypatch.setattr(jaccard_join, "_walk", lambda cells, *rest: visits.append(cells.count()) or walk(cells, *rest))
+    docs = frame(spark, [Doc(number, f"{text} copy{number}") for number in range(3000)])
+    components = similar_components(docs, JoinSettings(shard_members=16))
+    assert rows_of(components.groupBy("component_id").count()) == [(0, 3000)]
+    # Two walks of the first shards, then one pass at three visits a stray; all pairs of shards would take 188 each.
+    assert sum(visits) <= 5 * 3000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     docs = frame(spark, [*ODD_DOCS, Doc(7, text + " more"), Doc(5, text.upper()), Doc(9, text), Doc(9, text)])
