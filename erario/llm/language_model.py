@@ -12,6 +12,7 @@ find their restaurant by hash. Words are known by 64-bit hashes and travel in pa
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -20,8 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.batches import map_rows, run_starts, split_words, text_slices
@@ -73,10 +73,22 @@ class SamplerSettings:
     seed: int = 0
 
 
+class _PerRestaurant:
+    """A count for every restaurant, broadcast in packed form and unpacked by each task that uses it."""
+
+    def __init__(self, spark: SparkSession, counts: np.ndarray) -> None:
+        self._packed = spark.sparkContext.broadcast(_pack(counts))
+
+    @cached_property
+    def value(self) -> np.ndarray:
+        """The counts."""
+        return _unpack(self._packed.value, 1)[0]
+
+
 class _Totals(NamedTuple):
     """What a shard must know of a whole seating. ``parent_pull`` weighs a new parent table with any given word."""
 
-    tables: Broadcast
+    tables: _PerRestaurant
     strength: float
     parent_customers: int
     parent_pull: float
@@ -266,7 +278,7 @@ class _Summary:
     shards: int
     tokens: int
     vocabulary: int
-    customers: Broadcast
+    customers: _PerRestaurant
     samples: list[_Totals]
 
 
@@ -373,7 +385,7 @@ def fit_language_model(docs: DataFrame, settings: SamplerSettings = SamplerSetti
         else:
             strength = sample_strength(customers, tables, settings.discount, random)
         parent_pull = (_PARENT_STRENGTH + settings.discount * parent_tables) / (vocabulary + 1)
-        history.append(_Totals(spark.sparkContext.broadcast(tables), strength, int(tables.sum()), parent_pull))
+        history.append(_Totals(_PerRestaurant(spark, tables), strength, int(tables.sum()), parent_pull))
     # In the first seating, the tables are the customers.
     summary = _Summary(settings, shard_count, tokens, vocabulary, history[0].tables, history[-settings.samples :])
     return LanguageModel(shards, summary)
