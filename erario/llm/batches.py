@@ -9,11 +9,16 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from erario.sources.task_io import batches_of
 
 SLICE_BYTES = 4 * 1024 * 1024
 
+Batches = Iterable[pa.RecordBatch]
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of several texts: text ``i`` consists of ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -51,20 +56,29 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes in their non-null ``text``; a text is never cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = run_starts(ends // size).tolist()
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        starts = run_starts(offsets_of(lengths)[:-1] // size).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 
 
-def map_rows(
-    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]], schema: pa.Schema
-) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, in batches of a slice's size unless the session has a limit of its own.
+
+    A batch exists several times over, in the executor and in its Python worker, outside the heap.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_LIMIT, None) is None:
+        conf.set(_BATCH_LIMIT, SLICE_BYTES)
+    return rows.mapInArrow(work, schema)
+
+
+def map_rows(rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
     """Map each partition's batches to rows of the schema, which go back to Spark in batches of bounded size."""
-    return rows.mapInArrow(lambda batches: batches_of(work(batches), schema), from_arrow_schema(schema))
+    return map_batches(rows, lambda batches: batches_of(work(batches), schema), from_arrow_schema(schema))
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[str], T], definition: str) -> Callable[[], T]:

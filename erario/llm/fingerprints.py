@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from erario.llm.batches import text_slices
+from erario.llm.batches import map_batches, text_slices
 from erario.llm.columns import id_and_text, text_or_empty
 
 LEVELS = ("document", "section", "paragraph", "sentence")
@@ -127,7 +127,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], [root.digest.hex() for root in roots], [_listed(root) for root in roots]]
             yield pa.record_batch(columns, schema=_TREES)
 
-    return id_and_text(docs).mapInArrow(build, from_arrow_schema(_TREES))
+    return map_batches(id_and_text(docs), build, from_arrow_schema(_TREES))
 
 
 def compare_versions(rows: DataFrame, others: Sequence[str], keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -156,4 +156,4 @@ def compare_versions(rows: DataFrame, others: Sequence[str], keys: Sequence[str]
         F.array(*map(text_or_empty, others)).alias("others"),
     )
     schema = StructType([*from_arrow_schema(_COMPARED), texts.schema["key"]])
-    return texts.mapInArrow(compare, schema).select("key.*", *_COMPARED.names)
+    return map_batches(texts, compare, schema).select("key.*", *_COMPARED.names)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.llm.batches import run_starts, text_slices
+from erario.llm.batches import map_batches, run_starts, text_slices
 from erario.llm.columns import id_and_text
 
 UNDETERMINED = "und"
@@ -80,7 +80,7 @@ def fit_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000) -
     ``max_languages`` labels are an error, since the profiles are sent to every task.
     """
     labelled = docs.select("lang", "text").dropna()
-    counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, count long")
+    counts = map_batches(labelled, _count_by_language, "lang string, gram long, count long")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     profiles = (
         counts.groupBy("lang", "gram")
@@ -136,4 +136,4 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_grams:
             languages, scores = zip(*map(matcher.match, batch["text"].to_pylist()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
 
-    return id_and_text(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_batches(id_and_text(docs), predict, "doc_id long, lang_pred string, score double")

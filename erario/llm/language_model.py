@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm.batches import map_rows, run_starts, split_words, text_slices
+from erario.llm.batches import map_batches, map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.seating import sample_strength, sample_tables
 from erario.operators.balance import spread_out
@@ -69,7 +69,7 @@ class SamplerSettings:
     burn_in: int = 3
     samples: int = 3
     restaurant_bits: int = 21
-    shard_bytes: int = 16 * 1024 * 1024
+    shard_bytes: int = 8 * 1024 * 1024
     seed: int = 0
 
 
@@ -77,12 +77,13 @@ class _PerRestaurant:
     """A count for every restaurant, broadcast in packed form and unpacked by each task that uses it."""
 
     def __init__(self, spark: SparkSession, counts: np.ndarray) -> None:
-        self._packed = spark.sparkContext.broadcast(_pack(counts))
+        self._type = np.min_scalar_type(counts.max())
+        self._packed = spark.sparkContext.broadcast(zstandard.compress(counts.astype(self._type), 1))
 
     @cached_property
     def value(self) -> np.ndarray:
-        """The counts."""
-        return _unpack(self._packed.value, 1)[0]
+        """The counts, in the narrowest type that holds them."""
+        return np.frombuffer(zstandard.decompress(self._packed.value), self._type)
 
 
 class _Totals(NamedTuple):
@@ -356,7 +357,7 @@ class LanguageModel:
         copies = self._shards.select("shard", salt, "pairs", "seatings")
         parcels = map_rows(_texts(docs), post, _PARCELS).unionByName(copies, allowMissingColumns=True)
         shard_first = spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt", F.isnull("pairs"))
-        partial_sums = shard_first.mapInArrow(predict, ", ".join(["doc_id long", *map(" ".join, _SUMS.items())]))
+        partial_sums = map_batches(shard_first, predict, ", ".join(["doc_id long", *map(" ".join, _SUMS.items())]))
         return partial_sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS]).select(
             F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
             "n_tokens",
