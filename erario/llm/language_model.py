@@ -374,7 +374,9 @@ def fit_language_model(docs: DataFrame, settings: SamplerSettings = SamplerSetti
     spark, texts, bits = docs.sparkSession, _texts(docs), settings.restaurant_bits
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = _MIN_SHARDS + text_bytes // settings.shard_bytes
-    shards, generations = _count_pairs(texts, shard_count, bits), Generations()
+    generations = Generations()
+    # Stored before the first sweep, because a task with two Python steps keeps two workers alive.
+    shards = generations.store(_count_pairs(texts, shard_count, bits))
     random, tables, history = np.random.default_rng(settings.seed), 0, []
     for number in range(1 + settings.burn_in + settings.samples):
         shards = generations.store(_sweep(shards, number, history[-1] if history else None, settings))
