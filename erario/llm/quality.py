@@ -7,6 +7,7 @@ no shuffle.
 """
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,19 +60,22 @@ def _count(text: Column, characters: str) -> Column:
 def _characters(text: Column) -> Column:
     """A struct of ``word_chars``, ``n_symbols`` and the histogram ``classes``."""
 
-    def tally(unusual: Column, spaces: Column) -> Column:
+    def tally(unusual: Column, word_chars: Column) -> Column:
         named = [_count(unusual, characters) for characters in _CLASSES]
         rest = _count(unusual, f"[^{''.join(_CLASSES)}]")
         return F.struct(
-            (F.length(text) - spaces).alias("word_chars"),
+            word_chars.alias("word_chars"),
             _count(unusual, SYMBOLS).alias("n_symbols"),
-            F.array(spaces, F.length(text) - spaces - F.length(unusual), *named, rest).alias("classes"),
+            F.array(F.length(text) - word_chars, word_chars - F.length(unusual), *named, rest).alias("classes"),
         )
 
-    # Nearly all of a text is lower-case letters and white space, so the other classes are counted in what is left.
-    unusual = F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "")
-    spaces = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(space))) for space in " \t\n\v\f\r")
-    return let(unusual, lambda left: let(spaces, lambda n_spaces: tally(left, n_spaces)))
+    def sort_out(left: Column) -> Column:
+        unusual = F.regexp_replace(left, r"[\p{Ll}\x09-\x0D]+", "")
+        word_chars = F.length(F.replace(text, F.lit(" "))) - _count(left, r"[\x09-\x0D]")
+        return let(unusual, lambda rest: let(word_chars, lambda in_words: tally(rest, in_words)))
+
+    # Most of a text is usually a-z and spaces, so the costly Unicode classes see only what is left.
+    return let(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), sort_out)
 
 
 def _duplicate_lines(text: Column) -> Column:
