@@ -10,9 +10,9 @@ the restaurant totals of the sweep before. Those totals are broadcast, and are b
 find their restaurant by hash. Words are known by 64-bit hashes and travel in packed arrays.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,8 +23,9 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from erario.llm.batches import map_batches, map_rows, run_starts, split_words, text_slices
+from erario.llm.batches import Batches, map_batches, map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.seating import sample_strength, sample_tables
 from erario.operators.balance import spread_out
@@ -37,14 +38,23 @@ _NULL_ID = np.iinfo(np.int64).min
 _PARENT_STRENGTH = _FIRST_STRENGTH = 1.0
 _MIN_SHARDS = 8
 # Entries that a task lets pile up before it adds them together.
-_PENDING_ENTRIES = 1_000_000
+_PENDING_ENTRIES = 500_000
 _LOAD_SAMPLING = 16
 # A large odd multiplier, so that ids which rise in even steps still get all salts.
 _SCRAMBLER = 0x2545F4914F6CDD1D
-_CONTEXT, _DOC_ID = 1, 2
+# The partial sums of so many documents are added up together.
+_GROUP_DOCUMENTS = 5000
+
+_Adder = Callable[[list[np.ndarray]], np.ndarray]
 
 _PARCELS = pa.schema({"shard": pa.int32(), "salt": pa.int32(), "entries": pa.binary()})
-_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SUMS = pa.schema({
+    "doc_id": pa.int64(),
+    "n_tokens": pa.int64(),
+    "n_known": pa.int64(),
+    "base_score": pa.float64(),
+    "score": pa.float64(),
+})
 _NUMBERS = pa.list_(pa.int64())
 _SHARDS = pa.schema({
     "shard": pa.int32(),
@@ -108,7 +118,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
 
 
-def _tokens_by_shard(batches: Iterable[pa.RecordBatch], shards: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+def _tokens_by_shard(batches: Batches, shards: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each slice of texts and each shard, the rows word, context and ``doc_id`` of its tokens, sorted."""
     for batch in text_slices(batches):
         words = split_words(pc.ascii_lower(batch["text"]))
@@ -132,20 +142,54 @@ def _added(parts: list[np.ndarray], bits: int) -> np.ndarray:
     return np.stack([words[order[starts]], contexts[order[starts]], np.add.reduceat(counts[order], starts)])
 
 
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Add up rows of ``doc_id`` and its sums, which are doubles that travel as their bits."""
+    doc_ids, *sums = np.concatenate(parts, axis=1)
+    distinct, slots = np.unique(doc_ids, return_inverse=True)
+    return np.stack([distinct, *(np.bincount(slots, values.view(float)).view(np.int64) for values in sums)])
+
+
+def _in_lots(parts: Iterable[np.ndarray], add: _Adder) -> Iterator[np.ndarray]:
+    """Add up consecutive parts, a bounded number of entries at a time."""
+    pending, entries = [], 0
+    for part in parts:
+        pending.append(part)
+        if (entries := entries + part.shape[1]) > _PENDING_ENTRIES:
+            yield add(pending)
+            pending, entries = [], 0
+    if pending:
+        yield add(pending)
+
+
+def _delivered(parcels: DataFrame, *order: Column) -> DataFrame:
+    return spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt", *order)
+
+
+def _merged(batches: Batches, columns: int, add: _Adder) -> Iterator[tuple[int, np.ndarray]]:
+    """The sum of the delivered parcels of each shard and salt."""
+    for (shard, _), rows in groupby(rows_in(batches), key=lambda row: row[:2]):
+        lots = _in_lots((_unpack(entries, columns) for _, _, entries in rows), add)
+        yield shard, reduce(lambda so_far, lot: add([so_far, lot]), lots)
+
+
 def _merge_parcels(parcels: DataFrame, bits: int) -> DataFrame:
     """Add up the counts that have the same shard and salt, and take the salt away."""
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for (shard, _), rows in groupby(rows_in(batches), key=lambda row: row[:2]):
-            parts, pending = [], 0
-            for _, _, entries in rows:
-                if pending > _PENDING_ENTRIES:
-                    parts, pending = [_added(parts, bits)], 0
-                parts.append(_unpack(entries, 3))
-                pending += parts[-1].shape[1]
-            yield shard, 0, _pack(*_added(parts, bits)) if len(parts) > 1 else entries
+    def merge(batches: Batches) -> Iterator[tuple]:
+        return ((shard, 0, _pack(*pairs)) for shard, pairs in _merged(batches, 3, partial(_added, bits=bits)))
 
-    return map_rows(spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt"), merge, _PARCELS)
+    return map_rows(_delivered(parcels), merge, _PARCELS)
+
+
+def _divided(entries: np.ndarray, keys: np.ndarray, ways: int) -> Iterator[tuple[int, bytes]]:
+    """Entries packed in parts by their keys alone, so that a task that is run again sends each the same way."""
+    if ways == 1:
+        yield 0, _pack(*entries)
+        return
+    parts = (keys * _SCRAMBLER >> 32) % ways
+    order = np.argsort(parts, kind="stable")
+    for own in np.split(order, run_starts(parts[order])[1:]):
+        yield int(parts[own[0]]), _pack(*entries[:, own])
 
 
 def _load(tokens: Column | int, shards: int) -> Column:
@@ -156,7 +200,7 @@ def _load(tokens: Column | int, shards: int) -> Column:
 def _crowded_shards(texts: DataFrame, shards: int, bits: int) -> dict[int, int]:
     """The load of each shard that has a very common word. It only spreads the work, so a sample is enough to tell."""
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def tally(batches: Batches) -> Iterator[tuple]:
         return ((shard, tokens.shape[1]) for shard, tokens in _tokens_by_shard(batches, shards, bits))
 
     sample = texts.where(F.xxhash64("doc_id", "text") % _LOAD_SAMPLING == 0)
@@ -166,25 +210,16 @@ def _crowded_shards(texts: DataFrame, shards: int, bits: int) -> dict[int, int]:
     return dict(loads.where(F.col("load") > 1).collect())
 
 
-def _salted(shard: int, entries: np.ndarray, row: int, loads: Mapping[int, int]) -> Iterator[tuple]:
-    """A shard's entries as parcels, divided by one of their rows if the shard is crowded.
-
-    An entry's salt depends on nothing but itself, so a task that is run again sends it the same way.
-    """
-    salts = (entries[row] * _SCRAMBLER >> 32) % loads.get(shard, 1)
-    for salt in np.flatnonzero(np.bincount(salts)):
-        yield shard, salt, _pack(*(entries[:, salts == salt] if shard in loads else entries))
-
-
 def _count_pairs(texts: DataFrame, shards: int, bits: int) -> DataFrame:
     """One row of packed ``pairs`` per shard. A crowded shard is first added up in several parts."""
     loads = _crowded_shards(texts, shards, bits)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def count(batches: Batches) -> Iterator[tuple]:
         for shard, (words, contexts, _) in _tokens_by_shard(batches, shards, bits):
             starts = run_starts(words, contexts)
             pairs = np.stack([words[starts], contexts[starts], np.diff(starts, append=len(words))])
-            yield from _salted(shard, pairs, _CONTEXT, loads)
+            for salt, entries in _divided(pairs, contexts[starts], loads.get(shard, 1)):
+                yield shard, salt, entries
 
     merged = _merge_parcels(map_rows(texts, count, _PARCELS), bits)
     if loads:
@@ -242,7 +277,7 @@ def _sweep(shards: DataFrame, number: int, last: _Totals | None, settings: Sampl
     is run again gives the same rows.
     """
 
-    def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def sweep(batches: Batches) -> Iterator[tuple]:
         for shard_id, pairs, seatings in rows_in(batches):
             shard = _Shard(pairs, settings)
             if last:
@@ -300,7 +335,7 @@ class _Predictor:
             for seating, totals in zip(seatings, summary.samples)
         ]
 
-    def score(self, entries: bytes) -> pa.Table:
+    def score(self, entries: bytes) -> np.ndarray:
         """The sums for each document that has tokens in a parcel."""
         summary = self._summary
         words, contexts, doc_ids = _unpack(entries, 3)
@@ -313,10 +348,25 @@ class _Predictor:
             for seen, parent, totals in self._samples
         ]
         base = (counts + 1) / (summary.tokens + summary.vocabulary + 1)
-        values = [np.ones_like(counts), np.sign(counts), np.log10(base), np.log10(np.mean(predictions, axis=0))]
-        tokens = pa.table([doc_ids, *values], names=["doc_id", *_SUMS])
-        sums = tokens.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
-        return sums.rename_columns(tokens.column_names)
+        values = [np.ones(len(counts)), counts > 0, np.log10(base), np.log10(np.mean(predictions, axis=0))]
+        return _summed([np.vstack([doc_ids, np.stack(values).view(np.int64)])])
+
+
+def _score_parcels(batches: Batches, summary: _Summary) -> Iterator[np.ndarray]:
+    """Each shard arrives ahead of its tokens, unless no training word fell in it."""
+    nothing = _pack(np.empty(0, np.int64))
+    for _, rows in groupby(rows_in(batches), key=lambda row: row[:2]):
+        predictor = _Predictor(nothing, [nothing] * len(summary.samples), summary)
+        for _, _, entries, pairs, seatings in rows:
+            if pairs:
+                predictor = _Predictor(pairs, seatings, summary)
+            else:
+                yield predictor.score(entries)
+
+
+def _document_sums(batches: Batches) -> Batches:
+    for _, (doc_ids, *sums) in _merged(batches, len(_SUMS), _summed):
+        yield pa.record_batch([doc_ids, *(values.view(float) for values in sums)], names=_SUMS.names).cast(_SUMS)
 
 
 @dataclass(frozen=True)
@@ -336,29 +386,26 @@ class LanguageModel:
 
         A shard with a very common word is copied, and its tokens are divided among the copies.
         """
-        summary, nothing = self._summary, _pack(np.empty(0, np.int64))
+        summary = self._summary
         load = _load(summary.tokens, summary.shards)
         loads = dict(self._shards.where(load > 1).select("shard", load).collect())
+        groups = 1 + docs.count() // _GROUP_DOCUMENTS
 
-        def post(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        def post(batches: Batches) -> Iterator[tuple]:
             for shard, tokens in _tokens_by_shard(batches, summary.shards, summary.settings.restaurant_bits):
-                yield from _salted(shard, tokens, _DOC_ID, loads)
-
-        def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, rows in groupby(rows_in(batches), key=lambda row: row[:2]):
-                predictor = _Predictor(nothing, [nothing] * len(summary.samples), summary)
-                for _, _, entries, pairs, seatings in rows:
-                    if pairs:
-                        predictor = _Predictor(pairs, seatings, summary)
-                    else:
-                        yield from predictor.score(entries).to_batches()
-
-        salt = F.explode(F.sequence(F.lit(0), F.greatest(load - 1, F.lit(0)))).alias("salt")
-        copies = self._shards.select("shard", salt, "pairs", "seatings")
-        parcels = map_rows(_texts(docs), post, _PARCELS).unionByName(copies, allowMissingColumns=True)
-        shard_first = spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt", F.isnull("pairs"))
-        partial_sums = map_batches(shard_first, predict, ", ".join(["doc_id long", *map(" ".join, _SUMS.items())]))
-        return partial_sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS]).select(
+                for salt, entries in _divided(tokens, tokens[-1], loads.get(shard, 1)):
+                    yield shard, salt, entries
+
+        def predict(batches: Batches) -> Iterator[tuple]:
+            for sums in _in_lots(_score_parcels(batches, summary), _summed):
+                for group, entries in _divided(sums, sums[0], groups):
+                    yield group, 0, entries
+
+        salts = F.explode(F.sequence(F.lit(0), F.greatest(load - 1, F.lit(0)))).alias("salt")
+        copies = self._shards.select("shard", salts, "pairs", "seatings")
+        tokens = map_rows(_texts(docs), post, _PARCELS).unionByName(copies, allowMissingColumns=True)
+        partial_sums = map_rows(_delivered(tokens, F.isnull("pairs")), predict, _PARCELS)
+        return map_batches(_delivered(partial_sums), _document_sums, from_arrow_schema(_SUMS)).select(
             F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
             "n_tokens",
             "n_known",
