@@ -1,6 +1,11 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``, and
+pass any others through.
+
+Null and empty texts go at the quality rules; given to a later stage, they are no duplicates, hold no
+secret, have size 0 and pack as a lone end token. Long texts are read whole. Repeated rows become one at
+the second stage, rows with a null id are never taken for duplicates, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

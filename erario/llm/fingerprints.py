@@ -10,7 +10,7 @@ alone, and an insertion changes only the section that receives it.
 
 import re
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from hashlib import blake2b
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from erario.llm.batches import map_batches, text_slices
+from erario.llm.batches import Batches, map_batches, text_slices
 from erario.llm.columns import id_and_text, text_or_empty
 
 LEVELS = ("document", "section", "paragraph", "sentence")
@@ -121,7 +121,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     ignored, and an empty table gives an empty result.
     """
 
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Batches) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
             roots = [_tree(text) for text in batch["text"].to_pylist()]
             columns = [batch["doc_id"], [root.digest.hex() for root in roots], [_listed(root) for root in roots]]
@@ -139,7 +139,7 @@ def compare_versions(rows: DataFrame, others: Sequence[str], keys: Sequence[str]
     texts count as empty, and two empty texts are alike. Every row is answered, without a shuffle.
     """
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         # In a chain of versions, one row's other text is the next row's own.
         tree = lru_cache(len(others) + 1)(_tree)
         for batch in text_slices(batches, _SLICE_BYTES):

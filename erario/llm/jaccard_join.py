@@ -15,7 +15,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, pairwise
 
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.batches import map_rows, run_starts, split_words, text_slices
+from erario.llm.batches import Batches, map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.signature_tree import Member, signature_of, spanning_links
 from erario.operators.balance import filter_by_ids, join_summary, spread_out
@@ -67,7 +67,7 @@ class JoinSettings:
             raise ValueError("A shingle needs a word, and the similarity must be between 1 and 100 percent.")
 
 
-def _shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
+def _shingle_sets(batches: Batches, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each text's id and its distinct shingle hashes, ascending."""
     for batch in text_slices(batches):
         words = split_words(pc.ascii_lower(batch["text"]))
@@ -93,7 +93,7 @@ def _profiles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     def margin(size: int) -> int:
         return min(size, size // 10 + 4)
 
-    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def profile(batches: Batches) -> Iterator[tuple]:
         for doc_id, tokens in _shingle_sets(batches, settings.shingle_words):
             size = len(tokens)
             overlap = -(-size * settings.percent // 100)
@@ -154,7 +154,7 @@ def _members(routes: DataFrame, settings: JoinSettings) -> DataFrame:
 def _sets(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     """The signature and all hashes of each set that is in a tree."""
 
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def describe(batches: Batches) -> Iterator[tuple]:
         for _, tokens in _shingle_sets(batches, settings.shingle_words):
             yield xxhash.xxh3_128_digest(tokens), signature_of(tokens), tokens.tobytes()
 
@@ -165,7 +165,7 @@ def _sets(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFr
 def _walk(cells: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """``(tree, one, other)``: the links between groups in each cell, a cell being one shard or a pair of them."""
 
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def walk(batches: Batches) -> Iterator[tuple]:
         for (tree, *_), rows in groupby(rows_in(batches), key=lambda row: row[:3]):
             shards = [[Member(*row[4:]) for row in shard] for _, shard in groupby(rows, key=lambda row: row[3])]
             for link in spanning_links(shards, settings.percent):

@@ -8,7 +8,6 @@ space on both sides. Each is held in one integer, 21 bits to a character.
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.llm.batches import map_batches, run_starts, text_slices
+from erario.llm.batches import Batches, map_batches, run_starts, text_slices
 from erario.llm.columns import id_and_text
 
 UNDETERMINED = "und"
@@ -66,7 +65,7 @@ def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return grams, counts
 
 
-def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_by_language(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         for lang in batch["lang"].unique():
             grams, counts = _count_grams(" ".join(batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()))
@@ -130,7 +129,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_grams:
     columns are ignored, and an empty table gives an empty result.
     """
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Batches) -> Batches:
         matcher = _Matcher(profiles, text_grams)
         for batch in text_slices(batches):
             languages, scores = zip(*map(matcher.match, batch["text"].to_pylist()))

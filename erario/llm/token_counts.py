@@ -6,7 +6,7 @@ state of entry. State maps compose associatively, and a prefix scan over them gi
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from pathlib import Path
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.batches import map_rows, offsets_of, per_worker, split_words, text_slices
+from erario.llm.batches import Batches, map_rows, offsets_of, per_worker, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.transducer import START, CountingTransducer, require_supported
 from erario.operators.balance import spread_out
@@ -87,28 +87,28 @@ def _total(transducer: CountingTransducer, maps: list[StateMap]) -> int:
     return prefix_scan([edge, *maps, edge], partial(compose, transducer))[-1].emitted
 
 
-def _count_in_place(transducer: CountingTransducer, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _count_in_place(transducer: CountingTransducer, batches: Batches) -> Iterator[tuple]:
     for batch in text_slices(batches):
         texts, specials = zip(*map(transducer.prepare, batch["text"].to_pylist()))
         counts = [extra + _total(transducer, [only]) for extra, only in zip(specials, state_maps(transducer, texts))]
         yield from zip(batch["doc_id"].to_pylist(), batch["n_bytes"].to_pylist(), counts)
 
 
-def _cut(transducer: CountingTransducer, batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple]:
+def _cut(transducer: CountingTransducer, batches: Batches, size: int) -> Iterator[tuple]:
     for doc_id, n_bytes, raw, key in rows_in(batches):
         text, specials = transducer.prepare(raw)
         for chunk, start in enumerate(range(0, len(text), size)):
             yield key, chunk, doc_id, n_bytes, specials, text[start : start + size].encode()
 
 
-def _map_chunks(transducer: CountingTransducer, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _map_chunks(transducer: CountingTransducer, batches: Batches) -> Iterator[tuple]:
     for batch in text_slices(batches):
         maps = state_maps(transducer, batch["text"].to_pylist())
         for place, state_map in zip(rows_in([batch.select(list(_PLACE))]), maps):
             yield *place, *state_map
 
 
-def _scan_maps(transducer: CountingTransducer, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _scan_maps(transducer: CountingTransducer, batches: Batches) -> Iterator[tuple]:
     """Repeated rows share their key, so each of their chunks arrives once per copy."""
     for _, rows in groupby(rows_in(batches), key=lambda row: row[0]):
         maps, arrived = {}, 0
