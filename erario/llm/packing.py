@@ -1,13 +1,13 @@
 """Best-fit packing of tokenized documents into training sequences, by length patterns.
 
-Only the histogram of piece lengths goes to the driver, which turns it into a plan of layouts. The
+Only the histogram of piece lengths is collected, and turned into a plan of layouts. The
 executors then number the pieces of each length and look up the place that belongs to each number.
 Token ids are held as little-endian unsigned 32-bit integers in a binary column.
 """
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from erario.llm.batches import map_rows, per_worker, split_words, text_slices
+from erario.llm.batches import Batches, map_rows, per_worker, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.length_patterns import Layout, plan_layouts
 from erario.sources.scratch import materialize
@@ -36,7 +36,7 @@ _GROUP_PIECES = 2000
 
 
 class _Encoder:
-    """Turns texts into ids. If the tokenizer marks word ends and so drops white space, a word is encoded only once."""
+    """Turns texts into ids. If the tokenizer drops white space and ends words at punctuation, each is encoded once."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a worker on every core.
@@ -45,6 +45,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._by_words = np.array_equal(self._ids("one, two.\nthree"), self._ids(" one , two . three "))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
@@ -62,11 +63,11 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+        if not self._by_words:
             return [self._ids(text).tobytes() for text in texts.to_pylist()]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        words = split_words(texts)
+        words = split_words(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in distinct if word not in self._known]
         for start in range(0, len(new), _WORDS_PER_CALL):
@@ -86,7 +87,7 @@ def tokenize_pieces(
     encoder = per_worker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     end = np.array([end_id], _ID).tobytes()
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def pieces(batches: Batches) -> Iterator[tuple]:
         for batch in text_slices(batches):
             for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 ids = np.frombuffer(text_ids + end, _ID)
