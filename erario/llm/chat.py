@@ -1,7 +1,8 @@
 """Chat formatting: fold a log of chat events into final messages and render them as training text.
 
 An event has ``conv_id``, a number ``seq`` that orders the conversation's events, ``message_id``,
-``kind``, ``role`` and ``text``. The kinds are:
+``kind``, ``role`` and ``text``. An optional ``choice`` tells apart messages that share an id, such as
+parallel answers. The kinds are:
 
 * ``message``, ``edit`` and ``regenerate``: the message starts afresh with the event's text;
 * ``delta``: the text is appended;
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.llm.columns import byte_slices, let, text_or_empty
-from erario.operators.balance import join_summary
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
@@ -68,44 +68,40 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
     Every row is a turn of its own, repeated rows too. Rows with equal ``turn`` go by role and text.
     """
-    tied = Window.partitionBy("conv_id", "turn").orderBy(text_or_empty("role"), text_or_empty())
-    return turns.select(
-        "conv_id",
-        F.col("turn").alias("seq"),
-        F.struct("turn", F.row_number().over(tied).alias("place")).alias("message_id"),
-        F.lit("message").alias("kind"),
-        "role",
-        "text",
-    )
+    tied = Window.partitionBy("conv_id", "message_id").orderBy(text_or_empty("role"), text_or_empty())
+    turn, kind = F.col("turn"), F.lit("message").alias("kind")
+    events = turns.select("conv_id", turn.alias("seq"), turn.alias("message_id"), kind, "role", "text")
+    return events.withColumn("choice", F.row_number().over(tied))
 
 
 def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages ``(conv_id, message_id, seq, role, text)`` of an event log in any order.
+    """The final messages ``(conv_id, message_id, choice, seq, role, text)`` of an event log in any order.
 
     A message keeps the ``seq`` of its first event and the last role that was given, or else an empty
     one. Events delivered twice count once, and those of unknown or null kind are ignored. A null text
     is empty, a null ``seq`` comes last, and null ids are ids like any other. At equal ``seq`` a fresh
-    start precedes deltas, and then kind and text decide. Superseded text is dropped before anything
-    is gathered, so a group is never larger than its final message.
+    start precedes deltas, and then kind and text decide.
+
+    The log is shuffled once, by conversation and message, so that many tasks share a long conversation.
+    Superseded text is dropped before anything is gathered: a group is no larger than its final message.
     """
-    is_delta = F.col("kind") == "delta"
-    log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
-        F.struct("conv_id", "message_id").alias("message"),
-        F.struct(F.isnull("seq"), "seq", is_delta.alias("is_delta"), "kind", text_or_empty().alias("text")).alias("step"),
-        "role",
-    )
-    outlines = log.groupBy("message").agg(
-        F.min("step.seq").alias("seq"),
-        F.max(F.when(~F.col("step.is_delta"), F.col("step"))).alias("restart"),
-        F.max(F.struct(F.isnotnull("role"), F.isnull("step.seq"), "step.seq", "role")).role.alias("role"),
+    key, is_delta = ["conv_id", "message_id", "choice"], F.col("kind") == "delta"
+    step = F.struct(F.isnull("seq"), "seq", is_delta, "kind", text_or_empty().alias("text"))
+    log = events if "choice" in events.columns else events.withColumn("choice", F.lit(1))
+    log = log.where(F.col("kind").isin(*EVENT_KINDS)).select(*key, "seq", "kind", "role", step.alias("step"))
+    message = Window.partitionBy(*key)
+    outlined = log.select(
+        *key,
+        "step",
+        F.min("seq").over(message).alias("first_seq"),
+        F.max(F.when(~is_delta, F.col("step"))).over(message).alias("restart"),
+        F.max(F.struct(F.isnotnull("role"), F.isnull("seq"), "seq", "role")).over(message).role.alias("last_role"),
     )
     in_force = F.isnull("restart") | (F.col("step") >= F.col("restart")) & (F.col("restart.kind") != "delete")
     return (
-        join_summary(log.drop("role"), outlines, ["message"])
-        .where(in_force)
-        .groupBy("message", "seq", "role")
+        outlined.where(in_force)
+        .groupBy(*key, F.col("first_seq").alias("seq"), text_or_empty("last_role").alias("role"))
         .agg(F.array_join(F.sort_array(F.collect_set("step")).text, "").alias("text"))
-        .select("message.*", "seq", text_or_empty("role").alias("role"), "text")
     )
 
 
@@ -117,7 +113,7 @@ def render_turns(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -
     span = F.struct(start.alias("start"), (start + F.octet_length(body)).alias("end"))
     return messages.select(
         "conv_id",
-        F.struct(F.isnull("seq"), "seq", "message_id").alias("position"),
+        F.struct(F.isnull("seq"), "seq", "message_id", "choice").alias("position"),
         F.concat(opening, body, F.lit(template.turn_end)).alias("formatted"),
         F.array_repeat(span, F.col("role").isin(*template.trained_roles).cast("int")).alias("loss_spans"),
     )
