@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from erario.errors import MalformedInputError
 from erario.schemas import CLASSIFIED_LEDGER
@@ -65,10 +65,9 @@ def _checked_number(name: str, number_type: DataType) -> Column:
     """A column of text as numbers. Tools that hold whole numbers as floats write them like ``10.0``."""
     text = F.col(name)
     exact = text.try_cast("decimal(38,18)")
-    number = exact.try_cast(number_type)
-    is_sound = number.isNotNull() if isinstance(number_type, DecimalType) else number == exact
-    complaint = F.format_string(f"'%s' is no valid {name}", text)
-    return F.when(text.isNull() | is_sound, number).otherwise(F.raise_error(complaint))
+    from_float = F.when(exact == exact.try_cast(number_type), exact.try_cast(number_type))
+    complaint = F.when(text.isNotNull(), F.raise_error(F.format_string(f"'%s' is no valid {name}", text)))
+    return F.coalesce(text.try_cast(number_type), from_float, complaint)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:

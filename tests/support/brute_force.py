@@ -1,10 +1,14 @@
 """Quadratic, single-machine answers to what the operators compute at scale."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from decimal import Decimal
+from itertools import count
 
 import numpy as np
 
+from erario.vocabulary import CARRIED_UNVERIFIED, CARRIED_VERIFIED, COMMITTED, PAID, STAGES, VERIFIED
+
 
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance in code points."""
@@ -62,3 +66,23 @@ def nearest_mean_share(matrix: np.ndarray, groups: np.ndarray) -> float:
 def roc_area(scores: np.ndarray, outcomes: np.ndarray) -> float:
     """The chance that a positive outcome has a higher score than a negative one; ties count half."""
     return float(np.mean(np.sign(scores[outcomes][:, None] - scores[~outcomes]) + 1) / 2)
+
+
+def recovered_cells(values: dict[tuple[str, str], Decimal | None]) -> Iterator[tuple]:
+    """Solve one function's grid of ``(stage, part)`` for its blanks, one round of all equations at a time."""
+    parts = {"all", *(part for _, part in values)}
+    flows = [(COMMITTED, VERIFIED, CARRIED_UNVERIFIED), (VERIFIED, PAID, CARRIED_VERIFIED)]
+    equations = [[(stage, part) for part in ["all", *parts - {"all"}]] for stage in STAGES]
+    equations += [[(stage, part) for stage in flow] for part in parts for flow in flows]
+    for round_no in count(1):
+        proposals = {cell: [] for cell, value in values.items() if value is None}
+        for whole, *others in equations:
+            if len(blanks := proposals.keys() & [whole, *others]) == 1:
+                known = sum(values.get(cell) or 0 for cell in others)
+                proposals[min(blanks)].append(known if whole in blanks else values.get(whole, 0) - known)
+        agreed = {cell: found[0] for cell, found in proposals.items() if len(set(found)) == 1}
+        yield from ((*cell, "recovered", value, round_no, len(proposals[cell])) for cell, value in agreed.items())
+        values = values | agreed
+        if not agreed:
+            yield from ((*cell, "conflict" if found else "open", None, None, None) for cell, found in proposals.items())
+            return

@@ -12,8 +12,8 @@ from erario.audits.cleaning import clean_ledger
 from erario.audits.reconciliation import unit_slip_candidates
 from erario.schemas import MUNICIPALITIES
 from erario.sql_definitions import sql_definition
-from erario.vocabulary import COMMITTED, PAID
-from tests.support.brute_force import edit_distance
+from erario.vocabulary import COMMITTED, PAID, STAGES
+from tests.support.brute_force import edit_distance, recovered_cells
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.tables import HEALTH, ledger_frame, ledger_row, table_rows
 
@@ -87,6 +87,21 @@ def test_a_slip_is_found_from_a_single_other_year(spark):
     assert rows_of(found) == [(1, 2024, COMMITTED, HEALTH, 5000, 50, "other_years")]
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_blanks_are_recovered_as_by_solving_each_function_alone(spark, request, folder):
+    data_dir, grids = request.getfixturevalue(folder), defaultdict(dict)
+    sql = f"""
+        SELECT entity_code, year, function_code, stage,
+            coalesce(subfunction_code, if(account_kind = 'funcao', 'all', 'rest')), sum(amount)
+        FROM (SELECT DISTINCT * FROM ({sql_definition("labelled_ledger")}))
+        WHERE entity_code IS NOT NULL AND function_code IS NOT NULL AND stage IN {STAGES} GROUP BY ALL
+    """
+    for *function, stage, part, amount in sql_rows(sql, data_dir):
+        grids[tuple(function)][stage, part] = amount
+    expected = {(*function, *cell) for function, grid in grids.items() for cell in recovered_cells(grid)}
+    assert expected and sorted(rows_of(queries.recover_missing_amounts(spark, data_dir))) == sorted(expected)
+
+
 def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path):
     roster = spark.createDataFrame([(1, "Registered", "ZZ")], MUNICIPALITIES)
     clean_ledger(ledger_frame(spark, [ledger_row(amount=999), ledger_row(999)]), roster, str(tmp_path))
