@@ -9,7 +9,8 @@ all ones. So the sets are first dealt out to many small trees, such that any sim
 3. The trees are walked with signatures alone. Only sets that may have a partner are then sent whole,
    and the trees are walked again with an exact check at the leaves.
 4. A large tree is cut into shards, which are joined with themselves and dealt out anew until a crowd of
-   near copies has become one component. Only the strays outside it are then joined with all shards.
+   near copies has become one component. Only the strays outside it that could still have a partner
+   are then joined with all shards.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -47,6 +48,7 @@ _PROFILES = pa.schema({
     "prefix": pa.list_(pa.int64()),
 })
 _SETS = pa.schema({"digest": pa.binary(), "signature": pa.binary(), "tokens": pa.binary()})
+_HOLDINGS = pa.schema({"tree": pa.int64(), "member": pa.int64(), "tokens": pa.list_(pa.int64())})
 _LINKS = pa.schema({"tree": pa.int64(), "one": pa.int64(), "other": pa.int64()})
 
 
@@ -184,6 +186,37 @@ def _links_within_shards(members: DataFrame, sets: DataFrame, settings: JoinSett
     return _walk(cells.join(hopeful, ["tree", "group"], "semi"), sets, settings).drop("tree")
 
 
+def _within_reach(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Prune the members of large trees at the root, where no bitmap is wide enough.
+
+    A set can overlap the rest of its tree only in the hashes that another member has too. That rules
+    out the heavily edited copies, which would otherwise stay strays and be joined with every shard.
+    """
+
+    def unpack(batches: Batches) -> Iterator[tuple]:
+        return ((tree, member, np.frombuffer(tokens, np.int64)) for tree, member, tokens in rows_in(batches))
+
+    def could_link(partner: Column) -> Column:
+        overlap = F.least("shared", partner.shared)
+        return 100 * overlap >= settings.percent * (F.col("size") + partner["size"] - overlap)
+
+    named = members.withColumn("member", F.xxhash64("digest"))
+    private = (
+        map_rows(named.join(sets, "digest").select(*_HOLDINGS.names), unpack, _HOLDINGS)
+        .select("tree", "member", F.explode("tokens").alias("token"))
+        .groupBy("tree", "token")
+        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
+        .where(F.col("holders") == 1)
+        .groupBy("tree", "member")
+        .count()
+    )
+    shared = F.col("size") - F.coalesce("count", F.lit(0))
+    bounded = materialize(named.join(private, ["tree", "member"], "left").withColumn("shared", shared))
+    best_of_size = bounded.groupBy("tree", "size").agg(F.max("shared").alias("shared"))
+    offers = best_of_size.groupBy("tree").agg(F.collect_list(F.struct("size", "shared")).alias("partners"))
+    return join_summary(bounded, offers, ["tree"]).where(F.exists("partners", could_link)).select(*members.columns)
+
+
 def _resharded(members: DataFrame, roots: DataFrame, settings: JoinSettings, salt: int) -> DataFrame:
     """The trees that are not yet one component, sharded anew: first the strays, then the largest component."""
     grouped = materialize(_with_roots(members, roots).withColumnRenamed("root", "group"))
@@ -239,7 +272,9 @@ def _connect(docs: DataFrame, profiles: DataFrame, settings: JoinSettings) -> Da
     sets = materialize(_sets(docs, members, settings))
     roots = component_roots(materialize(_links_within_shards(members, sets, settings)).union(copies.drop("serial")))
     sharded = members.where(F.col("shards") > 1)
-    return roots if sharded.isEmpty() else _connect_shards(sharded, roots, sets, settings)
+    if sharded.isEmpty():
+        return roots
+    return _connect_shards(materialize(_within_reach(sharded, sets, settings)), roots, sets, settings)
 
 
 def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

@@ -81,9 +81,11 @@ def test_neither_strangers_nor_known_relatives_reach_the_exact_check(monkeypatch
 def test_a_crowd_of_near_copies_is_connected_with_a_few_visits_to_each(spark, monkeypatch):
     visits, walk, text = [], jaccard_join._walk, prose(1, 100)
     monkeypatch.setattr(jaccard_join, "_walk", lambda cells, *rest: visits.append(cells.count()) or walk(cells, *rest))
-    docs = frame(spark, [Doc(number, f"{text} copy{number}") for number in range(3000)])
-    components = similar_components(docs, JoinSettings(shard_members=16))
-    assert rows_of(components.groupBy("component_id").count()) == [(0, 3000)]
+    close = [Doc(number, f"{text} copy{number}") for number in range(2000)]
+    start = text.split()[:-14]
+    too_edited = [Doc(n, " ".join([*start, *(f"{n}-{at}" for at in range(14))])) for n in range(2000, 3000)]
+    components = similar_components(frame(spark, close + too_edited), JoinSettings(shard_members=16))
+    assert dict(components.groupBy("component_id").count().collect()) == {0: 2000} | dict.fromkeys(range(2000, 3000), 1)
     # Two walks of the first shards, then one pass at three visits a stray; all pairs of shards would take 188 each.
     assert sum(visits) <= 5 * 3000
 
