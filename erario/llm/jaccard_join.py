@@ -274,6 +274,7 @@ def _connect(docs: DataFrame, profiles: DataFrame, settings: JoinSettings) -> Da
     sharded = members.where(F.col("shards") > 1)
     if sharded.isEmpty():
         return roots
+    sets = materialize(filter_by_ids(sets, sharded.select("digest").distinct(), "semi"))
     return _connect_shards(materialize(_within_reach(sharded, sets, settings)), roots, sets, settings)
 
 
