@@ -17,11 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.llm.columns import byte_slices, let, text_or_empty
+from erario.llm.columns import byte_slices, text_or_empty
+from erario.operators.balance import broadcast_if_few
+from erario.sources.scratch import materialize
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
-# Turns are first joined within stretches of so many sequence numbers, so many tasks share a long conversation.
+# A conversation with more events than this is shared by many tasks.
+TASK_EVENTS = 4096
+
+# The turns of such a conversation are first joined within stretches of so many sequence numbers.
 _STRETCH = 512
 
 
@@ -64,14 +69,13 @@ class ChatTemplate:
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
-    """One ``message`` event for each row of ``(conv_id, turn, role, text)``.
+    """One ``message`` event for each row of ``(conv_id, turn, role, text)``, without a shuffle.
 
-    Every row is a turn of its own, repeated rows too. Rows with equal ``turn`` go by role and text.
+    Every row is a turn of its own, repeated rows too. Their ``choice`` only tells them apart: it
+    neither routes nor orders a message, so a retried task may number its rows differently.
     """
-    tied = Window.partitionBy("conv_id", "message_id").orderBy(text_or_empty("role"), text_or_empty())
-    turn, kind = F.col("turn"), F.lit("message").alias("kind")
-    events = turns.select("conv_id", turn.alias("seq"), turn.alias("message_id"), kind, "role", "text")
-    return events.withColumn("choice", F.row_number().over(tied))
+    turn, kind, choice = F.col("turn"), F.lit("message").alias("kind"), F.monotonically_increasing_id().alias("choice")
+    return turns.select("conv_id", turn.alias("seq"), turn.alias("message_id"), kind, "role", "text", choice)
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     is empty, a null ``seq`` comes last, and null ids are ids like any other. At equal ``seq`` a fresh
     start precedes deltas, and then kind and text decide.
 
-    The log is shuffled once, by conversation and message, so that many tasks share a long conversation.
+    A log that is partitioned by conversation, or by conversation and message, is not shuffled again.
     Superseded text is dropped before anything is gathered: a group is no larger than its final message.
     """
     key, is_delta = ["conv_id", "message_id", "choice"], F.col("kind") == "delta"
@@ -106,52 +110,70 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_turns(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Each message as ``(conv_id, position, formatted, loss_spans)``; this suits conversations of any size."""
+    """Add each message's ``formatted`` text and its ``loss_spans``; this suits conversations of any size."""
     opening = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    body = template.escape(F.col("text"))
-    start = F.octet_length(opening)
-    span = F.struct(start.alias("start"), (start + F.octet_length(body)).alias("end"))
-    return messages.select(
-        "conv_id",
-        F.struct(F.isnull("seq"), "seq", "message_id", "choice").alias("position"),
-        F.concat(opening, body, F.lit(template.turn_end)).alias("formatted"),
-        F.array_repeat(span, F.col("role").isin(*template.trained_roles).cast("int")).alias("loss_spans"),
-    )
+    formatted = F.concat(opening, template.escape(F.col("text")), F.lit(template.turn_end))
+    end = F.octet_length("formatted") - len(template.turn_end.encode())
+    span = F.struct(F.octet_length(opening).alias("start"), end.alias("end"))
+    spans = F.array_repeat(span, F.col("role").isin(*template.trained_roles).cast("int"))
+    return messages.withColumn("formatted", formatted).withColumn("loss_spans", spans)
 
 
 def _shifted(spans: Column, by: Column) -> Column:
     return F.transform(spans, lambda span: F.struct((span.start + by).alias("start"), (span.end + by).alias("end")))
 
 
-def _concatenate(parts: DataFrame, *within: Column) -> DataFrame:
-    """Join rendered parts of a conversation in order, moving their loss spans along."""
-    gathered = parts.groupBy("conv_id", *within).agg(
-        F.sort_array(F.collect_list(F.struct("position", "formatted", "loss_spans"))).alias("parts")
-    )
-    starts = F.aggregate(
-        "parts.formatted",
-        F.array(F.lit(0)),
-        lambda offsets, text: F.array_append(offsets, F.element_at(offsets, -1) + F.octet_length(text)),
-    )
-    spans = let(starts, lambda offsets: F.transform("parts.loss_spans", lambda own, at: _shifted(own, offsets[at])))
+def _concatenate(parts: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """Join the rendered parts of each key in order, moving their loss spans along."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum(F.octet_length("formatted")).over(earlier), F.lit(0)).cast("int")
+    part = F.struct("offset", "formatted", _shifted(F.col("loss_spans"), F.col("offset")).alias("loss_spans"))
+    gathered = parts.withColumn("offset", offset).groupBy(*keys).agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return gathered.select(
-        "conv_id",
-        F.col("parts")[0].position.alias("position"),
+        *keys,
         F.array_join("parts.formatted", "").alias("formatted"),
-        F.flatten(spans).alias("loss_spans"),
+        F.flatten("parts.loss_spans").alias("loss_spans"),
     )
 
 
-def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def _joined_turns(messages: DataFrame, keys: list[str], template: ChatTemplate) -> DataFrame:
+    return _concatenate(render_turns(messages, template), keys, [F.asc_nulls_last("seq"), "message_id", "role", "text"])
+
+
+def _format_short(events: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Fold and render each conversation in one task, so that its texts are shuffled once."""
+    return _joined_turns(fold_events(events.repartition("conv_id")), ["conv_id"], template)
+
+
+def _format_long(events: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Fold by message and render by stretch; only the finished stretches of a conversation meet in one task."""
+    messages = fold_events(events.repartition("conv_id", "message_id"))
+    keys = ["conv_id", "stretch"]
+    in_stretches = messages.withColumn("stretch", F.floor(F.col("seq") / _STRETCH)).repartition(*keys)
+    return _concatenate(_joined_turns(in_stretches, keys, template), ["conv_id"], [F.asc_nulls_last("stretch")])
+
+
+def format_conversations(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), task_events: int = TASK_EVENTS
+) -> DataFrame:
     """One row ``(conv_id, formatted, loss_spans)`` for each conversation that has a final message.
 
-    ``loss_spans`` are the ``(start, end)`` offsets, in UTF-8 bytes, of the trained roles' texts.
-    ``fold_events`` says what becomes of odd events; other columns are ignored, and an empty log gives
-    no row. A conversation must fit in one value; take longer ones from ``render_turns``.
+    ``loss_spans`` are the ``(start, end)`` offsets, in UTF-8 bytes, of the trained roles' texts. Messages
+    that start at the same ``seq`` go by id, role and text. ``fold_events`` says what becomes of odd events;
+    other columns are ignored, and an empty log gives no row. A conversation must fit in one value; take
+    longer ones from ``render_turns``.
+
+    Conversations of more than ``task_events`` events are found by a count of the ids alone, and split over
+    tasks. That limit never changes the result.
     """
-    turns = render_turns(fold_events(events), template)
-    stretches = _concatenate(turns, F.floor(F.col("position.seq") / _STRETCH))
-    return _concatenate(stretches).drop("position")
+    sizes = events.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(sizes.where(F.col("count") > task_events).select("long_id"))
+    if long_ids.isEmpty():
+        return _format_short(events, template)
+    long_ids = broadcast_if_few(long_ids)
+    is_long = events["conv_id"].eqNullSafe(long_ids["long_id"])
+    short, long = (events.join(long_ids, is_long, how) for how in ("anti", "semi"))
+    return _format_short(short, template).unionByName(_format_long(long, template))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:

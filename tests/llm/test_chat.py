@@ -19,7 +19,8 @@ def read_back(formatted):
     return {conv_id: ([tuple(turn) for turn in turns], trained) for conv_id, turns, trained in rows}
 
 
-def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
+@pytest.mark.parametrize("task_events", [chat.TASK_EVENTS, 0])
+def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark, task_events):
     log = [
         (1, 0, "q", "message", "user", "Helo"),
         (1, 1, "a", "message", "assistant", ""),
@@ -39,7 +40,7 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
     ]
     events = log * 2
     random.Random(1).shuffle(events)
-    formatted = chat.format_conversations(frame(spark, events, EVENTS))
+    formatted = chat.format_conversations(frame(spark, events, EVENTS), task_events=task_events)
     assert rows_of(formatted.orderBy("conv_id")) == [
         (None, "<turn><text>orphan</turn>", []),
         (1, "<turn>user<text>Hello</turn><turn>assistant<text>haha é!</turn>", [{"start": 49, "end": 57}]),
@@ -47,7 +48,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
     assert "Python" not in physical_plan(formatted)
 
 
-def test_any_text_and_role_come_back_and_only_assistants_are_trained_on(spark):
+@pytest.mark.parametrize("task_events", [chat.TASK_EVENTS, 1000, 0])
+def test_any_text_and_role_come_back_and_only_assistants_are_trained_on(spark, task_events):
     chance = random.Random(2)
     pieces = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "\\", "\\1", "0", "3", "<", "turn>", "\n", "😀", "### "]
 
@@ -62,13 +64,19 @@ def test_any_text_and_role_come_back_and_only_assistants_are_trained_on(spark):
     expected = {}
     for conv_id, _, role, said in sorted(turns, key=lambda t: (t[1] is None, t[1] or 0, t[2] or "", t[3] or "")):
         expected.setdefault(conv_id, []).append((role or "", said or ""))
-    found = read_back(chat.format_conversations(chat.turns_as_events(frame(spark, turns, CONVERSATIONS))))
+    events = chat.turns_as_events(frame(spark, turns, CONVERSATIONS))
+    found = read_back(chat.format_conversations(events, task_events=task_events))
     assert found == {
         conv_id: (said, "".join(text for role, text in said if role == "assistant"))
         for conv_id, said in expected.items()
     }
 
 
+def test_the_texts_of_short_conversations_are_shuffled_once(spark):
+    turns = frame(spark, [(1, 0, "user", "Hi"), (2, 0, "assistant", "Hello")], CONVERSATIONS)
+    assert physical_plan(chat.format_conversations(chat.turns_as_events(turns))).count("Exchange") == 1
+
+
 def test_an_empty_log_gives_no_conversation(spark):
     assert chat.format_conversations(frame(spark, [], EVENTS)).isEmpty()
 
