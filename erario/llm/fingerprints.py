@@ -5,16 +5,19 @@ mean equal texts, and two versions are compared by opening only the branches tha
 
 A paragraph is a line with the line breaks after it. A section ends at a blank line or, as many texts
 have none, after a paragraph whose digest is a multiple of eight. Boundaries thus depend on content
-alone, and an insertion changes only the section that receives it.
+alone, and an insertion changes only the section that receives it. A run-on sentence is likewise cut by
+its content, so edits are also located in transcripts, code and scripts without punctuation or spaces.
 """
 
 import re
 from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,11 @@ LEVELS = ("document", "section", "paragraph", "sentence")
 _PARAGRAPH = re.compile(r"[^\n]+[\r\n]*|[\r\n]+")
 _SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
 _MEAN_SECTION_PARAGRAPHS = 8
+_RUN_ON_CHARS = 200
+_CUT_WINDOW_CHARS = 6
+_MEAN_CUT_CHARS = 32
+# An odd multiplier with well-spread bits: 2**32 divided by the golden ratio.
+_MULTIPLIER = np.uint32(0x9E3779B9)
 _DIGEST_BYTES = 16
 # Trees are Python objects, many times the size of their texts.
 _SLICE_BYTES = 1 << 20
@@ -53,11 +61,29 @@ def _parent(children: Sequence[_Node]) -> _Node:
     return _Node(digest.digest(), start, end, children)
 
 
+def _cuts(sentence: str) -> list[int]:
+    """The places after windows with a small hash. Of overlapping ones, as in a row of dashes, the first counts."""
+    points = np.frombuffer(sentence.encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(len(points) - _CUT_WINDOW_CHARS, np.uint32)
+    for step in range(_CUT_WINDOW_CHARS):
+        hashes = (hashes + points[step : step + len(hashes)]) * _MULTIPLIER
+    ends = np.flatnonzero(hashes < 2**32 // _MEAN_CUT_CHARS) + _CUT_WINDOW_CHARS
+    return [end for before, end in pairwise([0, *ends.tolist()]) if end - before >= _CUT_WINDOW_CHARS]
+
+
+def _sentences(paragraph: str) -> Iterator[str]:
+    for sentence in _SENTENCE.findall(paragraph):
+        if len(sentence) <= _RUN_ON_CHARS:
+            yield sentence
+        else:
+            yield from (sentence[start:end] for start, end in pairwise([0, *_cuts(sentence), len(sentence)]))
+
+
 def _tree(text: str) -> _Node:
     sections, paragraphs, position = [], [], 0
     for paragraph in _PARAGRAPH.findall(text):
         sentences = []
-        for sentence in _SENTENCE.findall(paragraph):
+        for sentence in _sentences(paragraph):
             digest = blake2b(sentence.encode(), digest_size=_DIGEST_BYTES).digest()
             sentences.append(_Node(digest, position, position := position + len(sentence), ()))
         paragraphs.append(_parent(sentences))

@@ -49,6 +49,16 @@ def test_differing_branches_lead_to_the_edit(spark, text, revised, likeness, rem
     assert (found.fingerprint == row.fingerprint) == ((text or "") == (revised or ""))
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefgh ", "中文没有空格和标点😀"])
+def test_an_insertion_is_located_in_a_text_without_punctuation(spark, alphabet):
+    text = "".join(random.Random(3).choices(alphabet, k=20_000))
+    revised = f"{text[:7000]}inserted{text[7000:]}"
+    (found,) = compare_versions(frame(spark, [(1, text, revised)], VERSIONS), ["revised"]).first().comparisons
+    ((start, end),) = found.added
+    assert start <= 7000 and 7008 <= end < start + 400
+    assert 0.98 < found.likeness < 1
+
+
 def test_empty_tables_have_no_fingerprints(spark):
     assert fingerprint_documents(frame(spark, [])).isEmpty()
     assert compare_versions(frame(spark, [], VERSIONS), ["revised"]).isEmpty()
