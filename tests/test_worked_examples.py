@@ -1,15 +1,20 @@
 """Small cases with ties, nulls and limits, whose answers were worked out by hand. All figures are made up."""
 
+import math
 from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from erario.analysis import carry_over, concentration, dashboard, execution, growth, per_capita
 from erario.audits import identity, labels, reconciliation, recovery, rows
 from erario.filings import timeline
+from erario.indicators import figures, reports
+from erario.models import profiles, trends
 from erario.schemas import BUDGET_FUNCTIONS, MUNICIPALITIES, PRICE_INDEX
 from erario.settings import ReportSettings
+from erario.streaming.volume import VolumeTracker
 from erario.vocabulary import CARRIED_UNVERIFIED, CARRIED_VERIFIED, COMMITTED, PAID, TOTAL_LABELS, VERIFIED
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import EDUCATION, HEALTH, day, filing, filings_frame, ledger_frame
@@ -38,8 +43,8 @@ def pair(code, year, committed, paid, account=HEALTH):
 
 def test_cube_subtotals_count_an_entity_once(check):
     ledger = [*pair(1, 2023, 10, 5), row(1, 2024, amount=3), row(None, amount=99), row(2, stage=VERIFIED)]
-    figures = {2023: (10, 5, 1, 50), 2024: (None, 3, 1, None), None: (10, 8, 1, 80)}
-    expected = [(*keys, year, *figures[year]) for *keys, year in product((1, None), ("10", None), figures)]
+    sums = {2023: (10, 5, 1, 50), 2024: (None, 3, 1, None), None: (10, 8, 1, 80)}
+    expected = [(*keys, year, *sums[year]) for *keys, year in product((1, None), ("10", None), sums)]
     check(dashboard.dashboard_cube, ledger, expected)
 
 
@@ -223,3 +228,107 @@ def test_a_year_is_completed_by_the_first_arrival_of_a_new_name(spark, check):
         (2025, 0, 1, "incomplete", None, day(4)),
     ]
     check(timeline.year_completion_times, [row(1, 2023), row(2, 2023), row(1)], expected, filings, TWO_SUFFICE)
+
+
+def test_a_yearly_rate_pairs_different_functions_and_needs_a_commitment(check):
+    across = [row(1, stage=COMMITTED, amount=8), *[row(1, account=EDUCATION, amount=5)] * 2, row(1, account=CLINICS)]
+    ledger = [*across, *pair(2, 2024, 0, 3), *pair(3, 2024, 4, None), row(4), row(5, entity=None)]
+    expected = [("Town 1", 2024, 8, 10, -2, 125), ("Town 2", 2024, 0, 3, -3, None), ("Town 3", 2024, 4, *[None] * 3)]
+    check(figures.yearly_execution, ledger, expected)
+
+
+def test_previews_stop_at_twenty_rows_and_order_ties_by_name(check):
+    ledger = [each for code in range(10, 35) for each in pair(code, 2024, 400, 300 if code == 34 else 100)]
+    leaders = [(34, 300), *((code, 100) for code in range(10, 29))]
+    expected = [
+        (report, row_no, f"Town {code}", HEALTH, 2024, paid, paid / divisor)
+        for report, divisor in [("execution_rate", 4), ("per_capita_spending", 100)]
+        for row_no, (code, paid) in enumerate(leaders, 1)
+    ]
+    check(reports.report_previews, ledger, expected)
+
+
+def test_a_trend_bridges_no_gap_and_needs_a_positive_base(check):
+    paid = {(1, 2019): 1, (1, 2020): 200, (1, 2021): 300, (1, 2023): 100, (2, 2020): 0, (2, 2021): 100}
+    ledger = [*(row(code, year, amount=amount) for (code, year), amount in paid.items()), row(1, 2022, population=0)]
+    expected = [
+        (1, "10", 2020, 2, None, 100),
+        (1, "10", 2021, 3, 50, 150),
+        (1, "10", 2023, 1, None, 50),
+        (2, "10", 2020, 0, None, None),
+        (2, "10", 2021, 1, None, None),
+    ]
+    check(per_capita.per_capita_trend, ledger, expected)
+
+
+def test_a_population_on_a_limit_belongs_to_the_band_above(check):
+    towns = {1: (19_999, 1), 2: (10, 3), 3: (20_000, 5), 4: (100_000, 0), 5: (500_000, 2)}
+    ledger = [row(code, amount=people * each, population=people) for code, (people, each) in towns.items()]
+    expected = [
+        (1, "10", "small", 1, 2, 2, 0.5),
+        (2, "10", "small", 3, 2, 2, 1.5),
+        (3, "10", "medium", 5, 1, 5, 1),
+        (4, "10", "large", 0, 1, 0, None),
+        (5, "10", "metro", 2, 1, 2, 1),
+    ]
+    check(per_capita.population_band_benchmark, [*ledger, row(6, population=None)], expected, TWO_SUFFICE)
+
+
+def test_a_column_profile_counts_code_points_and_takes_empty_text_as_a_value(check):
+    ledger = [row(entity="😀😀\xa0", state=None, stage="")] * 2 + [row(None, entity="x", state=None, amount=None)]
+    columns = {
+        "entity": (0, 2, 2, 3),
+        "entity_code": (1, 1, None, None),
+        "state": (3, 0, 0, None),
+        "population": (0, 1, None, None),
+        "stage": (0, 2, 0, 14),
+        "account": (0, 1, 0, 10),
+        "account_id": (0, 1, 0, 2),
+        "amount": (1, 1, None, None),
+    }
+    check(rows.ledger_column_profile, ledger, [(2024, name, 3, *counts) for name, counts in columns.items()])
+
+
+def test_only_a_code_counts_as_reporting_and_the_earliest_arrival_is_named(spark, check):
+    roster = spark.createDataFrame([(1, "One", "AA"), (2, "Two", "BB")], MUNICIPALITIES)
+    filings = filings_frame(spark, [*filing(1, 1, [row(1, 2023)], delay_days=9), *filing(2, 4, [row(1, 2023)])])
+    ledger = [row(1, 2021), row(1, 2024), row(None, 2023, entity="One"), row(2, 2023, stage=None), row(3, 2024)]
+
+    def missing(loaded):
+        found = identity.missing_reporters(roster, loaded, filings)
+        return found.withColumn("first_received_at", F.unix_seconds("first_received_at"))
+
+    expected = [
+        (1, 2023, "One", "AA", 2021, day(4).timestamp()),
+        (2, 2021, "Two", "BB", None, None),
+        (2, 2024, "Two", "BB", 2023, None),
+    ]
+    check(missing, ledger, expected)
+
+
+def test_a_filing_is_delayed_only_beyond_seven_days_and_days_end_at_utc_midnight(spark, tmp_path):
+    punctual, slow = filing(1, 0, [row(), row()], delay_days=7), filing(2, 0.75, [row()], delay_days=7.25)
+    job = VolumeTracker(spark, str(tmp_path))
+    job.absorb(job.changes(filings_frame(spark, [*punctual, *slow, *punctual, *filing(3, 1, [row(None)])])))
+    in_days = {name: (F.unix_seconds(name) - day(0).timestamp()) / 86_400 for name in ("day_start", "last_received_at")}
+    assert_same_rows(rows_of(job.read().withColumns(in_days)), [(0.0, 2024, 3, 2, 1, 8.0), (1.0, 2024, 1, 1, 0, 1.0)])
+
+
+def test_peers_with_proportional_spending_tie_and_negative_sums_count_as_nothing(check):
+    paid = {1: (3, 4), 2: (5, -9), 3: (30, 40), 4: (6, 8), 5: (0, -1)}
+    ledger = [row(code, account=name, amount=x) for code in paid for name, x in zip((HEALTH, EDUCATION), paid[code])]
+    check(profiles.focus_spending_peers, ledger, [(1, 1, 3, 1), (1, 2, 4, 1), (1, 3, 2, 0.6)], TWO_SUFFICE)
+
+
+def test_a_forecast_needs_three_years_ignores_the_incomplete_one_and_may_be_negative(check):
+    paid = {(1, 2020): 900, (1, 2021): 700, (1, 2024): 100, (1, 2025): 5000, (2, 2023): 1, (2, 2024): 1}
+    ledger = [row(code, year, amount=amount) for (code, year), amount in paid.items()]
+    check(trends.per_capita_forecast, ledger, [(1, "10", 3, -2, 2025, -1)], TWO_SUFFICE)
+
+
+def test_elasticity_recovers_a_power_law_and_flat_spending_explains_nothing(check):
+    squares = [row(people, amount=3 * people**2, population=people) for people in (10, 100, 1000)]
+    flat = [row(people, account=EDUCATION, amount=7, population=people) for people in (10, 100, 1000)]
+    two_sizes = [row(code, 2023, amount=code, population=10 + code % 2) for code in (1, 2, 3)]
+    expected = [(2024, "10", 3, 2, math.log(3), 1), (2024, "12", 3, 0, math.log(7), None)]
+    check(trends.population_elasticity, [*squares, *flat, *two_sizes, row(4, amount=0)], expected)
