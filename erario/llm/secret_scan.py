@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.llm.columns import byte_slices, text_or_empty
-from erario.operators.balance import join_summary
-from erario.sources.scratch import scratch_folder
+from erario.operators.balance import MAX_BROADCAST_KEYS, join_summary
+from erario.sources.scratch import materialize, scratch_folder, scratch_scope
 from erario.sources.storage import Storage
 
 
@@ -66,6 +66,10 @@ def _blob_id() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("blob_id")
 
 
+def _distinct_blobs(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("blob_id").agg(F.first("text").alias("text"))
+
+
 def _stretches(rule: Rule) -> Column:
     """The text as an array of ``(gap, match, secret)``, of which the last has only a gap; null without a match."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
@@ -126,18 +130,30 @@ class SecretLedger:
         stored = self._spark.read.schema(_LEDGER).parquet(self._path)
         return stored.where(F.col("rule").isin([rule.version for rule in self._rules]))
 
+    def _pending(self, texts: DataFrame) -> DataFrame:
+        """``(blob_id, text, seen)`` for the blobs that some rule has yet to read.
+
+        They are found by their ids alone. If they are few, as after a day's changes, no other text is shuffled.
+        """
+        seen = self.entries().groupBy("blob_id").agg(F.collect_set("rule").alias("seen"))
+        is_done = F.array_size("seen").eqNullSafe(len(self._rules))
+        pending = materialize(texts.select("blob_id").distinct().join(seen, "blob_id", "left").where(~is_done))
+        if pending.count() <= MAX_BROADCAST_KEYS:
+            texts = texts.join(F.broadcast(pending.select("blob_id")), "blob_id", "semi")
+        return _distinct_blobs(texts).join(pending, "blob_id")
+
     def update(self, versions: DataFrame) -> None:
         """Scan the pairs of blob and rule version that the ledger lacks.
 
         All new rows of a blob lie in one file, so a stopped update leaves no blob half recorded.
         """
-        blobs = versions.groupBy(_blob_id()).agg(F.first(text_or_empty()).alias("text"))
-        if Storage(self._spark).children(self._path):
-            seen = self.entries().groupBy("blob_id").agg(F.collect_set("rule").alias("seen"))
-            blobs = blobs.join(seen, "blob_id", "left")
-        else:
-            blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
-        _scan(blobs, self._rules).write.mode("append").option("maxRecordsPerFile", 0).parquet(self._path)
+        texts = versions.select(_blob_id(), text_or_empty().alias("text"))
+        with scratch_scope():
+            if Storage(self._spark).children(self._path):
+                blobs = self._pending(texts)
+            else:
+                blobs = _distinct_blobs(texts).withColumn("seen", F.lit(None).cast("array<string>"))
+            _scan(blobs, self._rules).write.mode("append").option("maxRecordsPerFile", 0).parquet(self._path)
 
     def _found(self) -> DataFrame:
         return self.entries().where(F.isnotnull("start"))

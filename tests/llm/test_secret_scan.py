@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from erario.llm import queries
+import pytest
+
+from erario.llm import queries, secret_scan
 from erario.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, SecretLedger
 from tests.llm.corpus import CLASHING, ODD_DOCS, Doc, frame, stored_docs
 from tests.support.compare import assert_same_rows, rows_of
@@ -68,6 +70,18 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(history, stricter) == ([[], [], [], [], ["assign"]], 3 * 3 + 3)
 
 
+@pytest.mark.parametrize("limit", [1, 0])
+def test_a_later_run_sets_known_texts_aside_where_they_are_read_if_the_new_are_few(
+    spark, monkeypatch, written_plans, limit
+):
+    monkeypatch.setattr(secret_scan, "MAX_BROADCAST_KEYS", limit)
+    ledger, known = SecretLedger(spark, rules=BASE_RULES), [Doc(number, f"text {number}") for number in range(20)]
+    ledger.update(frame(spark, known))
+    ledger.update(frame(spark, [*known, Doc(20, HEX), Doc(21, HEX)]))
+    assert ("LeftSemi" in written_plans[-1]) == bool(limit)
+    assert ledger.entries().count() == 21 * len(BASE_RULES) + 1
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert SecretLedger(spark).scan(frame(spark, [])).isEmpty()
 
