@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from erario.llm.batches import Batches, map_batches, map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.seating import sample_strength, sample_tables
-from erario.operators.balance import spread_out
+from erario.operators.balance import filter_by_ids, spread_out
 from erario.sources.scratch import Generations, materialize
 from erario.sources.task_io import rows_in
 
@@ -377,19 +377,35 @@ class LanguageModel:
     _summary: _Summary
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity)`` for each id.
+        """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity)`` for each row.
 
         The tokens are a whole text's words, with A-Z in lower case, and then an end; a null or empty
         text has the end alone. ``score`` is the text's log10 probability, and ``base_score`` that under
         an add-one unigram model of the same training tokens. Rows that share an id, null included, are
-        scored as the parts of one document. Other columns are ignored, and an empty table gives no row.
-
-        A shard with a very common word is copied, and its tokens are divided among the copies.
+        each scored on their own. Other columns are ignored, and an empty table gives no row.
         """
+        texts = _texts(docs)
+        shared = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+        if shared.isEmpty():
+            scores = self._score_by_id(texts)
+        else:
+            unique, others = (filter_by_ids(texts, shared, how) for how in ("anti", "semi"))
+            scores = self._score_by_id(unique).unionByName(self._score_by_row(others))
+        return scores.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
+
+    def _score_by_row(self, texts: DataFrame) -> DataFrame:
+        """Score texts under serial numbers, which are stored so that a retried task sees the same ones."""
+        serial = F.monotonically_increasing_id().alias("doc_id")
+        numbered = materialize(texts.select(F.col("doc_id").alias("own_id"), serial, "text"))
+        scores = self._score_by_id(numbered.drop("own_id")).join(numbered.drop("text"), "doc_id")
+        return scores.withColumn("doc_id", F.col("own_id")).drop("own_id")
+
+    def _score_by_id(self, texts: DataFrame) -> DataFrame:
+        """Score texts with unique ids. A shard with a very common word is copied, and the copies share its tokens."""
         summary = self._summary
         load = _load(summary.tokens, summary.shards)
         loads = dict(self._shards.where(load > 1).select("shard", load).collect())
-        groups = 1 + docs.count() // _GROUP_DOCUMENTS
+        groups = 1 + texts.count() // _GROUP_DOCUMENTS
 
         def post(batches: Batches) -> Iterator[tuple]:
             for shard, tokens in _tokens_by_shard(batches, summary.shards, summary.settings.restaurant_bits):
@@ -403,10 +419,10 @@ class LanguageModel:
 
         salts = F.explode(F.sequence(F.lit(0), F.greatest(load - 1, F.lit(0)))).alias("salt")
         copies = self._shards.select("shard", salts, "pairs", "seatings")
-        tokens = map_rows(_texts(docs), post, _PARCELS).unionByName(copies, allowMissingColumns=True)
+        tokens = map_rows(texts, post, _PARCELS).unionByName(copies, allowMissingColumns=True)
         partial_sums = map_rows(_delivered(tokens, F.isnull("pairs")), predict, _PARCELS)
         return map_batches(_delivered(partial_sums), _document_sums, from_arrow_schema(_SUMS)).select(
-            F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
+            "doc_id",
             "n_tokens",
             "n_known",
             F.lit(summary.tokens).cast("long").alias("train_tokens"),

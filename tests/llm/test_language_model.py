@@ -17,12 +17,11 @@ BRIEF = SamplerSettings(burn_in=0, samples=2, restaurant_bits=16)
 
 def plain_base_scores(training, docs):
     counts = Counter(token for doc in training for token in [*lower_words(doc.text), None])
-    total, smoothed, tokens = counts.total(), counts.total() + len(counts) + 1, {}
-    for doc in docs:
-        tokens.setdefault(doc.doc_id, []).extend(counts[token] for token in [*lower_words(doc.text), None])
+    total, smoothed = counts.total(), counts.total() + len(counts) + 1
+    tokens = [(doc.doc_id, [counts[token] for token in [*lower_words(doc.text), None]]) for doc in docs]
     return [
         (doc_id, len(seen), sum(map(bool, seen)), total, sum(math.log10((count + 1) / smoothed) for count in seen))
-        for doc_id, seen in tokens.items()
+        for doc_id, seen in tokens
     ]
 
 
