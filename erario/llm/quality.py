@@ -8,21 +8,25 @@ no shuffle.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.llm.columns import WORD, array_total, let, text_or_empty, words_of
+from erario.sources.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]"
 # Capitals, letters and marks without case, digits, and the punctuation of prose. The histogram
 # has three more bins: white space, lower-case letters and everything else.
 _CLASSES = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""")
 _CLASS_BINS = len(_CLASSES) + 3
-_SHORT_WORD = r"(?<!\S)[\p{L}\p{M}]{1,6}+(?!\S)"
+_NO_LETTER = r"[^\p{L}\p{M}]"
+_COMMON_WORD_LETTERS = 6
 _WINDOW_WORDS = 5
+# Enough for any position in an array.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -83,29 +87,54 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of five that occurs more than once."""
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. Sorting the values must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where the five-word windows start that hash like another one; the text must have a window.
+
+    Only these can be repeated. The hash covers a window's first two and last two words, so that it
+    costs one hash per pair of words.
+    """
     n_windows = F.size(words) - (_WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
+    def window_hashes(pairs: Column) -> Column:
+        openings, endings = (F.slice(pairs, first, n_windows) for first in (1, _WINDOW_WORDS - 1))
+        return F.zip_with(openings, endings, lambda opening, ending: F.shiftleft(opening, 1).bitwiseXOR(ending))
+
+    def colliding(hashes: Column) -> Column:
+        # Plain numbers sort many times faster than structs, so a window's start rides below its hash.
+        tagged = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, _START_BITS).bitwiseOR(start))
+        twins = _with_twins(tagged, lambda tag: F.shiftright(tag, _START_BITS))
+        starts = F.transform(twins, lambda tag: tag.bitwiseAND(2**_START_BITS - 1).cast("int"))
+        return F.when(F.size(F.array_distinct(hashes)) < n_windows, starts).otherwise(F.array())
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.words == F.get(ordered, at - 1).words) | (entry.words == F.get(ordered, at + 1).words)
+    pair_hashes = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.xxhash64(word, after))
+    return let(let(pair_hashes, window_hashes), colliding)
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window of five that occurs more than once. Suspects are compared word for word."""
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def window(start: Column) -> Column:
+        spelt = F.concat_ws(" ", *[F.get(words, start + step) for step in range(_WINDOW_WORDS)])
+        return F.struct(spelt.alias("words"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         steps = F.transform(found, lambda start, at: F.least(F.lit(_WINDOW_WORDS), start - F.get(found, at - 1)))
         return array_total(steps)
 
-    # Distinct hashes prove that the windows are distinct, which spares most texts the sort.
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    all_distinct = (n_windows < 2) | (F.size(F.array_distinct(hashes)) == n_windows)
-    return F.when(all_distinct, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    repeated = _with_twins(F.transform(_suspect_starts(words), window), lambda entry: entry.words)
+    return F.when(F.size(words) > _WINDOW_WORDS, let(F.sort_array(repeated.start), covered)).otherwise(0)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -213,25 +242,28 @@ def assessment(text: Column, references: Sequence[LanguageReference], rules: Qua
     return let(_measures(text, references), judge)
 
 
-def _language_totals(texts: DataFrame) -> DataFrame:
-    """Each language's number of words and its median share of each character class."""
-    shares = let(_characters(F.col("text")).classes, _shares)
-    measured = texts.select("lang", F.size(words_of(F.col("text"))).alias("n_words"), shares.alias("shares"))
+def _median_shares(texts: DataFrame) -> DataFrame:
+    """Each language's median share of each character class."""
+    measured = texts.select("lang", let(_characters(F.col("text")).classes, _shares).alias("shares"))
     # Rounding bounds what the exact median keeps in memory.
     medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(_CLASS_BINS)]
-    return measured.groupBy("lang").agg(F.sum("n_words"), F.array(*medians)).orderBy("lang")
+    return measured.groupBy("lang").agg(F.array(*medians)).orderBy("lang")
 
 
 def _commonest_words(texts: DataFrame, per_language: int) -> DataFrame:
-    """``(lang, word, count)``. Every task passes on only its own best words, so a large language is no burden."""
-    counts = (
-        texts.select("lang", F.explode_outer(F.regexp_extract_all("text", F.lit(_SHORT_WORD), 0)).alias("word"))
-        .where(F.isnotnull("word"))
-        .groupBy("lang", "word")
+    """``(lang, word, share)``. Every task passes on only its own best words, so a large language is no burden."""
+    word = F.col("word")
+    # Longer words count towards the total alone, all under null.
+    counts = materialize(
+        texts.select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
+        .groupBy("lang", F.when(F.length(word) <= _COMMON_WORD_LETTERS, word).alias("word"))
         .count()
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    return counts.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    totals = counts.groupBy(F.col("lang").alias("counted_lang")).agg(F.sum("count").alias("n_words"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), word))
+    best = counts.where(~word.rlike(_NO_LETTER)).withColumn("place", place).where(F.col("place") <= per_language)
+    with_totals = best.join(totals, F.col("lang").eqNullSafe(F.col("counted_lang")))
+    return with_totals.select("lang", word, F.col("count") / F.col("n_words"))
 
 
 def fit_references(docs: DataFrame, common_words: int = 16, max_languages: int = 1000) -> list[LanguageReference]:
@@ -243,20 +275,17 @@ def fit_references(docs: DataFrame, common_words: int = 16, max_languages: int =
     are an error, since every reference becomes part of the plan.
     """
     texts = docs.select("lang", "text").where(F.col("text").rlike(WORD))
-    languages = _language_totals(texts).take(max_languages + 1)
+    languages = _median_shares(texts).take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values.")
-    counts: dict[str | None, dict[str, int]] = {language.lang: {} for language in languages}
-    for lang, word, count in _commonest_words(texts, common_words).collect():
-        counts[lang][word] = count
+    shares: dict[str | None, dict[str, float]] = {language.lang: {} for language in languages}
+    for lang, word, share in sorted(_commonest_words(texts, common_words).collect(), key=lambda row: row.word):
+        shares[lang][word] = share
     references = [
         LanguageReference(
-            lang,
-            [median / (sum(medians) or 1) for median in medians],
-            sorted(counts[lang]),
-            [counts[lang][word] / n_words for word in sorted(counts[lang])],
+            lang, [median / (sum(medians) or 1) for median in medians], list(shares[lang]), list(shares[lang].values())
         )
-        for lang, n_words, medians in languages
+        for lang, medians in languages
     ]
     return [reference for reference in references if reference.lang is not None] or references
 

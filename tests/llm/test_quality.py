@@ -1,5 +1,6 @@
 """Quality measures against plain counting, and verdicts against labelled documents."""
 
+import random
 import re
 from collections import Counter
 
@@ -40,6 +41,20 @@ def test_measures_of_odd_texts(spark, references):
     assert not re.search("Python|Arrow|Exchange", physical_plan(assessed))
 
 
+def test_repeats_are_exact_where_many_windows_differ_in_one_word(spark):
+    chance = random.Random(0)
+    texts = ["a b x c d a b y c d", *(" ".join(chance.choices("abc", k=size)) for size in range(120))]
+    docs = [Doc(number, text) for number, text in enumerate(texts)]
+    assessed = quality.assess_quality(frame(spark, docs), [])
+    assert_same_rows([row[:7] for row in rows_of(assessed)], map(plain_measures, docs))
+
+
+def test_common_words_are_short_runs_of_letters_with_their_share_of_all_words(spark):
+    docs = frame(spark, [Doc(1, "ö ö ö 12 12 12 12 of, of, of, sixsix sixsix"), Doc(2, "sevense " * 6 + "zz zz")])
+    (reference,) = quality.fit_references(docs, common_words=2)
+    assert dict(zip(reference.common_words, reference.word_shares)) == {"sixsix": 2 / 20, "ö": 3 / 20}
+
+
 def test_each_rule_rejects_its_kind_of_junk_whatever_the_label(spark, references):
     # Sound prose, deliberately spoilt in several ways.
     sound = prose(100, 600)
