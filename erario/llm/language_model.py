@@ -11,10 +11,10 @@ find their restaurant by hash. Words are known by 64-bit hashes and travel in pa
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, partial, reduce
 from itertools import groupby
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from erario.errors import MissingInputError
 from erario.llm.batches import Batches, map_batches, map_rows, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
 from erario.llm.seating import sample_strength, sample_tables
 from erario.operators.balance import filter_by_ids, spread_out
 from erario.sources.scratch import Generations, materialize
+from erario.sources.storage import Storage, join_path
 from erario.sources.task_io import rows_in
 
 # No word is white space, so this hash is free to stand for the end of a text. It is also the first word's context.
@@ -66,6 +68,14 @@ _SHARDS = pa.schema({
     "restaurant": _NUMBERS,
     "more_tables": _NUMBERS,
 })
+_SAVED_SUMMARY = """
+    settings struct<discount: double, burn_in: int, samples: int, restaurant_bits: int, shard_bytes: long, seed: long>,
+    shards long,
+    tokens long,
+    vocabulary long,
+    customers binary,
+    samples array<struct<tables: binary, strength: double, parent_customers: long, parent_pull: double>>
+"""
 
 
 @dataclass(frozen=True)
@@ -90,10 +100,22 @@ class _PerRestaurant:
         self._type = np.min_scalar_type(counts.max())
         self._packed = spark.sparkContext.broadcast(zstandard.compress(counts.astype(self._type), 1))
 
+    def _counts(self) -> np.ndarray:
+        return np.frombuffer(zstandard.decompress(self._packed.value), self._type)
+
     @cached_property
     def value(self) -> np.ndarray:
         """The counts, in the narrowest type that holds them."""
-        return np.frombuffer(zstandard.decompress(self._packed.value), self._type)
+        return self._counts()
+
+    def to_bytes(self) -> bytes:
+        """The counts as they are saved."""
+        return _pack(self._counts().astype(np.int64))
+
+    @classmethod
+    def from_bytes(cls, spark: SparkSession, saved: bytes) -> Self:
+        """The inverse of ``to_bytes``."""
+        return cls(spark, _unpack(saved, 1)[0])
 
 
 class _Totals(NamedTuple):
@@ -371,11 +393,34 @@ def _document_sums(batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its shards lie in the shared folder until the application ends."""
+    """A trained model. Unless it is saved, it lies in the shared folder until the application ends."""
 
     _shards: DataFrame
     _summary: _Summary
 
+    def save(self, path: str) -> None:
+        """Store the model in a folder that holds none yet. The summary comes last, so half a model never loads."""
+        summary = self._summary
+        self._shards.select("shard", "pairs", "seatings", "tokens").write.parquet(join_path(path, "shards"))
+        sizes = summary.shards, summary.tokens, summary.vocabulary
+        samples = [(tables.to_bytes(), *others) for tables, *others in summary.samples]
+        row = astuple(summary.settings), *sizes, summary.customers.to_bytes(), samples
+        stored = self._shards.sparkSession.createDataFrame([row], _SAVED_SUMMARY)
+        stored.coalesce(1).write.parquet(join_path(path, "summary"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A saved model. Its shards stay in the folder and are read from there."""
+        summary_path, advice = join_path(path, "summary"), "Fit and save a language model first."
+        Storage(spark).require(summary_path, advice)
+        row = spark.read.schema(_SAVED_SUMMARY).parquet(summary_path).first()
+        if row is None:
+            raise MissingInputError(f"{path} was not saved to the end. {advice}")
+        settings, *sizes, customers, samples = row
+        totals = [_Totals(_PerRestaurant.from_bytes(spark, tables), *others) for tables, *others in samples]
+        summary = _Summary(SamplerSettings(*settings), *sizes, _PerRestaurant.from_bytes(spark, customers), totals)
+        return cls(spark.read.parquet(join_path(path, "shards")), summary)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity)`` for each row.
 

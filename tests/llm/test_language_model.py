@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
+from erario.errors import MissingInputError
 from erario.llm import queries, seating
-from erario.llm.language_model import SamplerSettings, fit_language_model
+from erario.llm.language_model import LanguageModel, SamplerSettings, fit_language_model
 from tests.llm.corpus import ODD_DOCS, Doc, frame, lower_words, stored_docs
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -56,9 +58,29 @@ def test_the_strength_of_simulated_restaurants_is_recovered():
     assert seating.sample_strength(np.full(500, 400), tables, 0.5, chance) == pytest.approx(30, rel=0.15)
 
 
-def test_word_order_counts_and_the_probabilities_of_all_texts_sum_to_one(spark):
+@pytest.fixture(scope="module")
+def model(spark):
     training = ["a b"] * 9 + ["a", "", "b b"]
-    model = fit_language_model(frame(spark, map(Doc, range(len(training)), training)), BRIEF)
+    return fit_language_model(frame(spark, map(Doc, range(len(training)), training)), BRIEF)
+
+
+def test_a_saved_model_scores_alike_and_is_not_overwritten(spark, model, tmp_path):
+    docs, path = frame(spark, [Doc(1, "a b b unknown a"), Doc(2, None)]), str(tmp_path / "model")
+    model.save(path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(path)
+    assert_same_rows(rows_of(LanguageModel.load(spark, path).score(docs)), rows_of(model.score(docs)))
+
+
+def test_a_missing_or_half_saved_model_is_refused(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="does not exist"):
+        LanguageModel.load(spark, str(tmp_path))
+    (tmp_path / "summary").mkdir()
+    with pytest.raises(MissingInputError, match="not saved to the end"):
+        LanguageModel.load(spark, str(tmp_path))
+
+
+def test_word_order_counts_and_the_probabilities_of_all_texts_sum_to_one(spark, model):
     words = ["a", "b", "unknown"]
     texts = ["", *words, *(f"{first} {second}" for first in words for second in words)]
     scores = dict(model.score(frame(spark, map(Doc, range(len(texts)), texts))).select("doc_id", "score").collect())
