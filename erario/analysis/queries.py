@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.analysis import carry_over, concentration, dashboard, execution, growth, per_capita
+from erario.analysis import carry_over, concentration, dashboard, decomposition, execution, growth, per_capita
 from erario.sources.parquet import replace_parquet
 from erario.sources.scratch import scratch_folder
 from erario.sources.tables import read_ledger, read_table
@@ -33,6 +33,11 @@ def ranking_on_complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.ranking_on_complete_years(read_ledger(spark, data_dir))
 
 
+def execution_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each yearly change in an entity's execution rate, split into paying differently and budgeting differently."""
+    return decomposition.execution_change_split(read_ledger(spark, data_dir))
+
+
 def carry_over_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Functions placed by how much of their commitments they carry over."""
     return carry_over.carry_over_by_function(read_ledger(spark, data_dir))
@@ -63,6 +68,12 @@ def state_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_capita.state_per_capita(read_ledger(spark, data_dir), read_table(spark, data_dir, "municipalities"))
 
 
+def per_capita_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inequality of payments per inhabitant, split into that between states and that within them."""
+    municipalities = read_table(spark, data_dir, "municipalities")
+    return decomposition.per_capita_inequality(read_ledger(spark, data_dir), municipalities)
+
+
 def population_band_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per inhabitant relative to municipalities of the same size class."""
     return per_capita.population_band_benchmark(read_ledger(spark, data_dir))

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from erario.analysis import carry_over, concentration, dashboard, execution, growth, per_capita
+from erario.analysis import carry_over, concentration, dashboard, decomposition, execution, growth, per_capita
 from erario.audits import identity, labels, reconciliation, recovery, rows
 from erario.filings import timeline
 from erario.indicators import figures, reports
@@ -332,3 +332,25 @@ def test_elasticity_recovers_a_power_law_and_flat_spending_explains_nothing(chec
     two_sizes = [row(code, 2023, amount=code, population=10 + code % 2) for code in (1, 2, 3)]
     expected = [(2024, "10", 3, 2, math.log(3), 1), (2024, "12", 3, 0, math.log(7), None)]
     check(trends.population_elasticity, [*squares, *flat, *two_sizes, row(4, amount=0)], expected)
+
+
+def test_a_rate_change_is_split_into_paying_and_budgeting_differently(check):
+    def statement(code, year, health, education):
+        return [*pair(code, year, *health), *pair(code, year, *education, EDUCATION)]
+
+    shifted = [*statement(1, 2023, (50, 50), (50, 25)), *statement(1, 2024, (20, 20), (80, 40))]
+    both = [*statement(2, 2023, (50, 50), (50, 25)), *statement(2, 2024, (20, 20), (80, 80))]
+    one_function = [*statement(3, 2023, (10, 5), (0, 5)), *statement(3, 2024, (10, 7), (90, 9))]
+    gap = [*pair(4, 2022, 1, 1), *pair(4, 2024, 1, 1)]
+    expected = [(1, 2024, 2, 75, 60, 0, -15), (2, 2024, 2, 75, 100, 32.5, -7.5), (3, 2024, 1, 50, 70, 20, 0)]
+    check(decomposition.execution_change_split, [*shifted, *both, *one_function, *gap], expected)
+
+
+def test_inequality_is_split_into_that_between_and_within_states(spark, check):
+    roster = spark.createDataFrame([(1, "Town 1", "AA"), (2, "Town 2", "AA")], MUNICIPALITIES)
+    paid = {2021: (0, 0, 0, 0), 2022: (5, 5, 5, 5), 2023: (5, 5, 0, 0), 2024: (5, 0, 0, 0, -9)}
+    ledger = [row(code, year, amount=amount) for year in paid for code, amount in enumerate(paid[year], 1)]
+    half = math.log(2)
+    indices = {2021: (None, None, None), 2022: (0, 0, 0), 2023: (half, half, 0), 2024: (2 * half, half, half)}
+    expected = [(year, "10", 4, 2, *indices[year]) for year in paid]
+    check(decomposition.per_capita_inequality, [*ledger, row(6, population=0)], expected, roster)
