@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,8 +71,13 @@ class Generations:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``. The rows may be derived from the version before."""
-        folder = _new_folder(rows.sparkSession, "step")
-        stored = _stored(rows, folder.path)
+        return self.build(rows.sparkSession, lambda: rows)
+
+    def build(self, spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+        """Store the rows that a job returns, and remove the scratch tables that it made on the way."""
+        folder = _new_folder(spark, "step")
+        with scratch_scope():
+            stored = _stored(job(), folder.path)
         if self._latest:
             self._latest.remove()
         self._latest = folder
