@@ -8,13 +8,15 @@ secret, have size 0 and pack as a lone end token. Long texts are read whole. Rep
 the second stage, rows with a null id are never taken for duplicates, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import jaccard_join, mixing, packing, quality, secret_scan
 from erario.llm.queries import SOURCE_WEIGHTS
 from erario.llm.tables import read_documents, tokenizer_file
-from erario.sources.scratch import materialize
+from erario.sources.scratch import Generations
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result as Parquet for the next to read."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to a data folder's documents, writing each result as Parquet for the next to read.
+
+    Once a result is written, the stage's working tables and the result before it are removed, so the
+    shared folder never holds more than two versions of the corpus.
+    """
+    docs, results = read_documents(spark, sf_dir), Generations()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.build(spark, partial(stage, spark, docs, sf_dir))
     return docs

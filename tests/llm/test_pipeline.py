@@ -1,6 +1,7 @@
 """The pipeline from documents to sequences, on a corpus with planted faults."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -34,5 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path, encode):
     assert abs(first_source - 41 * 300 / 3) <= 150
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_stays_stored(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert run_on(spark, [], tmp_path) == []
+    assert len(set(shared.iterdir()) - before) == 1
