@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs serve no web page. Spark's event log has their stage and task times.
+    "spark.ui.enabled": "false",
 }
 
 
