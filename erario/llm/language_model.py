@@ -4,15 +4,16 @@ Each token is a customer in the restaurant of the word before it. Each table the
 parent restaurant that all contexts share, whose own tables draw evenly from the known words and one
 unknown word. A text's score uses predictive probabilities averaged over several sampled seatings.
 
-The model is a table that grows with the corpus: every word and every pair of context and word is
-counted. It is sharded by word, so a sweep needs no shuffle of it. Shards are reseated in parallel against
-the restaurant totals of the sweep before. Those totals are broadcast, and are bounded because contexts
-find their restaurant by hash. Words are known by 64-bit hashes and travel in packed arrays.
+The model is two tables that grow with the corpus. Shards, by word, count every pair of context and word.
+Districts, by context, hold the totals of every context's own restaurant. Shards are reseated in parallel
+against the totals of the sweep before: each reports its tables to the districts, which add them up and
+reply. A shard reports a context once, so a very common context crowds no district. Words and contexts are
+known by 64-bit hashes and travel in packed arrays.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple, Self
 
@@ -20,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.errors import MissingInputError
-from erario.llm.batches import Batches, map_batches, map_rows, run_starts, split_words, text_slices
+from erario.llm.batches import Batches, map_batches, map_rows, offsets_of, run_starts, split_words, text_slices
 from erario.llm.columns import id_and_text
+from erario.llm.packed_columns import dictionary_codes, pack, unpack
 from erario.llm.seating import sample_strength, sample_tables
 from erario.operators.balance import filter_by_ids, spread_out
 from erario.sources.scratch import Generations, materialize
@@ -39,6 +40,7 @@ _END = xxhash.xxh3_64_intdigest(b" ")
 _NULL_ID = np.iinfo(np.int64).min
 _PARENT_STRENGTH = _FIRST_STRENGTH = 1.0
 _MIN_SHARDS = 8
+_SHARDS_PER_DISTRICT = 4
 # Entries that a task lets pile up before it adds them together.
 _PENDING_ENTRIES = 500_000
 _LOAD_SAMPLING = 16
@@ -50,6 +52,8 @@ _GROUP_DOCUMENTS = 5000
 _Adder = Callable[[list[np.ndarray]], np.ndarray]
 
 _PARCELS = pa.schema({"shard": pa.int32(), "salt": pa.int32(), "entries": pa.binary()})
+# ``tokens`` counts those that a parcel refers to a district; a parcel without any holds the sums of a group of texts.
+_OUTCOMES = pa.schema({"shard": pa.int32(), "tokens": pa.int64(), "entries": pa.binary()})
 _SUMS = pa.schema({
     "doc_id": pa.int64(),
     "n_tokens": pa.int64(),
@@ -58,29 +62,35 @@ _SUMS = pa.schema({
     "score": pa.float64(),
 })
 _NUMBERS = pa.list_(pa.int64())
-_SHARDS = pa.schema({
-    "shard": pa.int32(),
-    "pairs": pa.binary(),
-    "seatings": pa.list_(pa.binary()),
-    "tokens": pa.int64(),
+_SHARD_FIELDS = {"shard": pa.int32(), "pairs": pa.binary(), "seatings": pa.list_(pa.binary()), "tokens": pa.int64()}
+_SWEPT_SHARDS = pa.schema({
+    **_SHARD_FIELDS,
     "words": pa.int64(),
     "parent_tables": pa.int64(),
-    "restaurant": _NUMBERS,
-    "more_tables": _NUMBERS,
+    "reports": pa.list_(pa.binary()),
+})
+_TRAINED_SHARDS = pa.schema({**_SHARD_FIELDS, "restaurants": pa.binary()})
+_DISTRICTS = pa.schema({
+    "district": pa.int32(),
+    "restaurants": pa.binary(),
+    "shard": pa.list_(pa.int32()),
+    "reply": pa.list_(pa.binary()),
+    "tables": _NUMBERS,
+    "repeats": _NUMBERS,
 })
 _SAVED_SUMMARY = """
-    settings struct<discount: double, burn_in: int, samples: int, restaurant_bits: int, shard_bytes: long, seed: long>,
+    settings struct<discount: double, burn_in: int, samples: int, shard_bytes: long, seed: long>,
     shards long,
+    districts long,
     tokens long,
     vocabulary long,
-    customers binary,
-    samples array<struct<tables: binary, strength: double, parent_customers: long, parent_pull: double>>
+    samples array<struct<strength: double, parent_customers: long, parent_pull: double>>
 """
 
 
 @dataclass(frozen=True)
 class SamplerSettings:
-    """``burn_in`` sweeps are discarded and the next ``samples`` kept. There are ``2**restaurant_bits`` restaurants.
+    """``burn_in`` sweeps are discarded and the next ``samples`` kept.
 
     The model gets a shard for every ``shard_bytes`` of text, which bounds the memory of a task.
     """
@@ -88,77 +98,48 @@ class SamplerSettings:
     discount: float = 0.8
     burn_in: int = 3
     samples: int = 3
-    restaurant_bits: int = 21
     shard_bytes: int = 8 * 1024 * 1024
     seed: int = 0
 
 
-class _PerRestaurant:
-    """A count for every restaurant, broadcast in packed form and unpacked by each task that uses it."""
-
-    def __init__(self, spark: SparkSession, counts: np.ndarray) -> None:
-        self._type = np.min_scalar_type(counts.max())
-        self._packed = spark.sparkContext.broadcast(zstandard.compress(counts.astype(self._type), 1))
-
-    def _counts(self) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(self._packed.value), self._type)
-
-    @cached_property
-    def value(self) -> np.ndarray:
-        """The counts, in the narrowest type that holds them."""
-        return self._counts()
-
-    def to_bytes(self) -> bytes:
-        """The counts as they are saved."""
-        return _pack(self._counts().astype(np.int64))
-
-    @classmethod
-    def from_bytes(cls, spark: SparkSession, saved: bytes) -> Self:
-        """The inverse of ``to_bytes``."""
-        return cls(spark, _unpack(saved, 1)[0])
-
-
 class _Totals(NamedTuple):
     """What a shard must know of a whole seating. ``parent_pull`` weighs a new parent table with any given word."""
 
-    tables: _PerRestaurant
     strength: float
     parent_customers: int
     parent_pull: float
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of 64-bit integers, compressed."""
-    return zstandard.compress(np.concatenate(columns), 1)
-
-
-def _unpack(packed: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int64).reshape(columns, -1)
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
 
 
-def _tokens_by_shard(batches: Batches, shards: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each slice of texts and each shard, the rows word, context and ``doc_id`` of its tokens, sorted."""
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's place among them."""
+    distinct, codes = dictionary_codes(values)
+    distinct, ranks = np.unique(distinct, return_inverse=True)
+    return distinct, ranks[codes]
+
+
+def _tokens_by_shard(batches: Batches, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each slice of texts and each shard, the rows word, context and ``doc_id``, sorted by context and word."""
     for batch in text_slices(batches):
         words = split_words(pc.ascii_lower(batch["text"]))
-        hashes = np.append(words.hashes(), np.uint64(_END)).view(np.int64)
-        codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
-        contexts = np.roll((hashes >> 32 & (1 << bits) - 1)[codes], 1)
-        homes = hashes % shards
-        order = np.argsort(np.argsort(np.lexsort((hashes, homes)))[codes] << bits | contexts)
+        hashes, ranks = np.unique(np.append(words.hashes(), np.uint64(_END)).view(np.int64), return_inverse=True)
+        codes = ranks[np.insert(words.codes, words.offsets[1:], len(ranks) - 1)]
+        contexts = np.roll(codes, 1)
+        homes = (hashes % shards).astype(np.min_scalar_type(shards))[codes]
+        order = np.argsort(contexts * len(hashes) + codes)
+        order = order[np.argsort(homes[order], kind="stable")]
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(words.offsets) + 1)
-        for own in np.split(order, run_starts(homes[codes[order]])[1:]):
-            yield int(homes[codes[own[0]]]), np.stack([hashes[codes[own]], contexts[own], doc_ids[own]])
+        for own in np.split(order, run_starts(homes[order])[1:]):
+            yield int(homes[own[0]]), np.stack([hashes[codes[own]], hashes[contexts[own]], doc_ids[own]])
 
 
-def _added(parts: list[np.ndarray], bits: int) -> np.ndarray:
-    """Add up sorted rows of word, context and count."""
+def _added(parts: list[np.ndarray]) -> np.ndarray:
+    """Add up rows of word, context and count, which are sorted by context and word."""
     words, contexts, counts = np.concatenate(parts, axis=1)
-    known = np.sort(words[run_starts(words)])
-    keys = np.searchsorted(known, words) << bits | contexts
+    keys = _ranked(contexts)[1] * len(words) + _ranked(words)[1]
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
     return np.stack([words[order[starts]], contexts[order[starts]], np.add.reduceat(counts[order], starts)])
@@ -171,34 +152,43 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     return np.stack([distinct, *(np.bincount(slots, values.view(float)).view(np.int64) for values in sums)])
 
 
-def _in_lots(parts: Iterable[np.ndarray], add: _Adder) -> Iterator[np.ndarray]:
-    """Add up consecutive parts, a bounded number of entries at a time."""
+def _in_lots[T](parts: Iterable[T], entries_in: Callable[[T], int]) -> Iterator[list[T]]:
+    """Consecutive parts, a bounded number of entries at a time."""
     pending, entries = [], 0
     for part in parts:
         pending.append(part)
-        if (entries := entries + part.shape[1]) > _PENDING_ENTRIES:
-            yield add(pending)
+        if (entries := entries + entries_in(part)) > _PENDING_ENTRIES:
+            yield pending
             pending, entries = [], 0
     if pending:
-        yield add(pending)
+        yield pending
+
+
+def _entries(*parts: np.ndarray) -> int:
+    return sum(part.shape[1] for part in parts)
 
 
 def _delivered(parcels: DataFrame, *order: Column) -> DataFrame:
     return spread_out(parcels, "shard", "salt").sortWithinPartitions("shard", "salt", *order)
 
 
-def _merged(batches: Batches, columns: int, add: _Adder) -> Iterator[tuple[int, np.ndarray]]:
+def _gathered(rows: DataFrame, receiver: str, receivers: int, sender: str) -> DataFrame:
+    """Each receiver's rows together and in the order of their senders, in no more tasks than there are receivers."""
+    return spread_out(rows, receiver).coalesce(receivers).sortWithinPartitions(receiver, sender)
+
+
+def _merged(batches: Batches, add: _Adder) -> Iterator[tuple[int, np.ndarray]]:
     """The sum of the delivered parcels of each shard and salt."""
     for (shard, _), rows in groupby(rows_in(batches), key=lambda row: row[:2]):
-        lots = _in_lots((_unpack(entries, columns) for _, _, entries in rows), add)
+        lots = map(add, _in_lots((unpack(entries) for _, _, entries in rows), _entries))
         yield shard, reduce(lambda so_far, lot: add([so_far, lot]), lots)
 
 
-def _merge_parcels(parcels: DataFrame, bits: int) -> DataFrame:
+def _merge_parcels(parcels: DataFrame) -> DataFrame:
     """Add up the counts that have the same shard and salt, and take the salt away."""
 
     def merge(batches: Batches) -> Iterator[tuple]:
-        return ((shard, 0, _pack(*pairs)) for shard, pairs in _merged(batches, 3, partial(_added, bits=bits)))
+        return ((shard, 0, pack(*pairs)) for shard, pairs in _merged(batches, _added))
 
     return map_rows(_delivered(parcels), merge, _PARCELS)
 
@@ -206,12 +196,12 @@ def _merge_parcels(parcels: DataFrame, bits: int) -> DataFrame:
 def _divided(entries: np.ndarray, keys: np.ndarray, ways: int) -> Iterator[tuple[int, bytes]]:
     """Entries packed in parts by their keys alone, so that a task that is run again sends each the same way."""
     if ways == 1:
-        yield 0, _pack(*entries)
+        yield 0, pack(*entries)
         return
     parts = (keys * _SCRAMBLER >> 32) % ways
     order = np.argsort(parts, kind="stable")
     for own in np.split(order, run_starts(parts[order])[1:]):
-        yield int(parts[own[0]]), _pack(*entries[:, own])
+        yield int(parts[own[0]]), pack(*entries[:, own])
 
 
 def _load(tokens: Column | int, shards: int) -> Column:
@@ -219,11 +209,16 @@ def _load(tokens: Column | int, shards: int) -> Column:
     return F.try_divide(F.col("tokens") * shards, F.lit(tokens)).cast("int")
 
 
-def _crowded_shards(texts: DataFrame, shards: int, bits: int) -> dict[int, int]:
+def _salts(load: Column) -> Column:
+    """A row for each of the copies that share a load."""
+    return F.explode(F.sequence(F.lit(0), F.greatest(load - 1, F.lit(0)))).alias("salt")
+
+
+def _crowded_shards(texts: DataFrame, shards: int) -> dict[int, int]:
     """The load of each shard that has a very common word. It only spreads the work, so a sample is enough to tell."""
 
     def tally(batches: Batches) -> Iterator[tuple]:
-        return ((shard, tokens.shape[1]) for shard, tokens in _tokens_by_shard(batches, shards, bits))
+        return ((shard, tokens.shape[1]) for shard, tokens in _tokens_by_shard(batches, shards))
 
     sample = texts.where(F.xxhash64("doc_id", "text") % _LOAD_SAMPLING == 0)
     tallies = map_rows(sample, tally, pa.schema({"shard": pa.int32(), "tokens": pa.int64()}))
@@ -232,20 +227,20 @@ def _crowded_shards(texts: DataFrame, shards: int, bits: int) -> dict[int, int]:
     return dict(loads.where(F.col("load") > 1).collect())
 
 
-def _count_pairs(texts: DataFrame, shards: int, bits: int) -> DataFrame:
+def _count_pairs(texts: DataFrame, shards: int) -> DataFrame:
     """One row of packed ``pairs`` per shard. A crowded shard is first added up in several parts."""
-    loads = _crowded_shards(texts, shards, bits)
+    loads = _crowded_shards(texts, shards)
 
     def count(batches: Batches) -> Iterator[tuple]:
-        for shard, (words, contexts, _) in _tokens_by_shard(batches, shards, bits):
+        for shard, (words, contexts, _) in _tokens_by_shard(batches, shards):
             starts = run_starts(words, contexts)
             pairs = np.stack([words[starts], contexts[starts], np.diff(starts, append=len(words))])
             for salt, entries in _divided(pairs, contexts[starts], loads.get(shard, 1)):
                 yield shard, salt, entries
 
-    merged = _merge_parcels(map_rows(texts, count, _PARCELS), bits)
+    merged = _merge_parcels(map_rows(texts, count, _PARCELS))
     if loads:
-        merged = _merge_parcels(merged, bits)
+        merged = _merge_parcels(merged)
     return merged.select("shard", F.col("entries").alias("pairs"), F.array().cast("array<binary>").alias("seatings"))
 
 
@@ -255,23 +250,40 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(known.take(places, mode="clip") == wanted, places, len(known)) if len(known) else places
 
 
+def _by_district(rows: np.ndarray, districts: int) -> list[np.ndarray]:
+    """Cut rows, the first of which has sorted contexts, into a part for each district's range of hashes."""
+    homes = ((rows[0] >> 32) + (1 << 31)) * districts >> 32
+    return np.split(rows, np.searchsorted(homes, np.arange(1, districts)), axis=1)
+
+
+def _new_table_weights(tables: np.ndarray, totals: _Totals, discount: float) -> np.ndarray:
+    """The weight with which a customer in a restaurant with so many tables asks the parent for a word."""
+    return totals.strength + discount * tables
+
+
 class _Shard:
     """The words of one shard, and the pairs of context and word in which they were seen."""
 
     def __init__(self, pairs: bytes, settings: SamplerSettings) -> None:
         self._discount = settings.discount
-        words, self.contexts, self.customers = _unpack(pairs, 3)
-        self._starts = run_starts(words)
-        self.words = words[self._starts]
-        self.word_of_pair = np.repeat(np.arange(len(self.words)), np.diff(self._starts, append=len(words)))
+        words, contexts, self.customers = unpack(pairs)
+        self.words, self.word_of_pair = _ranked(words)
+        self._starts = run_starts(contexts)
+        self.contexts = contexts[self._starts]
+        self.context_of_pair = np.repeat(np.arange(len(self.contexts)), np.diff(self._starts, append=len(contexts)))
 
     def per_word(self, per_pair: np.ndarray) -> np.ndarray:
         """Sum over each word's pairs."""
-        return np.add.reduceat(per_pair, self._starts)
+        return np.bincount(self.word_of_pair, per_pair).astype(np.int64)
+
+    def reports(self, counts: list[np.ndarray], districts: int) -> list[bytes]:
+        """For each district, its contexts with the sums of these counts over their pairs."""
+        rows = np.stack([self.contexts, *(np.add.reduceat(per_pair, self._starts) for per_pair in counts)])
+        return [pack(*part) for part in _by_district(rows, districts)]
 
     def split(self, seating: bytes) -> list[np.ndarray]:
         """A packed seating as the tables of each pair and the parent's tables of each word."""
-        return np.split(_unpack(seating, 1)[0], [len(self.customers)])
+        return np.split(unpack(seating)[0], [len(self.customers)])
 
     def parent_predictions(self, seating: bytes, totals: _Totals) -> np.ndarray:
         """The parent's probability of each word, followed by that of the unknown word."""
@@ -279,115 +291,181 @@ class _Shard:
         seen = np.append(self.per_word(tables) - self._discount * parent_tables, 0)
         return (seen + totals.parent_pull) / (_PARENT_STRENGTH + totals.parent_customers)
 
-    def new_table_weights(self, contexts: np.ndarray, totals: _Totals) -> np.ndarray:
-        """The weight with which a customer in each of these restaurants asks the parent for a word."""
-        return totals.strength + self._discount * totals.tables.value[contexts]
-
-    def reseat(self, seating: bytes, totals: _Totals, random: np.random.Generator) -> list[np.ndarray]:
+    def reseat(
+        self, seating: bytes, context_tables: np.ndarray, totals: _Totals, random: np.random.Generator
+    ) -> list[np.ndarray]:
         """One Gibbs sweep: reseat the contexts' customers, then their tables as customers of the parent."""
         parent = self.parent_predictions(seating, totals)
-        pull = self.new_table_weights(self.contexts, totals) * parent[self.word_of_pair]
+        weights = _new_table_weights(context_tables, totals, self._discount)
+        pull = weights[self.context_of_pair] * parent[self.word_of_pair]
         tables = sample_tables(self.customers, pull, self._discount, random)
         parent_pull = np.full(len(self.words), totals.parent_pull)
         return [tables, sample_tables(self.per_word(tables), parent_pull, self._discount, random)]
 
 
-def _sweep(shards: DataFrame, number: int, last: _Totals | None, settings: SamplerSettings) -> DataFrame:
-    """Add a seating to every shard, with what it changes in the restaurants' totals.
+def _with_replies(shards: DataFrame, districts: DataFrame, shard_count: int) -> DataFrame:
+    """Each shard's row, followed by the districts' replies to it."""
+    replies = districts.select("district", F.inline(F.arrays_zip("shard", "reply")))
+    rows = shards.select(*_SHARD_FIELDS).unionByName(replies, allowMissingColumns=True)
+    return _gathered(rows, "shard", shard_count, "district")
+
 
-    The first seating gives each customer a table. Chance is seeded by shard and sweep, so a task that
+def _answered(batches: Batches) -> Iterator[tuple[tuple, np.ndarray | None]]:
+    """Each shard's row, and the totals of its contexts' restaurants if replies follow it."""
+    for _, (row, *replies) in groupby(rows_in(batches), key=lambda row: row[0]):
+        yield row, np.concatenate([unpack(reply) for *_, reply in replies], axis=1) if replies else None
+
+
+def _sweep(rows: DataFrame, number: int, last: _Totals | None, districts: int, settings: SamplerSettings) -> DataFrame:
+    """Add a seating to every shard, with reports of its tables for the districts.
+
+    The first seating gives each customer a table. The last sweep reports all that scoring needs: the
+    customers, then the tables of each kept seating. Chance is seeded by shard and sweep, so a task that
     is run again gives the same rows.
     """
 
     def sweep(batches: Batches) -> Iterator[tuple]:
-        for shard_id, pairs, seatings in rows_in(batches):
+        for (shard_id, pairs, seatings, *_), restaurants in _answered(batches):
             shard = _Shard(pairs, settings)
             if last:
                 random = np.random.default_rng([settings.seed, number, shard_id])
-                tables, parent_tables = shard.reseat(seatings[-1], last, random)
-                change = tables - shard.split(seatings[-1])[0]
+                tables, parent_tables = shard.reseat(seatings[-1], restaurants[-1], last, random)
             else:
-                change = tables = shard.customers
-                parent_tables = np.ones_like(shard.words)
-            more_tables = np.bincount(shard.contexts, change).astype(np.int64)
-            changed = np.flatnonzero(more_tables)
-            kept = [*seatings, _pack(tables, parent_tables)][-settings.samples :]
+                tables, parent_tables = shard.customers, np.ones_like(shard.words)
+            kept, counts = [*seatings, pack(np.append(tables, parent_tables))][-settings.samples :], [tables]
+            if number == settings.burn_in + settings.samples:
+                counts = [shard.customers, *(shard.split(seating)[0] for seating in kept)]
             sizes = shard.customers.sum(), len(shard.words), parent_tables.sum()
-            yield shard_id, pairs, kept, *sizes, changed, more_tables[changed]
+            yield shard_id, pairs, kept, *sizes, shard.reports(counts, districts)
+
+    return map_rows(rows, sweep, _SWEPT_SHARDS)
 
-    return map_rows(shards.select("shard", "pairs", "seatings"), sweep, _SHARDS)
 
+def _add_reports(shards: DataFrame, districts: int) -> DataFrame:
+    """Each district's totals, its reply to each shard, and how many restaurants have each number of tables."""
 
-def _added_tables(shards: DataFrame, bits: int) -> np.ndarray:
-    """The tables that the last sweep added to each restaurant."""
-    changes = shards.select(F.inline(F.arrays_zip("restaurant", "more_tables")))
-    changes = changes.groupBy("restaurant").sum("more_tables")
-    restaurants, added = changes.toArrow().columns
-    dense = np.zeros(1 << bits, np.int64)
-    dense[restaurants.to_numpy()] = added.to_numpy()
-    return dense
+    def add(batches: Batches) -> Iterator[tuple]:
+        for district, rows in groupby(rows_in(batches), key=lambda row: row[0]):
+            senders, parts = zip(*((shard, unpack(report)) for _, report, shard in rows))
+            reported, *counts = np.concatenate(parts, axis=1)
+            contexts, slots = _ranked(reported)
+            totals = np.stack([np.bincount(slots, values) for values in counts]).astype(np.int64)
+            replies = [pack(*totals[:, own]) for own in np.split(slots, offsets_of([*map(_entries, parts)])[1:-1])]
+            yield district, pack(contexts, *totals), senders, replies, *np.unique(totals[-1], return_counts=True)
+
+    reports = shards.select(F.posexplode("reports").alias("district", "report"), "shard")
+    return map_rows(_gathered(reports, "district", districts, "shard"), add, _DISTRICTS)
+
+
+def _restaurants_by_tables(districts: DataFrame) -> dict[int, int]:
+    """How many restaurants have each number of tables. ``n`` tokens give fewer than ``sqrt(2 * n)`` such numbers."""
+    tallies = districts.select(F.inline(F.arrays_zip("tables", "repeats")))
+    return dict(tallies.groupBy("tables").sum("repeats").collect())
+
+
+def _trained_shards(batches: Batches) -> Iterator[tuple]:
+    return ((*row[: len(_SHARD_FIELDS)], pack(*restaurants)) for row, restaurants in _answered(batches))
 
 
 @dataclass(frozen=True)
 class _Summary:
-    """All of a trained model that is not in its shards."""
+    """All of a trained model that is not in its shards and districts."""
 
     settings: SamplerSettings
     shards: int
+    districts: int
     tokens: int
     vocabulary: int
-    customers: _PerRestaurant
     samples: list[_Totals]
 
+    def scores(self, seen: np.ndarray, parent: np.ndarray, restaurants: np.ndarray) -> np.ndarray:
+        """The log10 probabilities of tokens.
+
+        ``seen`` has the discounted counts of their pairs and ``parent`` the parent's probabilities of their
+        words, a row for each sample. ``restaurants`` has their contexts' customers, then each sample's tables.
+        """
+        customers, *tables = restaurants
+        predictions = [
+            (own + _new_table_weights(opened, totals, self.settings.discount) * shared) / (totals.strength + customers)
+            for own, shared, opened, totals in zip(seen, parent, tables, self.samples, strict=True)
+        ]
+        return np.log10(np.mean(predictions, axis=0))
+
+
+def _nothing(columns: int) -> bytes:
+    return pack(*np.empty((columns, 0), np.int64))
+
+
+def _or_zero(rows: np.ndarray) -> np.ndarray:
+    """Rows with a zero at the place that ``_find`` gives to what it does not know."""
+    return np.pad(rows, [(0, 0), (0, 1)])
+
 
 class _Predictor:
     """Scores the tokens that belong to one shard."""
 
-    def __init__(self, pairs: bytes, seatings: list[bytes], summary: _Summary) -> None:
+    def __init__(self, pairs: bytes, seatings: list[bytes], restaurants: bytes, summary: _Summary) -> None:
         self._summary = summary
         self._shard = shard = _Shard(pairs, summary.settings)
-        self._keys = shard.word_of_pair << summary.settings.restaurant_bits | shard.contexts
+        self._keys = self._key(shard.context_of_pair, shard.word_of_pair)
         self._counts = np.append(shard.per_word(shard.customers), 0)
-        self._samples = [
-            (
-                np.append(shard.customers - summary.settings.discount * shard.split(seating)[0], 0),
-                shard.parent_predictions(seating, totals),
-                totals,
-            )
-            for seating, totals in zip(seatings, summary.samples)
-        ]
+        self._restaurants = _or_zero(unpack(restaurants))
+        tables = np.stack([shard.split(seating)[0] for seating in seatings])
+        self._seen = _or_zero(shard.customers - summary.settings.discount * tables)
+        self._parent = np.stack([*map(shard.parent_predictions, seatings, summary.samples)])
+
+    def _key(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return context * (len(self._shard.words) + 1) + word
 
-    def score(self, entries: bytes) -> np.ndarray:
-        """The sums for each document that has tokens in a parcel."""
+    def score(self, entries: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The sums for each document that has tokens in a parcel, and the tokens whose ``score`` they lack.
+
+        Only its district knows a context that came before no word of this shard in training. Its tokens are
+        referred there, as rows of context, ``doc_id`` and the bits of each sample's parent probability.
+        """
         summary = self._summary
-        words, contexts, doc_ids = _unpack(entries, 3)
-        word = _find(self._shard.words, words)
-        pair = _find(self._keys, word << summary.settings.restaurant_bits | contexts)
-        customers, counts = summary.customers.value[contexts], self._counts[word]
-        predictions = [
-            (seen[pair] + self._shard.new_table_weights(contexts, totals) * parent[word])
-            / (totals.strength + customers)
-            for seen, parent, totals in self._samples
-        ]
+        words, contexts, doc_ids = unpack(entries)
+        word, context = _find(self._shard.words, words), _find(self._shard.contexts, contexts)
+        pair = _find(self._keys, self._key(context, word))
+        counts, parent = self._counts[word], self._parent.take(word, axis=1)
+        scores = summary.scores(self._seen.take(pair, axis=1), parent, self._restaurants.take(context, axis=1))
+        referred = np.flatnonzero(context == len(self._shard.contexts))
+        scores[referred] = 0
         base = (counts + 1) / (summary.tokens + summary.vocabulary + 1)
-        values = [np.ones(len(counts)), counts > 0, np.log10(base), np.log10(np.mean(predictions, axis=0))]
-        return _summed([np.vstack([doc_ids, np.stack(values).view(np.int64)])])
+        values = [np.ones(len(counts)), counts > 0, np.log10(base), scores]
+        sums = _summed([np.vstack([doc_ids, np.stack(values).view(np.int64)])])
+        return sums, np.vstack([contexts[referred], doc_ids[referred], parent[:, referred].view(np.int64)])
 
 
-def _score_parcels(batches: Batches, summary: _Summary) -> Iterator[np.ndarray]:
+def _score_parcels(batches: Batches, summary: _Summary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each shard arrives ahead of its tokens, unless no training word fell in it."""
-    nothing = _pack(np.empty(0, np.int64))
+    samples = len(summary.samples)
     for _, rows in groupby(rows_in(batches), key=lambda row: row[:2]):
-        predictor = _Predictor(nothing, [nothing] * len(summary.samples), summary)
-        for _, _, entries, pairs, seatings in rows:
+        predictor = _Predictor(_nothing(3), [_nothing(1)] * samples, _nothing(1 + samples), summary)
+        for _, _, entries, pairs, seatings, restaurants in rows:
             if pairs:
-                predictor = _Predictor(pairs, seatings, summary)
+                predictor = _Predictor(pairs, seatings, restaurants, summary)
             else:
                 yield predictor.score(entries)
 
 
+def _score_referrals(batches: Batches, summary: _Summary) -> Iterator[np.ndarray]:
+    """What referred tokens add to the sums. Each district arrives ahead of them, unless the model is empty."""
+    for _, rows in groupby(rows_in(batches), key=lambda row: row[:2]):
+        district = _or_zero(unpack(_nothing(2 + len(summary.samples))))
+        for _, _, entries, restaurants in rows:
+            if restaurants:
+                district = _or_zero(unpack(restaurants))
+                continue
+            contexts, doc_ids, *parent = unpack(entries)
+            parent, totals = np.stack(parent).view(float), district[1:, _find(district[0, :-1], contexts)]
+            sums = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
+            sums[0], sums[-1] = doc_ids, summary.scores(np.zeros_like(parent), parent, totals).view(np.int64)
+            yield _summed([sums])
+
+
 def _document_sums(batches: Batches) -> Batches:
-    for _, (doc_ids, *sums) in _merged(batches, len(_SUMS), _summed):
+    for _, (doc_ids, *sums) in _merged(batches, _summed):
         yield pa.record_batch([doc_ids, *(values.view(float) for values in sums)], names=_SUMS.names).cast(_SUMS)
 
 
@@ -396,30 +474,32 @@ class LanguageModel:
     """A trained model. Unless it is saved, it lies in the shared folder until the application ends."""
 
     _shards: DataFrame
+    _districts: DataFrame
     _summary: _Summary
 
     def save(self, path: str) -> None:
         """Store the model in a folder that holds none yet. The summary comes last, so half a model never loads."""
         summary = self._summary
-        self._shards.select("shard", "pairs", "seatings", "tokens").write.parquet(join_path(path, "shards"))
-        sizes = summary.shards, summary.tokens, summary.vocabulary
-        samples = [(tables.to_bytes(), *others) for tables, *others in summary.samples]
-        row = astuple(summary.settings), *sizes, summary.customers.to_bytes(), samples
+        self._shards.write.parquet(join_path(path, "shards"))
+        self._districts.write.parquet(join_path(path, "districts"))
+        sizes = summary.shards, summary.districts, summary.tokens, summary.vocabulary
+        row = astuple(summary.settings), *sizes, summary.samples
         stored = self._shards.sparkSession.createDataFrame([row], _SAVED_SUMMARY)
         stored.coalesce(1).write.parquet(join_path(path, "summary"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """A saved model. Its shards stay in the folder and are read from there."""
+        """A saved model. Its tables stay in the folder and are read from there."""
         summary_path, advice = join_path(path, "summary"), "Fit and save a language model first."
         Storage(spark).require(summary_path, advice)
         row = spark.read.schema(_SAVED_SUMMARY).parquet(summary_path).first()
         if row is None:
             raise MissingInputError(f"{path} was not saved to the end. {advice}")
-        settings, *sizes, customers, samples = row
-        totals = [_Totals(_PerRestaurant.from_bytes(spark, tables), *others) for tables, *others in samples]
-        summary = _Summary(SamplerSettings(*settings), *sizes, _PerRestaurant.from_bytes(spark, customers), totals)
-        return cls(spark.read.parquet(join_path(path, "shards")), summary)
+        if row.districts is None:
+            raise MissingInputError(f"{path} has no restaurant totals for each context. {advice}")
+        settings, *sizes, samples = row
+        summary = _Summary(SamplerSettings(*settings), *sizes, [_Totals(*sample) for sample in samples])
+        return cls(*(spark.read.parquet(join_path(path, name)) for name in ("shards", "districts")), summary)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity)`` for each row.
@@ -445,32 +525,66 @@ class LanguageModel:
         scores = self._score_by_id(numbered.drop("own_id")).join(numbered.drop("text"), "doc_id")
         return scores.withColumn("doc_id", F.col("own_id")).drop("own_id")
 
-    def _score_by_id(self, texts: DataFrame) -> DataFrame:
-        """Score texts with unique ids. A shard with a very common word is copied, and the copies share its tokens."""
+    def _ask_shards(self, texts: DataFrame, groups: int) -> DataFrame:
+        """Partial sums and referrals. A shard with a very common word is copied, and the copies share its tokens."""
         summary = self._summary
         load = _load(summary.tokens, summary.shards)
         loads = dict(self._shards.where(load > 1).select("shard", load).collect())
-        groups = 1 + texts.count() // _GROUP_DOCUMENTS
 
         def post(batches: Batches) -> Iterator[tuple]:
-            for shard, tokens in _tokens_by_shard(batches, summary.shards, summary.settings.restaurant_bits):
+            for shard, tokens in _tokens_by_shard(batches, summary.shards):
                 for salt, entries in _divided(tokens, tokens[-1], loads.get(shard, 1)):
                     yield shard, salt, entries
 
         def predict(batches: Batches) -> Iterator[tuple]:
-            for sums in _in_lots(_score_parcels(batches, summary), _summed):
+            for lot in _in_lots(_score_parcels(batches, summary), lambda outcome: _entries(*outcome)):
+                sums, referred = zip(*lot)
+                sums, referred = _summed(sums), np.concatenate(referred, axis=1)
                 for group, entries in _divided(sums, sums[0], groups):
                     yield group, 0, entries
+                for district, part in enumerate(_by_district(referred[:, np.argsort(referred[0])], summary.districts)):
+                    if part.size:
+                        yield district, _entries(part), pack(*part)
 
-        salts = F.explode(F.sequence(F.lit(0), F.greatest(load - 1, F.lit(0)))).alias("salt")
-        copies = self._shards.select("shard", salts, "pairs", "seatings")
+        copies = self._shards.select("shard", _salts(load), "pairs", "seatings", "restaurants")
         tokens = map_rows(texts, post, _PARCELS).unionByName(copies, allowMissingColumns=True)
-        partial_sums = map_rows(_delivered(tokens, F.isnull("pairs")), predict, _PARCELS)
-        return map_batches(_delivered(partial_sums), _document_sums, from_arrow_schema(_SUMS)).select(
+        return map_rows(_delivered(tokens, F.isnull("pairs")), predict, _OUTCOMES)
+
+    def _ask_districts(self, referrals: DataFrame, groups: int) -> DataFrame:
+        """The partial sums of referred tokens. A district with a very common context is copied, like a shard."""
+        summary, load = self._summary, F.col("load")
+
+        def predict(batches: Batches) -> Iterator[tuple]:
+            for sums in map(_summed, _in_lots(_score_referrals(batches, summary), _entries)):
+                for group, entries in _divided(sums, sums[0], groups):
+                    yield group, 0, entries
+
+        sizes = referrals.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
+        share = _load(referrals.agg(F.sum("tokens")).scalar(), summary.districts)
+        loads = F.broadcast(sizes.select("shard", F.greatest(share, F.lit(1)).alias("load")))
+        districts = self._districts.withColumnRenamed("district", "shard")
+        copies = districts.join(loads, "shard").select("shard", _salts(load), "restaurants")
+        salt = F.pmod(F.hash("entries"), load).alias("salt")
+        tokens = referrals.join(loads, "shard").select("shard", salt, "entries")
+        rows = tokens.unionByName(copies, allowMissingColumns=True)
+        return map_rows(_delivered(rows, F.isnull("restaurants")), predict, _PARCELS)
+
+    def _sums(self, texts: DataFrame) -> DataFrame:
+        """Each text's sums over its tokens, from the shards and the districts."""
+        groups, referred = 1 + texts.count() // _GROUP_DOCUMENTS, F.col("tokens") > 0
+        outcomes = materialize(self._ask_shards(texts, groups))
+        settled = outcomes.where(~referred).select("shard", F.lit(0).alias("salt"), "entries")
+        partial_sums = settled.unionByName(self._ask_districts(outcomes.where(referred), groups))
+        return map_batches(_gathered(partial_sums, "shard", groups, "salt"), _document_sums, from_arrow_schema(_SUMS))
+
+    def _score_by_id(self, texts: DataFrame) -> DataFrame:
+        """Score texts with unique ids. Their sums are stored, so that the far larger partial ones can be removed."""
+        sums = Generations().build(texts.sparkSession, partial(self._sums, texts))
+        return sums.select(
             "doc_id",
             "n_tokens",
             "n_known",
-            F.lit(summary.tokens).cast("long").alias("train_tokens"),
+            F.lit(self._summary.tokens).cast("long").alias("train_tokens"),
             "base_score",
             "score",
             F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
@@ -479,24 +593,27 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, settings: SamplerSettings = SamplerSettings()) -> LanguageModel:
     """Train on every row's whole text, repeats counted. Without rows, all tokens are the unknown word."""
-    spark, texts, bits = docs.sparkSession, _texts(docs), settings.restaurant_bits
+    texts = _texts(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = _MIN_SHARDS + text_bytes // settings.shard_bytes
-    generations = Generations()
+    district_count = shard_count // _SHARDS_PER_DISTRICT
+    shard_versions, district_versions = Generations(), Generations()
     # Stored before the first sweep, because a task with two Python steps keeps two workers alive.
-    shards = generations.store(_count_pairs(texts, shard_count, bits))
-    random, tables, history = np.random.default_rng(settings.seed), 0, []
+    rows = shard_versions.store(_count_pairs(texts, shard_count))
+    random, history = np.random.default_rng(settings.seed), []
     for number in range(1 + settings.burn_in + settings.samples):
-        shards = generations.store(_sweep(shards, number, history[-1] if history else None, settings))
+        shards = shard_versions.store(_sweep(rows, number, history[-1] if history else None, district_count, settings))
+        districts = district_versions.store(_add_reports(shards, district_count))
+        rows = _with_replies(shards, districts, shard_count)
         tokens, vocabulary, parent_tables = shards.groupBy().sum("tokens", "words", "parent_tables").fillna(0).first()
-        tables = tables + _added_tables(shards, bits)
+        tables = _restaurants_by_tables(districts)
         if not history:
             # A strength drawn from the first seating would be so large that no customer ever joined another.
             customers, strength = tables, _FIRST_STRENGTH
         else:
             strength = sample_strength(customers, tables, settings.discount, random)
         parent_pull = (_PARENT_STRENGTH + settings.discount * parent_tables) / (vocabulary + 1)
-        history.append(_Totals(_PerRestaurant(spark, tables), strength, int(tables.sum()), parent_pull))
-    # In the first seating, the tables are the customers.
-    summary = _Summary(settings, shard_count, tokens, vocabulary, history[0].tables, history[-settings.samples :])
-    return LanguageModel(shards, summary)
+        history.append(_Totals(strength, sum(size * repeats for size, repeats in tables.items()), parent_pull))
+    summary = _Summary(settings, shard_count, district_count, tokens, vocabulary, history[-settings.samples :])
+    shards = shard_versions.store(map_rows(rows, _trained_shards, _TRAINED_SHARDS))
+    return LanguageModel(shards, district_versions.store(districts.select("district", "restaurants")), summary)

@@ -7,12 +7,16 @@ such seatings, and ``pull`` the weight of opening a table with that dish.
 """
 
 import math
+from collections import Counter
+from collections.abc import Mapping
 
 import numpy as np
 
 _TABULATED_CUSTOMERS = 256
 _STRENGTHS = np.geomspace(0.1, 1e6, 141)
 
+_Sizes = np.ndarray | Mapping[int, int]
+
 
 def _log_stirling(discount: float, customers: int) -> np.ndarray:
     """``log S(c, t)``: the next customer opens a table or joins one in proportion to its size less the discount."""
@@ -55,11 +59,14 @@ def sample_tables(customers: np.ndarray, pull: np.ndarray, discount: float, rand
     return tables
 
 
-def sample_strength(customers: np.ndarray, tables: np.ndarray, discount: float, random: np.random.Generator) -> float:
-    """Draw the strength that restaurants with these totals share, from a prior that is flat in its logarithm."""
+def sample_strength(customers: _Sizes, tables: _Sizes, discount: float, random: np.random.Generator) -> float:
+    """Draw the strength that restaurants with these totals share, from a prior that is flat in its logarithm.
+
+    Totals are given for each restaurant, or as a map from each total to the number of restaurants that have it.
+    """
 
-    def log_rising(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        values, repeats = np.unique(lengths[lengths > 0], return_counts=True)
+    def log_rising(starts: np.ndarray, lengths: _Sizes) -> np.ndarray:
+        values, repeats = np.array(sorted(Counter(lengths).items()), np.int64).reshape(-1, 2).T
         log_gamma = np.vectorize(math.lgamma, otypes=[float])
         return (log_gamma(starts[:, None] + values) - log_gamma(starts)[:, None]) @ repeats
 

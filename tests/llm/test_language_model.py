@@ -3,18 +3,20 @@
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 
 from erario.errors import MissingInputError
 from erario.llm import queries, seating
 from erario.llm.language_model import LanguageModel, SamplerSettings, fit_language_model
-from tests.llm.corpus import ODD_DOCS, Doc, frame, lower_words, stored_docs
+from tests.llm.corpus import ODD_DOCS, Doc, frame, lower_words, prose, stored_docs
 from tests.support.compare import assert_same_rows, rows_of
 
-BRIEF = SamplerSettings(burn_in=0, samples=2, restaurant_bits=16)
+BRIEF = SamplerSettings(burn_in=0, samples=2)
 
 
 def plain_base_scores(training, docs):
@@ -27,6 +29,14 @@ def plain_base_scores(training, docs):
     ]
 
 
+def words_with_like_hashes():
+    """Two made-up words whose hashes agree in the whole upper half."""
+    seen = {}
+    for word in map("w{}".format, range(1_000_000)):
+        if (other := seen.setdefault(xxhash.xxh3_64_intdigest(word.encode()) >> 32, word)) != word:
+            return other, word
+
+
 def test_table_counts_follow_the_sum_over_all_seatings():
     discount, pull, seatings = 0.6, 1.3, [((), 1.0)]
     for _ in range(6):
@@ -92,6 +102,36 @@ def test_word_order_counts_and_the_probabilities_of_all_texts_sum_to_one(spark,
     assert double[0, 1] > 2 * double[1, 0]
 
 
+def test_contexts_with_like_hashes_do_not_share_a_restaurant(spark):
+    common, alike = words_with_like_hashes()
+    model = fit_language_model(frame(spark, [Doc(n, f"{common} next") for n in range(50)]), BRIEF)
+    docs = frame(spark, [Doc(1, f"{alike} next"), Doc(2, "unknown next")])
+    scores = dict(model.score(docs).select("doc_id", "score").collect())
+    assert scores[1] == pytest.approx(scores[2])
+
+
+def test_scores_match_a_plain_model_when_every_customer_sits_alone(spark):
+    # No pair repeats, so the contexts have one possible seating. So small a discount hides the parent's.
+    settings = SamplerSettings(discount=1e-12, burn_in=1, samples=2)
+    training = [Doc(n, f"first{n} hub{n % 7} last{n}") for n in range(3000)]
+    unseen = [Doc(-n, f"last{n} first{n} hub1 {prose(n, 5)} hub2 " + "new " * 50) for n in range(1, 99)]
+    docs, model = training + unseen, fit_language_model(frame(spark, training), settings)
+
+    def pairs_in(doc):
+        return pairwise([None, *lower_words(doc.text), None])
+
+    pairs = Counter(pair for doc in training for pair in pairs_in(doc))
+    contexts, words = map(Counter, zip(*pairs))
+    strengths = np.array([sample.strength for sample in model._summary.samples])
+
+    def log_probability(context, word):
+        parent = (words[word] + 1 / (len(words) + 1)) / (1 + len(pairs))
+        return math.log10(np.mean((pairs[context, word] + strengths * parent) / (strengths + contexts[context])))
+
+    expected = {doc.doc_id: sum(log_probability(*pair) for pair in pairs_in(doc)) for doc in docs}
+    assert dict(model.score(frame(spark, docs)).select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
 def test_odd_rows_and_a_very_common_word_are_counted_exactly(spark):
     docs = [*ODD_DOCS, *(Doc(n, f"The the {n} THE " * 300) for n in range(100)), Doc(100, "never seen the")]
     rows = rows_of(fit_language_model(frame(spark, docs[:-1]), BRIEF).score(frame(spark, docs)))
