@@ -19,9 +19,9 @@ FRAGMENTS = [
 ]
 
 
-def plain_findings(text, rules=DEFAULT_RULES):
+def plain_findings(text, rules=DEFAULT_RULES, whole=("assign",)):
     found = [
-        (match.start(rule.group), place, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind in whole else rule.group), place, rule.kind, match.end(rule.group))
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -45,7 +45,7 @@ def test_every_row_gets_the_findings_of_its_text(spark):
 def test_redaction_replaces_exactly_the_secrets_and_keeps_other_columns(spark):
     def redacted(text):
         characters = list(text or "")
-        for span in plain_findings(text):
+        for span in plain_findings(text, whole=()):
             characters[span["start"] : span["end"]] = "￿" * (span["end"] - span["start"])
         return text and re.sub("￿+", "[REDACTED]", "".join(characters))
 
@@ -94,3 +94,12 @@ def test_the_corpus_report_counts_and_lists_the_spans(spark, sample_dir):
         return doc.doc_id, *counts, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1]
 
     assert_same_rows(rows_of(queries.secret_findings(spark, sample_dir)), map(report, stored_docs(sample_dir)))
+
+
+def test_an_assignment_is_found_from_its_name_on_but_judged_and_redacted_by_its_value(spark):
+    texts = [f'😀 Token = "{HEX}"', "password = 1234567", "api_key:AKIAEXAMPLE12345 AKIAEXAMPLE1234"]
+    docs, ledger = frame(spark, [*map(Doc, range(3), texts)]), SecretLedger(spark)
+    found = {row.doc_id: [*map(tuple, row.findings)] for row in ledger.scan(docs).collect()}
+    assert found == {0: [("assign", 2, 43), ("hex", 11, 43)], 1: [], 2: [("assign", 0, 24), ("access", 8, 24)]}
+    redacted = [row.text for row in ledger.redact(docs).orderBy("doc_id").collect()]
+    assert redacted == ['😀 Token = "[REDACTED]"', texts[1], "api_key:[REDACTED] AKIAEXAMPLE1234"]
