@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from erario.errors import MalformedInputError
 from erario.schemas import CLASSIFIED_LEDGER
@@ -41,9 +41,13 @@ _COMPLAINT = re.compile(r"(Malformed CSV record|CSV header does not|Number of co
 PORTUGUESE_HEADERS = {**EXTRACT_HEADERS, "year": "ano", "account_kind": "tipo_conta"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder with CSV files that each have a header. In name order they keep the rows' order."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
+    """Replace the folder with CSV files that each have a header. In name order they keep the rows' order.
+
+    With ``compression="gzip"`` they hold the same text as ``*.csv.gz``. The readers here take both forms.
+    """
+    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.option("zlib.compress.level", "BEST_SPEED").csv(path, compression=compression)
 
 
 def read_csv(
@@ -67,7 +71,9 @@ def _checked_number(name: str, number_type: DataType) -> Column:
     exact = text.try_cast("decimal(38,18)")
     from_float = F.when(exact == exact.try_cast(number_type), exact.try_cast(number_type))
     complaint = F.when(text.isNotNull(), F.raise_error(F.format_string(f"'%s' is no valid {name}", text)))
-    return F.coalesce(text.try_cast(number_type), from_float, complaint)
+    # A cast that fails costs an exception, so floats are not even tried as whole numbers.
+    plain = F.when(~text.contains("."), text) if isinstance(number_type, IntegralType) else text
+    return F.coalesce(plain.try_cast(number_type), from_float, complaint)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
