@@ -16,8 +16,8 @@ def classify(ledger: DataFrame) -> DataFrame:
 def function_rows(ledger: DataFrame, *stages: str) -> DataFrame:
     """The function-level rows of the given stages, or of all stages if none is given.
 
-    A ledger that already has ``account_kind`` is filtered on that column, which Parquet can
-    answer from its statistics; any other ledger is filtered on the label itself.
+    A ledger that already has ``account_kind`` is filtered on that column, which needs no
+    pattern matching; any other ledger is filtered on the label itself.
     """
     rows = ledger.where(F.col("stage").isin(*stages)) if stages else ledger
     if "account_kind" in ledger.columns:

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,12 @@ def test_scratch_tables_go_with_their_successor_and_their_scope(spark):
         assert generations.store(generations.store(spark.range(3)).where("id > 0")).count() == 2
         assert len(set(root.iterdir()) - before) == 1
     assert set(root.iterdir()) == before
+
+
+def test_a_ledger_passes_into_its_year_folders_unsorted(spark, tmp_path, written_plans):
+    rows = [ledger_row(code, 2020 + code % 3, (PAID, COMMITTED)[code % 2]) for code in range(30)]
+    write_ledger_parquet(classify(ledger_frame(spark, rows).coalesce(1)), str(tmp_path))
+    assert "Sort" not in written_plans[-1]
+    for offset in range(3):
+        (path,) = (tmp_path / f"year={2020 + offset}").glob("*.parquet")
+        assert pq.ParquetFile(path).read()["entity_code"].to_pylist() == list(range(offset, 30, 3))
