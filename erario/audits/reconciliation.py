@@ -1,16 +1,21 @@
 """Whether a statement agrees with itself: parts with totals, and each stage with the one before."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import accounts
 from erario.functions.money import as_sum, or_zero, times, total, total_if
+from erario.operators.balance import broadcast_if_few, small_splits
 from erario.operators.cells import STATEMENT, cell_balances, coded_function_rows, with_function_code
 from erario.operators.ledger import committed_and_paid
 from erario.schemas import AMOUNT
 from erario.sources.scratch import materialize
 from erario.vocabulary import COMMITTED
 
+_CENT = Decimal("0.01")
+
 
 def _attributable(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("entity_code").isNotNull() & F.col("stage").isNotNull())
@@ -48,14 +53,17 @@ def unit_slip_candidates(ledger: DataFrame, factor: int = 100) -> DataFrame:
     usual = (F.get("others", F.shiftright(count - 1, 1)) + F.get("others", F.shiftright(count, 1))) / 2
     is_inflated = (usual > 0) & size.between(usual * factor / 3, usual * factor * 3)
     inflated = sizes.select(*STATEMENT, is_inflated.alias("is_inflated")).where("is_inflated")
-    in_inflated = ledger.where(amount != 0).join(materialize(inflated), STATEMENT, "left_semi")
+    in_inflated = ledger.where(amount != 0).join(broadcast_if_few(materialize(inflated)), STATEMENT, "left_semi")
 
     keys = [*STATEMENT, "stage", "function_code"]
     gaps = function_subtotal_reconciliation(ledger).select(*keys, times(F.col("gap"), factor).alias("scaled_gap"))
+    # Few gaps can be closed by an amount in whole cents, so the ledger can meet those without being shuffled.
+    with small_splits(ledger.sparkSession):
+        closable = materialize(gaps.where(F.try_mod("scaled_gap", times(F.lit(_CENT), factor - 1)) == 0))
     closing_a_gap = (
         with_function_code(_attributable(ledger).where(accounts.has_function_code(account)))
         .withColumn("scaled_gap", times(F.when(accounts.is_function(account), amount).otherwise(-amount), factor - 1))
-        .join(materialize(gaps), [*keys, "scaled_gap"], "left_semi")
+        .join(broadcast_if_few(closable), [*keys, "scaled_gap"], "left_semi")
     )
 
     columns = [*STATEMENT, "stage", account, amount, (amount / factor).cast(AMOUNT).alias("corrected_amount")]

@@ -1,11 +1,18 @@
 """Keep work evenly spread where adaptive execution would not see the need."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.session import setting
+
 # About 100 MB in each executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Spark sizes tasks by stored bytes, but a ledger row takes about five in Parquet and 250 in memory.
+SPLIT_SIZE = "8m"
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary that was aggregated by the join keys and may be too large to broadcast.
@@ -23,6 +30,11 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, scan files in pieces whose rows a task can hold, as it must to group them."""
+    return setting(spark, "spark.sql.files.maxPartitionBytes", SPLIT_SIZE)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count narrow rows and, if they are few, mark them for broadcasting; otherwise their join shuffles.
 

@@ -1,21 +1,24 @@
 """The plans that matter at scale: what is scanned, what is shuffled, and what happens to a hot key."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from erario.analysis.queries import top_spenders_by_function
+from erario.audits.reconciliation import unit_slip_candidates
 from erario.filings import versions
 from erario.indicators import queries, reports
+from erario.operators import balance
 from erario.operators.balance import join_summary
 from erario.operators.ledger import classify
 from erario.plans.queries import consolidate_extracts, publish_chart_datasets, publish_indicator_reports
 from erario.sources import extracts
 from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
-from tests.support.compare import physical_plan
-from tests.support.tables import session_settings
+from tests.support.compare import physical_plan, rows_of
+from tests.support.tables import ledger_frame, ledger_row, session_settings
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast and a large partition counts as skewed.
 AS_IF_LARGE = {
@@ -93,3 +96,14 @@ def test_a_hot_statement_is_never_gathered_by_its_key(spark, filing_id):
         in_force = versions.lines_in_force(skewed_rows(spark).withColumns(stamps))
         tasks = in_force.withColumn("task", F.spark_partition_id()).toPandas().task
     assert tasks.value_counts().max() < 10_000
+
+
+def test_gaps_that_no_unit_slip_explains_do_not_make_the_ledger_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(balance, "MAX_BROADCAST_KEYS", 2)
+    amounts = [(700, 7), (7, 700), *((8 + Decimal(cents) / 100, 7) for cents in range(20))]
+    rows = [ledger_row(code, amount=whole) for code, (whole, _) in enumerate(amounts)]
+    rows += [ledger_row(code, account="10.301 - Postos", amount=part) for code, (_, part) in enumerate(amounts)]
+    with session_settings(spark, AS_IF_LARGE):
+        slips = unit_slip_candidates(ledger_frame(spark, rows)).select("entity_code", "corrected_amount")
+        assert "hashpartitioning" not in final_plan(slips)
+        assert sorted(rows_of(slips)) == [(0, 7), (1, 7)]
