@@ -59,9 +59,9 @@ def read_csv(
     return reader.schema(schema).csv(path, lineSep=line_end)
 
 
-def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
+def write_ledger_csv(ledger: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Replace the consolidated CSV with a classified ledger, and return it as stored: empty text becomes null."""
-    write_csv(ledger.select(*CLASSIFIED_LEDGER.names), path)
+    write_csv(ledger.select(*CLASSIFIED_LEDGER.names), path, compression)
     return read_csv(ledger.sparkSession, path, CLASSIFIED_LEDGER)
 
 
