@@ -1,5 +1,6 @@
 """Keep work evenly spread where adaptive execution would not see the need."""
 
+import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 # Spark sizes tasks by stored bytes, but a ledger row takes about five in Parquet and 250 in memory.
 SPLIT_SIZE = "8m"
+ROWS_PER_TASK = 750_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -30,6 +32,16 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def spread_by_count(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count the rows and shuffle them by the keys to as many tasks as it takes for ``ROWS_PER_TASK`` each.
+
+    It goes before a grouping that hardly shrinks the rows, with some of that grouping's keys. The scanning
+    tasks then build no table of all their rows, and neighbours that share the keys compress well together.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, scan files in pieces whose rows a task can hold, as it must to group them."""
     return setting(spark, "spark.sql.files.maxPartitionBytes", SPLIT_SIZE)
@@ -43,6 +55,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_few`` for a table with one row per key. Even a join that shuffles sorts neither side."""
+    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join with one column of ids that leaves the rows' columns in their order."""
     (name,) = ids.columns

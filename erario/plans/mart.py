@@ -10,6 +10,7 @@ from erario.errors import ReconciliationError
 from erario.functions import accounts
 from erario.functions.money import or_zero, total
 from erario.indicators.charts import coverage_status_chart
+from erario.operators.balance import as_lookup, small_splits, spread_by_count
 from erario.operators.cells import STATEMENT
 from erario.running import log_rows, run_together
 from erario.settings import DEFAULTS, ReportSettings
@@ -44,7 +45,7 @@ class Mart:
         for name, keys in DIMENSION_KEYS.items():
             # Structs compare their nulls as equal, so the unknown entity finds its rows too.
             dimension = self.tables[name].withColumn("key", F.struct(*keys)).drop(*keys)
-            rows = rows.withColumn("key", F.struct(*keys)).join(dimension, "key").drop("key")
+            rows = rows.withColumn("key", F.struct(*keys)).join(as_lookup(dimension), "key").drop("key")
         return rows
 
 
@@ -55,7 +56,8 @@ def _cells(ledger: DataFrame) -> DataFrame:
     function_code, part = accounts.function_code(account), accounts.part(account)
     keys = [stage.alias("stage"), function_code.alias("function_code"), part.alias("part")]
     sums = [total().alias("amount"), F.count("*").alias("row_count"), F.max("population").alias("population")]
-    return ledger.groupBy(*STATEMENT, *keys).agg(*sums).withColumn("reason", reason)
+    rows = spread_by_count(ledger.select(*STATEMENT, *keys, "amount", "population"), *STATEMENT, "function_code")
+    return rows.groupBy(*_FUNCTION, "part").agg(*sums).withColumn("reason", reason)
 
 
 def _facts(cells: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def publish_mart(
     that the roster or the list of functions lacks get dimension rows without attributes.
     """
     ledger = read_ledger_table(spark, table)
-    cells = materialize(_cells(ledger))
+    with small_splits(spark):
+        cells = materialize(_cells(ledger))
     population = F.when(F.isnotnull("entity_code") & (F.col("population") > 0), F.col("population"))
     tables = {
         FACTS: _facts(cells),
@@ -108,7 +111,8 @@ def publish_mart(
     }
     writes = [partial(replace_parquet, rows, join_path(output, name)) for name, rows in tables.items()]
     left_out = cells.dropna(subset="reason").groupBy("reason").agg(F.sum("row_count").alias("row_count"))
-    mart = Mart(dict(zip(tables, run_together(spark, writes))), left_out)
+    with small_splits(spark):
+        mart = Mart(dict(zip(tables, run_together(spark, writes))), left_out)
     check_dimensions(mart.tables)
     log_rows("Left out of the mart", left_out)
     return mart

@@ -13,12 +13,17 @@ from erario.indicators import queries, reports
 from erario.operators import balance
 from erario.operators.balance import join_summary
 from erario.operators.ledger import classify
-from erario.plans.queries import consolidate_extracts, publish_chart_datasets, publish_indicator_reports
+from erario.plans.queries import (
+    consolidate_extracts,
+    publish_chart_datasets,
+    publish_indicator_reports,
+    publish_spending_mart,
+)
 from erario.sources import extracts
 from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
 from tests.support.compare import physical_plan, rows_of
-from tests.support.tables import ledger_frame, ledger_row, session_settings
+from tests.support.tables import ledger_frame, ledger_row, session_settings, write_data_folder
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast and a large partition counts as skewed.
 AS_IF_LARGE = {
@@ -107,3 +112,23 @@ def test_gaps_that_no_unit_slip_explains_do_not_make_the_ledger_shuffle(spark, m
         slips = unit_slip_candidates(ledger_frame(spark, rows)).select("entity_code", "corrected_amount")
         assert "hashpartitioning" not in final_plan(slips)
         assert sorted(rows_of(slips)) == [(0, 7), (1, 7)]
+
+
+@pytest.fixture
+def tasks(spark, monkeypatch):
+    """More tasks than the session would use by itself. Each is meant for two rows."""
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 2)
+    return spark.sparkContext.defaultParallelism + 3
+
+
+def test_the_mart_gets_more_tasks_for_more_rows_and_never_sorts_its_facts(
+    spark, tmp_path, monkeypatch, written_plans, tasks
+):
+    monkeypatch.setattr(balance, "MAX_BROADCAST_KEYS", 1)
+    data_dir = write_data_folder(tmp_path, ledger=[ledger_row(code) for code in range(tasks)] * 2)
+    with session_settings(spark, AS_IF_LARGE):
+        facts = publish_spending_mart(spark, data_dir)
+        assert "Sort" not in final_plan(facts)
+        assert sorted((row.entity_code, row.amount) for row in facts.collect()) == [(code, 2) for code in range(tasks)]
+    assert f", {tasks}), REPARTITION_BY_NUM" in written_plans[0]
+    assert written_plans[0].count("Exchange") == 1
