@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     consolidate.add_argument("--extracts", help="a folder of <year>/<name>.csv to read in place of step 1's")
     load.add_argument("--csv", help="a consolidated CSV to read in place of step 2's")
     export.add_argument("--as-table", default=f"{LEDGER_TABLE}_fonte", help="the name of the exported table")
+    export.add_argument("--compression", choices=("none", "gzip"), default="none", help="of the CSV files")
     sql.add_argument("statement")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once all archives are taken in")
@@ -113,7 +114,7 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
         case "charts":
             chain.chart(_settings(options))
         case "export":
-            chain.export(options.as_table)
+            chain.export(options.as_table, options.compression)
         case "sql":
             chain.attach()
             _deliver(query_ledger(spark, options.statement, dict(options.set), options.table), options.save)

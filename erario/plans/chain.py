@@ -125,11 +125,11 @@ class Chain:
         self.attach()
         publish_charts(self.spark, self.table, self.path(CHARTS), settings)
 
-    def export(self, table: str) -> None:
+    def export(self, table: str, compression: str = "none") -> None:
         """Publish the ledger under the source's column names, as CSV, Parquet and another table."""
         self.attach()
         paths = self.path(SOURCE_NAMED_CSV), self.path(SOURCE_NAMED_PARQUET)
-        publish_source_named(self.spark.table(self.table), *paths, table)
+        publish_source_named(self.spark.table(self.table), *paths, table, compression)
 
     def _journal(self, step: str) -> Journal:
         return Journal(self.spark, join_path(self.output, PROGRESS, step))

@@ -78,11 +78,14 @@ def publish_chart_datasets(spark: SparkSession, data_dir: str, output: str | Non
         return long_format.chart_points(publish.publish_charts(spark, table, output or scratch_folder(spark, "charts")))
 
 
-def publish_source_named_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Control totals of the CSV, Parquet and table copies that carry the source's column names."""
+def publish_source_named_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Control totals of the gzipped CSV, Parquet and table copies that carry the source's column names."""
     folder = output or scratch_folder(spark, "source-named")
     ledger, paths = classify(read_ledger(spark, data_dir)), [join_path(folder, "csv"), join_path(folder, "parquet")]
-    return source_named.control_totals(source_named.publish_source_named(ledger, *paths, catalog.unique_table_name()))
+    copies = source_named.publish_source_named(ledger, *paths, catalog.unique_table_name(), compression)
+    return source_named.control_totals(copies)
 
 
 def publish_spending_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

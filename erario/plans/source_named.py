@@ -12,18 +12,20 @@ from erario.sources.csv_files import PORTUGUESE_HEADERS, read_csv, write_csv
 from erario.sources.parquet import replace_parquet
 
 
-def publish_source_named(ledger: DataFrame, csv_path: str, parquet_path: str, table: str) -> dict[str, DataFrame]:
+def publish_source_named(
+    ledger: DataFrame, csv_path: str, parquet_path: str, table: str, compression: str = "none"
+) -> dict[str, DataFrame]:
     """Replace a CSV, a Parquet and a table copy of a classified ledger, and return each as stored.
 
     CSV cannot tell empty text from none, so empty text becomes null in all three. The Parquet copy has
-    no partition folders: any tool finds all ten columns, in order, in every file.
+    no partition folders: any tool finds all ten columns, in order, in every file. The ``compression`` is the CSV's.
     """
     spark = ledger.sparkSession
     texts = [field.name for field in CLASSIFIED_LEDGER if field.dataType == StringType()]
     rows = ledger.withColumns({name: F.nullif(name, F.lit("")) for name in texts}).select(*PORTUGUESE_HEADERS)
     replace_table(rows.toDF(*PORTUGUESE_HEADERS.values()), parquet_path, table, replace_parquet)
     stored = spark.read.parquet(parquet_path)
-    write_csv(stored, csv_path)
+    write_csv(stored, csv_path, compression)
     return {"csv": read_csv(spark, csv_path, stored.schema), "parquet": stored, "table": spark.table(table)}
 
 

@@ -1,5 +1,6 @@
 """The written reports, the resumable chain and the command line."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -141,3 +142,16 @@ def test_the_facts_of_the_mart_add_up_to_the_function_and_all_find_their_dimensi
     facts = published.described_facts().select("subfunction_code", "amount").collect()
     assert sorted(facts) == [("301", 6), ("302", 0), ("rest", 3), ("unallocated", 1)]
     assert dict(published.left_out.collect()) == {"no_function_code": 1, "unknown_stage": 1}
+
+
+def assert_gzipped_copy(packed: Path, plain: Path) -> None:
+    unpacked = [gzip.decompress(path.read_bytes()) for path in sorted(packed.glob("*.csv.gz"))]
+    assert unpacked and unpacked == [path.read_bytes() for path in sorted(plain.glob("*.csv"))]
+
+
+def test_the_source_named_csv_is_gzipped_and_unpacks_to_the_plain_one(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, ledger=[ledger_row(entity=' São "X",\n'), ledger_row(2, amount=None)])
+    packed = queries.publish_source_named_ledger(spark, data_dir, str(tmp_path / "packed"))
+    plain = queries.publish_source_named_ledger(spark, data_dir, str(tmp_path / "plain"), "none")
+    assert sorted(rows_of(packed)) == sorted(rows_of(plain))
+    assert_gzipped_copy(tmp_path / "packed/csv", tmp_path / "plain/csv")
