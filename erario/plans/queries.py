@@ -47,9 +47,12 @@ def consolidate_first_extracts(spark: SparkSession, data_dir: str, output: str |
     return _consolidate(spark, data_dir, output, first_only=True)
 
 
-def export_ledger_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The classified ledger after a round trip through standard CSV."""
-    return write_ledger_csv(classify(read_ledger(spark, data_dir)), output or scratch_folder(spark, "export"))
+def export_ledger_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """The classified ledger after a round trip through standard CSV, in gzipped files."""
+    folder = output or scratch_folder(spark, "export")
+    return write_ledger_csv(classify(read_ledger(spark, data_dir)), folder, compression)
 
 
 def reference_year_ledger(spark: SparkSession, data_dir: str, min_entities: int = DEFAULTS.min_entities) -> DataFrame:

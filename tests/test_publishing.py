@@ -155,3 +155,10 @@ def test_the_source_named_csv_is_gzipped_and_unpacks_to_the_plain_one(spark, tmp
     plain = queries.publish_source_named_ledger(spark, data_dir, str(tmp_path / "plain"), "none")
     assert sorted(rows_of(packed)) == sorted(rows_of(plain))
     assert_gzipped_copy(tmp_path / "packed/csv", tmp_path / "plain/csv")
+
+
+def test_the_export_is_gzipped_and_unpacks_to_the_plain_one(spark, messy_dir, tmp_path):
+    packed = queries.export_ledger_csv(spark, messy_dir, str(tmp_path / "packed"))
+    queries.export_ledger_csv(spark, messy_dir, str(tmp_path / "plain"), "none")
+    assert_matches_sql(packed, sql_definition("export_ledger_csv"), messy_dir)
+    assert_gzipped_copy(tmp_path / "packed", tmp_path / "plain")
