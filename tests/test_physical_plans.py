@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.analysis.queries import top_spenders_by_function
+from erario.audits.cleaning import clean_ledger
 from erario.audits.reconciliation import unit_slip_candidates
 from erario.filings import versions
 from erario.indicators import queries, reports
@@ -19,6 +20,7 @@ from erario.plans.queries import (
     publish_indicator_reports,
     publish_spending_mart,
 )
+from erario.schemas import MUNICIPALITIES
 from erario.sources import extracts
 from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
@@ -132,3 +134,12 @@ def test_the_mart_gets_more_tasks_for_more_rows_and_never_sorts_its_facts(
         assert sorted((row.entity_code, row.amount) for row in facts.collect()) == [(code, 2) for code in range(tasks)]
     assert f", {tasks}), REPARTITION_BY_NUM" in written_plans[0]
     assert written_plans[0].count("Exchange") == 1
+
+
+def test_cleaning_shuffles_the_ledger_once_to_as_many_tasks_as_its_rows_need(spark, tmp_path, written_plans, tasks):
+    ledger = ledger_frame(spark, [ledger_row(code) for code in range(tasks)] * 2)
+    with session_settings(spark, AS_IF_LARGE):
+        cleaned = clean_ledger(ledger, spark.createDataFrame([(1, "One", "AA")], MUNICIPALITIES), str(tmp_path))
+    assert cleaned.row_counts == {"kept": 1, "rejected": tasks - 1, "repeated": tasks}
+    assert f", {tasks}), REPARTITION_BY_NUM" in written_plans[-1]
+    assert written_plans[-1].count("Exchange hashpartitioning") == 1
