@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from erario.functions.accounts import is_function
 from erario.functions.money import total
 from erario.functions.text import is_padded
+from erario.operators.balance import small_splits, spread_by_count
 from erario.sources.scratch import materialize
 from erario.vocabulary import EXTRACT_HEADERS, PAID
 
@@ -51,8 +52,8 @@ def repeated_statements(ledger: DataFrame) -> DataFrame:
     """
     amount, copies = F.col("amount"), F.col("copies")
     payment = F.when((F.col("stage") == PAID) & is_function(F.col("account")), amount)
-    return (
-        ledger.where(F.col("entity_code").isNotNull())
+    repeated = (
+        spread_by_count(ledger.where(F.col("entity_code").isNotNull()), "entity_code", "year", "account")
         .groupBy("entity_code", "year", "stage", "account", amount)
         .agg(F.count("*").alias("copies"))
         .groupBy("entity_code", "year")
@@ -63,6 +64,8 @@ def repeated_statements(ledger: DataFrame) -> DataFrame:
         )
         .where(F.col("times_loaded") > 1)
     )
+    with small_splits(ledger.sparkSession):
+        return materialize(repeated)
 
 
 def population_conflicts(ledger: DataFrame) -> DataFrame:

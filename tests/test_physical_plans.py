@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from erario.analysis.queries import top_spenders_by_function
 from erario.audits.cleaning import clean_ledger
 from erario.audits.reconciliation import unit_slip_candidates
+from erario.audits.rows import repeated_statements
 from erario.filings import versions
 from erario.indicators import queries, reports
 from erario.operators import balance
@@ -143,3 +144,10 @@ def test_cleaning_shuffles_the_ledger_once_to_as_many_tasks_as_its_rows_need(spa
     assert cleaned.row_counts == {"kept": 1, "rejected": tasks - 1, "repeated": tasks}
     assert f", {tasks}), REPARTITION_BY_NUM" in written_plans[-1]
     assert written_plans[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_lines_are_counted_by_as_many_tasks_as_they_need_and_not_by_the_scan(spark, written_plans, tasks):
+    repeated = repeated_statements(ledger_frame(spark, [ledger_row(code) for code in range(tasks)] * 2))
+    assert sorted(rows_of(repeated)) == [(code, 2024, 1, 2, 1) for code in range(tasks)]
+    _, scan = written_plans[-1].split(f", {tasks}), REPARTITION_BY_NUM")
+    assert "Aggregate" not in scan
