@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import is_function
+from erario.operators.balance import as_lookup, spread_by_count
 from erario.operators.cells import STATEMENT
 from erario.vocabulary import COMMITTED, PAID
 
@@ -57,8 +58,9 @@ def lines_of(lines: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def lines_in_force(lines: DataFrame) -> DataFrame:
-    """Each line of the filings in force, once."""
-    return lines_of(lines.distinct(), latest_filings(lines))
+    """Each line of the filings in force, once. Repeats meet by stretch, so many tasks share a very large filing."""
+    stretches = spread_by_count(lines.withColumn("stretch", line_stretch()), "filing_id", "stretch")
+    return lines_of(stretches.distinct().drop("stretch"), as_lookup(latest_filings(lines)))
 
 
 def not_restated(loaded: DataFrame, restated: DataFrame) -> DataFrame:

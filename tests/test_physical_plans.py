@@ -26,7 +26,7 @@ from erario.sources import extracts
 from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
 from tests.support.compare import physical_plan, rows_of
-from tests.support.tables import ledger_frame, ledger_row, session_settings, write_data_folder
+from tests.support.tables import filing, filings_frame, ledger_frame, ledger_row, session_settings, write_data_folder
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast and a large partition counts as skewed.
 AS_IF_LARGE = {
@@ -151,3 +151,13 @@ def test_repeated_lines_are_counted_by_as_many_tasks_as_they_need_and_not_by_the
     assert sorted(rows_of(repeated)) == [(code, 2024, 1, 2, 1) for code in range(tasks)]
     _, scan = written_plans[-1].split(f", {tasks}), REPARTITION_BY_NUM")
     assert "Aggregate" not in scan
+
+
+def test_filed_lines_lose_their_repeats_in_as_many_tasks_as_they_need_and_are_not_sorted(spark, tasks):
+    lines = [line for code in range(tasks) for line in filing(code, 1, [ledger_row(code)])]
+    with session_settings(spark, AS_IF_LARGE):
+        in_force = versions.lines_in_force(filings_frame(spark, lines * 2))
+        plan = final_plan(in_force)
+        assert sorted(row.entity_code for row in in_force.collect()) == list(range(tasks))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert "SortMergeJoin" not in plan
