publish_source_named_ledger: total the Parquet files in one scan

Symptom: The control totals scanned the published Parquet files twice, once as a folder and once as the table that lies over it.
Evidence: On 9.3 million ledger rows two stages each read the same 9,293,753 rows. Their plans differed only in how the folder's path was spelt.
Fix: Read the folder by its qualified path, as the catalog holds it, so that Spark reuses one aggregation. A table over other files is still scanned by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1561 -> 1209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.20 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8577 -> 5931 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.09 -> 19.22 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1615 -> 1149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.60 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,6 +10,7 @@ from erario.schemas import AMOUNT_SUM, CLASSIFIED_LEDGER
 from erario.sources.catalog import replace_table
 from erario.sources.csv_files import PORTUGUESE_HEADERS, read_csv, write_csv
 from erario.sources.parquet import replace_parquet
+from erario.sources.storage import Storage
 
 
 def publish_source_named(
@@ -24,7 +25,8 @@ def publish_source_named(
     texts = [field.name for field in CLASSIFIED_LEDGER if field.dataType == StringType()]
     rows = ledger.withColumns({name: F.nullif(name, F.lit("")) for name in texts}).select(*PORTUGUESE_HEADERS)
     replace_table(rows.toDF(*PORTUGUESE_HEADERS.values()), parquet_path, table, replace_parquet)
-    stored = spark.read.parquet(parquet_path)
+    # With the path spelt as in the catalog, Spark sees that folder and table are one, and shares work on both.
+    stored = spark.read.parquet(Storage(spark).absolute(parquet_path))
     write_csv(stored, csv_path, compression)
     return {"csv": read_csv(spark, csv_path, stored.schema), "parquet": stored, "table": spark.table(table)}
 

@@ -19,13 +19,16 @@ from erario.plans.queries import (
     consolidate_extracts,
     publish_chart_datasets,
     publish_indicator_reports,
+    publish_source_named_ledger,
     publish_spending_mart,
 )
+from erario.plans.source_named import control_totals, publish_source_named
 from erario.schemas import MUNICIPALITIES
-from erario.sources import extracts
+from erario.sources import catalog, extracts
 from erario.sources.parquet import read_ledger_parquet, write_ledger_parquet
 from erario.sources.tables import read_ledger, read_table
-from tests.support.compare import physical_plan, rows_of
+from erario.sql_definitions import sql_definition
+from tests.support.compare import assert_matches_sql, physical_plan, rows_of
 from tests.support.tables import filing, filings_frame, ledger_frame, ledger_row, session_settings, write_data_folder
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast and a large partition counts as skewed.
@@ -161,3 +164,22 @@ def test_filed_lines_lose_their_repeats_in_as_many_tasks_as_they_need_and_are_no
         assert sorted(row.entity_code for row in in_force.collect()) == list(range(tasks))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("output", ["{}/it's 50% público/", "file://{}/out"])
+def test_a_published_table_and_its_parquet_folder_are_totalled_in_one_scan(spark, tmp_path, output):
+    blank = ledger_row(None, 2023, entity="", account=None, amount=None)
+    data_dir = write_data_folder(tmp_path, ledger=[blank, *[ledger_row(entity=' São "X",\n')] * 2])
+    totals = publish_source_named_ledger(spark, data_dir, output.format(tmp_path))
+    plan = final_plan(totals)
+    assert plan.count("FileScan parquet") == plan.count("FileScan csv") == 1
+    assert_matches_sql(totals, sql_definition("publish_source_named_ledger"), data_dir)
+
+
+def test_a_table_over_other_files_gets_control_totals_of_its_own(spark, tmp_path):
+    def publish(name, rows):
+        paths = str(tmp_path / name / "csv"), str(tmp_path / name / "parquet")
+        return publish_source_named(classify(ledger_frame(spark, rows)), *paths, catalog.unique_table_name())
+
+    copies = publish("new", [ledger_row()] * 2) | {"table": publish("old", [ledger_row()])["table"]}
+    assert dict(rows_of(control_totals(copies).select("target", "row_count"))) == {"csv": 2, "parquet": 2, "table": 1}
