publish_source_named_ledger: add text lengths as whole numbers

Symptom: Totalling a published copy took nearly as much CPU as writing it.
Evidence: On 9.3 million ledger rows the Parquet totals took 19 CPU seconds and the CSV totals 38. Six of their ten sums turned a text length into a wide decimal for every row.
Fix: Sum the lengths as bigint and convert each year's total once. Number columns keep their decimal sums, and the result keeps its types.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1561 -> 1209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.20 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8577 -> 5931 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.09 -> 19.22 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1615 -> 1149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.60 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -35,14 +35,15 @@ def _column_totals(target: str, copy: DataFrame) -> DataFrame:
     figures = []
     for number, field in enumerate(copy.schema, 1):
         value = F.col(f"`{field.name}`")
-        measure = F.length(value) if field.dataType == StringType() else value
+        # Numbers can add up to more than a bigint holds. Lengths cannot, and are spared the slow decimal sum.
+        measure = F.length(value) if field.dataType == StringType() else value.cast(AMOUNT_SUM)
         figures.append(
             F.struct(
                 F.lit(number).alias("column_no"),
                 F.lit(field.name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count(value).alias("value_count"),
-                F.sum(measure.cast(AMOUNT_SUM)).alias("control_total"),
+                F.sum(measure).cast("decimal(38,2)").alias("control_total"),
             )
         )
     years = copy.groupBy(F.col(PORTUGUESE_HEADERS["year"]).alias("year")).agg(F.array(*figures).alias("figures"))

@@ -183,3 +183,11 @@ def test_a_table_over_other_files_gets_control_totals_of_its_own(spark, tmp_path
 
     copies = publish("new", [ledger_row()] * 2) | {"table": publish("old", [ledger_row()])["table"]}
     assert dict(rows_of(control_totals(copies).select("target", "row_count"))) == {"csv": 2, "parquet": 2, "table": 1}
+
+
+def test_control_totals_add_text_lengths_as_whole_numbers_and_the_largest_codes_exactly(spark, tmp_path):
+    largest = ledger_row(2**63 - 1, entity="São 😀", population=-(2**63), amount="9999999999999999.99")
+    data_dir = write_data_folder(tmp_path, ledger=[largest, largest, ledger_row(None, 2023, entity="", state=None)])
+    totals = publish_source_named_ledger(spark, data_dir)
+    assert_matches_sql(totals, sql_definition("publish_source_named_ledger"), data_dir)
+    assert "partial_sum(length(" in physical_plan(totals)
